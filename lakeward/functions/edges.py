@@ -1,0 +1,120 @@
+"""Predicates and distances for boxes and straight edges, each a ``struct<x1, y1, x2, y2>``."""
+
+from typing import NamedTuple
+
+
+class Box(NamedTuple):
+    """The SQL for the four sides of an upright rectangle."""
+
+    west: str
+    south: str
+    east: str
+    north: str
+
+    @classmethod
+    def named(cls, prefix: str = "") -> "Box":
+        """The box held in the columns or fields ``<prefix>west`` to ``<prefix>north``."""
+        return cls(*(prefix + side for side in cls._fields))
+
+    @classmethod
+    def of_point(cls, x: str, y: str) -> "Box":
+        return cls(x, y, x, y)
+
+    @classmethod
+    def of_edge(cls, edge: str) -> "Box":
+        xs, ys = f"({edge}.x1, {edge}.x2)", f"({edge}.y1, {edge}.y2)"
+        return cls(f"least{xs}", f"least{ys}", f"greatest{xs}", f"greatest{ys}")
+
+    def grown(self, margin: str) -> "Box":
+        return Box(*(f"({side} {sign} {margin})" for side, sign in zip(self, "--++")))
+
+    def overlaps(self, other: "Box") -> str:
+        return f"""({self.west} <= {other.east} AND {other.west} <= {self.east}
+                    AND {self.south} <= {other.north} AND {other.south} <= {self.north})"""
+
+    def squared_gap(self, other: "Box") -> str:
+        """A lower bound for the squared distance between anything in the two boxes."""
+        return squared_length(
+            f"greatest({self.west} - {other.east}, {other.west} - {self.east}, 0D)",
+            f"greatest({self.south} - {other.north}, {other.south} - {self.north}, 0D)",
+        )
+
+
+def squared_length(dx: str, dy: str) -> str:
+    return f"(({dx}) * ({dx}) + ({dy}) * ({dy}))"
+
+
+def ends(edge: str) -> list[tuple[str, str]]:
+    return [(f"{edge}.x1", f"{edge}.y1"), (f"{edge}.x2", f"{edge}.y2")]
+
+
+def direction(edge: str) -> tuple[str, str]:
+    return f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
+
+
+def turn(edge: str, x: str, y: str) -> str:
+    """Positive if the point lies left of the edge's line, negative if right, 0 if on it."""
+    dx, dy = direction(edge)
+    return f"({dx} * ({y} - {edge}.y1) - {dy} * ({x} - {edge}.x1))"
+
+
+def lies_on(edge: str, x: str, y: str) -> str:
+    return f"({Box.of_edge(edge).overlaps(Box.of_point(x, y))} AND {turn(edge, x, y)} = 0)"
+
+
+def are_opposed(a: str, b: str) -> str:
+    """The edges are parallel and run in opposite directions."""
+    (ax, ay), (bx, by) = direction(a), direction(b)
+    return f"({ax} * {by} = {ay} * {bx} AND {ax} * {bx} + {ay} * {by} < 0)"
+
+
+def cross(a: str, b: str) -> str:
+    """The edges have exactly one common point, and it is an end of neither."""
+    return f"({_sides(a, b)} < 0 AND {_sides(b, a)} < 0)"
+
+
+def meet(a: str, b: str) -> str:
+    """The edges have a common point."""
+    near = Box.of_edge(a).overlaps(Box.of_edge(b))
+    return f"({near} AND {_sides(a, b)} <= 0 AND {_sides(b, a)} <= 0)"
+
+
+def touch_points(a: str, b: str) -> str:
+    """The ends of either edge that lie on the other: two if they overlap, none if they cross."""
+    candidates = ", ".join(
+        f"IF({lies_on(other, x, y)}, named_struct('x', {x}, 'y', {y}), NULL)"
+        for edge, other in ((a, b), (b, a))
+        for x, y in ends(edge)
+    )
+    return f"array_distinct(filter(array({candidates}), touch -> touch IS NOT NULL))"
+
+
+def crosses_ray(edge: str, x: str, y: str) -> str:
+    """The edge crosses the ray that runs east from the point; its upper end does not count."""
+    return f"""(({edge}.y1 > {y}) != ({edge}.y2 > {y})
+                AND ({turn(edge, x, y)} > 0) = ({edge}.y2 > {edge}.y1))"""
+
+
+def squared_distance_to_point(edge: str, x: str, y: str) -> str:
+    """Exactly 0 on the ends, and the same for all edges whose nearest point is a shared end."""
+    dx, dy = direction(edge)
+    first, second = ((f"({x} - {end_x})", f"({y} - {end_y})") for end_x, end_y in ends(edge))
+    return f"""
+        CASE WHEN {dx} * {first[0]} + {dy} * {first[1]} <= 0 THEN {squared_length(*first)}
+             WHEN {dx} * {second[0]} + {dy} * {second[1]} >= 0 THEN {squared_length(*second)}
+             ELSE pow({turn(edge, x, y)}, 2) / {squared_length(dx, dy)}
+        END"""
+
+
+def squared_distance(a: str, b: str) -> str:
+    from_ends = ", ".join(
+        squared_distance_to_point(other, x, y)
+        for edge, other in ((a, b), (b, a))
+        for x, y in ends(edge)
+    )
+    return f"IF({cross(a, b)}, 0D, least({from_ends}))"
+
+
+def _sides(line: str, edge: str) -> str:
+    """Negative if the edge's ends lie on opposite sides of ``line``, 0 if one lies on it."""
+    return " * ".join(turn(line, x, y) for x, y in ends(edge))

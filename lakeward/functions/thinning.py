@@ -1,0 +1,56 @@
+"""Removing and adding points along a ring."""
+
+from lakeward.functions.edges import squared_distance_to_point
+from lakeward.functions.shapes import map_edges
+from lakeward.functions.sql import double, let
+
+
+def thin_ring(ring: str, tolerance: float) -> str:
+    """Douglas-Peucker: a subset of the points, at least four, that stays within ``tolerance``.
+
+    The recursion is a fold over its levels. A span is a stretch between two kept points that knows
+    its farthest point; each level splits the open spans there and closes the halves that fit.
+    """
+    limit = double(tolerance**2)
+    # Until it has a third corner, a ring is split even where it fits.
+    too_far = f"half.far.deviation > {limit} OR (depth = 1 AND half.far = array_max(halves.far))"
+    deeper = let(
+        stretches="""
+            zip_with(state.open.first || state.open.far.at, state.open.far.at || state.open.last,
+                     (first, last) -> named_struct('first', first, 'last', last))""",
+        halves=f"""
+            transform(filter(stretches, stretch -> stretch.last - stretch.first > 1),
+                      stretch -> {_span(ring, "stretch.first", "stretch.last")})""",
+        result=f"""named_struct('kept', state.kept || state.open.far.at,
+                                'open', filter(halves, half -> {too_far}))""",
+    )
+    last = f"size({ring}) - 1"
+    return f"""
+        aggregate(
+            sequence(1, {last}),
+            named_struct('kept', array(0, {last}), 'open', array({_span(ring, "0", last)})),
+            (state, depth) -> IF(size(state.open) = 0, state, {deeper}),
+            state -> transform(sort_array(state.kept), at -> {ring}[at]))"""
+
+
+def points_along(ring: str, spacing: float) -> str:
+    """The corners of a ring, and enough points between them to leave no gap above ``spacing``."""
+    along_edge = let(
+        parts=f"greatest(ceil(hypot(head.x - tail.x, head.y - tail.y) / {double(spacing)}), 1)",
+        result="""transform(sequence(0, parts - 1), part -> named_struct(
+                      'x', tail.x + (head.x - tail.x) * part / parts,
+                      'y', tail.y + (head.y - tail.y) * part / parts))""",
+    )
+    return f"flatten({map_edges(ring, along_edge)})"
+
+
+def _span(ring: str, first: str, last: str) -> str:
+    deviation = squared_distance_to_point("chord", "point.x", "point.y")
+    farthest = let(
+        chord=f"""named_struct('x1', {ring}[{first}].x, 'y1', {ring}[{first}].y,
+                               'x2', {ring}[{last}].x, 'y2', {ring}[{last}].y)""",
+        result=f"""
+            array_max(transform(slice({ring}, {first} + 2, {last} - {first} - 1), (point, step) ->
+                named_struct('deviation', {deviation}, 'at', {first} + 1 + step)))""",
+    )
+    return f"named_struct('first', {first}, 'last', {last}, 'far', {farthest})"

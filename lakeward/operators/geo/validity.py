@@ -1,0 +1,157 @@
+"""Validity of shapes under the OGC simple-features rules, judged in the plane of degrees.
+
+Each shape is examined within its own row, so nothing is shuffled. Coordinates are first put on a
+grid of 1e-12 degrees. Their differences are then exact, and points that are collinear as written
+are found to be so.
+"""
+
+from pyspark.sql import DataFrame
+
+from lakeward.functions import edges
+from lakeward.functions.shapes import SWEPT_AREA, bounds, map_edges, signed_area
+from lakeward.functions.sql import double, let, total
+from lakeward.operators.columns import compute
+
+GRID_DECIMALS = 12
+GRID = double(10**GRID_DECIMALS)
+WORKING_COLUMNS = ("_rings", "_edges", "_contacts")
+
+
+def check_validity(rows: DataFrame, shape: str) -> DataFrame:
+    """Add ``is_valid`` and ``nb_crossings``, the number of edge pairs that properly cross."""
+    crossings = "size(filter(_contacts, contact -> size(contact.points) = 0)) AS nb_crossings"
+    return examine(rows, shape).selectExpr("*", crossings).drop(*WORKING_COLUMNS)
+
+
+def examine(rows: DataFrame, shape: str) -> DataFrame:
+    """Add ``is_valid`` and the ``WORKING_COLUMNS`` behind it, which are in grid units.
+
+    ``_contacts`` holds the pairs of edges ``a`` and ``b`` that meet other than as neighbours in a
+    ring, with the ``points`` where they touch. All three are empty for a plainly valid shape.
+    """
+    return compute(
+        rows,
+        _rings=f"IF({_is_star_shaped(shape)}, array(), {_rings_on_grid(shape)})",
+        _edges=_edges_west_to_east(),
+        _contacts=_contacts(),
+        is_valid=f"""
+            CASE WHEN exists(_rings, ring -> size(ring.points) < 4) THEN false
+                 WHEN exists(_contacts, c -> size(c.points) != 1 OR c.a.ring = c.b.ring) THEN false
+                 WHEN size(_rings) > 1 THEN {_rings_nest()} AND {_interiors_are_connected()}
+                 WHEN _rings IS NOT NULL THEN true
+            END""",
+    )
+
+
+def _is_star_shaped(shape: str) -> str:
+    """A single ring that turns steadily, and once, around its mean point. Most outlines do."""
+    rises = map_edges("ring", "double(tail.y <= pivot.y AND head.y > pivot.y)")
+    west, south, east, north = bounds("ring")
+    steady = let(
+        ring=f"{shape}[0][0]",
+        pivot=f"""named_struct('x', {total("ring.x")} / size(ring),
+                               'y', {total("ring.y")} / size(ring))""",
+        turns=map_edges("ring", SWEPT_AREA),
+        result=f"""greatest(array_min(turns), -array_max(turns))
+                       > 10 / {GRID} * ({east} - {west} + {north} - {south})
+                   AND {total(rises)} = 1""",
+    )
+    return f"size(flatten({shape})) = 1 AND {steady}"
+
+
+def _rings_on_grid(shape: str) -> str:
+    # Adding zero turns a negative zero into a plain one.
+    points = let(
+        snapped=f"""transform(ring, p -> named_struct('x', rint(p.x * {GRID}) + 0D,
+                                                      'y', rint(p.y * {GRID}) + 0D))""",
+        result="filter(snapped, (p, at) -> p IS DISTINCT FROM get(snapped, at - 1))",
+    )
+    return f"""
+        flatten(transform({shape}, (polygon, number) -> transform(polygon, (ring, position) ->
+            named_struct('polygon', number, 'hole', position > 0, 'points', {points}))))"""
+
+
+def _edges_west_to_east() -> str:
+    edge = let(
+        tail="ring.points[at]",
+        result="""
+            named_struct('west', least(tail.x, head.x), 'east', greatest(tail.x, head.x),
+                         'south', least(tail.y, head.y), 'north', greatest(tail.y, head.y),
+                         'x1', tail.x, 'y1', tail.y, 'x2', head.x, 'y2', head.y,
+                         'ring', number, 'at', at, 'next', (at + 1) % (size(ring.points) - 1))""",
+    )
+    return f"""
+        sort_array(flatten(transform(_rings, (ring, number) ->
+            transform(slice(ring.points, 2, size(ring.points)), (head, at) -> {edge}))))"""
+
+
+def _contacts() -> str:
+    """A sweep: an edge is tried against those that begin before it ends, found by bisection."""
+    last_in_reach = """
+        aggregate(strides, first, (last, stride) ->
+            IF(get(_edges, last + stride).west <= a.east, last + stride, last))"""
+    in_contact = f"""
+        b.south <= a.north AND a.south <= b.north
+        AND IF(a.ring = b.ring AND (a.next = b.at OR b.next = a.at),
+               {edges.are_opposed("a", "b")}, {edges.meet("a", "b")})"""
+    return let(
+        strides="transform(sequence(int(log2(size(_edges) + 1)), 0, -1), bit -> shiftleft(1, bit))",
+        result=f"""
+            flatten(transform(_edges, (a, first) -> transform(
+                filter(slice(_edges, first + 2, {last_in_reach} - first), b -> {in_contact}),
+                b -> named_struct('a', a, 'b', b, 'points', {edges.touch_points("a", "b")}))))""",
+    )
+
+
+def _rings_nest() -> str:
+    """Holes lie in their own shell, polygons lie apart, and no ring slips through another.
+
+    Walking east along a line, one must enter a polygon, leave that same polygon, and so on. As no
+    edges cross, the lines just above each ring's lowest point and beside each touch show it all.
+    """
+    slope = "(edge.x2 - edge.x1) / (edge.y2 - edge.y1)"
+    alternates = let(
+        walls=f"""
+            sort_array(transform(
+                filter(_edges, edge -> edge.south < line.y + line.side
+                                       AND edge.north > line.y + line.side),
+                edge -> named_struct('x', rint(edge.x1 + (line.y - edge.y1) * {slope}),
+                                     'lean', line.side * {slope},
+                                     'enters', (edge.y2 < edge.y1) = inside_left[edge.ring],
+                                     'polygon', _rings[edge.ring].polygon)))""",
+        result="""
+            NOT array_contains(transform(walls, (wall, at) ->
+                IF(at % 2 = 0, wall.enters,
+                   NOT wall.enters AND wall.polygon = walls[at - 1].polygon)), false)""",
+    )
+    return let(
+        inside_left=f"transform(_rings, ring -> ({signed_area('ring.points')} > 0) != ring.hole)",
+        lines="""
+            array_distinct(
+                transform(_rings, ring -> named_struct('y', array_min(ring.points.y), 'side', 0.5D))
+                || transform(_contacts, c -> named_struct('y', c.points[0].y, 'side', 0.5D))
+                || transform(_contacts, c -> named_struct('y', c.points[0].y, 'side', -0.5D)))""",
+        result=f"forall(lines, line -> {alternates})",
+    )
+
+
+def _interiors_are_connected() -> str:
+    """No chain of touching rings within a polygon closes on itself and so cuts a piece off.
+
+    Rings are merged into groups touch point by touch point. Without such a loop, a point shared
+    by k rings leaves k - 1 groups fewer.
+    """
+    return let(
+        touches="""
+            transform(filter(_contacts, c -> _rings[c.a.ring].polygon = _rings[c.b.ring].polygon),
+                      c -> named_struct('place', struct(_rings[c.a.ring].polygon, c.points),
+                                        'rings', array(c.a.ring, c.b.ring)))""",
+        joints="""
+            transform(array_distinct(touches.place), place ->
+                array_distinct(flatten(filter(touches, touch -> touch.place = place).rings)))""",
+        groups="""
+            aggregate(joints, sequence(0, size(_rings) - 1), (labels, joint) ->
+                transform(labels, label ->
+                    IF(exists(joint, ring -> labels[ring] = label), labels[joint[0]], label)))""",
+        result="size(array_distinct(groups)) = size(_rings) - size(flatten(joints)) + size(joints)",
+    )

@@ -13,6 +13,8 @@ from lakeward.functions.money import cents, from_cents, is_finite, mean_from_cen
 from lakeward.operators.joins import lookup
 from lakeward.plans.shop.tables import IS_CANCELLED, IS_COMPLETED, IS_NOT_CANCELLED, Shop
 
+SALES_SUMS = ("nb_commandes", "nb_amounts", "cents")
+
 
 def sales_by(orders: DataFrame, *keys: str) -> DataFrame:
     """Per group: ``nb_commandes``, the ``nb_amounts`` of them with an amount, and ``cents``."""
@@ -27,6 +29,12 @@ def sales_by(orders: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def sales_through(orders: DataFrame, table: DataFrame, key: str, label: str, *by: str) -> DataFrame:
+    """``sales_by`` a ``label`` column of ``table``; orders with an unknown key count nowhere."""
+    sums = (F.expr(f"sum({name}) AS {name}") for name in SALES_SUMS)
+    return sales_by(orders, key, *by).join(table, key).groupBy(label, *by).agg(*sums)
+
+
 def sales_columns(revenue: str) -> list[Column]:
     """Order count, revenue under the given name and mean basket, from ``sales_by`` rows."""
     return [
@@ -38,7 +46,7 @@ def sales_columns(revenue: str) -> list[Column]:
 
 def category_revenue(shop: Shop) -> DataFrame:
     """Completed orders, revenue and mean basket per category, highest revenue first."""
-    sales = _sales_through(shop.orders.where(IS_COMPLETED), shop.products, "product_id", "category")
+    sales = sales_through(shop.orders.where(IS_COMPLETED), shop.products, "product_id", "category")
     return _ranked(sales.select("category", *sales_columns("revenu_total")), "revenu_total")
 
 
@@ -60,13 +68,13 @@ def cancellation_rates(shop: Shop, more_than: int = 10) -> DataFrame:
 def top_countries(shop: Shop, count: int = 10) -> DataFrame:
     """The customer countries with the most revenue from completed orders."""
     completed = shop.orders.where(IS_COMPLETED)
-    sales = _sales_through(completed, shop.customers, "customer_id", "country")
+    sales = sales_through(completed, shop.customers, "customer_id", "country")
     return _ranked(sales.select("country", *sales_columns("ca_total")), "ca_total").limit(count)
 
 
 def top_categories(shop: Shop, counted: str = IS_NOT_CANCELLED, count: int = 5) -> DataFrame:
     """The categories with the most revenue from orders that meet the condition ``counted``."""
-    sales = _sales_through(shop.orders.where(counted), shop.products, "product_id", "category")
+    sales = sales_through(shop.orders.where(counted), shop.products, "product_id", "category")
     named = sales.select(
         "category", F.expr("nb_commandes AS nb_ventes"), from_cents("cents").alias("revenu")
     )
@@ -154,12 +162,6 @@ def overview(shop: Shop) -> DataFrame:
     return categories.union(countries).union(months)
 
 
-def _sales_through(orders: DataFrame, table: DataFrame, key: str, label: str) -> DataFrame:
-    """``sales_by`` a ``label`` column of ``table``; orders with an unknown key count nowhere."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ("nb_commandes", "nb_amounts", "cents"))
-    return sales_by(orders, key).join(table, key).groupBy(label).agg(*sums)
-
-
 def _monthly(orders: DataFrame) -> DataFrame:
     completed = orders.where(f"{IS_COMPLETED} AND order_date IS NOT NULL")
     if not set(YEAR_MONTH) <= set(orders.columns):

@@ -21,7 +21,7 @@ from lakeward.plans.transactions.cleaning import (
 from lakeward.sources.datasets import TRANSACTIONS
 from lakeward.sources.files import list_dated_folders, read_folders
 from lakeward.sources.filesystem import FileSystem
-from lakeward.sources.versioned import VersionedTable
+from lakeward.sources.versioned import Progress, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +41,12 @@ class TransactionLedger:
         self.transactions.create_if_missing(CLEAN_SCHEMA, YEAR_MONTH)
         self.monthly = monthly_table(spark, f"{root}/monthly")
 
-    def add(self, raw: DataFrame) -> int:
+    def add(self, raw: DataFrame, progress: Progress | None = None) -> int:
         """Append the transactions that are not stored yet, and return how many they are."""
         known = self.transactions.read().selectExpr("transaction_id AS known_id")
-        unseen = clean(raw, self.rate).join(known, F.expr("transaction_id <=> known_id"), "left_anti")
-        return self.transactions.append(unseen)
+        arrived = clean(raw, self.rate)
+        unseen = arrived.join(known, F.expr("transaction_id <=> known_id"), "left_anti")
+        return self.transactions.append(unseen, progress)
 
     def refresh_totals(self) -> None:
         """Recompute the months that gained transactions since the totals were last committed.

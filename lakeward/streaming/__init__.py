@@ -1 +1,6 @@
-"""Structured Streaming counterparts of the batch loads."""
+"""Structured Streaming counterparts of the batch loads.
+
+A job takes a streaming DataFrame from any source and returns a configured ``DataStreamWriter``,
+so the caller chooses the trigger and starts it. Its checkpoint lies beside the tables it writes.
+There are no watermarks: no row is ever dropped for being late.
+"""
