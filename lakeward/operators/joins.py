@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.sizing import broadcast_limit, estimated_bytes, scanned_bytes, task_bytes
+from lakeward.operators.sizing import broadcast_limit, estimated_bytes, is_small, scanned_bytes
 
 # A key is hot from this share of the rows on, so there are never more than 200 of them.
 HOT_SHARE = 0.005
 # The sample only decides which keys are salted. Every row takes part in the join either way.
-_SAMPLED_TASKS = 0.1
+_SAMPLED_BYTES = 4 * 2**20
 _SMALLEST_SAMPLE = 1e-4
 
 
@@ -48,6 +48,8 @@ def balanced_join(
 
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_left, hot_right = F.xxhash64(*on).isin(hot), F.xxhash64(*on.values()).isin(hot)
+    if not match_nulls:
+        hot_right &= F.expr(" AND ".join(f"{key} IS NOT NULL" for key in on.values()))
     # Unlike a random number, the input partition is the same when a task is run again, and unlike
     # a hash of the row it also separates identical rows.
     salt = F.when(hot_left, F.spark_partition_id() % salts).otherwise(0)
@@ -84,14 +86,13 @@ def lookup(
 
 
 def _may_be_skewed(left: DataFrame, right: DataFrame, how: str) -> bool:
-    spark = left.sparkSession
-    if scanned_bytes(left) <= task_bytes(spark):
+    if is_small(left):
         return False
-    return how == "full" or estimated_bytes(right) > broadcast_limit(spark)
+    return how == "full" or estimated_bytes(right) > broadcast_limit(left.sparkSession)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of every key with at least ``HOT_SHARE`` of a sample, and perhaps of a few others."""
-    fraction = _SAMPLED_TASKS * task_bytes(rows.sparkSession) / scanned_bytes(rows)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(max(fraction, _SMALLEST_SAMPLE), 1)
+    fraction = min(max(_SAMPLED_BYTES / scanned_bytes(rows), _SMALLEST_SAMPLE), 1.0)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
     return sample.freqItems(["key"], HOT_SHARE).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators.dedup import keep_latest
 from lakeward.operators.joins import balanced_join, lookup
-from lakeward.operators.sizing import scanned_bytes, task_bytes
+from lakeward.operators.sizing import is_small
 from lakeward.sources.filesystem import plain_path
 from lakeward.sources.versioned import Draft, Progress, Snapshot, VersionedTable
 from lakeward.workspace import materialize
@@ -101,7 +101,7 @@ def prepare_merge(table: VersionedTable, incoming: DataFrame, rule: MergeRule) -
     base = table.snapshot()
     files, stored = base.files, table.read_files(base, base.files)
     incoming = _one_row_per_key(incoming, rule)
-    if len(files) > 1 and scanned_bytes(stored) > task_bytes(table.spark):
+    if len(files) > 1 and not is_small(stored):
         incoming = materialize(incoming, "merge-incoming")
         files = _files_with_keys(table, base, incoming, rule)
         stored = table.read_files(base, files)

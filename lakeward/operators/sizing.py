@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Up to this many bytes of input, precautions against skew cost more than they can save.
+SMALL_INPUT_SETTING = "spark.lakeward.smallInputBytes"
+_SMALL_INPUT_BYTES = 32 * 2**20
+
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of the inputs behind ``rows``; inputs of unknown size count as huge."""
@@ -19,9 +23,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def task_bytes(spark: SparkSession) -> int:
-    """``spark.sql.files.maxPartitionBytes``: the input that one task is meant to handle."""
-    return spark._jconf.filesMaxPartitionBytes()
+def is_small(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether ``tasks`` tasks can comfortably take all the input behind ``rows``."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    return scanned_bytes(rows) <= tasks * limit
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -29,6 +34,5 @@ def spread(rows: DataFrame) -> DataFrame:
 
     An input big enough to fill the cores with its own splits is left unshuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scanned_bytes(rows) < cores * task_bytes(spark) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows, cores) else rows

@@ -136,8 +136,9 @@ def source_conflicts(extract: DataFrame) -> DataFrame:
         return f"'{table.name}', {table.key}, array({', '.join(values)})"
 
     stacked = f"stack({len(TABLES)}, {', '.join(map(sent_for, TABLES))})"
-    sent = extract.selectExpr("batch_no", "row_seq", f"{stacked} AS (table_name, business_key, sent)")
-    return quality.conflicting_keys(sent, ["batch_no", *_TABLE_KEY], ["sent"], "row_seq")
+    sent = extract.selectExpr("*", f"{stacked} AS (table_name, business_key, sent)")
+    keyed = sent.where("business_key IS NOT NULL")
+    return quality.conflicting_keys(keyed, ["batch_no", *_TABLE_KEY], ["sent"], "row_seq")
 
 
 def delivered_keys(extract: DataFrame) -> DataFrame:
