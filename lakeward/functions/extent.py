@@ -2,7 +2,8 @@
 
 from typing import NamedTuple
 
-from lakeward.functions.sql import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 class Extent(NamedTuple):
@@ -13,10 +14,10 @@ class Extent(NamedTuple):
     east: float
     north: float
 
-    def holds(self, longitude: str, latitude: str) -> str:
+    def holds(self, longitude: str, latitude: str) -> Column:
         """True inside and on the bounds; not true for null or NaN coordinates."""
-        west, south, east, north = map(double, self)
-        return f"({longitude} BETWEEN {west} AND {east} AND {latitude} BETWEEN {south} AND {north})"
+        across = F.col(longitude).between(self.west, self.east)
+        return across & F.col(latitude).between(self.south, self.north)
 
 
 # Mainland France and Corsica, with a margin.

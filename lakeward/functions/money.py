@@ -1,46 +1,57 @@
 """Exact money arithmetic on whole cents, so that totals do not depend on the order of adding."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import ColumnOrName, as_column, reusable
+
+# Below this, doubles lie much closer together than a tenth of a cent.
+_FINELY_SPACED = 1e12
+
 
-def is_finite(column: str) -> Column:
+def is_finite(number: ColumnOrName) -> Column:
     """True for ordinary numbers, false for NaN and the infinities, null for null."""
-    return F.expr(f"abs({column}) < double('inf')")
+    return F.abs(number) < math.inf
 
 
-def cents(amount: str) -> Column:
+@reusable
+def cents(amount: ColumnOrName) -> Column:
     """An amount in whole cents, rounded half up as it is written; null unless it is finite.
 
     1.005 is stored a hair below its decimal value and must still give 101. Comparing it with the
     double nearest to the half cent settles that without the cost of a decimal conversion, which
     only amounts too large for the comparison go through.
     """
-    below = f"floor(abs({amount}) * 100)"
-    return F.expr(f"""
-        CASE WHEN abs({amount}) < 1e12
-             THEN bigint(sign({amount})) * ({below} + int(abs({amount}) >= ({below} + 0.5D) / 100))
-             WHEN abs({amount}) < double('inf')
-             THEN bigint(CAST({amount} AS decimal(19, 2)) * 100)
-        END""")
+    size = F.abs(amount)
+    below = F.floor(size * 100)
+    rounded = below + (size >= (below + 0.5) / 100).cast("int")
+    through_decimal = (as_column(amount).cast("decimal(19, 2)") * 100).cast("bigint")
+    ordinary = F.when(size < _FINELY_SPACED, F.sign(amount).cast("bigint") * rounded)
+    return ordinary.when(is_finite(amount), through_decimal)
 
 
-def from_cents(amount_in_cents: str) -> Column:
+@reusable
+def from_cents(amount: ColumnOrName) -> Column:
     """Cents as an amount with two decimals."""
-    return F.expr(f"double(CAST({amount_in_cents} AS decimal(20, 0)) * 0.01)")
+    return (as_column(amount).cast("decimal(20, 0)") / 100).cast("double")
 
 
-def mean_from_cents(total_in_cents: str, count: str) -> Column:
+@reusable
+def mean_from_cents(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The mean amount, rounded half up to two decimals; null when ``count`` is 0."""
-    return F.expr(f"{_quotient_half_up(total_in_cents, count)} / 100D")
+    return _quotient_half_up(as_column(total), as_column(count)) / 100
 
 
-def percentage(part: str, whole: str) -> Column:
+@reusable
+def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 x part / whole, rounded half up to one decimal; 0 when ``whole`` is 0."""
-    return F.expr(f"coalesce({_quotient_half_up(f'1000 * {part}', whole)} / 10D, 0D)")
+    return F.coalesce(_quotient_half_up(1000 * as_column(part), as_column(whole)) / 10, F.lit(0.0))
 
 
-def _quotient_half_up(dividend: str, divisor: str) -> str:
+def _quotient_half_up(dividend: Column, divisor: Column) -> Column:
     """The nearest whole number, in integer arithmetic: decimal division would round twice."""
-    doubled = f"2 * abs(CAST({dividend} AS decimal(20, 0)))"
-    return f"bigint(sign({dividend})) * (({doubled} + {divisor}) div nullif(2 * {divisor}, 0))"
+    doubled = 2 * F.abs(dividend.cast("decimal(20, 0)"))
+    quotient = F.call_function("div", doubled + divisor, F.nullif(2 * divisor, F.lit(0)))
+    return F.sign(dividend).cast("bigint") * quotient

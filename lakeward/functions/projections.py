@@ -1,20 +1,26 @@
-"""Map projections and datum shifts as Spark SQL formulas.
+"""Map projections and datum shifts as column expressions.
 
-A conversion is a sequence of steps. Each step is SQL that builds a struct from the struct
-``_p``; the first one reads, and the last one gives, ``x`` (east) and ``y`` (north). The same steps
-serve for columns and for the points inside a shape, and shared terms are computed once.
+A conversion is a sequence of steps, each of which makes a struct from a struct. The first one
+reads, and the last one gives, ``x`` (east) and ``y`` (north). The same steps serve for columns and
+for the points inside a shape, and what one step hands to the next is computed only once.
 
 Formulas: Snyder, Map Projections, A Working Manual (1987); Karney, Transverse Mercator with an
 accuracy of a few nanometers (2011).
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from lakeward.functions.sql import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-STEP_INPUT = "_p"
+from lakeward.functions.expressions import record
+
+Step = Callable[[Column], Column]
+Steps = tuple[Step, ...]
+Pair = tuple[float, float]
+Triple = tuple[float, float, float]
 
 # Coefficients of n, n^2, ... (n is the third flattening) in the terms sin 2a, sin 4a, ... of three
 # series: conformal to geodetic latitude, and conformal to rectifying coordinates and back.
@@ -43,8 +49,8 @@ _RECTIFYING_TO_CONFORMAL = (
 class Crs:
     """A coordinate system, given by the steps that lead to it from WGS84 degrees and back."""
 
-    forward: tuple[str, ...] = ()
-    inverse: tuple[str, ...] = ()
+    forward: Steps = ()
+    inverse: Steps = ()
     shows_poles: bool = True
 
     def then(self, projection: "Crs") -> "Crs":
@@ -87,178 +93,168 @@ class Ellipsoid:
         phi, e = math.radians(latitude), self.eccentricity
         return math.asinh(math.tan(phi)) - e * math.atanh(e * math.sin(phi))
 
-    def isometric_sql(self, latitude: str) -> str:
+    def isometric_column(self, latitude: Column) -> Column:
         """Isometric latitude of a latitude in degrees; exactly 0 on the equator."""
-        e = double(self.eccentricity)
-        on_sphere = f"IF({latitude} = 0, 0D, ln(tan(pi() / 4 + radians({latitude}) / 2)))"
-        if not self.flattening:
-            return on_sphere
-        return f"({on_sphere} - {e} * atanh({e} * sin(radians({latitude}))))"
+        phi, e = F.radians(latitude), self.eccentricity
+        on_sphere = F.when(latitude == 0, 0.0).otherwise(F.ln(F.tan(math.pi / 4 + phi / 2)))
+        return on_sphere - e * F.atanh(e * F.sin(phi)) if e else on_sphere
 
-    def geodetic_step(self) -> str:
+    def to_geodetic(self, point: Column) -> Column:
         """The step that turns ``y`` from conformal latitude in radians into latitude in degrees."""
-        series = self.series(_CONFORMAL_TO_GEODETIC)
-        terms = (f" + {double(factor)} * sin({k} * _p.y)" for k, factor in series.items() if factor)
-        return _step(x="_p.x", y=f"degrees(_p.y{''.join(terms)})")
+        latitude = _plus_harmonics(point["y"], self.series(_CONFORMAL_TO_GEODETIC))
+        return record(x=point["x"], y=F.degrees(latitude))
 
 
 def mercator(ellipsoid: Ellipsoid) -> Crs:
     """Mercator, true at the equator. On a sphere this is Web Mercator."""
-    radius = double(ellipsoid.radius)
-    north = f"{radius} * {ellipsoid.isometric_sql('_p.y')}"
-    return Crs(
-        (_step(x=f"{radius} * radians(_p.x)", y=north),),
-        (
-            _step(x=f"degrees(_p.x / {radius})", y=f"atan(sinh(_p.y / {radius}))"),
-            ellipsoid.geodetic_step(),
-        ),
-        shows_poles=False,
-    )
+    radius = ellipsoid.radius
 
+    def to_metres(point: Column) -> Column:
+        north = radius * ellipsoid.isometric_column(point["y"])
+        return record(x=radius * F.radians(point["x"]), y=north)
 
-def conformal_conic(
-    ellipsoid: Ellipsoid,
-    parallels: tuple[float, float],
-    origin: tuple[float, float],
-    offset: tuple[float, float],
-) -> Crs:
+    def to_conformal(point: Column) -> Column:
+        return record(x=F.degrees(point["x"] / radius), y=F.atan(F.sinh(point["y"] / radius)))
+
+    return Crs((to_metres,), (to_conformal, ellipsoid.to_geodetic), shows_poles=False)
+
+
+def conformal_conic(ellipsoid: Ellipsoid, parallels: Pair, origin: Pair, offset: Pair) -> Crs:
     """Lambert's conic through two northern ``parallels``, with ``origin`` placed at ``offset``."""
     radii = [ellipsoid.parallel_radius(latitude) for latitude in parallels]
     low, high = (ellipsoid.isometric(latitude) for latitude in parallels)
     cone = math.log(radii[0] / radii[1]) / (high - low)
     at_equator = radii[0] * math.exp(cone * low) / cone
-    apex_x = double(offset[0])
-    apex_y = double(offset[1] + at_equator * math.exp(-cone * ellipsoid.isometric(origin[1])))
-    n, rho, meridian = double(cone), double(at_equator), double(origin[0])
-    from_apex = f"_p.x - {apex_x}, {apex_y} - _p.y"
-    return Crs(
-        (
-            _step(
-                angle=f"{n} * radians(_p.x - {meridian})",
-                rho=f"{rho} * exp(-{n} * {ellipsoid.isometric_sql('_p.y')})",
-            ),
-            _step(x=f"{apex_x} + _p.rho * sin(_p.angle)", y=f"{apex_y} - _p.rho * cos(_p.angle)"),
-        ),
-        (
-            _step(
-                x=f"{meridian} + degrees(atan2({from_apex}) / {n})",
-                y=f"atan(sinh(-ln(hypot({from_apex}) / {rho}) / {n}))",
-            ),
-            ellipsoid.geodetic_step(),
-        ),
-        shows_poles=False,
-    )
+    apex_x = offset[0]
+    apex_y = offset[1] + at_equator * math.exp(-cone * ellipsoid.isometric(origin[1]))
+
+    def to_polar(point: Column) -> Column:
+        rho = at_equator * F.exp(-cone * ellipsoid.isometric_column(point["y"]))
+        return record(angle=cone * F.radians(point["x"] - origin[0]), rho=rho)
+
+    def to_metres(polar: Column) -> Column:
+        angle, rho = polar["angle"], polar["rho"]
+        return record(x=apex_x + rho * F.sin(angle), y=apex_y - rho * F.cos(angle))
+
+    def to_conformal(point: Column) -> Column:
+        east, south = point["x"] - apex_x, apex_y - point["y"]
+        return record(
+            x=origin[0] + F.degrees(F.atan2(east, south) / cone),
+            y=F.atan(F.sinh(F.ln(F.hypot(east, south) / at_equator) / -cone)),
+        )
 
+    return Crs((to_polar, to_metres), (to_conformal, ellipsoid.to_geodetic), shows_poles=False)
 
-def transverse_mercator(
-    ellipsoid: Ellipsoid, scale: float, origin: tuple[float, float], offset: tuple[float, float]
-) -> Crs:
+
+def transverse_mercator(ellipsoid: Ellipsoid, scale: float, origin: Pair, offset: Pair) -> Crs:
     """Transverse Mercator with ``scale`` on the meridian of ``origin``, placed at ``offset``."""
+    n, rectify = ellipsoid.third_flattening, ellipsoid.series(_CONFORMAL_TO_RECTIFYING)
+    unit = scale * ellipsoid.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+    chi = math.atan(math.sinh(ellipsoid.isometric(origin[1])))
+    x0 = offset[0]
+    y0 = offset[1] - unit * (chi + sum(c * math.sin(k * chi) for k, c in rectify.items()))
 
-    def series_step(table: Sequence[Sequence[float]]) -> str:
-        terms = [(k, double(factor)) for k, factor in ellipsoid.series(table).items()]
-        return _step(
-            x="_p.x" + "".join(f" + {c} * cos({k} * _p.y) * sinh({k} * _p.x)" for k, c in terms),
-            y="_p.y" + "".join(f" + {c} * sin({k} * _p.y) * cosh({k} * _p.x)" for k, c in terms),
-        )
+    def to_isometric(point: Column) -> Column:
+        psi = ellipsoid.isometric_column(point["y"])
+        return record(lam=F.radians(point["x"] - origin[0]), psi=psi)
 
-    n = ellipsoid.third_flattening
-    metres = scale * ellipsoid.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
-    chi = math.atan(math.sinh(ellipsoid.isometric(origin[1])))
-    rise = sum(c * math.sin(k * chi) for k, c in ellipsoid.series(_CONFORMAL_TO_RECTIFYING).items())
-    x0, y0 = double(offset[0]), double(offset[1] - metres * (chi + rise))
-    unit, meridian = double(metres), double(origin[0])
+    def to_transverse(point: Column) -> Column:
+        lam, psi = point["lam"], point["psi"]
+        return record(x=F.atanh(F.sin(lam) / F.cosh(psi)), y=F.atan2(F.sinh(psi), F.cos(lam)))
+
+    def to_metres(point: Column) -> Column:
+        return record(x=x0 + unit * point["x"], y=y0 + unit * point["y"])
+
+    def from_metres(point: Column) -> Column:
+        return record(x=(point["x"] - x0) / unit, y=(point["y"] - y0) / unit)
+
+    def to_conformal(point: Column) -> Column:
+        x, y = point["x"], point["y"]
+        longitude = _longitude(origin[0], F.atan2(F.sinh(x), F.cos(y)))
+        return record(x=longitude, y=F.asin(F.sin(y) / F.cosh(x)))
+
+    unrectify = _complex_harmonics(ellipsoid.series(_RECTIFYING_TO_CONFORMAL))
     return Crs(
-        (
-            _step(lam=f"radians(_p.x - {meridian})", psi=ellipsoid.isometric_sql("_p.y")),
-            _step(x="atanh(sin(_p.lam) / cosh(_p.psi))", y="atan2(sinh(_p.psi), cos(_p.lam))"),
-            series_step(_CONFORMAL_TO_RECTIFYING),
-            _step(x=f"{x0} + {unit} * _p.x", y=f"{y0} + {unit} * _p.y"),
-        ),
-        (
-            _step(x=f"(_p.x - {x0}) / {unit}", y=f"(_p.y - {y0}) / {unit}"),
-            series_step(_RECTIFYING_TO_CONFORMAL),
-            _step(
-                x=_longitude(meridian, "atan2(sinh(_p.x), cos(_p.y))"),
-                y="asin(sin(_p.y) / cosh(_p.x))",
-            ),
-            ellipsoid.geodetic_step(),
-        ),
+        (to_isometric, to_transverse, _complex_harmonics(rectify), to_metres),
+        (from_metres, unrectify, to_conformal, ellipsoid.to_geodetic),
         shows_poles=False,
     )
 
 
-def azimuthal_equal_area(
-    ellipsoid: Ellipsoid, origin: tuple[float, float], offset: tuple[float, float]
-) -> Crs:
+def azimuthal_equal_area(ellipsoid: Ellipsoid, origin: Pair, offset: Pair) -> Crs:
     """Lambert's equal-area projection around a non-polar ``origin``, placed at ``offset``."""
     e = ellipsoid.eccentricity
 
     def zone_area(sine: float) -> float:
         return sine / (1 - (e * sine) ** 2) + math.atanh(e * sine) / e
 
-    beta = math.asin(zone_area(math.sin(math.radians(origin[1]))) / zone_area(1))
+    beta0 = math.asin(zone_area(math.sin(math.radians(origin[1]))) / zone_area(1))
+    sin0, cos0 = math.sin(beta0), math.cos(beta0)
     sphere = ellipsoid.radius * math.sqrt((1 - e**2) * zone_area(1) / 2)
-    stretch = ellipsoid.parallel_radius(origin[1]) / (sphere * math.cos(beta))
-    to_geodetic = {
-        2: e**2 / 3 + 31 * e**4 / 180 + 517 * e**6 / 5040,
-        4: 23 * e**4 / 360 + 251 * e**6 / 3780,
-        6: 761 * e**6 / 45360,
-    }
-    correction = "".join(f" + {double(c)} * sin({k} * _p.y)" for k, c in to_geodetic.items())
-    sin0, cos0, meridian = double(math.sin(beta)), double(math.cos(beta)), double(origin[0])
-    x0, y0 = map(double, offset)
-    x_unit, y_unit = double(sphere * stretch), double(sphere / stretch)
-    e_sine = f"{double(e)} * _p.sine"
-    area = f"_p.sine / (1 - pow({e_sine}, 2)) + atanh({e_sine}) / {double(e)}"
-    return Crs(
-        (
-            _step(lam=f"radians(_p.x - {meridian})", sine="sin(radians(_p.y))"),
-            _step(lam="_p.lam", beta=_asin(f"({area}) / {double(zone_area(1))}")),
-            _step(
-                east="cos(_p.beta) * sin(_p.lam)",
-                north=f"{cos0} * sin(_p.beta) - {sin0} * cos(_p.beta) * cos(_p.lam)",
-                up=f"{sin0} * sin(_p.beta) + {cos0} * cos(_p.beta) * cos(_p.lam)",
-            ),
-            _step(
-                x=f"{x0} + {x_unit} * _p.east * sqrt(try_divide(2, 1 + _p.up))",
-                y=f"{y0} + {y_unit} * _p.north * sqrt(try_divide(2, 1 + _p.up))",
-            ),
-        ),
-        (
-            _step(x=f"(_p.x - {x0}) / {x_unit}", y=f"(_p.y - {y0}) / {y_unit}"),
-            _step(
-                east="_p.x * sqrt(1 - (_p.x * _p.x + _p.y * _p.y) / 4)",
-                north="_p.y * sqrt(1 - (_p.x * _p.x + _p.y * _p.y) / 4)",
-                up="1 - (_p.x * _p.x + _p.y * _p.y) / 2",
-            ),
-            _step(
-                x=_longitude(meridian, f"atan2(_p.east, {cos0} * _p.up - {sin0} * _p.north)"),
-                y=_asin(f"{sin0} * _p.up + {cos0} * _p.north"),
-            ),
-            _step(x="_p.x", y=f"degrees(_p.y{correction})"),
-        ),
-    )
+    stretch = ellipsoid.parallel_radius(origin[1]) / (sphere * cos0)
+    x_unit, y_unit = sphere * stretch, sphere / stretch
+
+    def to_authalic(point: Column) -> Column:
+        sine = F.sin(F.radians(point["y"]))
+        below = sine / (1 - (e * sine) ** 2) + F.atanh(e * sine) / e
+        return record(lam=F.radians(point["x"] - origin[0]), sine=below / zone_area(1))
+
+    def to_local(point: Column) -> Column:
+        lam, sine = point["lam"], point["sine"]
+        east, ahead = _cosine(sine) * F.sin(lam), _cosine(sine) * F.cos(lam)
+        return record(east=east, north=cos0 * sine - sin0 * ahead, up=sin0 * sine + cos0 * ahead)
+
+    def to_metres(local: Column) -> Column:
+        scale = F.sqrt(F.try_divide(F.lit(2.0), 1 + local["up"]))
+        east, north = x_unit * local["east"] * scale, y_unit * local["north"] * scale
+        return record(x=offset[0] + east, y=offset[1] + north)
+
+    def from_metres(point: Column) -> Column:
+        x, y = (point["x"] - offset[0]) / x_unit, (point["y"] - offset[1]) / y_unit
+        squared = x * x + y * y
+        shrink = F.sqrt(1 - squared / 4)
+        return record(east=x * shrink, north=y * shrink, up=1 - squared / 2)
+
+    def from_local(local: Column) -> Column:
+        north, up = local["north"], local["up"]
+        sine, ahead = sin0 * up + cos0 * north, cos0 * up - sin0 * north
+        longitude = _longitude(origin[0], F.atan2(local["east"], ahead))
+        return record(x=longitude, y=F.atan2(sine, _cosine(sine)))
+
+    def from_authalic(point: Column) -> Column:
+        harmonics = {
+            2: e**2 / 3 + 31 * e**4 / 180 + 517 * e**6 / 5040,
+            4: 23 * e**4 / 360 + 251 * e**6 / 3780,
+            6: 761 * e**6 / 45360,
+        }
+        return record(x=point["x"], y=F.degrees(_plus_harmonics(point["y"], harmonics)))
+
+    return Crs((to_authalic, to_local, to_metres), (from_metres, from_local, from_authalic))
 
 
 def shifted_datum(
     ellipsoid: Ellipsoid,
     world: Ellipsoid,
-    metres: tuple[float, float, float],
-    arc_seconds: tuple[float, float, float] = (0, 0, 0),
+    metres: Triple,
+    arc_seconds: Triple = (0, 0, 0),
     parts_per_million: float = 0,
 ) -> Crs:
     """Degrees on a local datum, from its Helmert parameters to ``world`` (position vector)."""
 
-    def helmert(sign: int) -> str:
-        tx, ty, tz = (double(sign * shift) for shift in metres)
-        rx, ry, rz = (double(sign * math.radians(angle / 3600)) for angle in arc_seconds)
-        scale = double(1 + sign * parts_per_million / 1e6)
-        return _step(
-            x=f"{tx} + {scale} * (_p.x - {rz} * _p.y + {ry} * _p.z)",
-            y=f"{ty} + {scale} * (_p.y + {rz} * _p.x - {rx} * _p.z)",
-            z=f"{tz} + {scale} * (_p.z - {ry} * _p.x + {rx} * _p.y)",
-        )
+    def helmert(sign: int) -> Step:
+        tx, ty, tz = (sign * shift for shift in metres)
+        rx, ry, rz = (sign * math.radians(angle / 3600) for angle in arc_seconds)
+        scale = 1 + sign * parts_per_million / 1e6
+
+        def shift(point: Column) -> Column:
+            x, y, z = point["x"], point["y"], point["z"]
+            return record(
+                x=tx + scale * (x - rz * y + ry * z),
+                y=ty + scale * (y + rz * x - rx * z),
+                z=tz + scale * (z - ry * x + rx * y),
+            )
+
+        return shift
 
     return Crs(
         (*_to_geocentric(world), helmert(-1), *_from_geocentric(ellipsoid)),
@@ -266,45 +262,56 @@ def shifted_datum(
     )
 
 
-def _to_geocentric(ellipsoid: Ellipsoid) -> tuple[str, ...]:
-    squash, a = double(1 - ellipsoid.flattening), double(ellipsoid.radius)
-    return (
-        _step(lam="radians(_p.x)", u=f"atan({squash} * tan(radians(_p.y)))"),
-        _step(
-            x=f"{a} * cos(_p.u) * cos(_p.lam)",
-            y=f"{a} * cos(_p.u) * sin(_p.lam)",
-            z=f"{a} * {squash} * sin(_p.u)",
-        ),
-    )
+def _to_geocentric(ellipsoid: Ellipsoid) -> Steps:
+    radius, squash = ellipsoid.radius, 1 - ellipsoid.flattening
+
+    def to_reduced(point: Column) -> Column:
+        return record(lam=F.radians(point["x"]), u=F.atan(squash * F.tan(F.radians(point["y"]))))
 
+    def to_space(point: Column) -> Column:
+        lam, u = point["lam"], point["u"]
+        ring = radius * F.cos(u)
+        return record(x=ring * F.cos(lam), y=ring * F.sin(lam), z=radius * squash * F.sin(u))
 
-def _from_geocentric(ellipsoid: Ellipsoid) -> tuple[str, ...]:
+    return to_reduced, to_space
+
+
+def _from_geocentric(ellipsoid: Ellipsoid) -> Steps:
     """Bowring's formula, which needs no iteration this close to the surface."""
-    squash = double(1 - ellipsoid.flattening)
-    bulge = double(ellipsoid.radius * ellipsoid.eccentricity**2)
-    return (
-        _step(
-            x="degrees(atan2(_p.y, _p.x))",
-            z="_p.z",
-            r="hypot(_p.x, _p.y)",
-            u=f"atan2(_p.z, {squash} * hypot(_p.x, _p.y))",
-        ),
-        _step(
-            x="_p.x",
-            y=f"degrees(atan2(_p.z + {bulge} / {squash} * pow(sin(_p.u), 3),"
-            f" _p.r - {bulge} * pow(cos(_p.u), 3)))",
-        ),
-    )
+    squash, bulge = 1 - ellipsoid.flattening, ellipsoid.radius * ellipsoid.eccentricity**2
+
+    def to_reduced(point: Column) -> Column:
+        x, y, z = point["x"], point["y"], point["z"]
+        ring = F.hypot(x, y)
+        return record(x=F.degrees(F.atan2(y, x)), z=z, ring=ring, u=F.atan2(z, squash * ring))
+
+    def to_degrees(point: Column) -> Column:
+        rise = point["z"] + bulge / squash * F.sin(point["u"]) ** 3
+        run = point["ring"] - bulge * F.cos(point["u"]) ** 3
+        return record(x=point["x"], y=F.degrees(F.atan2(rise, run)))
 
+    return to_reduced, to_degrees
+
+
+def _plus_harmonics(angle: Column, harmonics: Mapping[int, float]) -> Column:
+    return sum((c * F.sin(k * angle) for k, c in harmonics.items() if c), angle)
+
+
+def _complex_harmonics(harmonics: Mapping[int, float]) -> Step:
+    def step(point: Column) -> Column:
+        x, y = point["x"], point["y"]
+        return record(
+            x=sum((c * F.cos(k * y) * F.sinh(k * x) for k, c in harmonics.items()), x),
+            y=sum((c * F.sin(k * y) * F.cosh(k * x) for k, c in harmonics.items()), y),
+        )
 
-def _step(**fields: str) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+    return step
 
 
-def _longitude(meridian: str, radians_east: str) -> str:
-    return f"pmod({meridian} + degrees({radians_east}) + 180, 360) - 180"
+def _longitude(meridian: float, radians_east: Column) -> Column:
+    return F.pmod(meridian + F.degrees(radians_east) + 180, F.lit(360)) - 180
 
 
-def _asin(sine: str) -> str:
-    """Rounding may push a sine just past 1 at the poles."""
-    return f"atan2({sine}, sqrt(abs(1 - pow({sine}, 2))))"
+def _cosine(sine: Column) -> Column:
+    """Of a latitude. Rounding may push its sine just past 1 at the poles."""
+    return F.sqrt(F.abs(1 - sine * sine))

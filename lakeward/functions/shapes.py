@@ -1,127 +1,148 @@
-"""Measures and conversions of shapes (see ``wkt``), in array functions that need no shuffle."""
+"""Measures and conversions of shapes, in array functions that need no shuffle.
 
-from collections.abc import Sequence
+A *shape* is an array of polygons, a polygon an array of rings with its shell first, and a ring a
+closed array of ``struct<x, y>`` points.
+"""
 
-from lakeward.functions.edges import Box, crosses_ray, lies_on
-from lakeward.functions.projections import STEP_INPUT
-from lakeward.functions.sql import let, total
+from collections.abc import Callable
+from functools import reduce
 
-RINGS_TYPE = "array<array<struct<x: double, y: double>>>"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Twice the signed triangle between an edge and a `pivot` near the shape. Products of whole map
-# coordinates would lose the centimetres.
-SWEPT_AREA = "(tail.x - pivot.x) * (head.y - pivot.y) - (head.x - pivot.x) * (tail.y - pivot.y)"
+from lakeward.functions.expressions import ColumnOrName, array_sum, as_column, let, record, reusable
+from lakeward.functions.plane import Box, Edge, Point
+from lakeward.functions.projections import Steps
 
+RINGS_TYPE = "array<array<struct<x: double, y: double>>>"
+SHAPE_TYPE = f"array<{RINGS_TYPE}>"
 
-def map_rings(shape: str, value: str) -> str:
-    """``shape`` with ``value`` for every ``ring``; its ``position`` is 0 if it is a shell."""
-    return f"transform({shape}, polygon -> transform(polygon, (ring, position) -> {value}))"
 
+def map_rings(shape: ColumnOrName, value: Callable[..., Column]) -> Column:
+    """``shape`` with ``value(ring)`` or ``value(ring, position)`` for each ring; shells are at 0."""
+    return F.transform(shape, lambda polygon: F.transform(polygon, value))
 
-def map_edges(ring: str, value: str) -> str:
-    """``value`` for each edge of a ring, which it sees as the points ``tail`` and ``head``."""
-    tails, heads = (f"slice({ring}, {first}, size({ring}) - 1)" for first in (1, 2))
-    return f"zip_with({tails}, {heads}, (tail, head) -> {value})"
 
+def map_pairs(items: Column, value: Callable[[Column, Column], Column]) -> Column:
+    """``value`` of each item of a non-empty array and the item after it."""
+    count = F.size(items) - 1
+    return F.zip_with(F.slice(items, 1, count), F.slice(items, 2, count), value)
 
-def convert(shape: str, steps: Sequence[str]) -> str:
-    """``shape`` with every point taken through the steps of a projection."""
-    ring = "ring"
-    for step in steps:
-        ring = f"transform({ring}, {STEP_INPUT} -> {step})"
-    return map_rings(shape, ring)
 
+def map_edges(ring: Column, value: Callable[[Edge], Column]) -> Column:
+    """``value`` of each edge of a ring."""
+    return map_pairs(ring, lambda a, b: value(Edge(a["x"], a["y"], b["x"], b["y"])))
 
-def ring_edges(ring: str) -> str:
-    return map_edges(ring, "named_struct('x1', tail.x, 'y1', tail.y, 'x2', head.x, 'y2', head.y)")
 
+def map_all_edges(shape: ColumnOrName, value: Callable[[Edge], Column]) -> Column:
+    """``value`` of each edge of a shape, as one array."""
+    return F.flatten(F.transform(F.flatten(shape), lambda ring: map_edges(ring, value)))
 
-def edges_of(shape: str) -> str:
-    return f"flatten(transform(flatten({shape}), outline -> {ring_edges('outline')}))"
 
+@reusable
+def convert(shape: ColumnOrName, steps: Steps) -> Column:
+    """``shape`` with every point taken through the steps of a projection."""
+    return map_rings(shape, lambda ring: reduce(F.transform, steps, ring))
 
-def points_of(shape: str) -> str:
-    return f"flatten(flatten({shape}))"
 
+def points_of(shape: ColumnOrName) -> Column:
+    return F.flatten(F.flatten(shape))
 
-def bounds(points: str) -> Box:
+
+def bounds(points: Column) -> Box:
     """The bounding box of an array of points."""
-    xs, ys = f"({points}.x)", f"({points}.y)"
-    return Box(f"array_min{xs}", f"array_min{ys}", f"array_max{xs}", f"array_max{ys}")
+    xs, ys = points["x"], points["y"]
+    return Box(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
 
 
-def encloses(edges: str, x: str, y: str) -> str:
+def encloses(edges: Column, point: Point) -> Column:
     """The edges enclose the point an odd number of times. On the border it may go either way."""
-    return f"(size(filter({edges}, wall -> {crosses_ray('wall', x, y)})) % 2 = 1)"
+    return F.size(F.filter(edges, lambda edge: Edge.of(edge).crosses_ray(point))) % 2 == 1
 
 
-def borders_on(edges: str, x: str, y: str) -> str:
+def borders_on(edges: Column, point: Point) -> Column:
     """The point lies exactly on one of the edges."""
-    return f"exists({edges}, wall -> {lies_on('wall', x, y)})"
+    return F.exists(edges, lambda edge: Edge.of(edge).holds(point))
+
 
+def signed_area(ring: Column) -> Column:
+    """Positive for a counter-clockwise ring.
 
-def signed_area(ring: str) -> str:
-    """Positive for a counter-clockwise ring."""
-    return let(pivot=f"{ring}[0]", result=f"{total(map_edges(ring, SWEPT_AREA))} / 2")
+    The triangles fan out from its first point; whole map coordinates would lose the centimetres.
+    """
+    pivot = Point.of(ring[0])
+    return array_sum(map_edges(ring, lambda edge: edge.turn(pivot))) / 2
 
 
-def area(shape: str) -> str:
+@reusable
+def oriented(shape: ColumnOrName) -> Column:
+    """A valid shape with every ring turned so that the inside is on its left."""
+
+    def turned(ring: Column, position: Column) -> Column:
+        return F.when((signed_area(ring) > 0) == (position == 0), ring).otherwise(F.reverse(ring))
+
+    return map_rings(shape, turned)
+
+
+@reusable
+def area(shape: ColumnOrName) -> Column:
     """The area of a valid shape, whichever way its rings run."""
-    rings = map_rings(shape, f"IF(position = 0, 1, -1) * abs({signed_area('ring')})")
-    return total(f"flatten({rings})")
+
+    def share(ring: Column, position: Column) -> Column:
+        return F.when(position == 0, 1.0).otherwise(-1.0) * F.abs(signed_area(ring))
+
+    return array_sum(F.flatten(map_rings(shape, share)))
 
 
-def perimeter(shape: str) -> str:
+@reusable
+def perimeter(shape: ColumnOrName) -> Column:
     """The length of all rings, holes included."""
-    lengths = map_edges("ring", "hypot(head.x - tail.x, head.y - tail.y)")
-    return total(f"flatten(transform(flatten({shape}), ring -> {lengths}))")
+    return array_sum(map_all_edges(shape, lambda edge: F.hypot(edge.direction.x, edge.direction.y)))
 
 
-def centroid(shape: str) -> str:
+@reusable
+def centroid(shape: ColumnOrName) -> Column:
     """The centre of mass of a valid shape as a point; null if it has no polygon."""
-    triangles = map_edges(
-        "ring",
-        f"""named_struct('mass', {SWEPT_AREA},
-                         'x', (tail.x - pivot.x) + (head.x - pivot.x),
-                         'y', (tail.y - pivot.y) + (head.y - pivot.y))""",
-    )
-    ring_moments = let(
-        sums=f"""
-            aggregate({triangles}, named_struct('mass', 0D, 'x', 0D, 'y', 0D), (m, t) ->
-                named_struct('mass', m.mass + t.mass,
-                             'x', m.x + t.mass * t.x, 'y', m.y + t.mass * t.y))""",
-        sense="IF(position = 0, 1, -1) * sign(sums.mass)",
-        result="named_struct('mass', sense * sums.mass, 'x', sense * sums.x, 'y', sense * sums.y)",
-    )
-    mass = f"3 * {total('moments.mass')}"
-    centre = let(
-        pivot=f"{shape}[0][0][0]",
-        moments=f"flatten({map_rings(shape, ring_moments)})",
-        result=f"""named_struct('x', pivot.x + try_divide({total("moments.x")}, {mass}),
-                                'y', pivot.y + try_divide({total("moments.y")}, {mass}))""",
-    )
-    return f"IF(size({shape}) > 0, {centre}, NULL)"
-
-
-def nest_rings(rings: str) -> str:
+    pivot = Point.of(as_column(shape)[0][0][0])
+
+    def triangle(edge: Edge) -> Column:
+        tail, head = edge.tail - pivot, edge.head - pivot
+        return record(mass=edge.turn(pivot), x=tail.x + head.x, y=tail.y + head.y)
+
+    def balance(triangles: Column) -> Column:
+        def offset(axis: str) -> Column:
+            moment = array_sum(F.transform(triangles, lambda part: part["mass"] * part[axis]))
+            return F.try_divide(moment, 3 * array_sum(triangles["mass"]))
+
+        return record(x=pivot.x + offset("x"), y=pivot.y + offset("y"))
+
+    return F.when(F.size(shape) > 0, let(map_all_edges(oriented(shape), triangle), balance))
+
+
+@reusable
+def nest_rings(rings: ColumnOrName) -> Column:
     """The shape bounded by rings that do not cross and that have the inside on their left.
 
     Counter-clockwise rings are shells, and each hole goes to the smallest shell around it.
     """
-    around_hole = encloses(
-        ring_edges("shell.points"), "(hole[0].x + hole[1].x) / 2", "(hole[0].y + hole[1].y) / 2"
-    )
-    nested = let(
-        sized=f"""
-            transform({rings}, (ring, at) ->
-                named_struct('area', {signed_area("ring")}, 'at', at, 'points', ring))""",
-        shells="filter(sized, ring -> ring.area > 0)",
-        holes=f"""
-            transform(filter(sized, ring -> ring.area < 0).points, hole ->
-                named_struct('points', hole,
-                             'shell', array_min(filter(shells, shell -> {around_hole})).at))""",
-        result="""
-            transform(shells, shell ->
-                array(shell.points) || filter(holes, hole -> hole.shell = shell.at).points)""",
-    )
-    return f"IF(size({rings}) = 1, array({rings}), {nested})"
+
+    def polygons(measured: Column) -> Column:
+        shells = F.filter(measured, lambda ring: ring["area"] > 0)
+        holes = F.filter(measured, lambda ring: ring["area"] < 0)["points"]
+        placed = F.transform(holes, lambda hole: record(points=hole, shell=_shell_of(hole, shells)))
+        return let(placed, lambda known: F.transform(shells, lambda shell: _pierced(shell, known)))
+
+    sized = F.transform(rings, lambda ring, at: record(area=signed_area(ring), at=at, points=ring))
+    return F.when(F.size(rings) == 1, F.array(rings)).otherwise(let(sized, polygons))
+
+
+def _shell_of(hole: Column, shells: Column) -> Column:
+    # A corner of the hole may touch its shell; the middle of an edge cannot.
+    probe = Point(*((hole[0][axis] + hole[1][axis]) / 2 for axis in "xy"))
+    around = F.filter(shells, lambda ring: encloses(map_edges(ring["points"], Edge.packed), probe))
+    return F.array_min(around)["at"]
+
+
+def _pierced(shell: Column, holes: Column) -> Column:
+    own = F.filter(holes, lambda hole: hole["shell"] == shell["at"])
+    return F.concat(F.array(shell["points"]), own["points"])

@@ -3,17 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import ColumnOrName
+
 # 2^15 registers: about 16 kB at most and a standard error near 0.6%. Small sets stay almost exact.
 _PRECISION = 15
 
 
-def distinct_sketch(column: str) -> Column:
+def distinct_sketch(column: ColumnOrName) -> Column:
     """Aggregate: a summary of the distinct non-null values of ``column``."""
     # Hashing first admits any type, and empty text, which the sketch itself would skip.
-    hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
-    return F.expr(f"hll_sketch_agg({hashed}, {_PRECISION})")
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _PRECISION)
 
 
-def combined_estimate(sketch: str) -> Column:
+def combined_estimate(sketch: ColumnOrName) -> Column:
     """Aggregate: how many distinct values the group's sketches hold between them."""
-    return F.expr(f"hll_sketch_estimate(hll_union_agg({sketch}, true))")
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch, allowDifferentLgConfigK=True))

@@ -1,9 +1,4 @@
-"""Helpers for formulas that are written as Spark SQL text.
-
-Projection and geometry formulas have hundreds of terms. As text they read like the mathematics
-they come from and reach the JVM in one call, where ``Column`` objects take several calls a term.
-Functions that build such text take the SQL of their arguments, usually just column names.
-"""
+"""Quoting for names and text that go into SQL statements."""
 
 
 def identifier(name: str) -> str:
@@ -12,20 +7,3 @@ def identifier(name: str) -> str:
 
 def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def double(value: float) -> str:
-    """A literal that Spark reads as exactly this double, not as a decimal."""
-    return f"({float(value)!r}D)"
-
-
-def let(*, result: str, **values: str) -> str:
-    """``result`` with each named value worked out once; later values may use earlier ones."""
-    for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result
-
-
-def total(numbers: str) -> str:
-    """The sum of an array of doubles."""
-    return f"aggregate({numbers}, 0D, (so_far, term) -> so_far + term)"

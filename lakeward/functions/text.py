@@ -6,4 +6,4 @@ from pyspark.sql import functions as F
 
 def is_blank(column: str) -> Column:
     """Null, empty, or nothing but spaces, tabs and line breaks. Never null itself."""
-    return F.expr(rf"{column} IS NULL OR btrim({column}, ' \t\r\n') = ''")
+    return F.isnull(column) | F.col(column).rlike(r"\A[ \t\r\n]*+\z")

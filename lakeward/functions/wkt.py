@@ -1,10 +1,12 @@
-"""Polygons from and to well-known text, in built-in string and array functions.
+"""Shapes from and to well-known text, in built-in string and array functions."""
 
-A *shape* is an array of polygons, a polygon an array of rings with its shell first, and a ring a
-closed array of ``struct<x, y>`` points.
-"""
+from collections.abc import Callable
 
-from lakeward.functions.sql import let, string_literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lakeward.functions.expressions import ColumnOrName, as_column, let, record, reusable
+from lakeward.functions.shapes import bounds
 
 
 def _bracketed(item: str) -> str:
@@ -12,59 +14,83 @@ def _bracketed(item: str) -> str:
     return rf"\(\s*+{item}\s*+(?:,\s*+{item}\s*+)*+\)"
 
 
-_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+"
+_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _POLYGON = _bracketed(_bracketed(rf"{_NUMBER}\s++{_NUMBER}"))
-_WELL_FORMED = rf"(?i)\A\s*+(?:POLYGON\s*+{_POLYGON}|MULTIPOLYGON\s*+{_bracketed(_POLYGON)})\s*+\z"
-_BETWEEN_POLYGONS = r"\)\s*+\)\s*+,"
-_RING_TEXT = r"\(\s*+([^()]++)"
-_NUMBER_TEXT = r"[^\s,]++"
+_POLYGONS = _bracketed(_POLYGON)
+_WELL_FORMED = rf"\A\s*+(?:(?i:POLYGON)\s*+{_POLYGON}|(?i:MULTIPOLYGON)\s*+{_POLYGONS})\s*+\z"
+_OTHER_WHITE_SPACE = r"[\t-\r]"
+_BETWEEN_POLYGONS = r"\) *+\) *+,"
+_RING_TEXT = r"\( *+([^()]++)"
+
+# Below this, Spark's own text for a double has an exponent.
+_SMALLEST_PLAIN = 0.001
 
 
-def parse_shape(text: str) -> str:
+@reusable
+def parse_shape(text: ColumnOrName) -> Column:
     """The shape written in ``text``, or null if it is not readable.
 
     Readable is a two-dimensional POLYGON or MULTIPOLYGON in any case and spacing, in degrees off
     the poles, whose rings are closed and have four points or more.
     """
-    points = let(
-        numbers=f"""CAST(regexp_extract_all(ring_text, {string_literal(_NUMBER_TEXT)}, 0)
-                         AS array<double>)""",
-        result="""transform(sequence(1, size(numbers) - 1, 2),
-                            at -> named_struct('x', numbers[at - 1], 'y', numbers[at]))""",
-    )
-    checked = let(
-        polygons=f"""
-            transform(split({text}, {string_literal(_BETWEEN_POLYGONS)}), polygon_text ->
-                transform(regexp_extract_all(polygon_text, {string_literal(_RING_TEXT)}, 1),
-                          ring_text -> {points}))""",
-        result="""
-            IF(forall(flatten(polygons), ring ->
-                   size(ring) >= 4 AND ring[0] = ring[size(ring) - 1]
-                   AND array_min(ring.x) >= -180 AND array_max(ring.x) <= 180
-                   AND array_min(ring.y) > -90 AND array_max(ring.y) < 90),
-               polygons, NULL)""",
-    )
-    return f"IF({text} RLIKE {string_literal(_WELL_FORMED)}, {checked}, NULL)"
+    spaced = F.regexp_replace(text, _OTHER_WHITE_SPACE, " ")
+    polygons = F.transform(F.split(spaced, _BETWEEN_POLYGONS), _parse_polygon)
+    sound = let(polygons, lambda shape: F.when(F.forall(F.flatten(shape), _is_sound), shape))
+    return F.when(as_column(text).rlike(_WELL_FORMED), sound)
 
 
-def is_multipolygon(text: str) -> str:
-    return rf"{text} RLIKE '(?i)^\\s*MULTI'"
+def is_multipolygon(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(r"(?i)\A\s*MULTI")
 
 
-def format_shape(shape: str, decimals: int, multi: str = "false") -> str:
+@reusable
+def format_shape(shape: ColumnOrName, decimals: int, multi: ColumnOrName | None = None) -> Column:
     """Uniform text with at most ``decimals`` decimals; null for a shape without polygons.
 
     Numbers have no exponent, trailing zero or negative zero. A single polygon is written as a
-    MULTIPOLYGON only where the condition ``multi`` holds.
+    MULTIPOLYGON only where ``multi`` is true.
     """
-    pattern = f"'0.{'#' * decimals}'"
-    point = f"concat(format_number(point.x, {pattern}), ' ', format_number(point.y, {pattern}))"
-    ring = f"concat('(', {_listed('ring', 'point', point)}, ')')"
-    polygon = f"concat('(', {_listed('polygon', 'ring', ring)}, ')')"
-    template = f"IF(size({shape}) > 1 OR {multi}, 'MULTIPOLYGON (%s)', 'POLYGON %s')"
-    text = f"printf({template}, {_listed(shape, 'polygon', polygon)})"
-    return f"IF(size({shape}) > 0, regexp_replace({text}, '-(?=0[ ,)])', ''), NULL)"
+
+    def point_text(point: Column) -> Column:
+        return F.concat_ws(" ", *(_number_text(point[axis], decimals) for axis in "xy"))
+
+    def polygon_text(polygon: Column) -> Column:
+        return _listed(polygon, lambda ring: _listed(ring, point_text))
+
+    several = F.size(shape) > 1 if multi is None else (F.size(shape) > 1) | as_column(multi)
+    text = F.concat(
+        F.when(several, "MULTIPOLYGON (").otherwise("POLYGON "),
+        F.concat_ws(", ", F.transform(shape, polygon_text)),
+        F.when(several, ")").otherwise(""),
+    )
+    return F.when(F.size(shape) > 0, text)
+
+
+def _parse_polygon(text: Column) -> Column:
+    rings = F.regexp_extract_all(text, F.lit(_RING_TEXT), 1)
+    return F.transform(rings, lambda ring: F.transform(F.split(ring, ","), _parse_point))
+
+
+def _parse_point(text: Column) -> Column:
+    x, y = (F.substring_index(F.trim(text), " ", end).cast("double") for end in (1, -1))
+    return record(x=x, y=y)
+
+
+def _is_sound(ring: Column) -> Column:
+    box = bounds(ring)
+    on_globe = (box.west >= -180) & (box.east <= 180) & (box.south > -90) & (box.north < 90)
+    return (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1)) & on_globe
+
+
+def _number_text(number: Column, decimals: int) -> Column:
+    """Plain casts do nearly all the work, as they are several times faster than a number format."""
+    rounded = F.rint(number * 10.0**decimals) / 10.0**decimals
+    return (
+        F.when(rounded == F.rint(number), rounded.cast("bigint").cast("string"))
+        .when(F.abs(number) >= _SMALLEST_PLAIN, rounded.cast("string"))
+        .otherwise(F.rtrim(F.format_number(rounded, decimals), F.lit("0")))
+    )
 
 
-def _listed(items: str, item: str, text: str) -> str:
-    return f"concat_ws(', ', transform({items}, {item} -> {text}))"
+def _listed(items: Column, text: Callable[[Column], Column]) -> Column:
+    return F.concat(F.lit("("), F.concat_ws(", ", F.transform(items, text)), F.lit(")"))

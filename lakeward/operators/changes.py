@@ -15,34 +15,34 @@ def row_changes(before: DataFrame, after: DataFrame, identity: Sequence[str]) ->
     other columns. Rows may share an identity. A merge gives all of them the same values, so if
     they still disagree afterwards, none of them was touched.
     """
-    values = f"struct({', '.join(name for name in before.columns if name not in identity)})"
-    renamed = {name: f"_after_{name}" for name in identity}
+    values = F.struct(*(name for name in before.columns if name not in identity))
+    on = {name: f"_after_{name}" for name in identity}
     states = after.groupBy(*identity).agg(
-        F.expr(f"min({values}) AS new"), F.expr(f"min({values}) = max({values}) AS _alike")
+        F.min(values).alias("new"), (F.min(values) == F.max(values)).alias("alike")
     )
-    pairs = balanced_join(
-        before.selectExpr(*identity, f"{values} AS old"),
-        states.withColumnsRenamed(renamed),
-        renamed,
-        "full",
+    earlier = before.select(*identity, values.alias("old"))
+    pairs = balanced_join(earlier, states.withColumnsRenamed(on), on, "full")
+
+    old, new, alike = F.col("old"), F.col("new"), F.col("alike")
+    change_type = (
+        F.when(old.isNull(), "insert")
+        .when(new.isNull(), "delete")
+        .when(alike & (old != new), "update")
+        .otherwise("same")
     )
-    return pairs.selectExpr(
-        *(f"coalesce({name}, {other}) AS {name}" for name, other in renamed.items()),
-        """CASE WHEN old IS NULL THEN 'insert'
-                WHEN new IS NULL THEN 'delete'
-                WHEN _alike AND old != new THEN 'update'
-                ELSE 'same'
-           END AS change_type""",
-        "old",
-        "IF(NOT _alike AND old IS NOT NULL, old, new) AS new",
+    return pairs.select(
+        *(F.coalesce(name, other).alias(name) for name, other in on.items()),
+        change_type.alias("change_type"),
+        old,
+        F.when(~alike & old.isNotNull(), old).otherwise(new).alias("new"),
     )
 
 
 def change_counts(changes: DataFrame, by: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Per group of ``row_changes``: rows updated, and distinct identities gained and lost."""
-    lost = f"IF(change_type = 'delete', struct({', '.join(identity)}), NULL)"
+    change_type = F.col("change_type")
     return changes.groupBy(*by).agg(
-        F.expr("count_if(change_type = 'update') AS updates"),
-        F.expr("count_if(change_type = 'insert') AS new_pairs"),
-        F.expr(f"count(DISTINCT {lost}) AS lost_pairs"),
+        F.count_if(change_type == "update").alias("updates"),
+        F.count_if(change_type == "insert").alias("new_pairs"),
+        F.count_distinct(F.when(change_type == "delete", F.struct(*identity))).alias("lost_pairs"),
     )

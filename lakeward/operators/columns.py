@@ -1,15 +1,16 @@
 """Costly derived columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def compute(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add SQL columns in order, each evaluated exactly once per row.
+def compute(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns in order, each evaluated exactly once per row.
 
     Spark copies the expression of an ordinary column into the filters, join conditions and lambdas
     that use it. That is harmless for arithmetic, but here it would parse or repair a shape again
     for every use. The output of a one-row generator is never copied.
     """
     for name, value in columns.items():
-        rows = rows.selectExpr("*", f"explode(array({value})) AS {name}")
+        rows = rows.select("*", F.explode(F.array(value)).alias(name))
     return rows

@@ -28,20 +28,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     kind = links.schema["a"].dataType.simpleString()
     passes = []
     for number in count():
-        ranked = links.hint("rebalance", "a").selectExpr(
-            "a", "b", f"xxhash64(a, {number}) AS rank_a", f"xxhash64(b, {number}) AS rank_b"
-        )
+        ranks = (F.xxhash64(end, F.lit(number)).alias(f"rank_{end}") for end in "ab")
+        ranked = links.hint("rebalance", "a").select("a", "b", *ranks)
         roots = materialize(ranked.mapInArrow(_contract, f"node {kind}, root {kind}"), "roots")
         labels = roots.groupBy("node").agg(
-            F.expr("min(root) AS component"), F.expr("min(root) != max(root) AS disputed")
+            F.min("root").alias("component"), (F.min("root") != F.max("root")).alias("disputed")
         )
         labels = materialize(labels, "components")
         passes.append(labels.drop("disputed"))
         disputed = labels.where("disputed")
         if disputed.isEmpty():
             break
-        rivals = lookup(roots, disputed, ["node"]).where("root != component")
-        links = rivals.selectExpr("component AS a", "root AS b").distinct()
+        rivals = lookup(roots, disputed, ["node"]).where(F.col("root") != F.col("component"))
+        links = rivals.select("component", "root").distinct().toDF("a", "b")
 
     components = passes.pop()
     for earlier in reversed(passes):
@@ -51,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component; a node without links is its own."""
-    labels = components.selectExpr(f"node AS {column}", "component AS _component")
+    labels = components.select("node", "component").toDF(column, "_component")
     labelled = lookup(rows, labels, [column], "left")
     return labelled.withColumn(column, F.coalesce("_component", column)).drop("_component")
 

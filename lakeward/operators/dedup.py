@@ -6,25 +6,23 @@ the shuffle and a key with very many rows costs no more than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Per key, the row with the highest value in the ``sequence`` column."""
-    others = [column for column in rows.columns if column not in keys]
-    latest = F.expr(f"max_by(struct({', '.join(others)}), {sequence}) AS _kept")
-    return _unpack(rows.groupBy(*keys).agg(latest), rows.columns, keys)
+    others = [name for name in rows.columns if name not in keys]
+    return _one_per_key(rows, keys, F.max_by(F.struct(*others), sequence))
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the first row by ``order``, ascending with nulls last. Null is a key like others."""
-    ranking = [part for name in order for part in (f"{name} IS NULL AS _no_{name}", name)]
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    least = F.expr(f"min(struct({', '.join([*ranking, *others])})) AS _kept")
-    return _unpack(rows.groupBy(*keys).agg(least), rows.columns, keys)
+    ranking = [part for name in order for part in (F.isnull(name), name)]
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    return _one_per_key(rows, keys, F.min(F.struct(*ranking, *others)))
 
 
-def _unpack(grouped: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    restored = (name if name in keys else f"_kept.{name} AS {name}" for name in columns)
-    return grouped.selectExpr(*restored)
+def _one_per_key(rows: DataFrame, keys: Sequence[str], kept: Column) -> DataFrame:
+    grouped = rows.groupBy(*keys).agg(kept.alias("_kept"))
+    return grouped.select(*(name if name in keys else f"_kept.{name}" for name in rows.columns))

@@ -1 +1,8 @@
 """Operators on tables of points and shapes."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The NumPy helpers of this package travel with the task, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

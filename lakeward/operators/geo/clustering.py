@@ -2,9 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakeward.functions.sql import double
 from lakeward.operators.components import connected_components, relabel
 from lakeward.operators.geo.index import index_shapes
 from lakeward.operators.geo.proximity import shapes_within_reach
@@ -16,19 +16,21 @@ def cluster_shapes(rows: DataFrame, shape: str, distance: float) -> DataFrame:
     Listing all near pairs would take quadratic time in a crowded place. Shapes that begin in the
     same or adjoining small cells are certainly linked, so they are merged first without comparing
     any. Distances are then measured only between the groups that this leaves.
+
+    ``rows`` are read several times, so they should come from storage.
     """
-    side = double(0.999 * distance / math.sqrt(8))
-    column, row = (f"floor({shape}[0][0][0].{axis} / {side})" for axis in "xy")
+    side = 0.999 * distance / math.sqrt(8)
+    column, row = (F.floor(F.col(shape)[0][0][0][axis] / side) for axis in "xy")
 
-    def corner(east: int, north: int) -> str:
-        return f"concat({column} + {east}, ' ', {row} + {north})"
+    def corner(east: int, north: int) -> Column:
+        return F.concat_ws(" ", column + east, row + north)
 
     # Two cells adjoin exactly when they share a corner, so a cell only has to tie its own four.
-    placed = rows.selectExpr("*", f"{corner(0, 0)} AS cluster")
-    others = f"array({corner(0, 1)}, {corner(1, 0)}, {corner(1, 1)})"
-    ties = placed.selectExpr("cluster AS a", f"explode({others}) AS b")
-    grouped = relabel(placed, "cluster", connected_components(ties))
+    placed = rows.withColumn("cluster", corner(0, 0))
+    ties = placed.select("cluster", F.explode(F.array(corner(0, 1), corner(1, 0), corner(1, 1))))
+    grouped = relabel(placed, "cluster", connected_components(ties.toDF("a", "b")))
 
-    index = index_shapes(grouped.select("cluster", shape).distinct(), ["cluster"], shape, distance / 2)
+    outlines = grouped.select("cluster", shape).distinct()
+    index = index_shapes(outlines, ["cluster"], shape, distance / 2)
     links = shapes_within_reach(index, grouped=True)
     return relabel(grouped, "cluster", connected_components(links))

@@ -8,12 +8,12 @@ shape is ever compared with another, so crowded places cost no more than empty o
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.functions.shapes import convert, ring_edges, signed_area
-from lakeward.functions.sql import double
-from lakeward.operators.columns import compute
+from lakeward.functions.expressions import record, reusable
+from lakeward.functions.plane import Edge
+from lakeward.functions.shapes import convert, map_all_edges, oriented
 
 # Lines run at this angle, in radians, so that borders drawn east-west do not run along them.
 _SLANT = 0.4
@@ -29,43 +29,55 @@ def covered_area(
     A target that no line meets is left out. The error along a border is at most half the
     ``spacing``, either way, and largely cancels out.
     """
-    changes = _crossings(covers, [], shape, spacing).groupBy("line", "step")
-    changes = changes.agg(F.expr("sum(enters) AS covers_added")).where("covers_added != 0")
+    changes = (
+        _crossings(covers, [], shape, spacing)
+        .groupBy("line", "step")
+        .agg(F.sum("enters").alias("covers_added"))
+        .where(F.col("covers_added") != 0)
+    )
     borders = _crossings(targets, [key], shape, spacing)
 
     along = Window.partitionBy("line").orderBy("step")
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    depth_before = F.sum("covers_added").over(so_far) - F.expr("nvl(covers_added, 0)")
+    depth_before = F.sum("covers_added").over(so_far) - F.zeroifnull("covers_added")
     stretch = F.when(depth_before > 0, F.col("step") - F.lag("step").over(along)).otherwise(0)
     # Within a target lies what is covered up to where a line leaves it, less that where it enters.
-    step_area = double(spacing**2 / _STEPS_PER_SPACING)
+    steps_within = F.sum(-F.col("enters") * F.col("covered"))
     return (
         changes.unionByName(borders, allowMissingColumns=True)
         .withColumn("stretch", stretch)
         .withColumn("covered", F.sum("stretch").over(along))
-        .where("enters IS NOT NULL")
+        .where(F.isnotnull("enters"))
         .groupBy(key)
-        .agg(F.expr(f"sum(-enters * covered) * {step_area} AS covered_area"))
+        .agg((steps_within * (spacing**2 / _STEPS_PER_SPACING)).alias("covered_area"))
     )
 
 
 def _crossings(rows: DataFrame, keys: Sequence[str], shape: str, spacing: float) -> DataFrame:
     """Each ``line`` and ``step`` along it where a shape is entered (``enters`` 1) or left (-1)."""
-    cos, sin = double(math.cos(_SLANT) / spacing), double(math.sin(_SLANT) / spacing)
-    in_lines = f"named_struct('x', {cos} * _p.x + {sin} * _p.y, 'y', {cos} * _p.y - {sin} * _p.x)"
-    rings = rows.selectExpr(*keys, f"explode({convert(shape, [in_lines])}) AS polygon").selectExpr(
-        *keys, "posexplode(polygon) AS (position, ring)"
-    )
-    lines = "sequence(floor(least(y1, y2)) + 1, floor(greatest(y1, y2)))"
+    edge = Edge.named()
+    first, last = F.floor(edge.box.south) + 1, F.floor(edge.box.north)
+    x = edge.x1 + edge.direction.x * (F.col("line") - edge.y1) / edge.direction.y
     return (
-        compute(rings, inside_left=f"({signed_area('ring')} > 0) = (position = 0)")
-        .selectExpr(*keys, "inside_left", f"inline({ring_edges('ring')})")
-        .where("floor(y1) != floor(y2)")
-        .selectExpr("*", f"explode({lines}) AS line")
-        .selectExpr(
+        rows.select(*keys, F.inline(_edges_in_lines(shape, spacing)))
+        .where(first <= last)
+        .withColumn("line", F.explode(F.sequence(first, last)))
+        .select(
             *keys,
             "line",
-            f"floor((x1 + (x2 - x1) * (line - y1) / (y2 - y1)) * {_STEPS_PER_SPACING}) AS step",
-            "IF((y2 < y1) = inside_left, 1, -1) AS enters",
+            F.floor(x * _STEPS_PER_SPACING).alias("step"),
+            F.when(edge.y2 < edge.y1, 1).otherwise(-1).alias("enters"),
         )
     )
+
+
+@reusable
+def _edges_in_lines(shape: str, spacing: float) -> Column:
+    """The edges, inside on the left, in coordinates in which line n runs at height n."""
+    cos, sin = math.cos(_SLANT) / spacing, math.sin(_SLANT) / spacing
+
+    def turned(point: Column) -> Column:
+        x, y = point["x"], point["y"]
+        return record(x=cos * x + sin * y, y=cos * y - sin * x)
+
+    return map_all_edges(convert(oriented(shape), (turned,)), Edge.packed)

@@ -2,11 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lakeward.functions.edges import squared_length
-from lakeward.functions.sql import double
+from lakeward.functions.plane import Point
 from lakeward.operators.stacking import small_table
 from lakeward.workspace import materialize
 
@@ -37,9 +36,9 @@ def find_centres(points: DataFrame, per_side: int = 4, tolerance: float = 0.005)
 
     Lloyd's iteration starts from the means of a regular grid, so the result is never worse than
     that grid, and stops when another pass would gain less than ``tolerance`` of the error. A pass
-    is one scan that returns a row per centre. No centre is left without points.
+    is one scan that returns a row per centre; no point is shuffled. No centre is left empty.
     """
-    places = materialize(points.groupBy("x", "y").agg(F.expr("count(*) AS weight")), "places")
+    places = materialize(points.select("x", "y"), "places")
     wanted, centres = _grid_means(places, per_side)
     clusters = []
     while centres:
@@ -59,47 +58,44 @@ def find_centres(points: DataFrame, per_side: int = 4, tolerance: float = 0.005)
 
 def _grid_means(places: DataFrame, per_side: int) -> tuple[int, list[Centre]]:
     """How many centres there can be, and the means of the grid cells that hold points."""
-    count, *box = places.selectExpr("count(*)", "min(x)", "max(x)", "min(y)", "max(y)").first()
+    roughly_distinct = F.approx_count_distinct(F.xxhash64("x", "y"))
+    box = (F.min("x"), F.max("x"), F.min("y"), F.max("y"))
+    count, west, east, south, north = places.agg(roughly_distinct, *box).first()
     if not count:
         return 0, []
-    west, east, south, north = map(double, box)
+    if count < 4 * per_side**2:
+        count = places.distinct().count()
     cells = (
-        F.expr(f"least(width_bucket({axis}, {low}, {high}, {per_side}), {per_side})")
+        F.least(F.width_bucket(axis, F.lit(low), F.lit(high), per_side), F.lit(per_side))
         for axis, low, high in (("x", west, east), ("y", south, north))
     )
-    means = (F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in "xy")
-    found = places.groupBy(*cells).agg(*means).collect()
-    return min(count, per_side**2), sorted((row.x, row.y) for row in found)
+    means = places.groupBy(*cells).agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
+    return min(count, per_side**2), sorted((row.x, row.y) for row in means.collect())
 
 
-def _assigned(places: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Each place with its ``nearest`` centre, the first among equals, and its offset from that."""
-    xs, ys = (f"array({', '.join(map(double, axis))})" for axis in zip(*centres))
-    squares = ", ".join(squared_length(f"x - {double(x)}", f"y - {double(y)}") for x, y in centres)
+def _by_nearest(places: DataFrame, centres: list[Centre]) -> GroupedData:
+    """The places by ``nearest`` centre, the first among equals, with offset and ``error``."""
+    x, y, nearest = F.col("x"), F.col("y"), F.col("nearest")
+    squares = F.array(*(Point(x - east, y - north).squared_length for east, north in centres))
+    xs, ys = (F.lit(list(axis)) for axis in zip(*centres))
     return (
-        places.selectExpr("*", f"array({squares}) AS squares")
-        .selectExpr("*", "int(array_position(squares, array_min(squares))) - 1 AS nearest")
-        .selectExpr("*", f"x - {xs}[nearest] AS dx", f"y - {ys}[nearest] AS dy")
+        places.withColumn("squares", squares)
+        .withColumn("error", F.array_min("squares"))
+        .withColumn("nearest", F.array_position("squares", F.col("error")).cast("int") - 1)
+        .withColumns({"dx": x - xs[nearest], "dy": y - ys[nearest]})
+        .groupBy("nearest")
     )
 
 
 def _clusters(places: DataFrame, centres: list[Centre]) -> list[_Cluster]:
-    by_centre = _assigned(places, centres).groupBy("nearest")
-    sums = by_centre.agg(
-        F.expr("sum(weight)"),
-        F.expr("sum(weight * (dx * dx + dy * dy))"),
-        F.expr("sum(weight * dx) / sum(weight)"),
-        F.expr("sum(weight * dy) / sum(weight)"),
-    )
+    sums = _by_nearest(places, centres).agg(F.count("*"), F.sum("error"), F.avg("dx"), F.avg("dy"))
     return sorted(_Cluster(centres[nearest], *totals) for nearest, *totals in sums.collect())
 
 
 def _farthest_places(places: DataFrame, centres: list[Centre], count: int) -> list[Centre]:
     """Up to ``count`` new centres: the outermost place of each of the loosest clusters."""
-    by_centre = _assigned(places, centres).groupBy("nearest")
-    outermost = by_centre.agg(
-        F.expr("sum(weight * (dx * dx + dy * dy)) AS error"),
-        F.expr("max(struct(dx * dx + dy * dy, x, y)) AS place"),
+    outermost = _by_nearest(places, centres).agg(
+        F.sum("error").alias("spread"), F.max(F.struct("error", "x", "y")).alias("place")
     )
-    loosest = sorted(outermost.where("error > 0").collect(), key=lambda row: -row.error)
-    return [(row.place.x, row.place.y) for row in loosest[:count]]
+    loosest = outermost.where(F.col("spread") > 0).orderBy(F.desc("spread"), "nearest").limit(count)
+    return [(row.place.x, row.place.y) for row in loosest.collect()]

@@ -5,17 +5,19 @@ one. Together they rule out most edges before any is measured. Edges are explode
 looped over in a lambda, which keeps that inner loop in generated code.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions import edges
-from lakeward.functions.edges import Box, squared_length
-from lakeward.functions.sql import double
+from lakeward.functions.expressions import record, reusable
+from lakeward.functions.plane import Box, Edge, Point
 from lakeward.operators.columns import compute
 from lakeward.operators.geo.index import GridIndex, candidate_pairs, index_points
-from lakeward.operators.geo.overlay import piece_holds, ring_lies_inside
+from lakeward.operators.geo.overlay import one_lies_in_other, piece_holds_point
+from lakeward.operators.geo.pieces import SIDES
 
 _FACING_SIDES = (("west", "east"), ("south", "north"), ("east", "west"), ("north", "south"))
+# Upper bounds get a hair of slack, as a corner and an edge through it are measured differently.
+_SLACK = 1 + 1e-9
 
 
 def shapes_within_reach(shapes: GridIndex, grouped: bool = False) -> DataFrame:
@@ -26,27 +28,26 @@ def shapes_within_reach(shapes: GridIndex, grouped: bool = False) -> DataFrame:
     with its own group.
     """
     (key,) = shapes.keys
-    reach = double((2 * shapes.margin) ** 2)
-    box_a, box_b = Box.named("a_"), Box.named("b_")
-    pairs = candidate_pairs(
-        shapes,
-        shapes,
-        where=f"a_{key} < b_{key} AND {box_a.squared_gap(box_b)} <= {reach}",
-        across=key if grouped else None,
-    )
-    tips = ", ".join(_between(f"a_{a}_tip.", f"b_{b}_tip.") for a, b in _FACING_SIDES)
+    reach = (2 * shapes.margin) ** 2
+    a, b, box_a, box_b = F.col(f"a_{key}"), F.col(f"b_{key}"), Box.named("a_"), Box.named("b_")
+    near = (a < b) & (box_a.squared_gap(box_b) <= reach)
+    pairs = candidate_pairs(shapes, shapes, near, across=key if grouped else None)
+
+    spans = (Point.named(f"a_{x}_tip.") - Point.named(f"b_{y}_tip.") for x, y in _FACING_SIDES)
+    bound = F.least(F.lit(reach), *(span.squared_length for span in spans))
     # Shapes that lie in each other are as near as shapes that share an edge, so they are given one.
-    own_edges = f"IF({ring_lies_inside()}, slice(b_edges, 1, 1), a_edges)"
+    own_edges = F.when(one_lies_in_other(), F.slice("b_edges", 1, 1)).otherwise(F.col("a_edges"))
+    mine, theirs = Edge.named("mine.").box, Edge.named("theirs.").box
     return (
-        compute(pairs, _own=own_edges, _bound=f"least({reach}, {tips})")
-        .selectExpr("*", "explode(_own) AS e")
-        .where(f"{Box.of_edge('e').squared_gap(box_b)} <= _bound")
-        .selectExpr("*", "explode(b_edges) AS f")
-        .where(f"{Box.of_edge('e').squared_gap(Box.of_edge('f'))} <= _bound")
-        .groupBy(F.expr(f"a_{key} AS a"), F.expr(f"b_{key} AS b"))
-        .agg(F.expr(f"min({edges.squared_distance('e', 'f')}) AS squared"))
-        .where(f"squared <= {reach}")
-        .selectExpr("a", "b", "sqrt(squared) AS distance")
+        compute(pairs, own_edges=own_edges, bound=bound)
+        .withColumn("mine", F.explode("own_edges"))
+        .where(mine.squared_gap(box_b) <= F.col("bound"))
+        .withColumn("theirs", F.explode("b_edges"))
+        .where(mine.squared_gap(theirs) <= F.col("bound"))
+        .groupBy(a.alias("a"), b.alias("b"))
+        .agg(F.min(_between_edges("mine", "theirs")).alias("squared"))
+        .where(F.col("squared") <= reach)
+        .select("a", "b", F.sqrt("squared").alias("distance"))
     )
 
 
@@ -57,29 +58,29 @@ def nearest_shapes(places: DataFrame, shapes: GridIndex) -> DataFrame:
     edges, finds how far the nearest shape can be at most; the second measures only within that.
     """
     (key,) = shapes.keys
-    reach = double(shapes.margin**2)
-    gap = Box.of_point("a_x", "a_y").squared_gap(Box.named("b_"))
-    tips = ", ".join(_between("a_", f"b_{side}_tip.") for side in Box._fields)
-    spots = index_points(places.select("x", "y").distinct())
-    # The bound gets a hair of slack, as a corner and an edge through it are measured differently.
+    reach, spot = shapes.margin**2, Point.named("a_")
+    by_place = (spot.x.alias("x"), spot.y.alias("y"))
+    gap = spot.box.squared_gap(Box.named("b_"))
+    to_tips = F.least(*((spot - Point.named(f"b_{side}_tip.")).squared_length for side in SIDES))
     bounded = (
-        candidate_pairs(spots, shapes, f"{gap} <= {reach}")
-        .groupBy(F.expr("a_x AS x"), F.expr("a_y AS y"))
-        .agg(F.expr(f"least({reach}, min(least({tips})) * (1 + 1e-9D)) AS bound"))
+        candidate_pairs(index_points(places.select("x", "y").distinct()), shapes, gap <= reach)
+        .groupBy(*by_place)
+        .agg(F.least(F.lit(reach), F.min(to_tips) * _SLACK).alias("bound"))
     )
-    pairs = candidate_pairs(index_points(bounded), shapes, f"{gap} <= a_bound")
-    to_edge = edges.squared_distance_to_point("e", "a_x", "a_y")
+
+    pairs = candidate_pairs(index_points(bounded), shapes, gap <= F.col("a_bound"))
+    to_edge = Edge.named("edge.").squared_distance_to(spot)
     return (
-        compute(pairs, _walls=f"IF({piece_holds('b_', 'a_x', 'a_y')}, NULL, b_edges)")
-        .selectExpr("*", "explode_outer(_walls) AS e")
-        .selectExpr("*", f"IF(e IS NULL, 0D, {to_edge}) AS squared")
-        .where("squared <= a_bound")
-        .groupBy(F.expr("a_x AS x"), F.expr("a_y AS y"))
-        .agg(F.expr(f"min(struct(squared, b_{key} AS key)) AS nearest"))
-        .selectExpr("x", "y", f"nearest.key AS {key}", "sqrt(nearest.squared) AS distance")
+        compute(pairs, walls=F.when(~piece_holds_point(), F.col("b_edges")))
+        .withColumn("edge", F.explode_outer("walls"))
+        .withColumn("squared", F.when(F.isnull("edge"), 0.0).otherwise(to_edge))
+        .where(F.col("squared") <= F.col("a_bound"))
+        .groupBy(*by_place)
+        .agg(F.min(record(squared=F.col("squared"), key=F.col(f"b_{key}"))).alias("best"))
+        .select("x", "y", F.col("best.key").alias(key), F.sqrt("best.squared").alias("distance"))
     )
 
 
-def _between(a: str, b: str) -> str:
-    """The squared distance between the points whose ``x`` and ``y`` have these prefixes."""
-    return squared_length(f"{a}x - {b}x", f"{a}y - {b}y")
+@reusable
+def _between_edges(a: str, b: str) -> Column:
+    return Edge.named(f"{a}.").squared_distance(Edge.named(f"{b}."))

@@ -5,23 +5,19 @@ polygons. Only the walk along the cut edges is Python, and only invalid shapes a
 """
 
 import math
-import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.shapes import RINGS_TYPE, map_rings, nest_rings
+from lakeward.functions.expressions import record, reusable
+from lakeward.functions.shapes import RINGS_TYPE, convert, nest_rings
+from lakeward.functions.validity import GRID, find_defects
 from lakeward.operators.columns import compute
-from lakeward.operators.geo.validity import GRID, WORKING_COLUMNS, examine
-
-# The helpers below travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Point = tuple[int, int]
 Edge = tuple[Point, Point]
@@ -29,25 +25,29 @@ Edge = tuple[Point, Point]
 
 def repair(rows: DataFrame, shape: str, into: str) -> DataFrame:
     """Add the valid shape ``into``: ``shape`` itself if valid, and empty if it encloses nothing."""
-    trace = F.arrow_udf(_trace_batch, RINGS_TYPE)
-    linework = (F.expr(f"IF(is_valid, NULL, {column})") for column in ("_edges", "_contacts"))
-    traced = examine(rows, shape).withColumn("_traced", trace(*linework))
-    in_degrees = f"transform(ring, p -> named_struct('x', p.x / {GRID}, 'y', p.y / {GRID}))"
-    repaired = f"IF(is_valid, {shape}, {map_rings(nest_rings('_traced'), in_degrees)})"
-    return compute(traced, **{into: repaired}).drop(*WORKING_COLUMNS, "_traced", "is_valid")
+    traced = rows.withColumn("_rings", F.arrow_udf(_trace_rings, RINGS_TYPE)(find_defects(shape)))
+    repaired = F.when(F.isnull("_rings"), F.col(shape)).otherwise(_shape_in_degrees("_rings"))
+    return compute(traced, **{into: repaired}).drop("_rings")
+
+
+@reusable
+def _shape_in_degrees(rings: str) -> Column:
+    def off_grid(point: Column) -> Column:
+        return record(x=point["x"] / GRID, y=point["y"] / GRID)
+
+    return convert(nest_rings(rings), (off_grid,))
 
 
-def _trace_batch(edges: pa.Array, contacts: pa.Array) -> pa.Array:
+def _trace_rings(defects: pa.Array) -> pa.Array:
     def ends(edge: dict) -> Edge:
         return (int(edge["x1"]), int(edge["y1"])), (int(edge["x2"]), int(edge["y2"]))
 
-    def trace(linework: list[dict], met: list[dict]) -> list[list[Point]]:
-        border = _border(map(ends, linework), ((ends(c["a"]), ends(c["b"])) for c in met))
+    def trace(edges: list[dict], contacts: list[dict]) -> list[list[Point]]:
+        border = _border(map(ends, edges), ((ends(c["a"]), ends(c["b"])) for c in contacts))
         return list(_simple_rings(_successors(border)))
 
-    shapes = zip(edges.to_pylist(), contacts.to_pylist())
     point = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-    traced = [None if linework is None else trace(linework, met) for linework, met in shapes]
+    traced = [None if found is None else trace(**found) for found in defects.to_pylist()]
     return pa.array(traced, pa.list_(pa.list_(point)))
 
 

@@ -1,12 +1,13 @@
 """Point columns from one coordinate system to another."""
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.epsg import crs
-from lakeward.functions.projections import STEP_INPUT, Crs
+from lakeward.functions.expressions import record, reusable
+from lakeward.functions.projections import Crs, Step, Steps
 
 
 def reproject(
@@ -22,26 +23,35 @@ def reproject(
     not on the globe, or the target cannot show it.
     """
     source, target = crs(source), crs(target)
-    latitude_limit = "<= 90" if target.shows_poles else "< 90"
-    steps = (
-        *source.inverse,
-        _only_if(f"abs(_p.x) <= 180 AND abs(_p.y) {latitude_limit}"),
-        *target.forward,
-        _only_if("abs(_p.x) + abs(_p.y) < double('inf')"),
-    )
+    can_be_shown = _on_globe if target.shows_poles else _off_the_poles
+    steps = (*source.inverse, can_be_shown, *target.forward, _finite)
     return convert_columns(points, steps, columns, into)
 
 
 def convert_columns(
-    points: DataFrame, steps: Sequence[str], columns: tuple[str, str], into: tuple[str, str]
+    points: DataFrame, steps: Steps, columns: tuple[str, str], into: tuple[str, str]
 ) -> DataFrame:
     """Take a pair of columns through projection ``steps``, without checking their range."""
-    start = "named_struct('x', double({}), 'y', double({}))".format(*columns)
-    for step in (start, *steps):
-        points = points.withColumn(STEP_INPUT, F.expr(step))
-    results = {name: F.expr(f"{STEP_INPUT}.{axis}") for name, axis in zip(into, "xy")}
-    return points.withColumns(results).drop(STEP_INPUT)
+    x, y = (F.col(name).cast("double") for name in columns)
+    points = points.withColumn("_point", record(x=x, y=y))
+    for step in steps:
+        points = points.withColumn("_point", _applied(step, "_point"))
+    results = {name: F.col("_point")[axis] for name, axis in zip(into, "xy")}
+    return points.withColumns(results).drop("_point")
 
 
-def _only_if(condition: str) -> str:
-    return f"IF({condition}, {STEP_INPUT}, NULL)"
+@reusable
+def _applied(step: Step, point: str) -> Column:
+    return step(F.col(point))
+
+
+def _on_globe(point: Column) -> Column:
+    return F.when((F.abs(point["x"]) <= 180) & (F.abs(point["y"]) <= 90), point)
+
+
+def _off_the_poles(point: Column) -> Column:
+    return F.when((F.abs(point["x"]) <= 180) & (F.abs(point["y"]) < 90), point)
+
+
+def _finite(point: Column) -> Column:
+    return F.when(F.abs(point["x"]) + F.abs(point["y"]) < math.inf, point)

@@ -1,17 +1,23 @@
 """Equi-joins that stay balanced when a few keys hold much of the left side."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.sizing import broadcast_limit, estimated_bytes, is_small, scanned_bytes
+from lakeward.functions.expressions import all_of
+from lakeward.operators.sizing import fits_broadcast, is_small, scanned_bytes
 
-# A key is hot from this share of the rows on, so there are never more than 200 of them.
-HOT_SHARE = 0.005
+# Sizes are in shuffle partitions' fair shares of the rows. A key is hot from the first size on,
+# and is then cut into slices of the second, small enough to even out wherever they are hashed to.
+_HOT_SIZE = 1 / 4
+_SLICE_SIZE = 1 / 16
+_MOST_HOT_KEYS = 1000
 # The sample only decides which keys are salted. Every row takes part in the join either way.
 _SAMPLED_BYTES = 4 * 2**20
 _SMALLEST_SAMPLE = 1e-4
+_FEWEST_SIGHTINGS = 10
 
 
 def balanced_join(
@@ -20,47 +26,27 @@ def balanced_join(
     on: Mapping[str, str],
     how: str = "inner",
     *,
-    where: str = "true",
+    where: Column | None = None,
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on ``{left column: right column}`` of equal types, with ``where`` as a further condition.
+    """Join on ``{left column: right column}`` of equal types, and on ``where`` if given.
 
     The two sides must not share column names. A right side under Spark's broadcast threshold, or
-    a left side that fits one task, needs no help. Otherwise the left rows of each hot key are
-    dealt out over all shuffle partitions and the right rows of that key are copied to each.
+    a left side that fits one task, needs no help. Otherwise the left rows of each hot key are cut
+    into slices, more the hotter it is, and the right rows of that key are copied to each slice.
     Adaptive execution cannot stand in for this: it splits neither full outer joins nor joins
     whose other side comes straight from an aggregation.
 
     ``keys_from`` is a cheaper DataFrame with the same keys as ``left`` in which to look for hot
     ones, such as the table at the start of a chain of joins.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti", "full"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if how == "full" and (where != "true" or keys_from is not None):
-        raise ValueError("a full join takes neither `where` nor `keys_from`")
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join([*(f"{a} {equals} {b}" for a, b in on.items()), f"({where})"])
     profiled = left if keys_from is None else keys_from
-    hot = _hot_key_hashes(profiled, list(on)) if _may_be_skewed(profiled, right, how) else []
-    if not hot:
-        return left.join(right, F.expr(condition), how)
-
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_left, hot_right = F.xxhash64(*on).isin(hot), F.xxhash64(*on.values()).isin(hot)
-    if not match_nulls:
-        hot_right &= F.expr(" AND ".join(f"{key} IS NOT NULL" for key in on.values()))
-    # Unlike a random number, the input partition is the same when a task is run again, and unlike
-    # a hash of the row it also separates identical rows.
-    salt = F.when(hot_left, F.spark_partition_id() % salts).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(hot_right, salts - 1).otherwise(0))
-    joined = left.withColumn("_salt", salt).join(
-        right.withColumn("_copy", F.explode(copies)), F.expr(f"{condition} AND _salt = _copy"), how
-    )
-    if how == "full":
-        # A hot key was seen on the left, so a copy without a partner is not an unmatched row.
-        joined = joined.where(F.col("_salt").isNotNull() | ~hot_right)
-    return joined.drop("_salt", "_copy")
+    if how == "full" and (where is not None or keys_from is not None):
+        raise ValueError("a full join takes neither `where` nor `keys_from`")
+    harmless = is_small(profiled) or (how != "full" and fits_broadcast(right))
+    slices = {} if harmless else hot_keys(profiled, list(on))
+    return salted_join(left, right, on, how, slices, where=where, match_nulls=match_nulls)
 
 
 def lookup(
@@ -73,26 +59,83 @@ def lookup(
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``balanced_join`` on columns that both sides name alike, keeping those of ``rows``."""
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    joined = balanced_join(
-        rows,
-        table.withColumnsRenamed(renamed),
-        renamed,
+    on = {key: f"_lookup_{key}" for key in keys}
+    renamed = table.withColumnsRenamed(on)
+    joined = balanced_join(rows, renamed, on, how, match_nulls=match_nulls, keys_from=keys_from)
+    return joined.drop(*on.values())
+
+
+def new_keys(
+    arrived: DataFrame, stored: DataFrame, keys: Sequence[str], match_nulls: bool = False
+) -> DataFrame:
+    """The ``arrived`` rows, one per key, whose key is in no ``stored`` row.
+
+    A small delivery first picks out its own keys, so a big table is scanned but not shuffled.
+    """
+    known = stored.select(*keys)
+    if not is_small(stored) and fits_broadcast(wanted := arrived.select(*keys)):
+        known = lookup(known, wanted, keys, "left_semi", match_nulls=match_nulls).distinct()
+    on = {key: f"_known_{key}" for key in keys}
+    return arrived.join(known.withColumnsRenamed(on), _same_keys(on, match_nulls), "left_anti")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key in a sample of ``rows``, with the number of slices that it needs."""
+    fraction = min(max(_SAMPLED_BYTES / max(scanned_bytes(rows), 1), _SMALLEST_SAMPLE), 1.0)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
+    commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1)
+    counts = dict(commonest.collect())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = counts.pop(None, 0) / partitions
+    return {
+        key: math.ceil(count / (fair_share * _SLICE_SIZE))
+        for key, count in counts.items()
+        if count >= max(fair_share * _HOT_SIZE, _FEWEST_SIGHTINGS)
+    }
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Mapping[str, str],
+    how: str,
+    slices: Mapping[int, int],
+    *,
+    where: Column | None = None,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """The join behind ``balanced_join``, given the ``hot_keys`` of ``left`` as ``slices``."""
+    if how not in ("inner", "left", "left_semi", "left_anti", "full"):
+        raise ValueError(f"unsupported join type {how!r}")
+    condition = _same_keys(on, match_nulls)
+    if where is not None:
+        condition &= where
+    if not slices:
+        return left.join(right, condition, how)
+
+    # Unlike a random number, this is the same when a task is run again. The input partition
+    # separates identical rows, and the contents separate the rows of one partition.
+    hashable = (name for name, kind in left.dtypes if "map<" not in kind)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), _slices_of(on, slices))
+    copies = _slices_of(on.values(), slices)
+    if not match_nulls:
+        copies = F.when(all_of(map(F.isnotnull, on.values())), copies).otherwise(1)
+    joined = left.withColumn("_salt", salt).join(
+        right.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))),
+        condition & (F.col("_salt") == F.col("_copy")),
         how,
-        match_nulls=match_nulls,
-        keys_from=keys_from,
     )
-    return joined.drop(*renamed.values())
+    if how == "full":
+        # A hot key was seen on the left, so a copy without a partner is not an unmatched row.
+        joined = joined.where(F.isnotnull("_salt") | (copies == 1))
+    return joined.drop("_salt", "_copy")
 
 
-def _may_be_skewed(left: DataFrame, right: DataFrame, how: str) -> bool:
-    if is_small(left):
-        return False
-    return how == "full" or estimated_bytes(right) > broadcast_limit(left.sparkSession)
+def _same_keys(on: Mapping[str, str], match_nulls: bool) -> Column:
+    return all_of(F.equal_null(a, b) if match_nulls else F.col(a) == F.col(b) for a, b in on.items())
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of every key with at least ``HOT_SHARE`` of a sample, and perhaps of a few others."""
-    fraction = min(max(_SAMPLED_BYTES / scanned_bytes(rows), _SMALLEST_SAMPLE), 1.0)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
-    return sample.freqItems(["key"], HOT_SHARE).first()[0]
+def _slices_of(keys: Iterable[str], slices: Mapping[int, int]) -> Column:
+    key = F.xxhash64(*keys)
+    table = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
+    return F.when(key.isin(*slices), table[key]).otherwise(1)

@@ -1,20 +1,25 @@
-"""MERGE as one full outer join: update matched rows, insert new keys, keep everything else."""
+"""MERGE as an outer join: update matched rows, insert new keys, keep everything else."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import any_of
+from lakeward.functions.sql import identifier
 from lakeward.operators.dedup import keep_latest
-from lakeward.operators.joins import balanced_join, lookup
-from lakeward.operators.sizing import is_small
+from lakeward.operators.joins import balanced_join, lookup, new_keys
+from lakeward.operators.sizing import fits_broadcast, is_small, scanned_bytes
 from lakeward.sources.filesystem import plain_path
 from lakeward.sources.versioned import Draft, Progress, Snapshot, VersionedTable
 from lakeward.workspace import materialize
 
 ACTIONS = ("insert", "update", "unchanged", "keep")
 
+# A delivery of this share of a table has keys in every file, unless partitions keep them apart.
+_BULK_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -39,7 +44,8 @@ class MergeRule:
 
 def any_differs(*columns: str) -> str:
     """An ``update_when`` that holds if one of ``columns`` changes; null equals only null."""
-    return " OR ".join(f"stored.{name} IS DISTINCT FROM incoming.{name}" for name in columns)
+    names = map(identifier, columns)
+    return " OR ".join(f"stored.{name} IS DISTINCT FROM incoming.{name}" for name in names)
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,7 @@ class Merge:
         """The whole table after the merge, with the ``merge_action`` that each row met."""
         base = self.draft.base
         untouched = sorted(set(base.files) - set(self.replaced_files))
-        kept = self.table.read_files(base, untouched).selectExpr("*", "'keep' AS merge_action")
+        kept = self.table.read_files(base, untouched).withColumn("merge_action", F.lit("keep"))
         return self.table.read_files(base, self.draft.files, "merge_action string").union(kept)
 
 
@@ -96,83 +102,96 @@ def merge_into(
 def prepare_merge(table: VersionedTable, incoming: DataFrame, rule: MergeRule) -> Merge:
     """Write the files of a merge without committing them.
 
-    Of a table bigger than one task's input, only files that hold an incoming key are rewritten.
+    Where that may spare some of a big table, only files that hold an incoming key are rewritten.
     """
     base = table.snapshot()
     files, stored = base.files, table.read_files(base, base.files)
     incoming = _one_row_per_key(incoming, rule)
-    if len(files) > 1 and not is_small(stored):
+    if _may_spare_files(base, stored, incoming):
         incoming = materialize(incoming, "merge-incoming")
-        files = _files_with_keys(table, base, incoming, rule)
+        files = _files_with_keys(stored, incoming, rule)
         stored = table.read_files(base, files)
-    counters = (F.expr(f"count_if(merge_action = '{name}') AS `{name}`") for name in ACTIONS)
+    counters = (F.count_if(F.col("merge_action") == name).alias(name) for name in ACTIONS)
     return Merge(table, table.write_draft(base, _merged(stored, incoming, rule), *counters), files)
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
-    """The rows of ``stored`` after the merge, each with its ``merge_action``; nothing is written."""
+    """The rows of ``stored`` after the merge, with their ``merge_action``; nothing is written."""
     return _merged(stored, _one_row_per_key(incoming, rule), rule)
 
 
 def _merged(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        keys = (f"CAST({key} AS {types[key]}) AS {side}_{key}" for key in rule.keys)
-        return rows.selectExpr(f"struct(*) AS {side}", *keys)
-
-    types = dict(stored.dtypes)
-    pairs = balanced_join(
-        packed(stored, "stored"),
-        packed(incoming, "incoming"),
-        {f"stored_{key}": f"incoming_{key}" for key in rule.keys},
-        "full",
-        match_nulls=rule.match_nulls,
-    )
-    columns = (f"CAST({_value(name, rule)} AS {kind}) AS {name}" for name, kind in types.items())
-    decided = pairs.selectExpr("stored", "incoming", f"{_action(rule)} AS merge_action")
+    decided = _pairs(stored, incoming, rule).withColumn("merge_action", _action(rule))
+    columns = (_merged_column(name, kind, rule) for name, kind in stored.dtypes)
     return decided.selectExpr(*columns, "merge_action")
 
 
-def _action(rule: MergeRule) -> str:
-    # A null key that matches nothing would be inserted again by every run.
-    null_key = " OR ".join(f"incoming.{key} IS NULL" for key in rule.keys)
-    return f"""
-        CASE WHEN incoming IS NULL THEN 'keep'
-             WHEN {not rule.match_nulls} AND ({null_key})
-             THEN raise_error('an incoming row has a null merge key')
-             WHEN stored IS NULL THEN 'insert'
-             WHEN {rule.update_when} THEN 'update'
-             ELSE 'unchanged'
-        END"""
-
-
-def _value(column: str, rule: MergeRule) -> str:
-    if column == rule.surrogate_key:
-        return f"IF(merge_action = 'insert', uuid(), stored.{column})"
+def _pairs(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    """Whole rows as the structs ``stored`` and ``incoming``, null where there is no match."""
+    on = {key: f"_incoming_{key}" for key in rule.keys}
+    held = stored.select(F.struct("*").alias("stored"), *rule.keys)
+    sent = incoming.select(F.struct("*").alias("incoming"), *_keys_typed_as(stored, rule))
+    renamed = sent.withColumnsRenamed(on)
+    if is_small(stored) or not fits_broadcast(sent):
+        return balanced_join(held, renamed, on, "full", match_nulls=rule.match_nulls)
+    # A full join cannot broadcast. Its two halves can, which spares the table a shuffle.
+    matched = balanced_join(held, renamed, on, "left", match_nulls=rule.match_nulls)
+    unmatched = new_keys(sent, stored, rule.keys, rule.match_nulls)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _action(rule: MergeRule) -> Column:
+    action = F.when(F.isnull("incoming"), "keep")
+    if not rule.match_nulls:
+        # A null key that matches nothing would be inserted again by every run.
+        null_key = any_of(F.isnull(F.col("incoming")[key]) for key in rule.keys)
+        action = action.when(null_key, F.raise_error("an incoming row has a null merge key"))
+    return (
+        action.when(F.isnull("stored"), "insert")
+        .when(F.expr(rule.update_when), "update")
+        .otherwise("unchanged")
+    )
+
+
+def _merged_column(name: str, kind: str, rule: MergeRule) -> str:
+    stored, incoming = (f"{side}.{identifier(name)}" for side in ("stored", "incoming"))
+    if name == rule.surrogate_key:
+        inserted, updated = "uuid()", stored
+    else:
+        inserted, updated = rule.on_insert.get(name, incoming), rule.on_update.get(name, incoming)
     return f"""
-        CASE merge_action
-             WHEN 'insert' THEN {rule.on_insert.get(column, f"incoming.{column}")}
-             WHEN 'update' THEN {rule.on_update.get(column, f"incoming.{column}")}
-             ELSE stored.{column}
-        END"""
+        CAST(CASE merge_action
+                  WHEN 'insert' THEN {inserted}
+                  WHEN 'update' THEN {updated}
+                  ELSE {stored}
+             END AS {kind}) AS {identifier(name)}"""
 
 
 def _one_row_per_key(incoming: DataFrame, rule: MergeRule) -> DataFrame:
     if rule.latest_by:
         return keep_latest(incoming, rule.keys, rule.latest_by)
-    others = (F.expr(f"first({name}) AS {name}") for name in incoming.columns if name not in rule.keys)
-    key = f"to_json(struct({', '.join(rule.keys)}))"
+    others = (F.first(name).alias(name) for name in incoming.columns if name not in rule.keys)
+    message = F.concat(F.lit("several incoming rows have the key "), F.to_json(F.struct(*rule.keys)))
     return (
         incoming.groupBy(*rule.keys)
-        .agg(F.expr("count(*) AS _copies"), *others)
-        .where(f"IF(_copies = 1, true, raise_error('several incoming rows have the key ' || {key}))")
+        .agg(F.count("*").alias("_copies"), *others)
+        .where(F.when(F.col("_copies") == 1, True).otherwise(F.raise_error(message)))
         .drop("_copies")
     )
 
 
-def _files_with_keys(
-    table: VersionedTable, base: Snapshot, incoming: DataFrame, rule: MergeRule
-) -> list[str]:
-    stored_keys = table.read_files(base, base.files).select(*rule.keys, "_metadata.file_path")
-    wanted = incoming.to(stored_keys.select(*rule.keys).schema)
-    matched = lookup(stored_keys, wanted, rule.keys, "left_semi", match_nulls=rule.match_nulls)
+def _keys_typed_as(stored: DataFrame, rule: MergeRule) -> list[Column]:
+    return [F.col(key).cast(stored.schema[key].dataType).alias(key) for key in rule.keys]
+
+
+def _may_spare_files(base: Snapshot, stored: DataFrame, incoming: DataFrame) -> bool:
+    if len(base.files) < 2 or is_small(stored):
+        return False
+    return bool(base.partition_by) or scanned_bytes(incoming) < _BULK_SHARE * scanned_bytes(stored)
+
+
+def _files_with_keys(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> list[str]:
+    held = stored.select(*rule.keys, "_metadata.file_path")
+    wanted = incoming.select(*_keys_typed_as(stored, rule))
+    matched = lookup(held, wanted, rule.keys, "left_semi", match_nulls=rule.match_nulls)
     return [plain_path(row.file_path) for row in matched.select("file_path").distinct().collect()]

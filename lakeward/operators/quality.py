@@ -1,23 +1,25 @@
 """Data-quality probes for any source and the table it is loaded into.
 
 Each probe returns the offending keys or rows in full. Whatever is only looked up is reduced to
-distinct keys first, so repeated keys never multiply the work.
+distinct values first, so repeated keys never multiply the work beyond the size of the answer.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import any_of, differs, record, sum_or_zero
 from lakeward.functions.text import is_blank
 from lakeward.operators.joins import lookup
+from lakeward.operators.stacking import union_labelled
 
 MAX_TEXT_LENGTH = 255
 
 
 def missing_keys(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys of ``source`` that ``stored`` lacks, with their ``nb_source_rows``. Null is never found."""
-    delivered = source.groupBy(*keys).agg(F.expr("count(*) AS nb_source_rows"))
+    """Keys of ``source`` that ``stored`` lacks, with ``nb_source_rows``. Null is never found."""
+    delivered = source.groupBy(*keys).agg(F.count("*").alias("nb_source_rows"))
     return delivered.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
@@ -28,13 +30,13 @@ def unmatched_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
 
 def broken_links(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) -> DataFrame:
     """Rows of ``child`` whose foreign key is set but is the ``key`` of no ``parent`` row."""
-    linked = child.where(f"{foreign_key} IS NOT NULL")
-    return unmatched_rows(linked, parent.selectExpr(f"{key} AS {foreign_key}"), [foreign_key])
+    targets = parent.select(F.col(key).alias(foreign_key))
+    return unmatched_rows(child.where(F.isnotnull(foreign_key)), targets, [foreign_key])
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that several rows hold, with their number ``nb``."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS nb")).where("nb > 1")
+    return rows.groupBy(*keys).agg(F.count("*").alias("nb")).where(F.col("nb") > 1)
 
 
 def conflicting_keys(
@@ -43,38 +45,39 @@ def conflicting_keys(
     """Keys that come with more than one combination of ``values``, and their last ``sequence``."""
     last = f"last_{sequence}"
     variants = rows.groupBy(*keys, *values).agg(
-        F.expr("count(*) AS nb_rows"), F.expr(f"max({sequence}) AS {last}")
+        F.count("*").alias("nb_rows"), F.max(sequence).alias(last)
     )
     per_key = variants.groupBy(*keys).agg(
-        F.expr("sum(nb_rows) AS nb_rows"),
-        F.expr("count(*) AS nb_variants"),
-        F.expr(f"max({last}) AS {last}"),
+        F.sum("nb_rows").alias("nb_rows"),
+        F.count("*").alias("nb_variants"),
+        F.max(last).alias(last),
     )
-    return per_key.where("nb_variants > 1")
+    return per_key.where(F.col("nb_variants") > 1)
 
 
 def profile_text(rows: DataFrame, limit: int = MAX_TEXT_LENGTH) -> DataFrame:
-    """Null, blank and over-long values of each column, from one scan. Lengths are in code points."""
-    profiles = (
-        F.struct(
-            F.expr(f"'{name}' AS column_name"),
-            F.expr("count(*) AS nb_rows"),
-            F.expr(f"count(*) - count({name}) AS nb_null"),
-            F.count_if(F.isnotnull(name) & is_blank(name)).alias("nb_blank"),
-            F.expr(f"count_if(length({name}) > {limit}) AS nb_long"),
-            F.expr(f"max(length({name})) AS max_length"),
+    """Null, blank and over-long values of each column, from one scan. Lengths are code points."""
+
+    def profile(name: str) -> Column:
+        return record(
+            column_name=F.lit(name),
+            nb_rows=F.count("*"),
+            nb_null=F.count_if(F.isnull(name)),
+            nb_blank=F.count_if(F.isnotnull(name) & is_blank(name)),
+            nb_long=F.count_if(F.length(name) > limit),
+            max_length=F.max(F.length(name)),
         )
-        for name in rows.columns
-    )
-    return rows.agg(F.array(*profiles).alias("profiles")).selectExpr("inline(profiles)")
+
+    profiles = rows.agg(F.array(*map(profile, rows.columns)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))
 
 
 def long_values(
     rows: DataFrame, ids: Sequence[str], columns: Sequence[str], limit: int = MAX_TEXT_LENGTH
 ) -> DataFrame:
-    """``ids``, ``column_name`` and length ``lg`` of each value in ``columns`` longer than ``limit``."""
-    lengths = rows.selectExpr(*ids, *(f"length({name}) AS {name}" for name in columns))
-    return lengths.unpivot(list(ids), list(columns), "column_name", "lg").where(f"lg > {limit}")
+    """``ids``, ``column_name`` and length ``lg`` of each value in ``columns`` beyond ``limit``."""
+    lengths = rows.select(*ids, *(F.length(name).alias(name) for name in columns))
+    return lengths.unpivot(list(ids), list(columns), "column_name", "lg").where(F.col("lg") > limit)
 
 
 def differing_values(
@@ -83,15 +86,22 @@ def differing_values(
     """One row per source row, stored row with its key, and column in which the two differ.
 
     The columns that are not compared are kept, beside ``column_name``, ``source_value`` and
-    ``stored_value``. Null equals only null.
+    ``stored_value``. Null equals only null. A source row is compared once with each distinct set
+    of values, and meets the rows that hold a set only if it differs from them.
     """
-    renamed = {name: f"_stored_{name}" for name in columns}
-    sides = ", ".join(f"'{name}', {name}, {other}" for name, other in renamed.items())
+    held = {name: f"_stored_{name}" for name in columns}
+    stored, variant = stored.withColumnsRenamed(held), [key, *held.values()]
+    compared = lookup(source, stored.select(*variant).distinct(), [key])
+    wrong = compared.where(any_of(differs(name, other) for name, other in held.items()))
+    sides = (
+        record(column_name=F.lit(name), source_value=F.col(name), stored_value=F.col(other))
+        for name, other in held.items()
+    )
     return (
-        lookup(source, stored.withColumnsRenamed(renamed), [key])
-        .selectExpr("*", f"stack({len(columns)}, {sides}) AS (column_name, source_value, stored_value)")
-        .where("source_value IS DISTINCT FROM stored_value")
-        .drop(*columns, *renamed.values())
+        lookup(wrong, stored, variant, match_nulls=True)
+        .select("*", F.inline(F.array(*sides)))
+        .where(differs("source_value", "stored_value"))
+        .drop(*columns, *held.values())
     )
 
 
@@ -100,14 +110,14 @@ def count_differing_pairs(source: DataFrame, stored: DataFrame, key: str, column
 
     No pair is ever formed: per key it is all pairs less those that agree, both products of counts.
     """
-    sides = source.selectExpr(key, column, "1 AS sent", "0 AS held").union(
-        stored.selectExpr(key, column, "0", "1")
-    )
+    sides = {False: source.select(key, column), True: stored.select(key, column)}
+    sent, held = F.col("sent"), F.col("held")
     return (
-        sides.where(f"{key} IS NOT NULL")
+        union_labelled("is_stored", sides)
+        .where(F.isnotnull(key))
         .groupBy(key, column)
-        .agg(F.expr("sum(sent) AS sent"), F.expr("sum(held) AS held"))
+        .agg(F.count_if(~F.col("is_stored")).alias("sent"), F.count_if("is_stored").alias("held"))
         .groupBy(key)
-        .agg(F.expr("sum(sent) * sum(held) - sum(sent * held) AS differing"))
-        .selectExpr("nvl(sum(differing), 0) AS anomalies")
+        .agg((F.sum(sent) * F.sum(held) - F.sum(sent * held)).alias("differing"))
+        .agg(sum_or_zero("differing").alias("anomalies"))
     )

@@ -1,10 +1,16 @@
-"""What the planner knows about sizes, for choices that must not cost a Spark job."""
+"""What the planner knows about sizes, for choices that must not cost a Spark job.
+
+PySpark shows these statistics only as ``explain("cost")`` text, so they are read from the JVM here
+and nowhere else.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Up to this many bytes of input, precautions against skew cost more than they can save.
 SMALL_INPUT_SETTING = "spark.lakeward.smallInputBytes"
 _SMALL_INPUT_BYTES = 32 * 2**20
+# Less input than this is not worth a task of its own, however costly its rows are.
+_LEAST_TASK_BYTES = 32 * 2**10
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -13,16 +19,17 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark compares with its threshold when it considers a broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate and threshold, would broadcast ``rows`` in a join."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= broadcast_limit(rows.sparkSession)
+
+
 def is_small(rows: DataFrame, tasks: int = 1) -> bool:
     """Whether ``tasks`` tasks can comfortably take all the input behind ``rows``."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
@@ -35,4 +42,5 @@ def spread(rows: DataFrame) -> DataFrame:
     An input big enough to fill the cores with its own splits is left unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows, cores) else rows
+    tasks = min(cores, scanned_bytes(rows) // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows, cores) else rows

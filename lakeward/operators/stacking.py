@@ -1,10 +1,11 @@
 """Putting report tables together from parts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part), parts)
 
 
+def union_labelled(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
+    """``union_all``, with each part's key in a leading column called ``label``."""
+    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a job's own bookkeeping, such as one line per table or delivery.
 

@@ -42,6 +42,7 @@ def write_files(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     append: bool = False,
+    **options: str,
 ) -> None:
     """Write ``rows`` to a new folder, or add them to an existing one with ``append``."""
     _check_format(file_format)
@@ -50,10 +51,18 @@ def write_files(
         format=file_format,
         mode="append" if append else "errorifexists",
         partitionBy=list(partition_by),
-        **_WRITE_OPTIONS[file_format],
+        **(_WRITE_OPTIONS[file_format] | options),
     )
 
 
+def store_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return them as stored there."""
+    write_files(rows, path, partition_by=partition_by, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions of a Parquet folder that ``rows`` hold, and touch no other."""
     if not partition_by:

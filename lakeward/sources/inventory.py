@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import sum_or_zero
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and ``bytes`` of every data file below ``folder``, without opening any.
@@ -12,15 +14,24 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     Markers, checksums and whatever else starts with a dot or an underscore are left out.
     """
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup="true")
-    return files.selectExpr("path", "length AS bytes")
+    return files.select("path", F.col("length").alias("bytes"))
+
+
+def data_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``path``, ``bytes`` and ``nb_rows`` of each file that holds rows of a table read from files."""
+    file = (F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+    return stored.groupBy(*by, *file).agg(F.count("*").alias("nb_rows"))
 
 
 def file_inventory(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows, data files and bytes of a table read from files, per partition named in ``by``."""
-    files = stored.groupBy(*by, "_metadata.file_path", "_metadata.file_size").count()
-    return files.groupBy(*by).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("nb_rows"),
-        F.count("*").alias("nb_files"),
-        F.sum("file_size").alias("total_bytes"),
-        F.max("file_size").alias("largest_bytes"),
+    """The totals of ``data_files``, for each partition if ``by`` names the partition columns."""
+    return (
+        data_files(stored, by)
+        .groupBy(*by)
+        .agg(
+            sum_or_zero("nb_rows").alias("nb_rows"),
+            F.count("*").alias("nb_files"),
+            F.sum("bytes").alias("total_bytes"),
+            F.max("bytes").alias("largest_bytes"),
+        )
     )

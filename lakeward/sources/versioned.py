@@ -14,11 +14,13 @@ import time
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeward.parallel import run_together
 from lakeward.sources.files import cluster_for_writing
 from lakeward.sources.filesystem import FileSystem, plain_path
 
@@ -145,15 +147,19 @@ class VersionedTable:
         base = self.snapshot()
         if base.includes(progress):
             return 0
-        draft = self.write_draft(base, rows.to(StructType.fromDDL(base.schema)))
-        if draft.counts["rows"]:
-            self.commit(draft, "append", progress=progress)
-        return draft.counts["rows"]
+        return self._commit_append(self._write_conformed(base, rows), progress)
+
+    def append_each(self, loads: Sequence[DataFrame]) -> list[int]:
+        """``append`` several loads: all are written side by side, then committed in order."""
+        base = self.snapshot()
+        writes = (partial(self._write_conformed, base, rows) for rows in loads)
+        drafts = run_together(self.spark, *writes)
+        return [self._commit_append(replace(draft, base=self.snapshot())) for draft in drafts]
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the next version and return their number."""
         base = self.snapshot()
-        draft = self.write_draft(base, rows.to(StructType.fromDDL(base.schema)))
+        draft = self._write_conformed(base, rows)
         return self.commit(draft, "overwrite", base.files, base.total_records).total_records
 
     def write_draft(self, base: Snapshot, rows: DataFrame, *counters: Column) -> Draft:
@@ -161,10 +167,10 @@ class VersionedTable:
 
         Counting happens in the writing stage, where Spark accepts each task's result only once.
         """
-        folder = f"{self.path}/data/load=v{base.version + 1}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/data/draft_id={uuid.uuid4()}"
         counts = Observation()
         clustered = cluster_for_writing(rows, base.partition_by)
-        clustered.observe(counts, F.expr("count(*) AS rows"), *counters).write.parquet(
+        clustered.observe(counts, F.count("*").alias("rows"), *counters).write.parquet(
             folder, partitionBy=list(base.partition_by), compression="snappy"
         )
         if not counts.get["rows"]:
@@ -196,6 +202,14 @@ class VersionedTable:
             )
         )
 
+    def _write_conformed(self, base: Snapshot, rows: DataFrame) -> Draft:
+        return self.write_draft(base, rows.to(StructType.fromDDL(base.schema)))
+
+    def _commit_append(self, draft: Draft, progress: Progress | None = None) -> int:
+        if draft.counts["rows"]:
+            self.commit(draft, "append", progress=progress)
+        return draft.counts["rows"]
+
     def _publish(self, snapshot: Snapshot) -> Snapshot:
         # Commit times never fall, even if the clock is set back between two commits.
         now = max(time.time_ns() // 1000, snapshot.committed_at)

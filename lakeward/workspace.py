@@ -1,20 +1,22 @@
 """Intermediate results on shared storage, where they outlive the executor that made them."""
 
 import tempfile
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.sources.files import write_files
+from lakeward.sources.files import store_parquet
 from lakeward.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without dictionaries, coordinates are written twice as fast, and the size of the files says more
+# about the memory that a broadcast of them would take.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may fall back on a folder of its own."""
+    """The cluster's checkpoint folder. Only a local session may fall back on one of its own."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
@@ -36,14 +38,5 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 
     Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner its size.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, purpose)}/rows"
-    write_files(rows, path, partition_by=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    path = f"{new_folder(rows.sparkSession, purpose)}/rows"
+    return store_parquet(rows, path, partition_by, **_SCRATCH_OPTIONS)
