@@ -1,5 +1,7 @@
 """Calendar columns."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ YEAR_MONTH = ("year", "month")
 def year_and_month(timestamp: str) -> dict[str, Column]:
     """``year`` and ``month`` of a date or timestamp column, ready for ``withColumns``."""
     return {"year": F.year(timestamp), "month": F.month(timestamp)}
+
+
+def midnight(day: date | str) -> Column:
+    """The start of a day without a time zone, so the same in every session."""
+    return F.lit(str(day)).cast("timestamp_ntz")

@@ -16,18 +16,27 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import record, reusable
 from lakeward.functions.shapes import RINGS_TYPE, convert, nest_rings
-from lakeward.functions.validity import GRID, find_defects
+from lakeward.functions.validity import GRID, count_crossings, find_defects
 from lakeward.operators.columns import compute
 
 Point = tuple[int, int]
 Edge = tuple[Point, Point]
 
 
+def check_validity(rows: DataFrame, shape: str) -> DataFrame:
+    """Add ``is_valid``, and ``nb_crossings``: how many pairs of the shape's edges cross."""
+    defects = F.col("_defects")
+    judged = compute(rows, _defects=find_defects(shape))
+    verdicts = {"is_valid": defects.isNull(), "nb_crossings": count_crossings(defects)}
+    return judged.withColumns(verdicts).drop("_defects")
+
+
 def repair(rows: DataFrame, shape: str, into: str) -> DataFrame:
     """Add the valid shape ``into``: ``shape`` itself if valid, and empty if it encloses nothing."""
-    traced = rows.withColumn("_rings", F.arrow_udf(_trace_rings, RINGS_TYPE)(find_defects(shape)))
+    judged = compute(rows, _defects=find_defects(shape))
+    traced = judged.withColumn("_rings", F.arrow_udf(_trace_rings, RINGS_TYPE)("_defects"))
     repaired = F.when(F.isnull("_rings"), F.col(shape)).otherwise(_shape_in_degrees("_rings"))
-    return compute(traced, **{into: repaired}).drop("_rings")
+    return compute(traced, **{into: repaired}).drop("_defects", "_rings")
 
 
 @reusable

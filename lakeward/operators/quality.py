@@ -28,10 +28,9 @@ def unmatched_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, known.select(*keys).distinct(), keys, "left_anti")
 
 
-def broken_links(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child`` whose foreign key is set but is the ``key`` of no ``parent`` row."""
-    targets = parent.select(F.col(key).alias(foreign_key))
-    return unmatched_rows(child.where(F.isnotnull(foreign_key)), targets, [foreign_key])
+def broken_links(rows: DataFrame, targets: DataFrame, foreign_key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose foreign key is set but is in no row of ``targets``; null is no link."""
+    return unmatched_rows(rows.dropna(subset=list(foreign_key)), targets, foreign_key)
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,16 +15,14 @@ def count_per_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
 
     Zones with the very same outline are tested once and share the answer.
     """
-    named = zones.selectExpr(
-        "code_zone", "type_zone", "projected", "sha2(to_json(projected), 256) AS outline"
-    )
-    stored = materialize(named, "zones")
+    outline = F.sha2(F.to_json("projected"), 256).alias("outline")
+    stored = materialize(zones.select("code_zone", "type_zone", "projected", outline), "zones")
     outlines = stored.select("outline", "projected").dropDuplicates(["outline"])
     index = index_shapes(outlines, ["outline"], "projected")
     counts = (
         points_in_shapes(index_points(points.select("val1", "x", "y")), index)
         .groupBy("outline")
-        .agg(F.expr("count(*) AS nb_points"), F.expr("count(DISTINCT val1) AS nb_labels"))
+        .agg(F.count("*").alias("nb_points"), F.count_distinct("val1").alias("nb_labels"))
     )
     return lookup(stored.drop("projected"), counts, ["outline"], "left").drop("outline").fillna(0)
 
@@ -34,21 +32,21 @@ def with_nearest_zone(points: DataFrame, zones: DataFrame, within: float) -> Dat
 
     Ties go to the smallest code, so of zones with the very same outline only that one is measured.
     """
-    outlines = zones.groupBy("projected").agg(F.expr("min(code_zone) AS code_zone"))
+    outlines = zones.groupBy("projected").agg(F.min("code_zone").alias("code_zone"))
     nearest = nearest_shapes(points, index_shapes(outlines, ["code_zone"], "projected", within))
     return lookup(points, nearest.withColumnRenamed("distance", "distance_m"), ["x", "y"], "left")
 
 
 def count_per_region(points: DataFrame, regions: GridIndex) -> DataFrame:
     """Readings per region that has any; those in no region form a row with null ``ordinal``."""
-    places = points.groupBy("x", "y").agg(F.expr("count(*) AS readings"))
+    places = points.groupBy("x", "y").agg(F.count("*").alias("readings"))
     placed = points_in_shapes(index_points(places), regions)
     # Every place also stands for "no region", which counts only if no region holds it.
-    first = "min(IF(ordinal IS NULL, NULL, struct(ordinal, code_region))) AS region"
+    first = F.min(F.when(F.isnotnull("ordinal"), F.struct("ordinal", "code_region")))
     return (
         places.unionByName(placed, allowMissingColumns=True)
         .groupBy("x", "y", "readings")
-        .agg(F.expr(first))
+        .agg(first.alias("region"))
         .groupBy("region.ordinal", "region.code_region")
-        .agg(F.expr("sum(readings) AS nb_points"))
+        .agg(F.sum("readings").alias("nb_points"))
     )

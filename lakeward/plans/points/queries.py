@@ -1,6 +1,7 @@
 """The jobs on located readings, run over the input tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.operators.geo.kmeans import find_centres
 from lakeward.operators.geo.reproject import convert_columns, reproject
@@ -28,8 +29,9 @@ def points_mercator_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_lambert93_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in France in Lambert-93 and back in degrees, to show that nothing is lost."""
     points = located(POINTS.read(spark, data_dir))
-    back = convert_columns(points, DEFAULTS.projection.inverse, ("x", "y"), ("lon", "lat"))
-    return back.selectExpr("id", "x", "y", "round(lon, 8) AS back_lon", "round(lat, 8) AS back_lat")
+    back = ("back_lon", "back_lat")
+    returned = convert_columns(points, DEFAULTS.projection.inverse, ("x", "y"), back)
+    return returned.select("id", "x", "y", *(F.round(name, 8).alias(name) for name in back))
 
 
 def points_reproject_any_crs(
@@ -37,9 +39,8 @@ def points_reproject_any_crs(
 ) -> DataFrame:
     """Every reading with ``x`` and ``y`` in another system, by default Europe's equal-area grid."""
     converted = reproject(POINTS.read(spark, data_dir), source_epsg, target_epsg)
-    return converted.selectExpr(
-        "*", f"'EPSG:{source_epsg}' AS source_crs", f"'EPSG:{target_epsg}' AS target_crs"
-    )
+    systems = {"source_crs": source_epsg, "target_crs": target_epsg}
+    return converted.withColumns({name: F.lit(f"EPSG:{code}") for name, code in systems.items()})
 
 
 def points_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:

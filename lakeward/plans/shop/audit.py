@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import sum_or_zero
 from lakeward.functions.money import is_finite
 from lakeward.operators.checks import check_rows
 from lakeward.operators.quality import missing_keys
+from lakeward.operators.stacking import union_all
 from lakeward.plans.shop.tables import QUANTITY_RANGE, STATUSES, Shop
 
 HALF_A_CENT = 0.005
@@ -13,7 +15,8 @@ HALF_A_CENT = 0.005
 
 def audit_orders(shop: Shop) -> DataFrame:
     """Nine checks with the number of orders that fail each; an order may fail several."""
-    gap = F.expr("abs(total_amount - quantity * unit_price)")
+    priced = is_finite("unit_price") & is_finite("total_amount")
+    gap = F.abs(F.col("total_amount") - F.col("quantity") * F.col("unit_price"))
     failures = {
         "null_customer": F.isnull("customer_id"),
         "null_product": F.isnull("product_id"),
@@ -21,16 +24,16 @@ def audit_orders(shop: Shop) -> DataFrame:
         "null_amount": F.isnull("total_amount"),
         "unknown_status": F.isnull("status") | ~F.col("status").isin(*STATUSES),
         "bad_quantity": ~F.col("quantity").between(*QUANTITY_RANGE),
-        "amount_mismatch": is_finite("unit_price") & is_finite("total_amount") & (gap > HALF_A_CENT),
+        "amount_mismatch": priced & (gap > HALF_A_CENT),
     }
-    counts = shop.orders.agg(*(F.count_if(fails).alias(test) for test, fails in failures.items()))
-    return (
-        check_rows(counts)
-        .union(_unknown_ids(shop.orders, shop.customers, "customer_id", "unknown_customer"))
-        .union(_unknown_ids(shop.orders, shop.products, "product_id", "unknown_product"))
+    counts = (
+        shop.orders.agg(*(F.count_if(fails).alias(test) for test, fails in failures.items())),
+        _unknown_ids(shop.orders, shop.customers, "customer_id").toDF("unknown_customer"),
+        _unknown_ids(shop.orders, shop.products, "product_id").toDF("unknown_product"),
     )
+    return union_all(map(check_rows, counts))
 
 
-def _unknown_ids(orders: DataFrame, table: DataFrame, key: str, test: str) -> DataFrame:
-    unknown = missing_keys(orders.where(f"{key} IS NOT NULL"), table, [key])
-    return check_rows(unknown.selectExpr(f"coalesce(sum(nb_source_rows), 0) AS {test}"))
+def _unknown_ids(orders: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    unknown = missing_keys(orders.where(F.isnotnull(key)), table, [key])
+    return unknown.agg(sum_or_zero("nb_source_rows"))

@@ -7,26 +7,19 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.functions.dates import midnight
+from lakeward.functions.expressions import sum_or_zero
+from lakeward.functions.money import is_finite
 from lakeward.operators.joins import lookup
-from lakeward.plans.shop.tables import IS_CANCELLED, Shop
+from lakeward.plans.shop.tables import Shop, is_cancelled
 from lakeward.workspace import materialize
 
-# What the model may know about an order. None of it is null, and none of it is the status.
-_FEATURES = {
-    "log_amount": "nvl(ln(1 + amount), 0D)",
-    "amount_unknown": "double(amount IS NULL)",
-    "log_quantity": "ln(greatest(quantity, 1))",
-    "country": "nvl('is ' || country, 'unknown')",
-    "category": "nvl('is ' || category, 'unknown')",
-    "account_age": """
-        CASE WHEN account_days >= 180 THEN 'established'
-             WHEN account_days >= 0 THEN 'month ' || account_days div 30
-             ELSE 'unknown'
-        END""",
-}
+_NOT_FEATURES = ("order_id", "order_date", "cancelled")
+# From this age on, an account counts as established.
+_ESTABLISHED_MONTHS = 6
 # Hashing keeps the model this size however many countries and categories there are.
 _HASHED_FEATURES = 4096
 # Ridge penalty times the number of orders: it steadies small samples and fades on large ones.
@@ -46,35 +39,27 @@ class ModelQuality:
 
 def order_features(shop: Shop) -> DataFrame:
     """One row per dated order, with its features and its ``cancelled`` label."""
-    orders = shop.orders.where("order_date IS NOT NULL")
-    customers = shop.customers.selectExpr("customer_id", "upper(country) AS country", "created_at")
-    products = shop.products.selectExpr("product_id", "upper(category) AS category")
+    orders = shop.orders.where(F.isnotnull("order_date")).withColumn("cancelled", is_cancelled())
+    customers = shop.customers.select("customer_id", "country", "created_at")
+    products = shop.products.select("product_id", "category")
     joined = lookup(orders, customers, ["customer_id"], "left")
     joined = lookup(joined, products, ["product_id"], "left", keys_from=orders)
-    amount = "abs(coalesce(total_amount, quantity * unit_price))"
-    return joined.selectExpr(
-        "*",
-        f"IF({amount} < double('inf'), {amount}, NULL) AS amount",
-        "datediff(order_date, created_at) AS account_days",
-    ).selectExpr(
-        "order_id",
-        "order_date",
-        f"{IS_CANCELLED} AS cancelled",
-        *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
-    )
+    return joined.select(*_NOT_FEATURES, *_features())
 
 
 def train(features: DataFrame, model_path: str) -> None:
-    """Learn from the labelled rows of ``features`` and save the model to a new folder."""
-    labelled = features.where("cancelled IS NOT NULL").selectExpr("*", "double(cancelled) AS label")
+    """Learn from the labelled rows of ``order_features`` and save the model to a new folder."""
+    label = F.col("cancelled").cast("double")
+    labelled = features.where(label.isNotNull()).withColumn("label", label)
     size = labelled.count()
     if not size:
         raise ValueError("there are no labelled orders to learn from")
-    stages = [
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(family="binomial", regParam=_PRIOR_STRENGTH / size, maxIter=30, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(labelled).save(model_path)
+    inputs = [name for name in features.columns if name not in _NOT_FEATURES]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(
+        family="binomial", regParam=_PRIOR_STRENGTH / size, maxIter=30, tol=1e-4
+    )
+    Pipeline(stages=[hasher, regression]).fit(labelled).save(model_path)
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
@@ -87,27 +72,46 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
 def train_and_score(shop: Shop, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the orders before ``cutoff`` and score those from then on."""
     features = materialize(order_features(shop), "order-features")
-    earlier = f"order_date < TIMESTAMP_NTZ '{cutoff}'"
-    train(features.where(earlier), model_path)
-    return score(features.where(f"NOT ({earlier})"), model_path)
+    is_earlier = F.col("order_date") < midnight(cutoff)
+    train(features.where(is_earlier), model_path)
+    return score(features.where(~is_earlier), model_path)
 
 
 def evaluate(scored: DataFrame) -> ModelQuality:
     """Ranking and calibration of ``score`` output, from a histogram of fixed size."""
+    probability, cancelled, others = map(F.col, ("cancel_probability", "cancelled", "others"))
     bins = (
-        scored.where("cancelled IS NOT NULL")
-        .groupBy(F.floor(F.col("cancel_probability") * _SCORE_BINS).alias("bin"))
+        scored.where(cancelled.isNotNull())
+        .groupBy(F.floor(probability * _SCORE_BINS).alias("bin"))
         .agg(
-            F.expr("count_if(cancelled) AS cancelled"),
-            F.expr("count_if(NOT cancelled) AS others"),
-            F.expr("sum(cancel_probability) AS expected"),
+            F.count_if(cancelled).alias("cancelled"),
+            F.count_if(~cancelled).alias("others"),
+            F.sum(probability).alias("expected"),
         )
     )
-    others_below = F.sum("others").over(Window.orderBy("bin")) - F.col("others") / 2
-    summary = bins.withColumn("others_below", others_below).selectExpr(
-        "nvl(sum(cancelled + others), 0)",
-        "try_divide(sum(cancelled * others_below), double(sum(cancelled)) * sum(others))",
-        "sum(expected) / sum(cancelled + others)",
-        "sum(cancelled) / sum(cancelled + others)",
+    outranked = F.sum(others).over(Window.orderBy("bin")) - others / 2
+    orders = sum_or_zero(cancelled + others)
+    summary = bins.withColumn("wins", cancelled * outranked).agg(
+        orders,
+        F.try_divide(F.sum("wins"), F.sum(cancelled).cast("double") * F.sum(others)),
+        F.try_divide(F.sum("expected"), orders),
+        F.try_divide(F.sum(cancelled), orders),
     )
     return ModelQuality(*summary.first())
+
+
+def _features() -> list[Column]:
+    """What the model may know about an order. None of it is null, and none of it is the status."""
+    amount = F.abs(F.coalesce("total_amount", F.col("quantity") * F.col("unit_price")))
+    log_amount = F.when(is_finite(amount), F.log1p(amount))
+    months = F.floor(F.datediff("order_date", "created_at") / 30)
+    account_age = F.when(months >= 0, F.least(months, F.lit(_ESTABLISHED_MONTHS))).cast("string")
+    unknown = F.lit("unknown")
+    return [
+        F.zeroifnull(log_amount).alias("log_amount"),
+        log_amount.isNull().cast("double").alias("amount_unknown"),
+        F.ln(F.greatest("quantity", F.lit(1))).alias("log_quantity"),
+        F.coalesce(F.upper("country"), unknown).alias("country"),
+        F.coalesce(F.upper("category"), unknown).alias("category"),
+        F.coalesce(account_age, unknown).alias("account_age"),
+    ]

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.money import is_finite
-from lakeward.plans.shop.tables import IS_COMPLETED, Shop
-from lakeward.workspace import materialize
+from lakeward.plans.shop.reports import dated_sales
+from lakeward.plans.shop.tables import Shop
+from lakeward.workspace import materialize_measured
 
 
 def forecast_category_revenue(shop: Shop, months_ahead: int = 3) -> DataFrame:
@@ -15,36 +16,41 @@ def forecast_category_revenue(shop: Shop, months_ahead: int = 3) -> DataFrame:
     A month without sales counts as 0. It adds nothing to the two sums that the fit needs, so such
     months never have to be generated.
     """
-    monthly = materialize(_monthly_revenue(shop), "monthly-revenue")
-    first, last = monthly.selectExpr("nvl(min(month_no), 0)", "nvl(max(month_no), 0)").first()
+    monthly, calendar = materialize_measured(
+        _monthly_revenue(shop),
+        "monthly-revenue",
+        first=F.zeroifnull(F.min("month_no")),
+        last=F.zeroifnull(F.max("month_no")),
+    )
+    first, last = calendar["first"], calendar["last"]
     months = last - first + 1
     middle = (months - 1) / 2
     spread = months * (months**2 - 1) / 12
 
-    t = F.col("month_no") - first
+    month_no = F.col("month_no")
+    t = month_no - first
     slope = F.sum((t - middle) * F.col("revenue")) / spread if spread else F.lit(0.0)
     lines = monthly.groupBy("category").agg(
         (F.sum("revenue") / months - slope * middle).alias("intercept"), slope.alias("slope")
     )
-    ahead = lines.selectExpr("*", f"explode(sequence({last + 1}, {last + months_ahead})) AS month_no")
-    return ahead.selectExpr(
+    ahead = F.sequence(F.lit(last + 1), F.lit(last + months_ahead), F.lit(1))
+    return lines.withColumn("month_no", F.explode(ahead)).select(
         "category",
-        "int(month_no div 12) AS year",
-        "month_no % 12 + 1 AS month",
+        F.floor(month_no / 12).cast("int").alias("year"),
+        (month_no % 12 + 1).alias("month"),
         "intercept",
         "slope",
-        f"intercept + slope * (month_no - {first}) AS forecast",
+        (F.col("intercept") + F.col("slope") * t).alias("forecast"),
     )
 
 
 def _monthly_revenue(shop: Shop) -> DataFrame:
     amount = F.when(is_finite("total_amount"), F.col("total_amount")).otherwise(0.0)
     return (
-        shop.orders.where(f"{IS_COMPLETED} AND order_date IS NOT NULL")
-        .withColumn("month_no", F.expr("12 * year(order_date) + month(order_date) - 1"))
-        .groupBy("product_id", "month_no")
+        dated_sales(shop.orders)
+        .groupBy("product_id", (12 * F.col("year") + F.col("month") - 1).alias("month_no"))
         .agg(F.sum(amount).alias("revenue"))
         .join(shop.products, "product_id")
         .groupBy("category", "month_no")
-        .agg(F.expr("sum(revenue) AS revenue"))
+        .agg(F.sum("revenue").alias("revenue"))
     )

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.dates import YEAR_MONTH, year_and_month
 from lakeward.functions.money import cents, from_cents
-from lakeward.operators.stacking import union_all
+from lakeward.operators.stacking import union_labelled
+from lakeward.parallel import run_together
 from lakeward.plans.shop import reports
-from lakeward.plans.shop.tables import IS_CANCELLED, Shop
+from lakeward.plans.shop.tables import Shop, is_cancelled
 from lakeward.sources.catalog import ExternalTable, create_schema, drop_schema
 from lakeward.sources.datasets import CUSTOMERS, ORDERS, PRODUCTS
-from lakeward.sources.files import replace_partitions, write_files
-from lakeward.workspace import run_together
+from lakeward.sources.files import replace_partitions, store_parquet, write_files
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,8 @@ class ShopLake:
     @property
     def tables(self) -> list[ExternalTable]:
         def table(name: str, columns: str, partition_by: tuple[str, ...] = ()) -> ExternalTable:
-            location = f"{self.folder}/{name}"
-            return ExternalTable(self.spark, self.schema_name, name, location, columns, partition_by)
+            path = f"{self.folder}/{name}"
+            return ExternalTable(self.spark, self.schema_name, name, path, columns, partition_by)
 
         return [
             table("customers", CUSTOMERS.schema),
@@ -91,15 +91,15 @@ class ShopLake:
             rows = table.read()
             key = rows.columns[0]
             counts = rows.groupBy(*table.partition_by).agg(
-                F.expr("count(*) AS nb_rows"),
-                F.expr(f"min({key}) AS min_id"),
-                F.expr(f"max({key}) AS max_id"),
+                F.count("*").alias("nb_rows"),
+                F.min(key).alias("min_id"),
+                F.max(key).alias("max_id"),
             )
-            partition = table.partition_by or [f"int(NULL) AS {name}" for name in YEAR_MONTH]
-            label = f"'{table.name}' AS table_name"
-            return counts.selectExpr(label, *partition, "nb_rows", "min_id", "max_id")
+            unpartitioned = [F.lit(None).cast("int").alias(name) for name in YEAR_MONTH]
+            partition = table.partition_by or unpartitioned
+            return counts.select(*partition, "nb_rows", "min_id", "max_id")
 
-        return union_all(map(counted, self.tables))
+        return union_labelled("table_name", {table.name: counted(table) for table in self.tables})
 
 
 def load_lake(
@@ -116,18 +116,16 @@ def load_lake(
     lake.register()
     stored = lake.read()
     wanted = {
-        "overview": reports.overview(stored),
-        "row_counts": lake.row_counts(),
-        "top_countries": reports.top_countries(stored),
-        "top_categories": reports.top_categories(stored),
-        "monthly_sales": reports.monthly_sales(stored.orders, year),
-        "top_customers": reports.top_spenders(stored),
+        "overview": partial(reports.overview, stored),
+        "row_counts": lake.row_counts,
+        "top_countries": partial(reports.top_countries, stored),
+        "top_categories": partial(reports.top_categories, stored),
+        "monthly_sales": partial(reports.monthly_sales, stored.orders, year),
+        "top_customers": partial(reports.top_spenders, stored),
     }
 
     def publish(name: str) -> DataFrame:
-        path = f"{lake.folder}/reports/{name}"
-        write_files(wanted[name], path)
-        return spark.read.schema(wanted[name].schema).parquet(path)
+        return store_parquet(wanted[name](), f"{lake.folder}/reports/{name}")
 
     published = run_together(spark, *(partial(publish, name) for name in wanted))
     log.info("schema %s now serves %s, with reports %s", schema_name, lake.folder, list(wanted))
@@ -135,15 +133,15 @@ def load_lake(
 
 
 def correct_orders(corrected: DataFrame, path: str) -> DataFrame:
-    """Replace the months that ``corrected`` holds in the orders at ``path``; others stay as they are.
+    """Replace the months that ``corrected`` holds in the orders at ``path``, and no others.
 
     Returns the control totals of every month of the corrected table.
     """
     replace_partitions(corrected.withColumns(year_and_month("order_date")), path, YEAR_MONTH)
     stored = corrected.sparkSession.read.schema(STORED_ORDERS_SCHEMA).parquet(path)
     months = stored.groupBy(*YEAR_MONTH).agg(
-        F.expr("count(*) AS nb_rows"),
-        F.expr(f"count_if({IS_CANCELLED}) AS nb_cancelled"),
+        F.count("*").alias("nb_rows"),
+        F.count_if(is_cancelled()).alias("nb_cancelled"),
         F.sum(cents("total_amount")).alias("cents"),
     )
     return months.withColumn("amount", from_cents("cents")).drop("cents")

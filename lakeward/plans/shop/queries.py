@@ -6,15 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.parallel import run_together
 from lakeward.plans.shop import cancellation, reports
 from lakeward.plans.shop.audit import audit_orders
 from lakeward.plans.shop.forecast import forecast_category_revenue
 from lakeward.plans.shop.lake import REPORT_YEAR, ShopLake, load_lake
 from lakeward.plans.shop.synthetic import generate_shop
-from lakeward.plans.shop.tables import IS_COMPLETED, IS_NOT_CANCELLED, read_shop
+from lakeward.plans.shop.tables import read_shop
 from lakeward.sources.datasets import CUSTOMERS, ORDERS
 from lakeward.sources.files import read_files, write_files
-from lakeward.workspace import materialize, new_folder, run_together
+from lakeward.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +39,12 @@ def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories_not_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling categories, counting every order that is not cancelled."""
-    return reports.top_categories(read_shop(spark, data_dir), IS_NOT_CANCELLED)
+    return reports.top_categories(read_shop(spark, data_dir))
 
 
 def top_categories_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling categories, counting completed orders only."""
-    return reports.top_categories(read_shop(spark, data_dir), IS_COMPLETED)
+    return reports.top_categories(read_shop(spark, data_dir), completed_only=True)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:

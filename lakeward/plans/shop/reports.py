@@ -8,12 +8,14 @@ Amounts are added as whole cents; null and non-finite ones are skipped.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.functions.dates import YEAR_MONTH, year_and_month
+from lakeward.functions.dates import YEAR_MONTH, midnight, year_and_month
 from lakeward.functions.money import cents, from_cents, is_finite, mean_from_cents, percentage
 from lakeward.operators.joins import lookup
-from lakeward.plans.shop.tables import IS_CANCELLED, IS_COMPLETED, IS_NOT_CANCELLED, Shop
+from lakeward.operators.stacking import union_labelled
+from lakeward.plans.shop.tables import Shop, is_cancelled, is_completed
 
 SALES_SUMS = ("nb_commandes", "nb_amounts", "cents")
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def sales_by(orders: DataFrame, *keys: str) -> DataFrame:
@@ -22,16 +24,16 @@ def sales_by(orders: DataFrame, *keys: str) -> DataFrame:
         orders.select(*keys, cents("total_amount").alias("cents"))
         .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS nb_commandes"),
-            F.expr("count(cents) AS nb_amounts"),
-            F.expr("sum(cents) AS cents"),
+            F.count("*").alias("nb_commandes"),
+            F.count("cents").alias("nb_amounts"),
+            F.sum("cents").alias("cents"),
         )
     )
 
 
 def sales_through(orders: DataFrame, table: DataFrame, key: str, label: str, *by: str) -> DataFrame:
     """``sales_by`` a ``label`` column of ``table``; orders with an unknown key count nowhere."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in SALES_SUMS)
+    sums = (F.sum(name).alias(name) for name in SALES_SUMS)
     return sales_by(orders, key, *by).join(table, key).groupBy(label, *by).agg(*sums)
 
 
@@ -44,21 +46,30 @@ def sales_columns(revenue: str) -> list[Column]:
     ]
 
 
+def dated_sales(orders: DataFrame) -> DataFrame:
+    """Completed orders that have a date, with their ``year`` and ``month``."""
+    completed = orders.where(is_completed() & F.isnotnull("order_date"))
+    if set(YEAR_MONTH) <= set(orders.columns):
+        return completed
+    return completed.withColumns(year_and_month("order_date"))
+
+
 def category_revenue(shop: Shop) -> DataFrame:
     """Completed orders, revenue and mean basket per category, highest revenue first."""
-    sales = sales_through(shop.orders.where(IS_COMPLETED), shop.products, "product_id", "category")
+    completed = shop.orders.where(is_completed())
+    sales = sales_through(completed, shop.products, "product_id", "category")
     return _ranked(sales.select("category", *sales_columns("revenu_total")), "revenu_total")
 
 
 def cancellation_rates(shop: Shop, more_than: int = 10) -> DataFrame:
     """Per cent of orders cancelled, for countries with enough orders to say; highest first."""
     per_customer = shop.orders.groupBy("customer_id").agg(
-        F.expr("count(*) AS total"), F.expr(f"count_if({IS_CANCELLED}) AS annulations")
+        F.count("*").alias("total"), F.count_if(is_cancelled()).alias("annulations")
     )
     rates = (
         per_customer.join(shop.customers, "customer_id")
         .groupBy("country")
-        .agg(F.expr("sum(total) AS total"), F.expr("sum(annulations) AS annulations"))
+        .agg(F.sum("total").alias("total"), F.sum("annulations").alias("annulations"))
         .where(F.col("total") > more_than)
         .withColumn("taux_annulation", percentage("annulations", "total"))
     )
@@ -67,26 +78,27 @@ def cancellation_rates(shop: Shop, more_than: int = 10) -> DataFrame:
 
 def top_countries(shop: Shop, count: int = 10) -> DataFrame:
     """The customer countries with the most revenue from completed orders."""
-    completed = shop.orders.where(IS_COMPLETED)
+    completed = shop.orders.where(is_completed())
     sales = sales_through(completed, shop.customers, "customer_id", "country")
     return _ranked(sales.select("country", *sales_columns("ca_total")), "ca_total").limit(count)
 
 
-def top_categories(shop: Shop, counted: str = IS_NOT_CANCELLED, count: int = 5) -> DataFrame:
-    """The categories with the most revenue from orders that meet the condition ``counted``."""
-    sales = sales_through(shop.orders.where(counted), shop.products, "product_id", "category")
+def top_categories(shop: Shop, completed_only: bool = False, count: int = 5) -> DataFrame:
+    """The categories with the most revenue from orders that are not cancelled, or completed."""
+    counted = shop.orders.where(is_completed() if completed_only else ~is_cancelled())
+    sales = sales_through(counted, shop.products, "product_id", "category")
     named = sales.select(
-        "category", F.expr("nb_commandes AS nb_ventes"), from_cents("cents").alias("revenu")
+        "category", F.col("nb_commandes").alias("nb_ventes"), from_cents("cents").alias("revenu")
     )
     return _ranked(named, "revenu").limit(count)
 
 
 def top_spenders(shop: Shop, count: int = 5) -> DataFrame:
     """The customers who spent most on completed orders; namesakes stay apart."""
-    spending = sales_by(shop.orders.where(IS_COMPLETED), "customer_id")
+    spending = sales_by(shop.orders.where(is_completed()), "customer_id")
     named = spending.join(shop.customers, "customer_id").select(
         "customer_id",
-        F.expr("first_name || ' ' || last_name AS client"),
+        F.concat("first_name", F.lit(" "), "last_name").alias("client"),
         "country",
         "nb_commandes",
         from_cents("cents").alias("depenses_totales"),
@@ -96,12 +108,11 @@ def top_spenders(shop: Shop, count: int = 5) -> DataFrame:
 
 def monthly_sales(orders: DataFrame, year: int) -> DataFrame:
     """Completed orders, revenue and mean basket for each month of ``year`` that has any."""
+    ordered = F.col("order_date")
+    start, end = (midnight(f"{number:04d}-01-01") for number in (year, year + 1))
     # The date range skips row groups of plain files; `year` skips the folders of a stored lake.
-    in_year = orders.where(
-        f"order_date >= TIMESTAMP_NTZ '{year:04d}-01-01' "
-        f"AND order_date < TIMESTAMP_NTZ '{year + 1:04d}-01-01'"
-    )
-    sales = _monthly(in_year).where(F.col("year") == year)
+    in_year = (ordered >= start) & (ordered < end) & (F.col("year") == year)
+    sales = sales_by(dated_sales(orders).where(in_year), *YEAR_MONTH)
     return sales.select(*YEAR_MONTH, *sales_columns("ca")).orderBy(*YEAR_MONTH)
 
 
@@ -112,7 +123,7 @@ def running_sales(orders: DataFrame) -> DataFrame:
     """
     so_far = Window.orderBy(*YEAR_MONTH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        _monthly(orders)
+        sales_by(dated_sales(orders), *YEAR_MONTH)
         .withColumn("cents_so_far", F.sum("cents").over(so_far))
         .select(
             *YEAR_MONTH,
@@ -128,45 +139,30 @@ def basket_percentiles(shop: Shop, accuracy: int = 2000) -> DataFrame:
 
     Each is an amount of the category whose rank is off by about 1 / ``accuracy`` of its orders.
     """
-    baskets = shop.orders.where(IS_COMPLETED).where(is_finite("total_amount"))
+    baskets = shop.orders.where(is_completed() & is_finite("total_amount"))
+    categories = shop.products.select("product_id", "category")
+    estimates = F.percentile_approx("total_amount", list(PERCENTILES.values()), accuracy)
     return (
-        lookup(
-            baskets.select("product_id", "total_amount"),
-            shop.products.select("product_id", "category"),
-            ["product_id"],
-        )
+        lookup(baskets.select("product_id", "total_amount"), categories, ["product_id"])
         .groupBy("category")
         .agg(
-            F.expr("count(*) AS nb_commandes"),
-            F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("p"),
+            F.count("*").alias("nb_commandes"),
+            *(estimates[at].alias(name) for at, name in enumerate(PERCENTILES)),
         )
-        .selectExpr("category", "nb_commandes", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )
 
 
 def overview(shop: Shop) -> DataFrame:
     """Category revenue, cancellation rates and running monthly sales as one labelled table."""
-    categories = category_revenue(shop).selectExpr(
-        "'category' AS report",
-        "category AS label",
-        "nb_commandes",
-        "revenu_total AS amount",
-        "panier_moyen AS measure",
-    )
-    countries = cancellation_rates(shop).selectExpr(
-        "'country'", "country", "total", "double(NULL)", "taux_annulation"
-    )
-    months = running_sales(shop.orders).selectExpr(
-        "'month'", "printf('%04d-%02d', year, month)", "nb_commandes", "ca_mensuel", "ca_cumule"
-    )
-    return categories.union(countries).union(months)
-
-
-def _monthly(orders: DataFrame) -> DataFrame:
-    completed = orders.where(f"{IS_COMPLETED} AND order_date IS NOT NULL")
-    if not set(YEAR_MONTH) <= set(orders.columns):
-        completed = completed.withColumns(year_and_month("order_date"))
-    return sales_by(completed, *YEAR_MONTH)
+    no_amount = F.lit(None).cast("double")
+    month = F.format_string("%04d-%02d", *YEAR_MONTH)
+    parts = {
+        "category": category_revenue(shop),
+        "country": cancellation_rates(shop).select("country", "total", no_amount, "taux_annulation"),
+        "month": running_sales(shop.orders).select(month, "nb_commandes", "ca_mensuel", "ca_cumule"),
+    }
+    columns = ("label", "nb_commandes", "amount", "measure")
+    return union_labelled("report", {name: rows.toDF(*columns) for name, rows in parts.items()})
 
 
 def _ranked(report: DataFrame, measure: str) -> DataFrame:

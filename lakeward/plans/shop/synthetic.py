@@ -6,52 +6,57 @@ the same rows however the work is split, and a task that is run again writes wha
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeward.functions.sql import string_literal
+from lakeward.functions.dates import midnight
 from lakeward.plans.shop.tables import QUANTITY_RANGE, STATUSES, Shop
 
 # The product catalogue's categories and ranges, and the period that dates are drawn from.
 CATEGORIES = ("Electronics", "Clothing", "Food", "Books", "Sports", "Home")
 PRICE_RANGE = (5, 500)
 STOCK_RANGE = (0, 1000)
-PERIOD = (datetime(2023, 1, 1), datetime(2025, 1, 1))
+PERIOD = (date(2023, 1, 1), date(2025, 1, 1))
 
-_COUNTRIES = ("BE", "BR", "CA", "CH", "DE", "ES", "FR", "GB", "IT", "JP", "MA", "NL", "SN", "US")
-_SYLLABLES = ("ba", "cor", "del", "fi", "gan", "ju", "lo", "mer", "na", "pel", "ri", "sol", "ta", "vin")
+_COUNTRIES = "BE BR CA CH DE ES FR GB IT JP MA NL SN US".split()
+_SYLLABLES = "ba cor del fi gan ju lo mer na pel ri sol ta vin".split()
 
 
 @dataclass(frozen=True)
 class _Dice:
-    """Uniform draws as SQL over the row number ``id``; draws with different labels are independent."""
+    """Uniform draws for the row numbered ``id``; draws with different labels are independent."""
 
     seed: int
 
-    def whole_number(self, label: str, low: int, high: int) -> str:
-        return f"({low}L + pmod(xxhash64({self.seed}L, '{label}', id), {high - low + 1}L))"
+    def whole_number(self, label: str, low: int, high: int) -> Column:
+        draw = F.xxhash64(F.lit(f"{self.seed} {label}"), "id")
+        return low + F.pmod(draw, F.lit(high - low + 1))
 
-    def choice(self, label: str, values: Sequence[str]) -> str:
-        position = self.whole_number(label, 1, len(values))
-        return f"elt(int({position}), {', '.join(map(string_literal, values))})"
+    def choice(self, label: str, values: Sequence[str]) -> Column:
+        return F.lit(list(values))[self.whole_number(label, 0, len(values) - 1)]
 
-    def price(self, label: str) -> str:
+    def price_in_cents(self, label: str) -> Column:
         low, high = PRICE_RANGE
-        return f"{self.whole_number(label, 100 * low, 100 * high)} / 100D"
+        return self.whole_number(label, 100 * low, 100 * high)
 
-    def moment(self, label: str) -> str:
+    def moment(self, label: str) -> Column:
         start, end = PERIOD
         seconds = self.whole_number(label, 0, int((end - start).total_seconds()) - 1)
-        return f"TIMESTAMP_NTZ '{start}' + {seconds} * INTERVAL 1 SECOND"
+        return F.timestamp_add("SECOND", seconds, midnight(start))
 
-    def word(self, label: str, syllables: int) -> str:
+    def word(self, label: str, syllables: int) -> Column:
         parts = (self.choice(f"{label} {at}", _SYLLABLES) for at in range(syllables))
-        return f"initcap(concat({', '.join(parts)}))"
+        return F.initcap(F.concat(*parts))
 
 
 def generate_shop(
-    spark: SparkSession, customers: int = 500, products: int = 100, orders: int = 2000, seed: int = 42
+    spark: SparkSession,
+    customers: int = 500,
+    products: int = 100,
+    orders: int = 2000,
+    seed: int = 42,
 ) -> Shop:
     """A shop with the given numbers of rows, each table numbered from 1."""
     if orders and not (customers and products):
@@ -65,35 +70,38 @@ def generate_shop(
 
 
 def _customers(numbers: DataFrame, dice: _Dice) -> DataFrame:
-    return numbers.selectExpr(
-        "id AS customer_id",
-        f"{dice.word('first_name', 2)} AS first_name",
-        f"{dice.word('last_name', 3)} AS last_name",
-        "lower(first_name || '.' || last_name) || id || '@example.com' AS email",
-        f"{dice.choice('country', _COUNTRIES)} AS country",
-        f"{dice.word('city', 3)} AS city",
-        f"{dice.moment('created_at')} AS created_at",
+    names = {"first_name": dice.word("first_name", 2), "last_name": dice.word("last_name", 3)}
+    mailbox = F.lower(F.concat_ws(".", *names, "id"))
+    return numbers.withColumns(names).select(
+        F.col("id").alias("customer_id"),
+        *names,
+        F.concat(mailbox, F.lit("@example.com")).alias("email"),
+        dice.choice("country", _COUNTRIES).alias("country"),
+        dice.word("city", 3).alias("city"),
+        dice.moment("created_at").alias("created_at"),
     )
 
 
 def _products(numbers: DataFrame, dice: _Dice) -> DataFrame:
-    return numbers.selectExpr(
-        "id AS product_id",
-        f"{dice.word('brand', 2)} || ' ' || {dice.word('model', 3)} AS name",
-        f"{dice.choice('category', CATEGORIES)} AS category",
-        f"{dice.price('price')} AS price",
-        f"int({dice.whole_number('stock', *STOCK_RANGE)}) AS stock",
+    return numbers.select(
+        F.col("id").alias("product_id"),
+        F.concat_ws(" ", dice.word("brand", 2), dice.word("model", 3)).alias("name"),
+        dice.choice("category", CATEGORIES).alias("category"),
+        (dice.price_in_cents("price") / 100).alias("price"),
+        dice.whole_number("stock", *STOCK_RANGE).cast("int").alias("stock"),
     )
 
 
 def _orders(numbers: DataFrame, dice: _Dice, customers: int, products: int) -> DataFrame:
-    return numbers.selectExpr(
-        "id AS order_id",
-        f"{dice.whole_number('customer', 1, customers)} AS customer_id",
-        f"{dice.whole_number('product', 1, products)} AS product_id",
-        f"int({dice.whole_number('quantity', *QUANTITY_RANGE)}) AS quantity",
-        f"{dice.price('unit_price')} AS unit_price",
-        "quantity * rint(unit_price * 100) / 100 AS total_amount",
-        f"{dice.choice('status', STATUSES)} AS status",
-        f"{dice.moment('order_date')} AS order_date",
+    quantity = dice.whole_number("quantity", *QUANTITY_RANGE)
+    unit_cents = dice.price_in_cents("unit_price")
+    return numbers.select(
+        F.col("id").alias("order_id"),
+        dice.whole_number("customer", 1, customers).alias("customer_id"),
+        dice.whole_number("product", 1, products).alias("product_id"),
+        quantity.cast("int").alias("quantity"),
+        (unit_cents / 100).alias("unit_price"),
+        (quantity * unit_cents / 100).alias("total_amount"),
+        dice.choice("status", STATUSES).alias("status"),
+        dice.moment("order_date").alias("order_date"),
     )

@@ -2,7 +2,8 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.sources.datasets import CUSTOMERS, ORDERS, PRODUCTS
 
@@ -10,10 +11,6 @@ from lakeward.sources.datasets import CUSTOMERS, ORDERS, PRODUCTS
 STATUSES = ("COMPLETED", "PENDING", "CANCELLED", "REFUNDED")
 QUANTITY_RANGE = (1, 10)
 
-IS_COMPLETED = "status = 'COMPLETED'"
-IS_CANCELLED = "status = 'CANCELLED'"
-IS_NOT_CANCELLED = "status != 'CANCELLED'"
-
 
 class Shop(NamedTuple):
     """Customers, products and orders, each with one row per id."""
@@ -24,4 +21,15 @@ class Shop(NamedTuple):
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
+    """The shop as it lies in a data folder."""
     return Shop(*(table.read(spark, data_dir) for table in (CUSTOMERS, PRODUCTS, ORDERS)))
+
+
+def is_completed() -> Column:
+    """Exact in case and spaces; null for an order without a status."""
+    return F.col("status") == "COMPLETED"
+
+
+def is_cancelled() -> Column:
+    """Exact in case and spaces; null for an order without a status."""
+    return F.col("status") == "CANCELLED"

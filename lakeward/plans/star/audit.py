@@ -1,10 +1,12 @@
 """Pass-or-fail reports on the star. The rows behind each count are listed by ``findings``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import sum_or_zero
 from lakeward.operators import quality
-from lakeward.operators.checks import check_rows, store_report, verdict
-from lakeward.operators.stacking import union_all
+from lakeward.operators.checks import StoredReport, check_rows, passing_at_zero, store_report
+from lakeward.operators.stacking import union_all, union_labelled
 from lakeward.plans.star import findings
 from lakeward.plans.star.history import Step, measure_steps, snapshots
 from lakeward.plans.star.load import StarWarehouse
@@ -20,25 +22,26 @@ STATE_ACCURATE = "dest1 - exactitude source12"
 
 def dashboard(extract: DataFrame, star: Star) -> DataFrame:
     """The seven main checks with their number of anomalies, by name."""
-    sent = extract.selectExpr(f"count(DISTINCT {ACCOUNTS.key}) AS surplus")
-    held = star[ACCOUNTS].selectExpr("-count(*)")
-    volume = sent.union(held).selectExpr(f"abs(sum(surplus)) AS `{VOLUME}`")
-    surrogates = star[ACCOUNTS].groupBy("pk").count()
-    keys = surrogates.selectExpr(
-        f"count_if(count > 1) AS `{PK_UNIQUE}`",
-        f"nvl(sum(count) FILTER (WHERE pk IS NULL), 0) AS `{PK_FILLED}`",
+    sent = extract.agg(F.count_distinct(ACCOUNTS.key).alias("surplus"))
+    held = star[ACCOUNTS].agg(-F.count("*"))
+    volume = sent.union(held).agg(F.abs(F.sum("surplus")).alias(VOLUME))
+
+    holders = star[ACCOUNTS].groupBy("pk").count()
+    keys = holders.agg(
+        F.count_if(F.col("count") > 1).alias(PK_UNIQUE),
+        sum_or_zero(F.when(F.isnull("pk"), F.col("count"))).alias(PK_FILLED),
     )
-    links = findings.broken_foreign_keys(star).selectExpr(
-        *(
-            f"count_if(fk_column = '{t.foreign_key}') AS `{LINKS_VALID.format(dimension=t.name)}`"
-            for t in DIMENSIONS
-        )
+
+    tests = {table.foreign_key: LINKS_VALID.format(dimension=table.name) for table in DIMENSIONS}
+    links = findings.broken_foreign_keys(star).agg(
+        *(F.count_if(F.col("fk_column") == link).alias(test) for link, test in tests.items())
     )
+
     states = _differing_states(extract, star).toDF(STATE_ACCURATE)
     return union_all(map(check_rows, (volume, keys, links, states))).orderBy("test")
 
 
-def load_and_audit(warehouse: StarWarehouse, extract: DataFrame) -> DataFrame:
+def load_and_audit(warehouse: StarWarehouse, extract: DataFrame) -> StoredReport:
     """Load the star, audit it on five levels and store the report beside the tables.
 
     1. Volume: dimension rows beyond the keys that the extract knows.
@@ -53,21 +56,19 @@ def load_and_audit(warehouse: StarWarehouse, extract: DataFrame) -> DataFrame:
     replayed = snapshots(warehouse)
 
     dimension_rows = sum(loaded[table].total_records for table in DIMENSIONS)
-    dimension_keys = findings.delivered_keys(extract).where(f"table_name != '{FACTS.name}'")
-    repeated = quality.duplicate_keys(findings.stored_keys(star), ["table_name", "business_key"])
+    dimension_keys = findings.delivered_keys(extract, DIMENSIONS)
+    repeated = quality.duplicate_keys(findings.stored_keys(star), findings.TABLE_KEY)
     replay = measure_steps(warehouse, [Step(t, 2, loaded[t], replayed[t]) for t in TABLES])
-    levels = (
-        dimension_keys.selectExpr(f"{dimension_rows} - count(DISTINCT table_name, business_key)"),
-        findings.broken_foreign_keys(star).selectExpr("count(*)"),
-        repeated.selectExpr("count(*)"),
-        _differing_states(extract, star),
-        replay.selectExpr("sum(updates + rows_after - rows_before)"),
-    )
-    report = union_all(
-        count.toDF("anomalies").selectExpr(f"{level} AS audit_level", "anomalies")
-        for level, count in enumerate(levels, start=1)
-    )
-    return store_report(report.select("*", verdict("anomalies = 0")), f"{warehouse.root}/audits")
+    levels = {
+        1: dimension_keys.agg(dimension_rows - F.count_distinct(*findings.TABLE_KEY)),
+        2: findings.broken_foreign_keys(star).agg(F.count("*")),
+        3: repeated.agg(F.count("*")),
+        4: _differing_states(extract, star),
+        5: replay.agg(F.sum(F.col("updates") + F.col("rows_after") - F.col("rows_before"))),
+    }
+    counts = {level: count.toDF("anomalies") for level, count in levels.items()}
+    report = passing_at_zero(union_labelled("audit_level", counts))
+    return store_report(report, f"{warehouse.root}/audits")
 
 
 def _differing_states(extract: DataFrame, star: Star) -> DataFrame:

@@ -3,94 +3,97 @@
 Text is compared exactly, case and spaces included, and null equals only null.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import any_of, differs, record
 from lakeward.functions.sketches import combined_estimate, distinct_sketch
 from lakeward.operators import quality
-from lakeward.operators.checks import verdict
+from lakeward.operators.checks import passing_at_zero
 from lakeward.operators.joins import lookup
-from lakeward.operators.stacking import small_table, union_all
+from lakeward.operators.stacking import small_table, union_labelled
 from lakeward.plans.star.keys import fact_rows
 from lakeward.plans.star.model import DIMENSIONS, FACTS, TABLES, Star, StarTable
 
-_TABLE_KEY = ("table_name", "business_key")
+TABLE_KEY = ("table_name", "business_key")
 
 
 def volume_gap(extract: DataFrame, star: Star) -> DataFrame:
     """Per table, distinct business keys in the extract against distinct surrogate keys stored."""
-    sent = delivered_keys(extract).selectExpr("*", "false AS stored")
-    held = stored_keys(star).selectExpr("table_name", "pk", "true")
-    per_key = sent.union(held).groupBy(*_TABLE_KEY, "stored").count()
-    counts = per_key.groupBy("table_name").agg(
-        F.expr("count(business_key) FILTER (WHERE NOT stored) AS nb_lignes_source"),
-        F.expr("count(business_key) FILTER (WHERE stored) AS nb_lignes_dest"),
-        F.expr("sum(count) FILTER (WHERE stored) AS nb_rows"),
+    surrogates = stored_keys(star).select("table_name", "pk").toDF(*TABLE_KEY)
+    keys = union_labelled("is_stored", {False: delivered_keys(extract), True: surrogates})
+    is_stored, is_set = F.col("is_stored"), F.isnotnull("business_key")
+    counts = (
+        keys.groupBy(*keys.columns)
+        .count()
+        .groupBy("table_name")
+        .agg(
+            F.count_if(is_set & ~is_stored).alias("nb_lignes_source"),
+            F.count_if(is_set & is_stored).alias("nb_lignes_dest"),
+            F.sum(F.when(is_stored, F.col("count"))).alias("nb_rows"),
+        )
     )
-    gaps = _for_every_table(counts).selectExpr("*", "nb_lignes_source - nb_lignes_dest AS ecart")
-    return gaps.select("*", verdict("ecart = 0"))
+    gap = F.col("nb_lignes_source") - F.col("nb_lignes_dest")
+    return passing_at_zero(_for_every_table(counts).withColumn("ecart", gap), "ecart")
 
 
 def estimated_volumes(extract: DataFrame, star: Star) -> DataFrame:
     """Estimated distinct keys in the extract, in each table and in either; no key is shuffled."""
-    sent = delivered_keys(extract).selectExpr("*", "false AS stored")
-    held = stored_keys(star).selectExpr(*_TABLE_KEY, "true")
+    sides = {False: delivered_keys(extract), True: stored_keys(star).drop("pk")}
     sketches = (
-        sent.union(held)
-        .groupBy("table_name", "stored")
-        .agg(F.expr("count(*) AS nb_rows"), distinct_sketch("business_key").alias("keys"))
+        union_labelled("is_stored", sides)
+        .groupBy("table_name", "is_stored")
+        .agg(F.count("*").alias("nb_rows"), distinct_sketch("business_key").alias("keys"))
     )
+    is_stored, keys = F.col("is_stored"), F.col("keys")
     estimates = sketches.groupBy("table_name").agg(
-        F.expr("sum(nb_rows) FILTER (WHERE stored) AS nb_rows"),
-        combined_estimate("IF(stored, NULL, keys)").alias("source_keys"),
-        combined_estimate("IF(stored, keys, NULL)").alias("stored_keys"),
-        combined_estimate("keys").alias("all_keys"),
+        F.sum(F.when(is_stored, F.col("nb_rows"))).alias("nb_rows"),
+        combined_estimate(F.when(~is_stored, keys)).alias("source_keys"),
+        combined_estimate(F.when(is_stored, keys)).alias("stored_keys"),
+        combined_estimate(keys).alias("all_keys"),
     )
     return _for_every_table(estimates)
 
 
 def missing_keys(extract: DataFrame, star: Star) -> DataFrame:
     """Business keys that were delivered but are not stored."""
-    return quality.missing_keys(delivered_keys(extract), stored_keys(star), _TABLE_KEY)
+    return quality.missing_keys(delivered_keys(extract), stored_keys(star), TABLE_KEY)
 
 
 def orphan_rows(extract: DataFrame, star: Star) -> DataFrame:
     """Stored rows whose business key is in no delivery."""
-    return quality.unmatched_rows(stored_keys(star), delivered_keys(extract), _TABLE_KEY)
+    return quality.unmatched_rows(stored_keys(star), delivered_keys(extract), TABLE_KEY)
 
 
 def broken_foreign_keys(star: Star) -> DataFrame:
     """One row per fact and foreign key that is set but matches no dimension row."""
-    return union_all(
-        quality.broken_links(star[FACTS], table.foreign_key, star[table], "pk").selectExpr(
-            "pk", FACTS.key, f"'{table.foreign_key}' AS fk_column", f"{table.foreign_key} AS fk_value"
-        )
-        for table in DIMENSIONS
-    )
+    links = star[FACTS].unpivot(["pk", FACTS.key], list(FACTS.links), "fk_column", "fk_value")
+    targets = {table.foreign_key: star[table].select("pk").toDF("fk_value") for table in DIMENSIONS}
+    known = union_labelled("fk_column", targets)
+    return quality.broken_links(links, known, known.columns)
 
 
 def duplicate_keys(star: Star) -> DataFrame:
     """Surrogate and business keys that several rows of a table hold."""
-    keys = union_all(
-        _labelled(table, star[table].unpivot([], ["pk", table.key], "column_name", "key_value"))
-        for table in TABLES
-    )
+    keys = per_table(lambda t: star[t].unpivot([], ["pk", t.key], "column_name", "key_value"))
     return quality.duplicate_keys(keys, keys.columns)
 
 
 def column_profile(star: Star) -> DataFrame:
     """Null, blank and over-long values of every stored column."""
-    return union_all(_labelled(table, quality.profile_text(star[table])) for table in TABLES)
+    return per_table(lambda table: quality.profile_text(star[table]))
 
 
 def long_values(star: Star) -> DataFrame:
     """Attribute values that are too long, with the keys of their rows."""
-    return union_all(
-        quality.long_values(star[table], ["pk", table.key], table.attributes).selectExpr(
-            _label(table), "column_name", "pk", f"{table.key} AS business_key", "lg"
-        )
-        for table in TABLES
-    )
+
+    def of(table: StarTable) -> DataFrame:
+        found = quality.long_values(star[table], ["pk", table.key], table.attributes)
+        return found.select("column_name", "pk", business_key(table), "lg")
+
+    return per_table(of)
 
 
 def dimension_mismatches(extract: DataFrame, star: Star) -> DataFrame:
@@ -98,17 +101,12 @@ def dimension_mismatches(extract: DataFrame, star: Star) -> DataFrame:
 
     def of(table: StarTable) -> DataFrame:
         sent = extract.select("row_seq", table.key, *table.attributes)
-        return quality.differing_values(sent, star[table], table.key, table.attributes).selectExpr(
-            "row_seq",
-            _label(table),
-            "pk",
-            f"{table.key} AS business_key",
-            "column_name",
-            "source_value",
-            "stored_value",
-        )
+        found = quality.differing_values(sent, star[table], table.key, table.attributes)
+        return found.withColumnRenamed(table.key, "business_key")
 
-    return union_all(map(of, DIMENSIONS))
+    return per_table(of, DIMENSIONS).select(
+        "row_seq", "table_name", "pk", "business_key", "column_name", "source_value", "stored_value"
+    )
 
 
 def fact_mismatches(extract: DataFrame, star: Star) -> DataFrame:
@@ -118,52 +116,54 @@ def fact_mismatches(extract: DataFrame, star: Star) -> DataFrame:
     """
     sent = fact_rows(extract).withColumnRenamed("source12", "source12_source")
     pairs = lookup(sent, star[FACTS].withColumnRenamed("source12", "source12_dest1"), [FACTS.key])
-    compared = {"source12": ("source12_source", "source12_dest1")}
+    flags = {"source12_differs": differs("source12_source", "source12_dest1")}
     for table in DIMENSIONS:
-        expected = star[table].selectExpr(table.key, f"pk AS pk_{table.name}")
+        expected = star[table].select(table.key, F.col("pk").alias(f"pk_{table.name}"))
         pairs = lookup(pairs, expected, [table.key], keys_from=sent)
-        compared[table.foreign_key] = (table.foreign_key, f"pk_{table.name}")
-    flags = (f"{a} IS DISTINCT FROM {b} AS {name}_differs" for name, (a, b) in compared.items())
-    flagged = pairs.selectExpr("row_seq", "pk", FACTS.key, *compared["source12"], *flags)
-    return flagged.where(" OR ".join(f"{name}_differs" for name in compared))
+        flags[f"{table.foreign_key}_differs"] = differs(table.foreign_key, f"pk_{table.name}")
+    return (
+        pairs.withColumns(flags)
+        .where(any_of(map(F.col, flags)))
+        .select("row_seq", "pk", FACTS.key, "source12_source", "source12_dest1", *flags)
+    )
 
 
 def source_conflicts(extract: DataFrame) -> DataFrame:
     """Business keys for which one delivery sends several different sets of values."""
 
-    def sent_for(table: StarTable) -> str:
-        values = (*table.attributes, *(dimension.key for dimension in table.dimensions))
-        return f"'{table.name}', {table.key}, array({', '.join(values)})"
+    def sent_for(table: StarTable) -> Column:
+        values = F.array(*table.attributes, *(dimension.key for dimension in table.dimensions))
+        return record(table_name=F.lit(table.name), business_key=F.col(table.key), sent=values)
 
-    stacked = f"stack({len(TABLES)}, {', '.join(map(sent_for, TABLES))})"
-    sent = extract.selectExpr("*", f"{stacked} AS (table_name, business_key, sent)")
-    keyed = sent.where("business_key IS NOT NULL")
-    return quality.conflicting_keys(keyed, ["batch_no", *_TABLE_KEY], ["sent"], "row_seq")
+    sent = extract.select("batch_no", "row_seq", F.inline(F.array(*map(sent_for, TABLES))))
+    keyed = sent.where(F.isnotnull("business_key"))
+    return quality.conflicting_keys(keyed, ["batch_no", *TABLE_KEY], ["sent"], "row_seq")
 
 
-def delivered_keys(extract: DataFrame) -> DataFrame:
+def delivered_keys(extract: DataFrame, tables: Sequence[StarTable] = TABLES) -> DataFrame:
     """``table_name`` and ``business_key`` for each extract row and table, from one scan."""
-    keys = extract.selectExpr(*(f"{table.key} AS {table.name}" for table in TABLES))
-    return keys.unpivot([], None, *_TABLE_KEY)
+    keys = extract.select(*(F.col(table.key).alias(table.name) for table in tables))
+    return keys.unpivot([], None, *TABLE_KEY)
 
 
 def stored_keys(star: Star) -> DataFrame:
     """``table_name``, ``pk`` and ``business_key`` of every stored row."""
-    return union_all(
-        star[table].selectExpr(_label(table), "pk", f"{table.key} AS business_key")
-        for table in TABLES
-    )
+    return per_table(lambda table: star[table].select("pk", business_key(table)))
 
 
-def _label(table: StarTable) -> str:
-    return f"'{table.name}' AS table_name"
+def per_table(
+    rows_of: Callable[[StarTable], DataFrame], tables: Sequence[StarTable] = TABLES
+) -> DataFrame:
+    """The rows found for each table, led by its ``table_name``."""
+    return union_labelled("table_name", {table.name: rows_of(table) for table in tables})
 
 
-def _labelled(table: StarTable, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(_label(table), "*")
+def business_key(table: StarTable) -> Column:
+    return F.col(table.key).alias("business_key")
 
 
 def _for_every_table(counts: DataFrame) -> DataFrame:
     """``counts`` with zeros for the tables that it lacks."""
-    names = small_table(counts.sparkSession, [[table.name] for table in TABLES], "table_name string")
-    return names.join(counts, "table_name", "left").fillna(0)
+    names = [[table.name] for table in TABLES]
+    tables = small_table(counts.sparkSession, names, "table_name string")
+    return tables.join(counts, "table_name", "left").fillna(0)

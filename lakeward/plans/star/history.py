@@ -5,7 +5,7 @@ from dataclasses import astuple
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.operators.batches import split_batches
@@ -81,15 +81,19 @@ def resume_load(
     whole, resumed = 1, 2
     steps = [Step(table, whole, at_start[table], at_end[table]) for table in at_end]
     steps += [Step(table, resumed, at_stop[table], at_end[table]) for table in at_end]
+
+    def of_step(number: int, measure: str) -> Column:
+        return F.max(F.when(F.col("step") == number, F.col(measure)))
+
     return (
         measure_steps(warehouse, steps)
         .groupBy("table_name")
         .agg(
-            F.expr(f"max(rows_before) FILTER (WHERE step = {whole}) AS rows_before"),
-            F.expr(f"max(rows_before) FILTER (WHERE step = {resumed}) AS rows_at_stop"),
-            F.expr("max(rows_after) AS rows_after"),
-            F.expr(f"max(updates) FILTER (WHERE step = {whole}) AS rows_changed"),
-            F.expr(f"max(lost_pairs) FILTER (WHERE step = {resumed}) AS pks_lost"),
+            of_step(whole, "rows_before").alias("rows_before"),
+            of_step(resumed, "rows_before").alias("rows_at_stop"),
+            of_step(whole, "rows_after").alias("rows_after"),
+            of_step(whole, "updates").alias("rows_changed"),
+            of_step(resumed, "lost_pairs").alias("pks_lost"),
         )
     )
 
@@ -99,12 +103,12 @@ def changed_rows(warehouse: StarWarehouse, table: StarTable, steps: Sequence[Ste
     now = warehouse.tables[table].snapshot()
     changes = _row_changes(warehouse, steps or [Step(table, 0, now, now)])
     values = (
-        f"{state}.values[{at}] AS {state}_{name}"
+        F.col(state)["values"][at].alias(f"{state}_{name}")
         for state in ("old", "new")
         for at, name in enumerate(table.values)
     )
-    return changes.where("change_type != 'same'").selectExpr(
-        "step", f"business_key AS {table.key}", "change_type", *values
+    return changes.where(F.col("change_type") != "same").select(
+        "step", F.col("business_key").alias(table.key), "change_type", *values
     )
 
 
@@ -125,12 +129,13 @@ def _row_changes(warehouse: StarWarehouse, steps: Sequence[Step]) -> DataFrame:
 
     def rows(step: Step, version: Snapshot, other: Snapshot) -> DataFrame:
         files = sorted(set(version.files) - set(other.files))
-        return warehouse.tables[step.table].read_files(version, files).selectExpr(
-            f"'{step.table.name}' AS table_name",
-            f"{step.number} AS step",
+        own = warehouse.tables[step.table].read_files(version, files)
+        return own.select(
+            F.lit(step.table.name).alias("table_name"),
+            F.lit(step.number).alias("step"),
             "pk",
-            f"{step.table.key} AS business_key",
-            f"array({', '.join(step.table.values)}) AS values",
+            F.col(step.table.key).alias("business_key"),
+            F.array(*step.table.values).alias("values"),
         )
 
     return row_changes(

@@ -20,30 +20,28 @@ def fact_rows(extract: DataFrame) -> DataFrame:
 def to_surrogate_keys(extract: DataFrame, star: Star) -> DataFrame:
     """Extract rows with foreign keys for business keys; a row missing any dimension is dropped."""
     linked = facts = fact_rows(extract)
-    for dimension in DIMENSIONS:
-        smallest = F.expr(f"min(pk) AS {dimension.foreign_key}")
-        surrogates = star[dimension].groupBy(dimension.key).agg(smallest)
-        linked = lookup(linked, surrogates, [dimension.key], keys_from=facts)
+    for table in DIMENSIONS:
+        surrogates = star[table].groupBy(table.key).agg(F.min("pk").alias(table.foreign_key))
+        linked = lookup(linked, surrogates, [table.key], keys_from=facts)
     return linked.drop(*DIMENSION_KEYS)
 
 
 def to_business_keys(facts: DataFrame, star: Star) -> DataFrame:
     """Facts with business keys for foreign keys, null where a link leads nowhere."""
     named = facts
-    for dimension in DIMENSIONS:
-        smallest = F.expr(f"min({dimension.key}) AS {dimension.key}")
-        keys = star[dimension].groupBy(F.expr(f"pk AS {dimension.foreign_key}")).agg(smallest)
-        named = lookup(named, keys, [dimension.foreign_key], "left", keys_from=star[FACTS])
+    for table in DIMENSIONS:
+        keys = star[table].groupBy("pk").agg(F.min(table.key)).toDF(table.foreign_key, table.key)
+        named = lookup(named, keys, [table.foreign_key], "left", keys_from=star[FACTS])
     return named.drop(*FACTS.links)
 
 
 def with_old_pk(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``old_pk`` after ``pk``: the same key if ``earlier`` had it already, else null."""
-    issued = earlier.select("pk").distinct().selectExpr("pk", "pk AS old_pk")
+    issued = earlier.select("pk").distinct().withColumn("old_pk", F.col("pk"))
     return lookup(rows, issued, ["pk"], "left").select("pk", "old_pk", *rows.columns[1:])
 
 
 def with_old_pk_of_merge(merged: DataFrame) -> DataFrame:
     """``with_old_pk`` for the rows of one merge, whose ``merge_action`` makes a join needless."""
-    old_pk = "IF(merge_action = 'insert', NULL, pk) AS old_pk"
-    return merged.selectExpr("pk", old_pk, *merged.columns[1:])
+    old_pk = F.when(F.col("merge_action") != "insert", F.col("pk")).alias("old_pk")
+    return merged.select("pk", old_pk, *merged.columns[1:])

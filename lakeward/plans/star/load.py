@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import any_of
 from lakeward.operators.merge import Merge, merge_into
+from lakeward.parallel import run_together
 from lakeward.plans.star.keys import to_surrogate_keys
 from lakeward.plans.star.model import DIMENSIONS, FACTS, TABLES, Star, StarTable
 from lakeward.sources.datasets import STAR_EXTRACT
 from lakeward.sources.quarantine import Quarantine
 from lakeward.sources.versioned import Progress, VersionedTable
-from lakeward.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +23,7 @@ Merges = dict[StarTable, Merge]
 
 def dimension_rows(extract: DataFrame, dimension: StarTable) -> DataFrame:
     """What the extract says about one dimension."""
-    keyed = extract.where(f"{dimension.key} IS NOT NULL")
+    keyed = extract.where(F.isnotnull(dimension.key))
     return keyed.select("row_seq", dimension.key, *dimension.attributes)
 
 
@@ -82,11 +84,12 @@ class StarWarehouse:
     def merge_facts(self, extract: DataFrame, progress: Progress | None = None) -> Merge:
         """Merge the documents whose three dimension rows are committed."""
         dimensions = {table: self.tables[table].read() for table in DIMENSIONS}
-        linked = to_surrogate_keys(extract.where(f"{FACTS.key} IS NOT NULL"), dimensions)
+        linked = to_surrogate_keys(extract.where(F.isnotnull(FACTS.key)), dimensions)
         return merge_into(self.tables[FACTS], linked, FACTS.merge_rule, progress)
 
     def set_aside_keyless(self, extract: DataFrame) -> int:
         """Quarantine the rows that lack a business key; their other keys are still loaded."""
-        null_keys = ", ".join(f"IF({t.key} IS NULL, 'null {t.key}', NULL)" for t in TABLES)
-        keyless = extract.where(" OR ".join(f"{table.key} IS NULL" for table in TABLES))
-        return self.quarantine.add(keyless.selectExpr("*", f"concat_ws(', ', {null_keys}) AS reason"))
+        lacks = {f"null {table.key}": F.isnull(table.key) for table in TABLES}
+        reason = F.concat_ws(", ", *(F.when(holds, text) for text, holds in lacks.items()))
+        keyless = extract.where(any_of(lacks.values()))
+        return self.quarantine.add(keyless.withColumn("reason", reason))

@@ -6,13 +6,14 @@ Loads work on copies of the stored tables; audits only read them.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeward.operators.stacking import union_all
+from lakeward.parallel import run_together
 from lakeward.plans.star import audit, findings, history, keys
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.star.model import ACCOUNTS, DIMENSIONS, FACTS, TABLES, StarTable, read_star
 from lakeward.sources.datasets import STAR_EXTRACT
-from lakeward.workspace import new_folder, run_together
+from lakeward.workspace import new_folder
 
 
 def copy_warehouse(
@@ -32,7 +33,8 @@ def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_load_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole extract and return the five-level audit of the result."""
-    return audit.load_and_audit(copy_warehouse(spark, data_dir), STAR_EXTRACT.read(spark, data_dir))
+    warehouse = copy_warehouse(spark, data_dir)
+    return audit.load_and_audit(warehouse, STAR_EXTRACT.read(spark, data_dir)).checks
 
 
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,18 +43,17 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     merges = warehouse.merge_dimensions(STAR_EXTRACT.read(spark, data_dir))
 
     def rows_of(table: StarTable) -> DataFrame:
-        first, second, *_ = (*table.attributes, "string(NULL)")
-        return keys.with_old_pk_of_merge(merges[table].rows()).selectExpr(
-            f"'{table.name}' AS table_name",
+        first, second, *_ = (*map(F.col, table.attributes), F.lit(None).cast("string"))
+        return keys.with_old_pk_of_merge(merges[table].rows()).select(
             "pk",
             "old_pk",
-            f"{table.key} AS business_key",
-            f"{first} AS attr1",
-            f"{second} AS attr2",
+            findings.business_key(table),
+            first.alias("attr1"),
+            second.alias("attr2"),
             "merge_action",
         )
 
-    return union_all(map(rows_of, DIMENSIONS))
+    return findings.per_table(rows_of, DIMENSIONS)
 
 
 def merge_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def dq_volume_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_volume_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume check from sketches, for when counting keys exactly takes too long."""
-    return findings.estimated_volumes(STAR_EXTRACT.read(spark, data_dir), read_star(spark, data_dir))
+    extract = STAR_EXTRACT.read(spark, data_dir)
+    return findings.estimated_volumes(extract, read_star(spark, data_dir))
 
 
 def dq_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:

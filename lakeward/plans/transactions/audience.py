@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import sum_or_zero
 from lakeward.functions.sketches import combined_estimate, distinct_sketch
-from lakeward.operators.stacking import union_all
 from lakeward.plans.transactions.cleaning import MONTHLY_KEYS
 
-GRAINS = {"month": ("year", "month"), "year": ("year",), "country": ("country",), "all": ()}
-
 
 def monthly_summaries(transactions: DataFrame) -> DataFrame:
     """Per month and country: exact count and euros, and a bounded sketch of the ``users``."""
     return transactions.groupBy(*MONTHLY_KEYS).agg(
-        F.expr("count(*) AS nb_transactions"),
-        F.expr("sum(amount_eur) AS total_eur"),
+        F.count("*").alias("nb_transactions"),
+        F.sum("amount_eur").alias("total_eur"),
         distinct_sketch("user_id").alias("users"),
     )
 
@@ -25,16 +23,23 @@ def estimate_users(summaries: DataFrame) -> DataFrame:
 
 
 def roll_up_users(summaries: DataFrame) -> DataFrame:
-    """Transactions and estimated users at each of the ``GRAINS``, from monthly summaries alone."""
-    types = dict(summaries.dtypes)
-
-    def at_grain(grain: str) -> DataFrame:
-        keys = GRAINS[grain]
-        totals = summaries.groupBy(*keys).agg(
-            F.expr("nvl(sum(nb_transactions), 0) AS nb_transactions"),
-            combined_estimate("users").alias("approx_users"),
-        )
-        labels = (key if key in keys else f"{types[key]}(NULL) AS {key}" for key in MONTHLY_KEYS)
-        return totals.selectExpr(f"'{grain}' AS grain", *labels, "nb_transactions", "approx_users")
-
-    return union_all(map(at_grain, GRAINS))
+    """Transactions and estimated users per month, year, country and in all, from summaries alone.
+
+    The line for 'all' is a plain aggregation, which unlike a grouping set has a row without input.
+    """
+    totals = (
+        sum_or_zero("nb_transactions").alias("nb_transactions"),
+        combined_estimate("users").alias("approx_users"),
+    )
+    grain = (
+        F.when(F.grouping("month") == 0, "month")
+        .when(F.grouping("year") == 0, "year")
+        .otherwise("country")
+    )
+    groups = summaries.groupingSets([["year", "month"], ["year"], ["country"]], *MONTHLY_KEYS)
+    overall = summaries.agg(F.lit("all").alias("grain"), *totals)
+    return (
+        groups.agg(grain.alias("grain"), *totals)
+        .unionByName(overall, allowMissingColumns=True)
+        .select("grain", *MONTHLY_KEYS, "nb_transactions", "approx_users")
+    )

@@ -22,16 +22,16 @@ MONTHLY_UPSERT = MergeRule(MONTHLY_KEYS, match_nulls=True)
 
 def clean(raw: DataFrame, rate: float = EUR_PER_USD) -> DataFrame:
     """Drop undated rows, keep one row per id (null is one id) and add month and euro amount."""
-    kept = keep_least(raw.where("event_date IS NOT NULL"), ["transaction_id"], FIRST_DELIVERY)
+    kept = keep_least(raw.where(F.isnotnull("event_date")), ["transaction_id"], FIRST_DELIVERY)
     return kept.withColumns({**year_and_month("event_date"), "amount_eur": kept.amount_usd * rate})
 
 
 def monthly_totals(transactions: DataFrame) -> DataFrame:
     """Euros, distinct users and number of clean transactions per event month and country."""
     return transactions.groupBy(*MONTHLY_KEYS).agg(
-        F.expr("sum(amount_eur) AS total_eur"),
-        F.expr("count(DISTINCT user_id) AS unique_users"),
-        F.expr("count(*) AS nb_transactions"),
+        F.sum("amount_eur").alias("total_eur"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count("*").alias("nb_transactions"),
     )
 
 

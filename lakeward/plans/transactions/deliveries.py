@@ -1,70 +1,76 @@
 """What raw deliveries contain, when they arrived, and what lateness does to closed months."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.plans.transactions.cleaning import MONTHLY_KEYS
 
-# Ways to group delivery days into runs, each as the first day of the day's period.
-BY_MONTH = "trunc(file_date, 'month')"
-BY_HALF_MONTH = "trunc(file_date, 'month') + IF(day(file_date) > 15, 15, 0)"
+# Gives the first day of the period that a delivery day belongs to.
+Period = Callable[[Column], Column]
 
 
-def delivery_periods(raw: DataFrame, period: str) -> list[tuple[date, date]]:
+def by_month(day: Column) -> Column:
+    return F.trunc(day, "month")
+
+
+def by_half_month(day: Column) -> Column:
+    return F.date_add(by_month(day), F.when(F.day(day) > 15, 15).otherwise(0))
+
+
+def delivery_periods(raw: DataFrame, period: Period) -> list[tuple[date, date]]:
     """First and last delivery day of each period that has rows, oldest first."""
-    spans = raw.groupBy(F.expr(period)).agg(F.min("file_date"), F.max("file_date"))
+    day = F.col("file_date")
+    spans = raw.groupBy(period(day)).agg(F.min(day), F.max(day))
     return sorted((first, last) for _, first, last in spans.collect())
 
 
-def split_by_period(raw: DataFrame, period: str) -> list[DataFrame]:
+def split_by_period(raw: DataFrame, period: Period) -> list[DataFrame]:
     """The rows of each period, oldest first, as date ranges that reach the scan."""
-    return [raw.where(raw.file_date.between(*days)) for days in delivery_periods(raw, period)]
+    return [raw.where(F.col("file_date").between(*days)) for days in delivery_periods(raw, period)]
 
 
 def daily_contents(raw: DataFrame) -> DataFrame:
     """Control totals per delivery day, for reconciling copies of the same deliveries."""
     return raw.groupBy("file_date").agg(
-        F.expr("count(*) AS nb_rows"),
-        F.expr("count(DISTINCT transaction_id) AS nb_ids"),
-        F.expr("count_if(event_date IS NULL) AS nb_undated"),
-        F.expr("count(DISTINCT country) AS nb_countries"),
-        F.expr("sum(amount_usd) AS total_usd"),
-        F.expr("max(event_date) AS last_event"),
+        F.count("*").alias("nb_rows"),
+        F.count_distinct("transaction_id").alias("nb_ids"),
+        F.count_if(F.isnull("event_date")).alias("nb_undated"),
+        F.count_distinct("country").alias("nb_countries"),
+        F.sum("amount_usd").alias("total_usd"),
+        F.max("event_date").alias("last_event"),
     )
 
 
 def daily_delays(raw: DataFrame) -> DataFrame:
     """Per delivery day, the rows that happened on an earlier or later day, and the worst delay."""
-    delays = raw.selectExpr("file_date", "datediff(file_date, date(event_date)) AS delay")
-    return delays.groupBy("file_date").agg(
-        F.expr("count(*) AS nb_rows"),
-        F.expr("count_if(delay IS NULL) AS nb_undated"),
-        F.expr("count_if(delay > 0) AS nb_late"),
-        F.expr("count_if(delay < 0) AS nb_early"),
-        F.expr("max(delay) AS max_delay_days"),
+    delay = F.datediff("file_date", F.col("event_date").cast("date"))
+    return raw.groupBy("file_date").agg(
+        F.count("*").alias("nb_rows"),
+        F.count_if(delay.isNull()).alias("nb_undated"),
+        F.count_if(delay > 0).alias("nb_late"),
+        F.count_if(delay < 0).alias("nb_early"),
+        F.max(delay).alias("max_delay_days"),
     )
 
 
 def reconcile_closed_months(transactions: DataFrame) -> DataFrame:
     """Month-end and final totals side by side, where clean transactions arrived after month end."""
+    is_late = F.col("file_date") > F.last_day("event_date")
     # Going through one row per user gives both distinct counts without doubling the rows.
-    per_user = (
-        transactions.selectExpr("*", "file_date > last_day(event_date) AS late")
-        .groupBy(*MONTHLY_KEYS, "user_id")
-        .agg(
-            F.expr("count_if(late) AS nb_late"),
-            F.expr("bool_or(NOT late) AS seen_in_time"),
-            F.expr("sum(amount_eur) FILTER (WHERE NOT late) AS closed_eur"),
-            F.expr("sum(amount_eur) AS final_eur"),
-        )
+    per_user = transactions.groupBy(*MONTHLY_KEYS, "user_id").agg(
+        F.count_if(is_late).alias("nb_late"),
+        F.bool_or(~is_late).alias("seen_in_time"),
+        F.sum(F.when(~is_late, F.col("amount_eur"))).alias("closed_eur"),
+        F.sum("amount_eur").alias("final_eur"),
     )
     totals = per_user.groupBy(*MONTHLY_KEYS).agg(
-        F.expr("sum(nb_late) AS nb_late"),
-        F.expr("sum(closed_eur) AS closed_eur"),
-        F.expr("sum(final_eur) AS final_eur"),
-        F.expr("count(user_id) FILTER (WHERE seen_in_time) AS closed_users"),
-        F.expr("count(user_id) AS final_users"),
+        F.sum("nb_late").alias("nb_late"),
+        F.sum("closed_eur").alias("closed_eur"),
+        F.sum("final_eur").alias("final_eur"),
+        F.count_if(F.col("seen_in_time") & F.isnotnull("user_id")).alias("closed_users"),
+        F.count("user_id").alias("final_users"),
     )
-    return totals.where("nb_late > 0")
+    return totals.where(F.col("nb_late") > 0)

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import sum_or_zero
 from lakeward.functions.money import percentage
 from lakeward.operators.merge import merge_into
+from lakeward.parallel import run_together
 from lakeward.plans.transactions.cleaning import (
     EUR_PER_USD,
     MONTHLY_UPSERT,
@@ -19,10 +21,20 @@ from lakeward.sources.datasets import TRANSACTIONS
 from lakeward.sources.files import list_dated_folders, read_folders
 from lakeward.sources.inventory import file_inventory
 from lakeward.sources.versioned import VersionedTable, last_commits
-from lakeward.workspace import materialize, run_together
+from lakeward.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
+COUNTERS = (
+    "rows_read",
+    "rows_rejected",
+    "pct_rejected",
+    "rows_kept",
+    "rows_written",
+    "total_eur",
+    "files_opened",
+)
+
 
 @dataclass(frozen=True)
 class MonthlyLoad:
@@ -44,34 +56,44 @@ def load_monthly_totals(spark: SparkSession, load: MonthlyLoad) -> VersionedTabl
 def load_with_counters(spark: SparkSession, load: MonthlyLoad) -> DataFrame:
     """Run the load, log the state of the table and return one row of counters.
 
-    The counters are aggregates of the data, not accumulators, so retried tasks cannot inflate them.
+    The counters are aggregates of the data, so a task that is run again cannot inflate them.
     """
     raw = _read_raw(spark, load)
-    per_file = raw.groupBy("_metadata.file_path").agg(
-        F.expr("count(event_date) AS dated"), F.expr("count_if(event_date IS NULL) AS undated")
-    )
-    totals, (read, rejected, opened) = run_together(
+    (totals, made), intake = run_together(
         spark,
-        lambda: materialize(monthly_totals(clean(raw, load.rate)), "monthly-totals"),
-        per_file.selectExpr("nvl(sum(dated), 0)", "nvl(sum(undated), 0)", "count(*)").first,
+        lambda: materialize_measured(
+            monthly_totals(clean(raw, load.rate)),
+            "monthly-totals",
+            rows_kept=sum_or_zero("nb_transactions"),
+            rows_written=F.count("*"),
+        ),
+        lambda: _count_intake(raw),
     )
     table = _upsert(totals, load)
-    (kept, written), files, commits = run_together(
-        spark,
-        totals.selectExpr("nvl(sum(nb_transactions), 0)", "count(*)").first,
-        file_inventory(table.read()).first,
-        last_commits(table).collect,
+    files, commits = run_together(
+        spark, lambda: file_inventory(table.read()).first(), lambda: last_commits(table).collect()
     )
     log.info("%s holds %s; last commits: %s", table.path, files, commits)
-    return table.read().select(
-        F.expr(f"{read}L AS rows_read"),
-        F.expr(f"{rejected}L AS rows_rejected"),
-        percentage(f"{rejected}L", f"{read}L").alias("pct_rejected"),
-        F.expr(f"{kept}L AS rows_kept"),
-        F.expr(f"{written}L AS rows_written"),
-        F.expr("sum(total_eur) AS total_eur"),
-        F.expr(f"{opened}L AS files_opened"),
+    counts = {name: F.lit(count).cast("bigint") for name, count in (intake | made).items()}
+    return (
+        table.read()
+        .agg(F.sum("total_eur").alias("total_eur"))
+        .withColumns(counts)
+        .withColumn("pct_rejected", percentage("rows_rejected", "rows_read"))
+        .select(*COUNTERS)
+    )
+
+
+def _count_intake(raw: DataFrame) -> dict[str, int]:
+    per_file = raw.groupBy("_metadata.file_path").agg(
+        F.count("event_date").alias("dated"), F.count_if(F.isnull("event_date")).alias("undated")
+    )
+    totals = per_file.agg(
+        sum_or_zero("dated").alias("rows_read"),
+        sum_or_zero("undated").alias("rows_rejected"),
+        F.count("*").alias("files_opened"),
     )
+    return totals.first().asDict()
 
 
 def _read_raw(spark: SparkSession, load: MonthlyLoad) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.dates import YEAR_MONTH
+from lakeward.operators.joins import new_keys
 from lakeward.operators.merge import merge_into
 from lakeward.plans.transactions.cleaning import (
     CLEAN_SCHEMA,
@@ -43,9 +44,8 @@ class TransactionLedger:
 
     def add(self, raw: DataFrame, progress: Progress | None = None) -> int:
         """Append the transactions that are not stored yet, and return how many they are."""
-        known = self.transactions.read().selectExpr("transaction_id AS known_id")
-        arrived = clean(raw, self.rate)
-        unseen = arrived.join(known, F.expr("transaction_id <=> known_id"), "left_anti")
+        arrived, stored = clean(raw, self.rate), self.transactions.read()
+        unseen = new_keys(arrived, stored, ["transaction_id"], match_nulls=True)
         return self.transactions.append(unseen, progress)
 
     def refresh_totals(self) -> None:
@@ -54,11 +54,11 @@ class TransactionLedger:
         Distinct users cannot be added up run by run, so these months are read again, and no others.
         """
         newest = self.transactions.snapshot()
-        counted = self.transactions.snapshot(self.monthly.snapshot().progress.get("transactions", 0))
-        new_files = sorted(set(newest.files) - set(counted.files))
+        counted = self.monthly.snapshot().progress.get("transactions", 0)
+        new_files = sorted(set(newest.files) - set(self.transactions.snapshot(counted).files))
         if not new_files:
             return
-        month = F.expr("100 * year + month")
+        month = 100 * F.col("year") + F.col("month")
         affected = self.transactions.read_files(newest, new_files).agg(F.collect_set(month)).first()
         rows = self.transactions.read_files(newest, newest.files).where(month.isin(affected[0]))
         progress = {"transactions": newest.version}

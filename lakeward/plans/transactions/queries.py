@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.dates import YEAR_MONTH, year_and_month
 from lakeward.operators.sizing import spread
-from lakeward.operators.stacking import union_all
+from lakeward.operators.stacking import union_labelled
+from lakeward.parallel import run_together
 from lakeward.plans.transactions import audience, deliveries
 from lakeward.plans.transactions.cleaning import clean, monthly_table, monthly_totals
 from lakeward.plans.transactions.etl import MonthlyLoad, load_monthly_totals, load_with_counters
@@ -15,7 +16,7 @@ from lakeward.sources import files
 from lakeward.sources.datasets import TRANSACTIONS
 from lakeward.sources.inventory import file_inventory
 from lakeward.sources.versioned import VersionedTable, last_commits
-from lakeward.workspace import materialize, new_folder, run_together
+from lakeward.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +48,11 @@ def transactions_etl_metered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the totals of each month's deliveries to one table, which so keeps every run's view."""
+    """Append the totals of each month's deliveries to a table that so keeps every run's view."""
     table = monthly_table(spark, new_folder(spark, "monthly"))
-    for run in deliveries.split_by_period(TRANSACTIONS.read(spark, data_dir), deliveries.BY_MONTH):
-        appended = table.append(monthly_totals(clean(run)))
-        log.info("appended %d monthly totals", appended)
+    runs = deliveries.split_by_period(TRANSACTIONS.read(spark, data_dir), deliveries.by_month)
+    appended = table.append_each([monthly_totals(clean(run)) for run in runs])
+    log.info("monthly totals appended by each run: %s", appended)
     return table.read()
 
 
@@ -79,7 +80,7 @@ def read_dated_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_formats_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the deliveries to every raw format, read each by inference and give its control totals."""
+    """Copy the deliveries to every raw format, read each by inference and give control totals."""
     raw = spread(TRANSACTIONS.read(spark, data_dir))
     root = new_folder(spark, "formats")
 
@@ -87,17 +88,17 @@ def raw_formats_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{root}/{file_format}"
         files.write_files(raw, path, file_format)
         copy = files.conform(files.read_files(spark, path, file_format), TRANSACTIONS.schema)
-        return deliveries.daily_contents(copy).selectExpr(f"'{file_format}' AS file_format", "*")
+        return deliveries.daily_contents(copy)
 
-    return union_all(run_together(spark, *(partial(through, name) for name in files.FORMATS)))
+    contents = run_together(spark, *(partial(through, name) for name in files.FORMATS))
+    return union_labelled("file_format", dict(zip(files.FORMATS, contents)))
 
 
 def table_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the deliveries half a month at a time and list the table's last five commits."""
     table = VersionedTable(spark, new_folder(spark, "raw")).create_if_missing(TRANSACTIONS.schema)
     raw = TRANSACTIONS.read(spark, data_dir)
-    for rows in deliveries.split_by_period(raw, deliveries.BY_HALF_MONTH):
-        table.append(rows)
+    table.append_each(deliveries.split_by_period(raw, deliveries.by_half_month))
     return last_commits(table)
 
 

@@ -3,19 +3,21 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.functions.shapes import area, convert, points_of
+from lakeward.functions.validity import GRID_DECIMALS
 from lakeward.functions.wkt import format_shape, is_multipolygon
 from lakeward.operators.checks import FAILED, store_report
 from lakeward.operators.columns import compute
+from lakeward.operators.geo.repair import check_validity
 from lakeward.operators.geo.reproject import convert_columns
-from lakeward.operators.geo.validity import GRID_DECIMALS, check_validity
 from lakeward.plans.zones import analysis, checks, load, measures, reading
 from lakeward.plans.zones.enrichment import ENRICHED_COLUMNS, describe, enrich
 from lakeward.plans.zones.regions import index_regions, with_region
-from lakeward.plans.zones.settings import DEFAULTS, STORAGE_CRS
+from lakeward.plans.zones.settings import DEFAULTS
 from lakeward.sources.datasets import REGIONS, ZONES
-from lakeward.workspace import materialize, new_folder, run_together
+from lakeward.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +35,14 @@ def zone_vertices_lambert93(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every readable row as written, numbered from 1, with its projected metres."""
     vertices = (
         reading.readable(ZONES.read(spark, data_dir))
-        .selectExpr("row_seq", "posexplode(written) AS (polygon, rings)")
-        .selectExpr("*", "posexplode(rings) AS (ring, points)")
-        .selectExpr("*", "posexplode(points) AS (position, point)")
-        .selectExpr(
+        .select("row_seq", F.posexplode("written").alias("polygon", "rings"))
+        .select("*", F.posexplode("rings").alias("ring", "points"))
+        .select("*", F.posexplode("points").alias("point", "place"))
+        .select(
             "row_seq",
-            "polygon + 1 AS polygon_no",
-            "ring + 1 AS ring_no",
-            "position + 1 AS point_no",
-            "point.x AS longitude",
-            "point.y AS latitude",
+            *((F.col(part) + 1).alias(f"{part}_no") for part in ("polygon", "ring", "point")),
+            F.col("place.x").alias("longitude"),
+            F.col("place.y").alias("latitude"),
         )
     )
     steps = DEFAULTS.projection.forward
@@ -57,12 +57,12 @@ def zone_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable shape made valid, with its parts, holes and area in square degrees."""
-    return reading.repaired(reading.readable(ZONES.read(spark, data_dir))).selectExpr(
+    return reading.repaired(reading.readable(ZONES.read(spark, data_dir))).select(
         "row_seq",
-        "size(shape) AS nb_polygons",
-        "size(flatten(shape)) - size(shape) AS nb_holes",
-        f"{area('shape')} AS area_deg2",
-        f"{format_shape('shape', GRID_DECIMALS)} AS repaired_wkt",
+        F.size("shape").alias("nb_polygons"),
+        (F.size(F.flatten("shape")) - F.size("shape")).alias("nb_holes"),
+        area("shape").alias("area_deg2"),
+        format_shape("shape", GRID_DECIMALS).alias("repaired_wkt"),
     )
 
 
@@ -74,29 +74,29 @@ def zone_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_centroid_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and bounding box of each usable row, and whether the centre is where expected."""
-    return measures.with_position(reading.usable(ZONES.read(spark, data_dir))).selectExpr(
+    return measures.with_position(reading.usable(ZONES.read(spark, data_dir))).select(
         "row_seq",
         *measures.CENTROID_COLUMNS,
         *measures.BOX_COLUMNS,
-        f"{DEFAULTS.extent.holds(*measures.CENTROID_COLUMNS)} AS in_box",
+        DEFAULTS.extent.holds(*measures.CENTROID_COLUMNS).alias("in_box"),
     )
 
 
 def zone_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lighter outline of each usable row, with the number of points before and after."""
     repaired = reading.repaired(reading.readable(ZONES.read(spark, data_dir)))
-    return measures.with_simplified_text(repaired.where("size(shape) > 0")).selectExpr(
+    return measures.with_simplified_text(repaired.where(reading.has_area())).select(
         "row_seq",
         "geom_simplifiee_wkt",
-        f"size({points_of('written')}) AS points_before",
-        f"size({points_of('simplified')}) AS points_after",
+        F.size(points_of("written")).alias("points_before"),
+        F.size(points_of("simplified")).alias("points_after"),
     )
 
 
 def zone_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground within 500 m of each usable row, as text in degrees and as an area."""
-    return measures.with_buffer_text(reading.usable(ZONES.read(spark, data_dir))).selectExpr(
-        "row_seq", "code_zone", "buffer_wkt", f"{area('buffered')} AS buffer_area_m2"
+    return measures.with_buffer_text(reading.usable(ZONES.read(spark, data_dir))).select(
+        "row_seq", "code_zone", "buffer_wkt", area("buffered").alias("buffer_area_m2")
     )
 
 
@@ -104,12 +104,12 @@ def zone_export_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable shape, unrepaired, taken to metres and back and written in a uniform style."""
     there_and_back = DEFAULTS.projection.forward + DEFAULTS.projection.inverse
     zones = reading.readable(ZONES.read(spark, data_dir))
-    text = format_shape("exported", measures.EXCHANGE_DECIMALS, is_multipolygon("geom_wkt"))
-    return compute(zones, exported=convert("written", there_and_back)).selectExpr(
-        "row_seq",
-        f"{text} AS geom_wkt",
-        f"'{DEFAULTS.metric_crs}' AS crs_calcul",
-        f"'{STORAGE_CRS}' AS crs_stockage",
+    text = format_shape("exported", measures.EXCHANGE_DECIMALS, "is_multi")
+    return (
+        compute(zones, exported=convert("written", there_and_back))
+        .withColumn("is_multi", is_multipolygon("geom_wkt"))
+        .select("row_seq", text.alias("geom_wkt"))
+        .transform(measures.with_systems)
     )
 
 
@@ -117,8 +117,7 @@ def zone_region_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first region that each usable row meets, and how many it meets."""
     deliveries, regions = _zones_and_regions(spark, data_dir)
     zones = reading.usable(deliveries).select("row_seq", "code_zone", "projected")
-    sides = run_together(spark, lambda: materialize(zones, "zones"), lambda: index_regions(regions))
-    return with_region(*sides).drop("projected")
+    return with_region(zones, index_regions(regions))
 
 
 def zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +137,7 @@ def zone_enriched_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = ZONES.read(spark, data_dir)
     records = describe(reading.readable(deliveries))
     report = checks.check_enriched(records, deliveries, DEFAULTS.extent)
-    return store_report(report, new_folder(spark, "zone-checks"), ["batch_no"])
+    return store_report(report, new_folder(spark, "zone-checks"), ["batch_no"]).checks
 
 
 def zone_load_gated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def parsed(rows: DataFrame) -> DataFrame:
 
 
 def readable(rows: DataFrame) -> DataFrame:
-    return parsed(rows).where("written IS NOT NULL")
+    return parsed(rows).where(F.isnotnull("written"))
 
 
 def repaired(rows: DataFrame) -> DataFrame:
@@ -44,7 +44,12 @@ def with_projected(rows: DataFrame, settings: ZoneSettings = DEFAULTS) -> DataFr
 
 
 def usable(rows: DataFrame, settings: ZoneSettings = DEFAULTS) -> DataFrame:
-    return with_projected(readable(rows), settings).where("size(shape) > 0")
+    return with_projected(readable(rows), settings).where(has_area())
+
+
+def has_area() -> Column:
+    """Of a repaired row: its ``shape`` encloses something."""
+    return F.size("shape") > 0
 
 
 def current_zones(deliveries: DataFrame, settings: ZoneSettings = DEFAULTS) -> DataFrame:
@@ -61,7 +66,7 @@ def sift_readable(deliveries: DataFrame, quarantine: Quarantine) -> DataFrame:
 
 def sift_usable(deliveries: DataFrame, quarantine: Quarantine, need_code: bool = True) -> DataFrame:
     """The usable rows, parsed and repaired. The others go to ``quarantine``."""
-    reason = _rejection(need_code).when(F.expr("size(shape) = 0"), "no_area")
+    reason = _rejection(need_code).when(~has_area(), "no_area")
     return _sift(repaired(parsed(deliveries)).withColumn("reason", reason), quarantine)
 
 
@@ -84,14 +89,18 @@ def take_in(deliveries: DataFrame, path: str) -> Intake:
     folders are the quarantine, where rows keep their original text.
     """
     judged = parsed(deliveries).withColumn("verdict", _rejection().otherwise("ok"))
-    parts = {"polygons": "written", "rings": "flatten(written)", "points": points_of("written")}
-    counted = judged.selectExpr(
-        "*", *(f"IF(verdict = 'ok', size({of}), NULL) AS nb_{name}" for name, of in parts.items())
-    )
+    parts = {
+        "nb_polygons": F.col("written"),
+        "nb_rings": F.flatten("written"),
+        "nb_points": points_of("written"),
+    }
+    is_accepted = F.col("verdict") == "ok"
+    counted = judged.withColumns({n: F.when(is_accepted, F.size(of)) for n, of in parts.items()})
     counted.write.partitionBy("verdict").parquet(path)
     stored = deliveries.sparkSession.read.schema(counted.schema).parquet(path)
-    found = stored.selectExpr("'some_readable' AS test", "count(written) AS valeur")
-    return Intake(stored.select(*counted.columns), found.select("*", verdict("valeur > 0")))
+    found = F.count("written")
+    report = stored.agg(F.lit("some_readable").alias("test"), found.alias("valeur"), verdict(found > 0))
+    return Intake(stored.select(*counted.columns), report)
 
 
 def _rejection(need_code: bool = True) -> Column:
@@ -104,7 +113,7 @@ def _rejection(need_code: bool = True) -> Column:
 
 
 def _sift(judged: DataFrame, quarantine: Quarantine) -> DataFrame:
-    only_if_rejected = F.expr("IF(reason IS NULL, NULL, geom_wkt)")
+    only_if_rejected = F.when(F.isnotnull("reason"), F.col("geom_wkt"))
     stored = materialize(judged.withColumn("geom_wkt", only_if_rejected), "parsed-zones")
-    quarantine.add(stored.where("reason IS NOT NULL"))
-    return stored.where("reason IS NULL").drop("reason", "geom_wkt")
+    quarantine.add(stored.where(F.isnotnull("reason")))
+    return stored.where(F.isnull("reason")).drop("reason", "geom_wkt")

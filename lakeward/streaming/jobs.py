@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeward.functions.dates import YEAR_MONTH, year_and_month
+from lakeward.functions.dates import YEAR_MONTH
 from lakeward.functions.money import percentage
 from lakeward.operators.merge import MergeRule, merge_into
 from lakeward.plans.points.placing import count_per_region
 from lakeward.plans.points.projecting import located
-from lakeward.plans.shop.reports import SALES_SUMS, sales_through
-from lakeward.plans.shop.tables import IS_COMPLETED
+from lakeward.plans.shop.reports import SALES_SUMS, dated_sales, sales_through
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.transactions.incremental import TransactionLedger
 from lakeward.plans.zones.measures import with_size
@@ -53,9 +52,9 @@ def clean_transactions(
 def watch_ingest(raw: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Publish, per delivery day, the rows with and without a date and the latest event."""
     counters = raw.groupBy("file_date").agg(
-        F.expr("count(event_date) AS rows_read"),
-        F.expr("count_if(event_date IS NULL) AS rows_rejected"),
-        F.expr("max(event_date) AS last_event"),
+        F.count("event_date").alias("rows_read"),
+        F.count_if(F.isnull("event_date")).alias("rows_rejected"),
+        F.max("event_date").alias("last_event"),
     )
     rated = counters.withColumn("pct_rejected", percentage("rows_rejected", "rows_read"))
     return upsert_groups(rated, table.create_if_missing(INGEST_SCHEMA), "file_date")
@@ -65,9 +64,7 @@ def track_sales(orders: DataFrame, products: DataFrame, table: VersionedTable) -
     """Keep the counts and cents of completed orders per month and category."""
 
     def sales(batch: DataFrame) -> DataFrame:
-        completed = batch.where(f"{IS_COMPLETED} AND order_date IS NOT NULL")
-        dated = completed.withColumns(year_and_month("order_date"))
-        return sales_through(dated, products, "product_id", "category", *YEAR_MONTH)
+        return sales_through(dated_sales(batch), products, "product_id", "category", *YEAR_MONTH)
 
     needed = orders.select("product_id", "total_amount", "status", "order_date")
     table.create_if_missing(SALES_SCHEMA)
@@ -93,7 +90,7 @@ def upsert_zones(
 
     def load(batch: DataFrame, progress: Progress) -> None:
         zones = with_projected(sift_usable(batch, quarantine), settings)
-        merge_into(table, with_size(with_region(zones, region_index)), rule, progress)
+        merge_into(table, with_region(with_size(zones).select("code_zone", "row_seq", "nom_zone", "population", "aire_m2", "projected"), region_index), rule, progress)
 
     return for_each_batch(deliveries, table.path, load)
 

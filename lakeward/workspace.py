@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakeward.sources.files import store_parquet
 from lakeward.sources.filesystem import FileSystem
@@ -40,3 +40,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     """
     path = f"{new_folder(rows.sparkSession, purpose)}/rows"
     return store_parquet(rows, path, partition_by, **_SCRATCH_OPTIONS)
+
+
+def materialize_measured(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some ``aggregates`` over all rows from the same pass."""
+    measured = Observation()
+    observed = rows.observe(measured, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed, purpose), measured.get

@@ -6,6 +6,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from lakeward.functions.expressions import record
 from lakeward.functions.shapes import convert
 from lakeward.operators.geo.clustering import cluster_shapes
 from lakeward.operators.geo.coverage import covered_area
@@ -26,8 +27,8 @@ UNIT = 1024
 
 def table_of(spark, texts, key):
     rows = small_table(spark, enumerate(texts), f"{key} int, geom_wkt string")
-    scaled = convert("shape", [f"named_struct('x', {UNIT} * _p.x, 'y', {UNIT} * _p.y)"])
-    shapes = reading.repaired(reading.readable(rows)).selectExpr(key, f"{scaled} AS outline")
+    scaled = convert("shape", (lambda point: record(x=UNIT * point["x"], y=UNIT * point["y"]),))
+    shapes = reading.repaired(reading.readable(rows)).select(key, scaled.alias("outline"))
     return materialize(shapes, "shapes")
 
 

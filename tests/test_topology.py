@@ -4,11 +4,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeward.functions.shapes import area
 from lakeward.functions.wkt import format_shape
 from lakeward.operators.geo.buffer import buffer
-from lakeward.operators.geo.validity import check_validity
+from lakeward.operators.geo.repair import check_validity
 from lakeward.operators.stacking import small_table
 from lakeward.plans.zones import measures, reading
 from tests.support import geometry
@@ -51,13 +52,13 @@ def parsed(spark, texts):
 
 
 def judged_and_repaired(spark, texts):
-    rows = check_validity(reading.repaired(parsed(spark, texts)), "written").selectExpr(
+    rows = check_validity(reading.repaired(parsed(spark, texts)), "written").select(
         "geom_wkt",
         "is_valid",
         "nb_crossings",
-        "size(shape)",
-        "size(flatten(shape)) - size(shape)",
-        f"{format_shape('shape', 12)} AS repaired",
+        F.size("shape"),
+        F.size(F.flatten("shape")) - F.size("shape"),
+        format_shape("shape", 12).alias("repaired"),
     )
     return {row.geom_wkt: row for row in rows.collect()}
 
@@ -88,7 +89,7 @@ def test_thinning_never_breaks_a_shape(spark):
     hole_in_bulge = polygon(bulge, box(2.00048, 46.00101, 2.00052, 46.00104))
     texts = [hole_in_bulge, *(lattice_shape(dice, 0.00006) for _ in range(300))]
     thinned = measures.with_simplified_text(reading.repaired(parsed(spark, texts)))
-    texts = thinned.selectExpr(f"{format_shape('shape', 12)} AS valid", "geom_simplifiee_wkt")
+    texts = thinned.select(format_shape("shape", 12).alias("valid"), "geom_simplifiee_wkt")
     for row in texts.where("valid IS NOT NULL").collect():
         assert_simplified(*row)
 
@@ -106,7 +107,7 @@ def test_buffers_keep_their_distance_around_any_form(spark):
 def test_buffer_of_a_rectangle_has_the_known_area(spark, distance):
     sizes = {polygon(box(0, 0, w, h)): (w, h) for w, h in [(0.001, 0.001), (3, 1), (170, 80)]}
     buffered = buffer(parsed(spark, sizes), "written", distance, "buffered")
-    for text, found in buffered.selectExpr("geom_wkt", area("buffered")).collect():
+    for text, found in buffered.select("geom_wkt", area("buffered")).collect():
         w, h = sizes[text]
         exact = w * h + 2 * (w + h) * distance + math.pi * distance**2
         assert found == pytest.approx(exact, rel=0.005)

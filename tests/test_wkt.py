@@ -45,7 +45,7 @@ UNREADABLE = [
 def rewritten(spark, texts):
     rows = small_table(spark, [[text] for text in texts], "text string")
     shapes = compute(rows, shape=parse_shape("text"))
-    return dict(shapes.selectExpr("text", format_shape("shape", 6)).collect())
+    return dict(shapes.select("text", format_shape("shape", 6)).collect())
 
 
 def test_any_spelling_is_read_and_written_in_one_style(spark):
