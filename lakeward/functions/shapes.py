@@ -14,8 +14,7 @@ from lakeward.functions.expressions import ColumnOrName, array_sum, as_column, l
 from lakeward.functions.plane import Box, Edge, Point
 from lakeward.functions.projections import Steps
 
-RINGS_TYPE = "array<array<struct<x: double, y: double>>>"
-SHAPE_TYPE = f"array<{RINGS_TYPE}>"
+SHAPE_TYPE = "array<array<array<struct<x: double, y: double>>>>"
 
 
 def map_rings(shape: ColumnOrName, value: Callable[..., Column]) -> Column:
@@ -117,32 +116,3 @@ def centroid(shape: ColumnOrName) -> Column:
         return record(x=pivot.x + offset("x"), y=pivot.y + offset("y"))
 
     return F.when(F.size(shape) > 0, let(map_all_edges(oriented(shape), triangle), balance))
-
-
-@reusable
-def nest_rings(rings: ColumnOrName) -> Column:
-    """The shape bounded by rings that do not cross and that have the inside on their left.
-
-    Counter-clockwise rings are shells, and each hole goes to the smallest shell around it.
-    """
-
-    def polygons(measured: Column) -> Column:
-        shells = F.filter(measured, lambda ring: ring["area"] > 0)
-        holes = F.filter(measured, lambda ring: ring["area"] < 0)["points"]
-        placed = F.transform(holes, lambda hole: record(points=hole, shell=_shell_of(hole, shells)))
-        return let(placed, lambda known: F.transform(shells, lambda shell: _pierced(shell, known)))
-
-    sized = F.transform(rings, lambda ring, at: record(area=signed_area(ring), at=at, points=ring))
-    return F.when(F.size(rings) == 1, F.array(rings)).otherwise(let(sized, polygons))
-
-
-def _shell_of(hole: Column, shells: Column) -> Column:
-    # A corner of the hole may touch its shell; the middle of an edge cannot.
-    probe = Point(*((hole[0][axis] + hole[1][axis]) / 2 for axis in "xy"))
-    around = F.filter(shells, lambda ring: encloses(map_edges(ring["points"], Edge.packed), probe))
-    return F.array_min(around)["at"]
-
-
-def _pierced(shell: Column, holes: Column) -> Column:
-    own = F.filter(holes, lambda hole: hole["shell"] == shell["at"])
-    return F.concat(F.array(shell["points"]), own["points"])

@@ -17,30 +17,24 @@ GRID = 10.0**GRID_DECIMALS
 
 
 @reusable
-def find_defects(shape: ColumnOrName) -> Column:
-    """Null for a valid shape; else its ``edges`` and their ``contacts``, both in grid units.
-
-    A contact is a pair of edges ``a`` and ``b`` that meet other than as neighbours in a ring, with
-    the ``points`` where they touch: none if they cross and two if they overlap.
-    """
+def validity(shape: ColumnOrName) -> Column:
+    """A struct of ``is_valid`` and ``nb_crossings``, how many pairs of the shape's edges cross."""
     shape = as_column(shape)
 
     def examine(rings: Column, edges: Column) -> Column:
         def judge(contacts: Column) -> Column:
-            return F.when(~_obeys(rings, edges, contacts), record(edges=edges, contacts=contacts))
+            crossings = F.filter(contacts, lambda contact: F.size(contact["points"]) == 0)
+            return record(is_valid=_obeys(rings, edges, contacts), nb_crossings=F.size(crossings))
 
         return let(_contacts(edges), judge)
 
     def outline(rings: Column) -> Column:
         return let(_edges_west_to_east(rings), lambda edges: examine(rings, edges))
 
-    return F.when(shape.isNotNull() & ~_is_star_shaped(shape), let(_rings_on_grid(shape), outline))
-
-
-def count_crossings(defects: Column) -> Column:
-    """How many pairs of edges properly cross, given the result of ``find_defects``."""
-    crossings = F.filter(defects["contacts"], lambda contact: F.size(contact["points"]) == 0)
-    return F.coalesce(F.array_size(crossings), F.lit(0))
+    plainly_valid = record(is_valid=F.lit(True), nb_crossings=F.lit(0))
+    return F.when(_is_star_shaped(shape), plainly_valid).when(
+        shape.isNotNull(), let(_rings_on_grid(shape), outline)
+    )
 
 
 def _is_star_shaped(shape: Column) -> Column:
@@ -100,7 +94,11 @@ def _edges_west_to_east(rings: Column) -> Column:
 
 
 def _contacts(edges: Column) -> Column:
-    """A sweep: an edge is tried against those that begin before it ends, found by bisection."""
+    """Each two edges ``a`` and ``b`` that meet other than as neighbours in a ring.
+
+    ``points`` are where they touch: none if they cross and two if they overlap. An edge is tried
+    only against those that begin before it ends, found by bisection.
+    """
     bits = F.sequence(F.log2(F.size(edges) + 1).cast("int"), F.lit(0), F.lit(-1))
     halving = F.transform(bits, lambda bit: F.pow(F.lit(2), bit).cast("int"))
 

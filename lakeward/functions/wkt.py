@@ -1,11 +1,13 @@
 """Shapes from and to well-known text, in built-in string and array functions."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import ColumnOrName, as_column, let, record, reusable
+from lakeward.functions.projections import Steps
 from lakeward.functions.shapes import bounds
 
 
@@ -44,18 +46,27 @@ def is_multipolygon(text: ColumnOrName) -> Column:
 
 
 @reusable
-def format_shape(shape: ColumnOrName, decimals: int, multi: ColumnOrName | None = None) -> Column:
-    """Uniform text with at most ``decimals`` decimals; null for a shape without polygons.
+def format_shape(
+    shape: ColumnOrName, decimals: int, steps: Steps = (), multi: ColumnOrName | None = None
+) -> Column:
+    """Uniform text of a shape after the ``steps`` of a projection; null if it has no polygon.
 
-    Numbers have no exponent, trailing zero or negative zero. A single polygon is written as a
-    MULTIPOLYGON only where ``multi`` is true.
+    Numbers have at most ``decimals`` decimals and no exponent, trailing zero or negative zero. A
+    single polygon is written as a MULTIPOLYGON only where ``multi`` is true.
     """
 
+    def rounded(point: Column) -> Column:
+        scale = 10.0**decimals
+        return record(x=F.rint(point["x"] * scale) / scale, y=F.rint(point["y"] * scale) / scale)
+
     def point_text(point: Column) -> Column:
         return F.concat_ws(" ", *(_number_text(point[axis], decimals) for axis in "xy"))
 
+    def ring_text(ring: Column) -> Column:
+        return _listed(reduce(F.transform, (*steps, rounded), ring), point_text)
+
     def polygon_text(polygon: Column) -> Column:
-        return _listed(polygon, lambda ring: _listed(ring, point_text))
+        return _listed(polygon, ring_text)
 
     several = F.size(shape) > 1 if multi is None else (F.size(shape) > 1) | as_column(multi)
     text = F.concat(
@@ -84,11 +95,10 @@ def _is_sound(ring: Column) -> Column:
 
 def _number_text(number: Column, decimals: int) -> Column:
     """Plain casts do nearly all the work, as they are several times faster than a number format."""
-    rounded = F.rint(number * 10.0**decimals) / 10.0**decimals
     return (
-        F.when(rounded == F.rint(number), rounded.cast("bigint").cast("string"))
-        .when(F.abs(number) >= _SMALLEST_PLAIN, rounded.cast("string"))
-        .otherwise(F.rtrim(F.format_number(rounded, decimals), F.lit("0")))
+        F.when(number == F.rint(number), number.cast("bigint").cast("string"))
+        .when(F.abs(number) >= _SMALLEST_PLAIN, number.cast("string"))
+        .otherwise(F.rtrim(F.format_number(number, decimals), F.lit("0")))
     )
 
 

@@ -1,13 +1,18 @@
-"""Nested Arrow lists of points as flat NumPy arrays, so that a whole batch is handled at once."""
+"""Nested Arrow lists of points as flat NumPy arrays, so that a whole batch is handled at once.
 
-from collections.abc import Sequence
+A point is a complex number here.
+"""
+
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+Polygons = list[list[np.ndarray]]
+
 
 def unpack(nested: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """All points as complex numbers, and the sizes of the lists on each level, outermost first."""
+    """All points, and the sizes of the lists on each level, outermost first."""
     sizes = []
     while not pa.types.is_struct(nested.type):
         sizes.append(nested.value_lengths().fill_null(0).to_numpy())
@@ -16,7 +21,7 @@ def unpack(nested: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return x + 1j * y, sizes
 
 
-def pack(points: np.ndarray, sizes: Sequence[np.ndarray]) -> pa.Array:
+def pack(points: np.ndarray, sizes: Sequence[Sequence[int]]) -> pa.Array:
     """The inverse of ``unpack``."""
     nested = pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"])
     for level in reversed(sizes):
@@ -24,7 +29,42 @@ def pack(points: np.ndarray, sizes: Sequence[np.ndarray]) -> pa.Array:
     return nested
 
 
+def pack_shapes(shapes: Sequence[Polygons]) -> pa.Array:
+    polygons = [polygon for shape in shapes for polygon in shape]
+    rings = [ring for polygon in polygons for ring in polygon]
+    sizes = [list(map(len, level)) for level in (shapes, polygons, rings)]
+    return pack(np.concatenate([[], *rings]), sizes)
+
+
 def members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For lists of these sizes laid end to end: each item's list, and its position in that."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     return owner, np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+
+
+def along_ring(ring: np.ndarray, steps: int) -> np.ndarray:
+    """Given the ring of each item, the index of the one so many ``steps`` further around it."""
+    sizes = np.bincount(ring)
+    position = members(sizes)[1]
+    return np.arange(len(ring)) - position + (position + steps) % sizes[ring]
+
+
+def cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a.real * b.imag - a.imag * b.real
+
+
+def surrounds(tails: np.ndarray, heads: np.ndarray, point: complex) -> bool:
+    """Whether the edges run counter-clockwise around the point."""
+    return np.angle((heads - point) * (tails - point).conj()).sum() > np.pi
+
+
+def nest(rings: Iterable[np.ndarray]) -> Polygons:
+    """Sort closed rings that do not cross, and have the inside on their left, into polygons."""
+    sized = [(cross(ring[:-1] - ring[0], ring[1:] - ring[0]).sum(), ring) for ring in rings]
+    sized.sort(key=lambda item: item[0])
+    polygons = [[ring] for size, ring in sized if size > 0]
+    for hole in (ring for size, ring in sized if size < 0):
+        # A corner of the hole may touch its shell; the middle of an edge cannot.
+        around = (p for p in polygons if surrounds(p[0][:-1], p[0][1:], hole[:2].mean()))
+        next(around, []).append(hole)
+    return polygons[::-1]

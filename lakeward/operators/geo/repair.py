@@ -1,63 +1,108 @@
 """Repair of invalid shapes to what their rings enclose an odd number of times.
 
-Spark finds the invalid shapes and the places where their edges meet, and sorts the new rings into
-polygons. Only the walk along the cut edges is Python, and only invalid shapes are sent to it.
+Following cut edges from one to the next has no counterpart among Spark's functions, so it is done
+inside the task. A sweep over the whole batch first picks out the few shapes that may need it.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeward.functions.expressions import record, reusable
-from lakeward.functions.shapes import RINGS_TYPE, convert, nest_rings
-from lakeward.functions.validity import GRID, count_crossings, find_defects
-from lakeward.operators.columns import compute
+from lakeward.functions.shapes import SHAPE_TYPE
+from lakeward.functions.validity import GRID
+from lakeward.operators.geo import arrays
 
+# Points are put on the grid, where Python's whole numbers make every test exact.
 Point = tuple[int, int]
 Edge = tuple[Point, Point]
 
 
-def check_validity(rows: DataFrame, shape: str) -> DataFrame:
-    """Add ``is_valid``, and ``nb_crossings``: how many pairs of the shape's edges cross."""
-    defects = F.col("_defects")
-    judged = compute(rows, _defects=find_defects(shape))
-    verdicts = {"is_valid": defects.isNull(), "nb_crossings": count_crossings(defects)}
-    return judged.withColumns(verdicts).drop("_defects")
-
-
-def repair(rows: DataFrame, shape: str, into: str) -> DataFrame:
-    """Add the valid shape ``into``: ``shape`` itself if valid, and empty if it encloses nothing."""
-    judged = compute(rows, _defects=find_defects(shape))
-    traced = judged.withColumn("_rings", F.arrow_udf(_trace_rings, RINGS_TYPE)("_defects"))
-    repaired = F.when(F.isnull("_rings"), F.col(shape)).otherwise(_shape_in_degrees("_rings"))
-    return compute(traced, **{into: repaired}).drop("_defects", "_rings")
-
-
-@reusable
-def _shape_in_degrees(rings: str) -> Column:
-    def off_grid(point: Column) -> Column:
-        return record(x=point["x"] / GRID, y=point["y"] / GRID)
-
-    return convert(nest_rings(rings), (off_grid,))
-
+def repair(shape: str) -> Column:
+    """The column ``shape``, in degrees, made valid: as it is if it was, empty if it has no area."""
+    return F.coalesce(F.arrow_udf(_replacements, SHAPE_TYPE)(shape), shape)
+
+
+def mend_invalid(shapes: pa.Array) -> dict[int, arrays.Polygons]:
+    """The position and the repaired form of each invalid shape in a batch."""
+    points, (nb_polygons, nb_rings, sizes) = arrays.unpack(shapes)
+    points, (ring, position) = np.rint(points * GRID), arrays.members(sizes)
+    shape_of_ring = arrays.members(nb_polygons)[0].repeat(nb_rings)
+    tails = np.flatnonzero((position[1:] > 0) & (points[1:] != points[:-1]))
+    edges, shape = points[tails[:, None] + [0, 1]], shape_of_ring[ring[tails]]
+
+    is_one_ring = np.bincount(shape_of_ring)[shape] == 1
+    contacts = {at: [] for at in np.setdiff1d(shape_of_ring, shape[is_one_ring]).tolist()}
+    for a, b in _contacts(edges, shape, arrays.along_ring(ring[tails], 1)):
+        pair = (tuple((int(end.real), int(end.imag)) for end in edges[at]) for at in (a, b))
+        contacts.setdefault(int(shape[a]), []).append(tuple(pair))
+    mended = {at: _mend(shapes[at].as_py(), pairs) for at, pairs in contacts.items()}
+    return {at: polygons for at, polygons in mended.items() if polygons is not None}
+
+
+def _replacements(shapes: pa.Array) -> pa.Array:
+    mended = mend_invalid(shapes)
+    places = dict(zip(mended, count()))
+    wanted = pa.array(map(places.get, range(len(shapes))), pa.int64())
+    return arrays.pack_shapes(list(mended.values())).take(wanted)
+
+
+def _contacts(edges: np.ndarray, shape: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The pairs of a shape's edges that meet, other than end to end with the one ``after``."""
+
+    def straddles(line: np.ndarray, other: np.ndarray) -> np.ndarray:
+        sides = arrays.cross(heading[line, None], edges[other] - edges[line, :1])
+        return sides.prod(axis=1) <= 0
+
+    heading = edges[:, 1] - edges[:, 0]
+    (west, east), (south, north) = (np.sort(axis, axis=1).T for axis in (edges.real, edges.imag))
+    order = np.lexsort((west, shape))
+    # Complex numbers sort by their real part first.
+    reach = np.searchsorted((shape + 1j * west)[order], (shape + 1j * east)[order], "right")
+    first, step = np.arange(len(order)), 1
+    while len(first := first[first + step < reach[first]]):
+        a, b, step = order[first], order[first + step], step + 1
+        is_level = (south[a] <= north[b]) & (south[b] <= north[a])
+        a, b = a[is_level], b[is_level]
+        is_parallel = arrays.cross(heading[a], heading[b]) == 0
+        folds_back = is_parallel & ((heading[a] * heading[b].conj()).real < 0)
+        adjoin = (after[a] == b) | (after[b] == a)
+        meet = np.where(adjoin, folds_back, straddles(a, b) & straddles(b, a))
+        yield from zip(a[meet], b[meet])
+
+
+def _mend(shape: list, contacts: list[tuple[Edge, Edge]]) -> arrays.Polygons | None:
+    """None for a valid shape: no edges cross, and its rings leave the walk as they went in."""
+    cuts = defaultdict(set)
+    for a, b in contacts:
+        common = _common_points(a, b)
+        cuts[a].update(common)
+        cuts[b].update(common)
+    drawn = [[_with_cuts(ring, cuts) for ring in polygon] for polygon in shape]
+    border = set()
+    for p, q in (piece for polygon in drawn for ring in polygon for piece in pairwise(ring)):
+        border ^= {(min(p, q), max(p, q))}
 
-def _trace_rings(defects: pa.Array) -> pa.Array:
-    def ends(edge: dict) -> Edge:
-        return (int(edge["x1"]), int(edge["y1"])), (int(edge["x2"]), int(edge["y2"]))
+    def as_array(ring: list[Point]) -> np.ndarray:
+        return np.array([complex(*point) for point in ring])
 
-    def trace(edges: list[dict], contacts: list[dict]) -> list[list[Point]]:
-        border = _border(map(ends, edges), ((ends(c["a"]), ends(c["b"])) for c in contacts))
-        return list(_simple_rings(_successors(border)))
+    def outline(polygons: arrays.Polygons) -> list:
+        return sorted(
+            (shell, sorted(holes))
+            for shell, *holes in ([np.sort(ring[1:]).tobytes() for ring in p] for p in polygons)
+        )
 
-    point = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-    traced = [None if found is None else trace(**found) for found in defects.to_pylist()]
-    return pa.array(traced, pa.list_(pa.list_(point)))
+    traced = arrays.nest(map(as_array, _simple_rings(_successors(border))))
+    is_same = outline(traced) == outline([list(map(as_array, polygon)) for polygon in drawn])
+    if is_same and not any(_parts(a, b) and _parts(b, a) for a, b in contacts):
+        return None
+    return [[ring.real / GRID + 1j * (ring.imag / GRID) for ring in polygon] for polygon in traced]
 
 
 def _turn(edge: Edge, point: Point) -> int:
@@ -65,6 +110,11 @@ def _turn(edge: Edge, point: Point) -> int:
     return (x2 - x1) * (point[1] - y1) - (y2 - y1) * (point[0] - x1)
 
 
+def _parts(line: Edge, edge: Edge) -> bool:
+    """The ends of ``edge`` lie on opposite sides of ``line``."""
+    return _turn(line, edge[0]) * _turn(line, edge[1]) < 0
+
+
 def _common_points(a: Edge, b: Edge) -> list[Point]:
     """Where two edges in contact meet. Exact, so all edges through a point get the same one."""
     start, end = _turn(b, a[0]), _turn(b, a[1])
@@ -74,18 +124,13 @@ def _common_points(a: Edge, b: Edge) -> list[Point]:
     return [tuple(round(low + along * (high - low)) for low, high in zip(*a))]
 
 
-def _border(edges: Iterable[Edge], contacts: Iterable[tuple[Edge, Edge]]) -> set[Edge]:
-    """Cut the edges where they meet and keep the pieces that are drawn an odd number of times."""
-    cuts = defaultdict(set)
-    for a, b in contacts:
-        common = _common_points(a, b)
-        cuts[a].update(common)
-        cuts[b].update(common)
-    border = set()
-    for edge in edges:
-        stops = sorted((math.dist(edge[0], point), point) for point in {*edge, *cuts[edge]})
-        border ^= {(min(p, q), max(p, q)) for (_, p), (_, q) in pairwise(stops)}
-    return border
+def _with_cuts(ring: list[dict], cuts: dict[Edge, set[Point]]) -> list[Point]:
+    """A ring on the grid, without doubled points but with those where its edges are met."""
+    corners = [(round(point["x"] * GRID), round(point["y"] * GRID)) for point in ring]
+    stops = corners[:1]
+    for tail, head in pairwise(corners):
+        stops += sorted({head, *cuts[tail, head]} - {tail}, key=lambda stop: math.dist(tail, stop))
+    return stops
 
 
 def _successors(border: set[Edge]) -> dict[Edge, Edge]:

@@ -16,6 +16,9 @@ from lakeward.sources.versioned import Draft, Progress, Snapshot, VersionedTable
 from lakeward.workspace import materialize
 
 ACTIONS = ("insert", "update", "unchanged", "keep")
+STATS_SCHEMA = (
+    "rows_before bigint, rows_after bigint, inserts bigint, updates bigint, unchanged bigint"
+)
 
 # A delivery of this share of a table has keys in every file, unless partitions keep them apart.
 _BULK_SHARE = 0.1

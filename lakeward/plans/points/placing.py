@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeward.operators.geo.index import GridIndex, index_points, index_shapes
 from lakeward.operators.geo.overlay import points_in_shapes
 from lakeward.operators.geo.proximity import nearest_shapes
+from lakeward.operators.geo.tagging import tag_points
 from lakeward.operators.joins import lookup
 from lakeward.workspace import materialize
 
@@ -39,14 +40,5 @@ def with_nearest_zone(points: DataFrame, zones: DataFrame, within: float) -> Dat
 
 def count_per_region(points: DataFrame, regions: GridIndex) -> DataFrame:
     """Readings per region that has any; those in no region form a row with null ``ordinal``."""
-    places = points.groupBy("x", "y").agg(F.count("*").alias("readings"))
-    placed = points_in_shapes(index_points(places), regions)
-    # Every place also stands for "no region", which counts only if no region holds it.
-    first = F.min(F.when(F.isnotnull("ordinal"), F.struct("ordinal", "code_region")))
-    return (
-        places.unionByName(placed, allowMissingColumns=True)
-        .groupBy("x", "y", "readings")
-        .agg(first.alias("region"))
-        .groupBy("region.ordinal", "region.code_region")
-        .agg(F.sum("readings").alias("nb_points"))
-    )
+    placed = tag_points(points.select("x", "y"), regions)
+    return placed.groupBy("ordinal", "code_region").agg(F.count("*").alias("nb_points"))

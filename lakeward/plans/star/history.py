@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators.batches import split_batches
 from lakeward.operators.changes import change_counts, row_changes
+from lakeward.operators.merge import STATS_SCHEMA
 from lakeward.operators.stacking import small_table, union_all
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.star.model import DIMENSIONS, StarTable
@@ -37,11 +38,7 @@ def load_batches(warehouse: StarWarehouse, extract: DataFrame) -> DataFrame:
         for batch_no, delivery in split_batches(extract).items()
         for table, merge in warehouse.load(delivery).items()
     ]
-    schema = (
-        "batch_no int, table_name string, rows_before bigint, rows_after bigint, "
-        "inserts bigint, updates bigint, unchanged bigint"
-    )
-    return small_table(warehouse.spark, lines, schema)
+    return small_table(warehouse.spark, lines, f"batch_no int, table_name string, {STATS_SCHEMA}")
 
 
 def merge_batches(warehouse: StarWarehouse, extract: DataFrame, dimension: StarTable) -> list[Step]:

@@ -1,17 +1,21 @@
 """The zone jobs and analyses, run over the input tables in ``data_dir`` with default settings."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.shapes import area, convert, points_of
-from lakeward.functions.validity import GRID_DECIMALS
+from lakeward.functions.shapes import area, points_of
+from lakeward.functions.validity import GRID_DECIMALS, validity
 from lakeward.functions.wkt import format_shape, is_multipolygon
 from lakeward.operators.checks import FAILED, store_report
 from lakeward.operators.columns import compute
-from lakeward.operators.geo.repair import check_validity
+from lakeward.operators.geo.index import GridIndex
 from lakeward.operators.geo.reproject import convert_columns
+from lakeward.operators.geo.simplify import simplify
+from lakeward.parallel import run_together
 from lakeward.plans.zones import analysis, checks, load, measures, reading
 from lakeward.plans.zones.enrichment import ENRICHED_COLUMNS, describe, enrich
 from lakeward.plans.zones.regions import index_regions, with_region
@@ -51,8 +55,8 @@ def zone_vertices_lambert93(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each readable shape is valid, and how often its edges cross."""
-    judged = check_validity(reading.readable(ZONES.read(spark, data_dir)), "written")
-    return judged.select("row_seq", "code_zone", "is_valid", "nb_crossings")
+    judged = compute(reading.readable(ZONES.read(spark, data_dir)), verdict=validity("written"))
+    return judged.select("row_seq", "code_zone", "verdict.*")
 
 
 def zone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +89,11 @@ def zone_centroid_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lighter outline of each usable row, with the number of points before and after."""
     repaired = reading.repaired(reading.readable(ZONES.read(spark, data_dir)))
-    return measures.with_simplified_text(repaired.where(reading.has_area())).select(
+    simplified = simplify("shape", DEFAULTS.tolerance_degrees)
+    thinned = repaired.where(reading.has_area()).withColumn("simplified", simplified)
+    return thinned.select(
         "row_seq",
-        "geom_simplifiee_wkt",
+        format_shape("simplified", GRID_DECIMALS).alias("geom_simplifiee_wkt"),
         F.size(points_of("written")).alias("points_before"),
         F.size(points_of("simplified")).alias("points_after"),
     )
@@ -95,7 +101,7 @@ def zone_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground within 500 m of each usable row, as text in degrees and as an area."""
-    return measures.with_buffer_text(reading.usable(ZONES.read(spark, data_dir))).select(
+    return measures.with_derived_shapes(reading.usable(ZONES.read(spark, data_dir))).select(
         "row_seq", "code_zone", "buffer_wkt", area("buffered").alias("buffer_area_m2")
     )
 
@@ -104,10 +110,9 @@ def zone_export_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable shape, unrepaired, taken to metres and back and written in a uniform style."""
     there_and_back = DEFAULTS.projection.forward + DEFAULTS.projection.inverse
     zones = reading.readable(ZONES.read(spark, data_dir))
-    text = format_shape("exported", measures.EXCHANGE_DECIMALS, "is_multi")
+    text = format_shape("written", measures.EXCHANGE_DECIMALS, there_and_back, multi="is_multi")
     return (
-        compute(zones, exported=convert("written", there_and_back))
-        .withColumn("is_multi", is_multipolygon("geom_wkt"))
+        zones.withColumn("is_multi", is_multipolygon("geom_wkt"))
         .select("row_seq", text.alias("geom_wkt"))
         .transform(measures.with_systems)
     )
@@ -115,16 +120,15 @@ def zone_export_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_region_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first region that each usable row meets, and how many it meets."""
-    deliveries, regions = _zones_and_regions(spark, data_dir)
-    zones = reading.usable(deliveries).select("row_seq", "code_zone", "projected")
-    return with_region(zones, index_regions(regions))
+    placed = with_region(*_beside_regions(spark, data_dir, reading.usable))
+    return placed.select("row_seq", "code_zone", "nom_region", "code_region", "nb_regions")
 
 
 def zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full enriched record of each usable row; the other rows go to a quarantine."""
     quarantine = reading.zone_quarantine(spark, new_folder(spark, "quarantine"))
-    accepted = reading.sift_usable(ZONES.read(spark, data_dir), quarantine, need_code=False)
-    return enrich(accepted, REGIONS.read(spark, data_dir)).select("row_seq", *ENRICHED_COLUMNS)
+    sift = partial(reading.sift_usable, quarantine=quarantine, need_code=False)
+    return enrich(*_beside_regions(spark, data_dir, sift)).select("row_seq", *ENRICHED_COLUMNS)
 
 
 def zone_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,7 @@ def zone_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_enriched_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the geometry of every readable row and check the records of each delivery."""
     deliveries = ZONES.read(spark, data_dir)
-    records = describe(reading.readable(deliveries))
+    records = describe(reading.with_projected(reading.readable(deliveries)))
     report = checks.check_enriched(records, deliveries, DEFAULTS.extent)
     return store_report(report, new_folder(spark, "zone-checks"), ["batch_no"]).checks
 
@@ -163,8 +167,7 @@ def zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many zones of each land use a region has, with their population and areas."""
-    deliveries, regions = _zones_and_regions(spark, data_dir)
-    return analysis.summarize_regions(reading.current_zones(deliveries), regions)
+    return analysis.summarize_regions(*_beside_regions(spark, data_dir, reading.current_zones))
 
 
 def zone_region_relations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,5 +201,13 @@ def _zones_and_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return ZONES.read(spark, data_dir), REGIONS.read(spark, data_dir)
 
 
+def _beside_regions(
+    spark: SparkSession, data_dir: str, prepare: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, GridIndex]:
+    """The prepared deliveries, and the index of the regions, which is built in the meantime."""
+    deliveries, regions = _zones_and_regions(spark, data_dir)
+    return tuple(run_together(spark, partial(prepare, deliveries), partial(index_regions, regions)))
+
+
 def _new_store(spark: SparkSession) -> load.ZoneStore:
     return load.ZoneStore(spark, new_folder(spark, "zones"))

@@ -35,7 +35,7 @@ def readable(rows: DataFrame) -> DataFrame:
 
 def repaired(rows: DataFrame) -> DataFrame:
     """Parsed rows with their ``shape``, unless they have it already."""
-    return rows if "shape" in rows.columns else repair(rows, "written", "shape")
+    return rows if "shape" in rows.columns else compute(rows, shape=repair("written"))
 
 
 def with_projected(rows: DataFrame, settings: ZoneSettings = DEFAULTS) -> DataFrame:
@@ -98,9 +98,8 @@ def take_in(deliveries: DataFrame, path: str) -> Intake:
     counted = judged.withColumns({n: F.when(is_accepted, F.size(of)) for n, of in parts.items()})
     counted.write.partitionBy("verdict").parquet(path)
     stored = deliveries.sparkSession.read.schema(counted.schema).parquet(path)
-    found = F.count("written")
-    report = stored.agg(F.lit("some_readable").alias("test"), found.alias("valeur"), verdict(found > 0))
-    return Intake(stored.select(*counted.columns), report)
+    found = stored.agg(F.lit("some_readable").alias("test"), F.count("written").alias("valeur"))
+    return Intake(stored.select(*counted.columns), found.select("*", verdict(F.col("valeur") > 0)))
 
 
 def _rejection(need_code: bool = True) -> Column:

@@ -83,14 +83,14 @@ def upsert_zones(
     settings: ZoneSettings = DEFAULTS,
 ) -> DataStreamWriter:
     """Keep the usable row with the highest ``row_seq`` of each zone, in whatever order rows come."""
-    table.create_if_missing(ZONE_STATE_SCHEMA)
+    state = table.create_if_missing(ZONE_STATE_SCHEMA).read().schema
     quarantine = zone_quarantine(table.spark, f"{table.path}/quarantine")
     region_index = index_regions(regions, settings)
     rule = MergeRule(("code_zone",), "incoming.row_seq > stored.row_seq", latest_by="row_seq")
 
     def load(batch: DataFrame, progress: Progress) -> None:
         zones = with_projected(sift_usable(batch, quarantine), settings)
-        merge_into(table, with_region(with_size(zones).select("code_zone", "row_seq", "nom_zone", "population", "aire_m2", "projected"), region_index), rule, progress)
+        merge_into(table, with_size(with_region(zones, region_index)).to(state), rule, progress)
 
     return for_each_batch(deliveries, table.path, load)
 

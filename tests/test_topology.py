@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.functions.shapes import area
+from lakeward.functions.validity import validity
 from lakeward.functions.wkt import format_shape
+from lakeward.operators.columns import compute
 from lakeward.operators.geo.buffer import buffer
-from lakeward.operators.geo.repair import check_validity
 from lakeward.operators.stacking import small_table
 from lakeward.plans.zones import measures, reading
 from tests.support import geometry
@@ -52,10 +53,9 @@ def parsed(spark, texts):
 
 
 def judged_and_repaired(spark, texts):
-    rows = check_validity(reading.repaired(parsed(spark, texts)), "written").select(
+    rows = compute(reading.repaired(parsed(spark, texts)), verdict=validity("written")).select(
         "geom_wkt",
-        "is_valid",
-        "nb_crossings",
+        "verdict.*",
         F.size("shape"),
         F.size(F.flatten("shape")) - F.size("shape"),
         format_shape("shape", 12).alias("repaired"),
@@ -88,7 +88,7 @@ def test_thinning_never_breaks_a_shape(spark):
     bulge = [(2, 46), (2.001, 46), (2.001, 46.001), (2.0005, 46.00108), (2, 46.001)]
     hole_in_bulge = polygon(bulge, box(2.00048, 46.00101, 2.00052, 46.00104))
     texts = [hole_in_bulge, *(lattice_shape(dice, 0.00006) for _ in range(300))]
-    thinned = measures.with_simplified_text(reading.repaired(parsed(spark, texts)))
+    thinned = measures.with_derived_shapes(reading.with_projected(parsed(spark, texts)))
     texts = thinned.select(format_shape("shape", 12).alias("valid"), "geom_simplifiee_wkt")
     for row in texts.where("valid IS NOT NULL").collect():
         assert_simplified(*row)
@@ -99,14 +99,14 @@ def test_buffers_keep_their_distance_around_any_form(spark):
     texts = [lattice_shape(dice, dice.choice([1e-6, 0.001, 0.006, 0.02])) for _ in range(120)]
     texts += [polygon(wavy_circle(2, 46, 0.03, 500, depth=0.6)), polygon(box(2, 46, 2.3, 46.000001))]
     zones = reading.with_projected(parsed(spark, texts)).where("size(shape) > 0")
-    for row in measures.with_buffer_text(zones).select("geom_wkt", "buffer_wkt").collect():
+    for row in measures.with_derived_shapes(zones).select("geom_wkt", "buffer_wkt").collect():
         assert_buffer(geometry.parse(row.geom_wkt), row.buffer_wkt)
 
 
 @pytest.mark.parametrize("distance", [0.5, 500])
 def test_buffer_of_a_rectangle_has_the_known_area(spark, distance):
     sizes = {polygon(box(0, 0, w, h)): (w, h) for w, h in [(0.001, 0.001), (3, 1), (170, 80)]}
-    buffered = buffer(parsed(spark, sizes), "written", distance, "buffered")
+    buffered = parsed(spark, sizes).withColumn("buffered", buffer("written", distance))
     for text, found in buffered.select("geom_wkt", area("buffered")).collect():
         w, h = sizes[text]
         exact = w * h + 2 * (w + h) * distance + math.pi * distance**2
