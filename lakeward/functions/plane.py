@@ -170,5 +170,5 @@ class Edge(ColumnGroup):
         return F.when(self.crosses(other), 0.0).otherwise(F.least(*from_ends))
 
     def _sides(self, other: "Edge") -> Column:
-        """Negative if the ends of ``other`` lie on opposite sides of this line, 0 if one is on it."""
+        """Negative if this line runs between the ends of ``other``, 0 if through one of them."""
         return self.turn(other.tail) * self.turn(other.head)

@@ -18,7 +18,7 @@ SHAPE_TYPE = "array<array<array<struct<x: double, y: double>>>>"
 
 
 def map_rings(shape: ColumnOrName, value: Callable[..., Column]) -> Column:
-    """``shape`` with ``value(ring)`` or ``value(ring, position)`` for each ring; shells are at 0."""
+    """``shape`` with each ring as ``value(ring)`` or ``value(ring, position)``; shells are at 0."""
     return F.transform(shape, lambda polygon: F.transform(polygon, value))
 
 

@@ -38,7 +38,7 @@ def validity(shape: ColumnOrName) -> Column:
 
 
 def _is_star_shaped(shape: Column) -> Column:
-    """A single ring that turns steadily, and once, around the middle of its box. Most outlines do."""
+    """One ring that turns steadily, and once, around the middle of its box. Most outlines do."""
     ring = shape[0][0]
     box = bounds(ring)
     # The turns have to be clear enough to survive the move onto the grid.
@@ -57,7 +57,7 @@ def _is_star_shaped(shape: Column) -> Column:
 
 
 def _rings_on_grid(shape: Column) -> Column:
-    """Every ring with its ``polygon``, whether it is a ``hole``, and its ``points`` less doubles."""
+    """Each ring's ``polygon``, whether it is a ``hole``, and its ``points`` less doubles."""
 
     def snap(point: Column) -> Column:
         # Adding zero turns a negative zero into a plain one.

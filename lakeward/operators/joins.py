@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when a few keys hold much of the left side."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ def new_keys(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each hot key in a sample of ``rows``, with the number of slices that it needs."""
     fraction = min(max(_SAMPLED_BYTES / max(scanned_bytes(rows), 1), _SMALLEST_SAMPLE), 1.0)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
+    sample = rows.select(_key_hash(keys).alias("key")).sample(fraction, seed=1)
     commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1)
     counts = dict(commonest.collect())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,10 +132,16 @@ def salted_join(
 
 
 def _same_keys(on: Mapping[str, str], match_nulls: bool) -> Column:
-    return all_of(F.equal_null(a, b) if match_nulls else F.col(a) == F.col(b) for a, b in on.items())
+    pairs = ((F.col(left), F.col(right)) for left, right in on.items())
+    return all_of(a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs)
 
 
-def _slices_of(keys: Iterable[str], slices: Mapping[int, int]) -> Column:
-    key = F.xxhash64(*keys)
+def _key_hash(keys: Collection[str]) -> Column:
+    """Spark's hash skips nulls, so by itself it would not tell which part of a key is null."""
+    return F.xxhash64(*keys, *map(F.isnull, keys))
+
+
+def _slices_of(keys: Collection[str], slices: Mapping[int, int]) -> Column:
+    key = _key_hash(keys)
     table = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
     return F.when(key.isin(*slices), table[key]).otherwise(1)

@@ -174,7 +174,8 @@ def _one_row_per_key(incoming: DataFrame, rule: MergeRule) -> DataFrame:
     if rule.latest_by:
         return keep_latest(incoming, rule.keys, rule.latest_by)
     others = (F.first(name).alias(name) for name in incoming.columns if name not in rule.keys)
-    message = F.concat(F.lit("several incoming rows have the key "), F.to_json(F.struct(*rule.keys)))
+    key = F.to_json(F.struct(*rule.keys))
+    message = F.concat(F.lit("several incoming rows have the key "), key)
     return (
         incoming.groupBy(*rule.keys)
         .agg(F.count("*").alias("_copies"), *others)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeward.operators.geo.kmeans import find_centres
 from lakeward.operators.geo.reproject import convert_columns, reproject
 from lakeward.plans.points import placing
-from lakeward.plans.points.projecting import density_grid, load_projected, located
+from lakeward.plans.points.projecting import density_grid, load_points, located
 from lakeward.plans.zones.reading import current_zones
 from lakeward.plans.zones.settings import DEFAULTS
 from lakeward.sources.datasets import POINTS, ZONES
@@ -16,9 +16,9 @@ from lakeward.workspace import new_folder
 
 def points_mercator_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all readings, in Web Mercator, to a new table and return that table."""
-    target = VersionedTable(spark, new_folder(spark, "projected-points"))
-    load_projected(POINTS.read(spark, data_dir), target)
-    return target.read()
+    target = new_folder(spark, "projected-points")
+    load_points(spark, POINTS.path(data_dir), target)
+    return VersionedTable(spark, target).read()
 
 
 def points_mercator_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from lakeward.plans.shop.tables import Shop, is_cancelled
 from lakeward.sources.catalog import ExternalTable, create_schema, drop_schema
 from lakeward.sources.datasets import CUSTOMERS, ORDERS, PRODUCTS
 from lakeward.sources.files import replace_partitions, store_parquet, write_files
+from lakeward.sources.inventory import list_files
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +102,17 @@ class ShopLake:
 
         return union_labelled("table_name", {table.name: counted(table) for table in self.tables})
 
+    def files(self) -> DataFrame:
+        """Every data file with its table, ``partition`` folder and size, from listings alone."""
+
+        def listed(table: ExternalTable) -> DataFrame:
+            depth = len(table.partition_by)
+            folders = F.slice(F.split("path", "/"), -1 - depth, depth)
+            partition = F.nullif(F.array_join(folders, "/"), F.lit("")).alias("partition")
+            return list_files(self.spark, table.location).select(partition, "path", "bytes")
+
+        return union_labelled("table_name", {table.name: listed(table) for table in self.tables})
+
 
 def load_lake(
     shop: Shop, root: str, schema_name: str, year: int = REPORT_YEAR

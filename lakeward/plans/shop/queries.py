@@ -99,6 +99,13 @@ def lake_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.relocate(new_folder(spark, "moved-lake")).row_counts()
 
 
+def lake_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new lake and list the files that this has put in the store, without opening any."""
+    lake = ShopLake(spark, new_folder(spark, "lake"))
+    lake.store(read_shop(spark, data_dir))
+    return lake.files()
+
+
 def generate_shop_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an invented shop as large as the real one and return its orders."""
     sizes = run_together(spark, *(table.count for table in read_shop(spark, data_dir)))

@@ -154,12 +154,12 @@ def basket_percentiles(shop: Shop, accuracy: int = 2000) -> DataFrame:
 
 def overview(shop: Shop) -> DataFrame:
     """Category revenue, cancellation rates and running monthly sales as one labelled table."""
-    no_amount = F.lit(None).cast("double")
+    rates, running = cancellation_rates(shop), running_sales(shop.orders)
     month = F.format_string("%04d-%02d", *YEAR_MONTH)
     parts = {
         "category": category_revenue(shop),
-        "country": cancellation_rates(shop).select("country", "total", no_amount, "taux_annulation"),
-        "month": running_sales(shop.orders).select(month, "nb_commandes", "ca_mensuel", "ca_cumule"),
+        "country": rates.select("country", "total", F.lit(None).cast("double"), "taux_annulation"),
+        "month": running.select(month, "nb_commandes", "ca_mensuel", "ca_cumule"),
     }
     columns = ("label", "nb_commandes", "amount", "measure")
     return union_labelled("report", {name: rows.toDF(*columns) for name, rows in parts.items()})

@@ -19,6 +19,8 @@ CATEGORIES = ("Electronics", "Clothing", "Food", "Books", "Sports", "Home")
 PRICE_RANGE = (5, 500)
 STOCK_RANGE = (0, 1000)
 PERIOD = (date(2023, 1, 1), date(2025, 1, 1))
+# The rows of a shop that is only meant for trying things out.
+DEMO_SIZES = {"customers": 500, "products": 100, "orders": 2000}
 
 _COUNTRIES = "BE BR CA CH DE ES FR GB IT JP MA NL SN US".split()
 _SYLLABLES = "ba cor del fi gan ju lo mer na pel ri sol ta vin".split()
@@ -52,11 +54,7 @@ class _Dice:
 
 
 def generate_shop(
-    spark: SparkSession,
-    customers: int = 500,
-    products: int = 100,
-    orders: int = 2000,
-    seed: int = 42,
+    spark: SparkSession, customers: int, products: int, orders: int, seed: int = 42
 ) -> Shop:
     """A shop with the given numbers of rows, each table numbered from 1."""
     if orders and not (customers and products):

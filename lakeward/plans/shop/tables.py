@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.sources.datasets import CUSTOMERS, ORDERS, PRODUCTS
+from lakeward.sources.files import write_files
 
 # The states of an order, and how many units one order may hold.
 STATUSES = ("COMPLETED", "PENDING", "CANCELLED", "REFUNDED")
@@ -25,6 +26,12 @@ def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     return Shop(*(table.read(spark, data_dir) for table in (CUSTOMERS, PRODUCTS, ORDERS)))
 
 
+def write_shop(shop: Shop, data_dir: str) -> None:
+    """Add the shop's tables to a data folder that does not have them yet."""
+    for rows, table in zip(shop, (CUSTOMERS, PRODUCTS, ORDERS)):
+        write_files(rows, table.path(data_dir))
+
+
 def is_completed() -> Column:
     """Exact in case and spaces; null for an order without a status."""
     return F.col("status") == "COMPLETED"

@@ -125,8 +125,7 @@ def _row_changes(warehouse: StarWarehouse, steps: Sequence[Step]) -> DataFrame:
     """All steps in one join. Files that both versions share hold no change and are not read."""
 
     def rows(step: Step, version: Snapshot, other: Snapshot) -> DataFrame:
-        files = sorted(set(version.files) - set(other.files))
-        own = warehouse.tables[step.table].read_files(version, files)
+        own = warehouse.tables[step.table].read_files(version, version.files_not_in(other))
         return own.select(
             F.lit(step.table.name).alias("table_name"),
             F.lit(step.number).alias("step"),

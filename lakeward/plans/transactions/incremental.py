@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeward.functions.dates import YEAR_MONTH
 from lakeward.operators.joins import new_keys
@@ -51,18 +50,13 @@ class TransactionLedger:
     def refresh_totals(self) -> None:
         """Recompute the months that gained transactions since the totals were last committed.
 
-        Distinct users cannot be added up run by run, so these months are read again, and no others.
+        Distinct users cannot be added up run by run, so these months are read again; no others are.
         """
         newest = self.transactions.snapshot()
         counted = self.monthly.snapshot().progress.get("transactions", 0)
-        new_files = sorted(set(newest.files) - set(self.transactions.snapshot(counted).files))
-        if not new_files:
-            return
-        month = 100 * F.col("year") + F.col("month")
-        affected = self.transactions.read_files(newest, new_files).agg(F.collect_set(month)).first()
-        rows = self.transactions.read_files(newest, newest.files).where(month.isin(affected[0]))
-        progress = {"transactions": newest.version}
-        merge_into(self.monthly, monthly_totals(rows), MONTHLY_UPSERT, progress)
+        if files := newest.files_of_partitions_grown_since(self.transactions.snapshot(counted)):
+            totals = monthly_totals(self.transactions.read_files(newest, files))
+            merge_into(self.monthly, totals, MONTHLY_UPSERT, {"transactions": newest.version})
 
 
 class FolderLoader:

@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.functions.dates import YEAR_MONTH, year_and_month
 from lakeward.operators.sizing import spread
@@ -50,7 +51,9 @@ def transactions_etl_metered(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the totals of each month's deliveries to a table that so keeps every run's view."""
     table = monthly_table(spark, new_folder(spark, "monthly"))
-    runs = deliveries.split_by_period(TRANSACTIONS.read(spark, data_dir), deliveries.by_month)
+    raw = TRANSACTIONS.read(spark, data_dir)
+    # The last run is that of the month after, when nothing has been delivered yet.
+    runs = [*deliveries.split_by_period(raw, deliveries.by_month), raw.where(F.lit(False))]
     appended = table.append_each([monthly_totals(clean(run)) for run in runs])
     log.info("monthly totals appended by each run: %s", appended)
     return table.read()

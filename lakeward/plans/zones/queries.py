@@ -165,6 +165,11 @@ def zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.zones.read().select(*columns, "first_batch", "last_batch", "nb_updates")
 
 
+def zone_merge_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all deliveries into a new zone table and count what each inserted, updated and left."""
+    return load.load_unchecked(_new_store(spark), *_zones_and_regions(spark, data_dir)).report
+
+
 def region_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many zones of each land use a region has, with their population and areas."""
     return analysis.summarize_regions(*_beside_regions(spark, data_dir, reading.current_zones))

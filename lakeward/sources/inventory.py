@@ -18,7 +18,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``path``, ``bytes`` and ``nb_rows`` of each file that holds rows of a table read from files."""
+    """``path``, ``bytes`` and ``nb_rows`` of each file that ``stored`` has rows from."""
     file = (F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
     return stored.groupBy(*by, *file).agg(F.count("*").alias("nb_rows"))
 

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.sources.versioned import VersionedTable
 
@@ -12,8 +13,8 @@ log = logging.getLogger(__name__)
 class Quarantine:
     """Rows of ``schema`` as they were delivered, each with a ``reason``.
 
-    ``row_id`` names the column that tells delivered rows apart. A row is held once, however
-    often its load is repeated.
+    ``row_id`` names the column that tells the rows of one delivery apart. A row is held once,
+    however often its load is repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, row_id: str):
@@ -23,7 +24,11 @@ class Quarantine:
     def add(self, rejected: DataFrame) -> int:
         """Set rows aside and return how many of them were not held yet."""
         if self._table.snapshot().total_records:
-            rejected = rejected.join(self.read(), self._row_id, "left_anti")
+            held = self.read()
+            content = F.struct(*held.columns)
+            known = held.select(self._row_id, content.alias("_content"))
+            sent = rejected.to(held.schema).withColumn("_content", content)
+            rejected = sent.join(known, known.columns, "left_anti")
         added = self._table.append(rejected)
         log.info("%d rows set aside in %s", added, self._table.path)
         return added

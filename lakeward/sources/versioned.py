@@ -58,12 +58,23 @@ class Snapshot:
     records_added: int = 0
     total_records: int = 0
 
+    def files_not_in(self, other: "Snapshot") -> list[str]:
+        return sorted(set(self.files) - set(other.files))
+
+    def files_of_partitions_grown_since(self, earlier: "Snapshot") -> list[str]:
+        """All files, old and new, of the partitions that have a file which ``earlier`` lacks."""
+        grown = set(map(self._partition_of, self.files_not_in(earlier)))
+        return [file for file in self.files if self._partition_of(file) in grown]
+
     def includes(self, progress: Progress | None) -> bool:
         """Whether the batch that ``progress`` names has been committed already."""
         return bool(progress) and all(
             self.progress.get(writer, -1) >= batch for writer, batch in progress.items()
         )
 
+    def _partition_of(self, file: str) -> tuple[str, ...]:
+        return tuple(file.split("/")[-1 - len(self.partition_by) : -1])
+
 
 @dataclass(frozen=True)
 class Draft:

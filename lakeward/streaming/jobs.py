@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeward.functions.dates import YEAR_MONTH
 from lakeward.functions.money import percentage
 from lakeward.operators.merge import MergeRule, merge_into
+from lakeward.operators.sizing import spread
 from lakeward.plans.points.placing import count_per_region
 from lakeward.plans.points.projecting import located
 from lakeward.plans.shop.reports import SALES_SUMS, dated_sales, sales_through
@@ -72,7 +73,7 @@ def track_sales(orders: DataFrame, products: DataFrame, table: VersionedTable) -
 
 
 def load_star(extract: DataFrame, warehouse: StarWarehouse) -> DataStreamWriter:
-    """Merge extract rows, which must arrive in ``row_seq`` order, into dimensions and then facts."""
+    """Merge extract rows, which must arrive in ``row_seq`` order, into the star."""
     return for_each_batch(extract, warehouse.root, warehouse.load)
 
 
@@ -82,7 +83,7 @@ def upsert_zones(
     table: VersionedTable,
     settings: ZoneSettings = DEFAULTS,
 ) -> DataStreamWriter:
-    """Keep the usable row with the highest ``row_seq`` of each zone, in whatever order rows come."""
+    """Keep the usable row with the highest ``row_seq`` of each zone; rows may come unordered."""
     state = table.create_if_missing(ZONE_STATE_SCHEMA).read().schema
     quarantine = zone_quarantine(table.spark, f"{table.path}/quarantine")
     region_index = index_regions(regions, settings)
@@ -102,7 +103,7 @@ def count_points(
     region_index = index_regions(regions, settings)
     return add_up(
         located(points, settings).select("x", "y"),
-        lambda batch: count_per_region(batch, region_index),
+        lambda batch: count_per_region(spread(batch), region_index),
         table.create_if_missing(REGION_COUNT_SCHEMA),
         ("ordinal",),
         ("nb_points",),

@@ -14,6 +14,8 @@ pytest.register_assert_rewrite("tests.support.compare", "tests.support.shape_che
 
 # `awkward` and `empty` are built by the tests; other names are folders of TEST_DATA_DIR.
 TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "sf0.001,awkward").split(",")
+# With this set, every query takes the paths meant for big inputs, whatever the size of its own.
+ALWAYS_LARGE = bool(os.environ.get("TEST_AS_IF_LARGE"))
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            **(LARGE_TABLE_SETTINGS if ALWAYS_LARGE else {}),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

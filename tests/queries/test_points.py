@@ -61,7 +61,8 @@ def test_cluster_centres_have_converged_and_beat_a_grid(spark, data_dir):
     rows = sorted(queries.point_cluster_centres(spark, data_dir).collect())
     centres = [(row.x, row.y) for row in rows]
     assert centres == sorted(set(centres))
-    assert [row.cluster_no - 1 for row in rows] == list(range(min(16, len(np.unique(places, axis=0)))))
+    distinct = len(np.unique(places, axis=0))
+    assert [row.cluster_no - 1 for row in rows] == list(range(min(16, distinct)))
     if not rows:
         return
 

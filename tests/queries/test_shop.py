@@ -1,6 +1,6 @@
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +31,16 @@ def test_result_equals_plain_sql_to_the_cent(spark, data_dir, duck, query, sql):
     assert_rows(query(spark, data_dir), duck(sql), within=0)
 
 
+def test_the_file_listing_matches_the_disk(spark, awkward_dir):
+    rows = queries.lake_file_listing(spark, awkward_dir).collect()
+    listed = {Path(row.path.removeprefix("file:")): row for row in rows}
+    lake = next(path.parents[1] for path, row in listed.items() if row.partition is None)
+    assert set(listed) == set(lake.rglob("*.parquet"))
+    for path, row in listed.items():
+        assert path.parent == lake / row.table_name / (row.partition or "")
+        assert path.stat().st_size == row.bytes
+
+
 def test_forecast_equals_a_fit_over_the_full_calendar(spark, data_dir, duck):
     expected = duck(plain_sql.CATEGORY_REVENUE_FORECAST)
     largest = max((abs(row["forecast"]) for row in expected), default=1)
@@ -44,7 +54,7 @@ def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, data_dir, duck)
         WHERE status = 'COMPLETED' AND isfinite(total_amount) GROUP BY category""")
     amounts = {group["category"]: group["amounts"] for group in groups}
     rows = queries.approx_order_percentiles(spark, data_dir).collect()
-    assert {row.category: row.nb_commandes for row in rows} == {k: len(v) for k, v in amounts.items()}
+    assert dict(row[:2] for row in rows) == {name: len(found) for name, found in amounts.items()}
     for row in rows:
         ranked, slack = amounts[row.category], 0.005 * row.nb_commandes + 1
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
@@ -83,4 +93,4 @@ def test_generated_orders_match_the_sizes_and_stay_in_range(spark, data_dir):
         assert Decimal(str(row.total_amount)) == row.quantity * Decimal(str(row.unit_price))
         assert (row.year, row.month) == (row.order_date.year, row.order_date.month)
         assert row.year in (2023, 2024)
-    assert set(Counter(row.status for row in rows)) <= {"COMPLETED", "PENDING", "CANCELLED", "REFUNDED"}
+    assert {row.status for row in rows} <= {"COMPLETED", "PENDING", "CANCELLED", "REFUNDED"}

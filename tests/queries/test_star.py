@@ -83,7 +83,8 @@ def test_merge_dimensions(spark, data_dir, model):
 def test_merge_fact(spark, data_dir, model):
     model.merge("dest1", model.extract)
     columns = ("old_pk", "fk_dest2", "fk_dest3", "fk_dest4", "source11", "source12", "merge_action")
-    assert_rows(without_pk(queries.merge_fact(spark, data_dir)), only(model.rows["dest1"], *columns))
+    expected = only(model.rows["dest1"], *columns)
+    assert_rows(without_pk(queries.merge_fact(spark, data_dir)), expected)
 
 
 def test_merge_statistics(spark, data_dir, model):

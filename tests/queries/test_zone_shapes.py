@@ -45,8 +45,8 @@ def figures(data_dir, row):
 
 
 def assert_figures(frame, data_dir):
-    expected = (figures(data_dir, row) for row in zone_model.usable(data_dir))
-    assert_rows(frame, [{name: row[name] for name in frame.columns} for row in expected], LAST_DIGIT)
+    known = (figures(data_dir, row) for row in zone_model.usable(data_dir))
+    assert_rows(frame, [{name: row[name] for name in frame.columns} for row in known], LAST_DIGIT)
 
 
 def paired(frame, sources):
@@ -86,11 +86,13 @@ def test_vertices_are_numbered_and_projected(spark, data_dir):
         for r, ring in enumerate(polygon, start=1)
         for n, point in enumerate(ring, start=1)
     ]
-    assert_rows(result, [dict(zip(result.columns, row)) for row in expected], {"x": 1e-6, "y": 1e-6})
+    named = [dict(zip(result.columns, row)) for row in expected]
+    assert_rows(result, named, {"x": 1e-6, "y": 1e-6})
 
 
 def test_validity(spark, data_dir):
-    for row, source in paired(queries.zone_validity(spark, data_dir), zone_model.readable(data_dir)):
+    result = queries.zone_validity(spark, data_dir)
+    for row, source in paired(result, zone_model.readable(data_dir)):
         crossings = sum(crosses for *_, crosses in source.shape.contacts)
         assert row[1:] == (source.code_zone, source.shape.is_valid, crossings)
 

@@ -39,7 +39,8 @@ def assert_estimates(actual, expected, estimated, share):
     def exact(row):
         return {name: value for name, value in row.items() if name not in estimated}
 
-    sides = [sorted(rows, key=lambda row: _sort_key(exact(row))) for rows in (dicts(actual), expected)]
+    both = (dicts(actual), expected)
+    sides = [sorted(rows, key=lambda row: _sort_key(exact(row))) for rows in both]
     assert_rows(*([exact(row) for row in rows] for rows in sides))
     for found, wanted in zip(*sides):
         for name in estimated:

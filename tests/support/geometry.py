@@ -112,8 +112,8 @@ class Shape:
 
     @cached_property
     def contacts(self):
-        """(ring, ring, edge, edge, points, crosses) of all edges that meet other than end to end."""
-        edges = [(key, at, edge) for key, ring in self.rings.items() for at, edge in enumerate(ring)]
+        """(ring, ring, edge, edge, points, crosses) of edges that meet other than end to end."""
+        edges = [(key, *placed) for key, ring in self.rings.items() for placed in enumerate(ring)]
         ends = np.array([edge for *_, edge in edges], float).reshape(-1, 2, 2)
         reaches = (ends.min(1)[:, None] <= ends.max(1)[None]).all(-1)
         found = []

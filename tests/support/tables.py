@@ -76,7 +76,8 @@ def lattice_shape(dice, step):
         if dice.random() < 0.3:
             corners = box(0, 0, 5, 5)
         else:
-            corners = [(dice.randint(0, 5), dice.randint(0, 5)) for _ in range(dice.choice([3, 3, 7]))]
+            count = dice.choice([3, 3, 7])
+            corners = [(dice.randint(0, 5), dice.randint(0, 5)) for _ in range(count)]
         return [(2 + x * step, 46 + y * step) for x, y in corners]
 
     counts = dice.choice([[1], [1], [2], [2], [3], [1, 1], [2, 1]])
@@ -93,7 +94,8 @@ def _shop(dice):
     ]
     categories = ["Toys", "TOYS", "Toys ", "", None, "Audio", "Garden", "No amounts"]
     products = [(number, "item", name, 5.0, 1) for number, name in enumerate(categories)]
-    amounts = [1.005, 2.675, -1.005, 0.004, 0.005, 10.0, 19.99, 1e9 + 0.25, None, math.nan, math.inf]
+    amounts = [1.005, 2.675, -1.005, 0.004, 0.005, 10.0, 19.99, 1e9 + 0.25]
+    amounts += [None, math.nan, math.inf]
     statuses = ["COMPLETED"] * 5 + ["CANCELLED"] * 2 + ["cancelled", "COMPLETED ", "PENDING", None]
     moments = [None, datetime(2023, 2, 1), datetime(2023, 12, 31, 23, 59, 59, 999999)]
     moments += [datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2025, 1, 1)]
@@ -160,9 +162,9 @@ def _star(dice):
     ]
     extract.append((1000, 3, *[None] * 10))
 
-    def dimension(prefix, count, attributes):
+    def dimension(prefix, count, width):
         rows = [
-            (key(f"pk-{prefix}", 2 * count), key(prefix, count), *dice.choices(values, k=attributes))
+            (key(f"pk-{prefix}", 2 * count), key(prefix, count), *dice.choices(values, k=width))
             for _ in range(count)
         ]
         return rows + rows[:2]
@@ -209,8 +211,8 @@ def _geography(dice):
         polygon(wavy_circle(2.9, 46.5, 0.004, 700)),
         polygon([(2.2, 46.2), (2.204, 46.204), (2.204, 46.2), (2.2, 46.204)]),
         polygon([(-0.00005, 45.2), (0.002, 45.2), (0.002, 45.2), (0, 45.201)]),
-        multipolygon(polygon(box(0.2, 45.2, 0.201, 45.201)), polygon(box(0.2, 48.2, 0.201, 48.201))),
-        multipolygon(polygon(box(0.3, 45.2, 0.301, 45.201)), polygon(box(0.3, 47.2, 0.301, 47.201))),
+        multipolygon(*(polygon(box(0.2, y, 0.201, y + 0.001)) for y in (45.2, 48.2))),
+        multipolygon(*(polygon(box(0.3, y, 0.301, y + 0.001)) for y in (45.2, 47.2))),
         multipolygon(polygon(box(8, 50, 8.001, 50.001))).lower(),
         *[polygon(box(2.902, 46.502, 2.903, 46.503))] * 3,
         *(polygon(box(6.1 + at / 150, 48.5, 6.1 + at / 150 + 0.001, 48.501)) for at in range(12)),

@@ -64,7 +64,8 @@ def near_pairs(left, right, reach):
     high = np.array([row.shape.metric.max((0, 1)) for row in right]).reshape(-1, 2) + reach
     for position, a in enumerate(left):
         border = a.shape.metric
-        for at in np.flatnonzero(((border.max((0, 1)) >= low) & (border.min((0, 1)) <= high)).all(1)):
+        overlaps = (border.max((0, 1)) >= low) & (border.min((0, 1)) <= high)
+        for at in np.flatnonzero(overlaps.all(1)):
             if left is not right or position < at:
                 distance = geometry.distance_between(border, right[at].shape.metric)
                 if distance <= reach:

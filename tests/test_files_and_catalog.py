@@ -68,7 +68,8 @@ def test_replacing_partitions_leaves_the_other_files_as_they_are(spark, tmp_path
 def test_the_inventory_matches_the_disk(spark, tmp_path, table):
     sizes = sorted(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
     assert sorted(row.bytes for row in list_files(spark, table.location).collect()) == sizes
-    assert file_inventory(spark.read.parquet(table.location)).first() == (2, 2, sum(sizes), sizes[-1])
+    inventory = file_inventory(spark.read.parquet(table.location))
+    assert inventory.first() == (2, 2, sum(sizes), sizes[-1])
 
 
 def test_only_a_full_sync_drops_partitions_without_a_folder(spark, tmp_path, table):
@@ -93,10 +94,11 @@ def test_after_a_failed_sync_partitions_are_added_by_name(table, rows, monkeypat
     assert table.add_partitions() == AddedPartitions(added=1, ignored=2)
 
 
-def test_tables_are_read_by_name_or_by_query(spark, table):
+def test_a_source_is_a_name_a_query_or_a_path(spark, table):
     table.sync_partitions()
-    assert catalog.read_table(spark, table.full_name).count() == 2
-    assert tuples(catalog.read_table(spark, query=f"SELECT max(id) FROM {table.full_name}")) == [(2,)]
+    assert catalog.read_source(spark, table.full_name).count() == 2
+    assert catalog.read_source(spark, table.location).count() == 2
+    assert tuples(catalog.read_source(spark, f"SELECT max(id) FROM {table.full_name}")) == [(2,)]
 
 
 def test_dropping_is_repeatable_and_never_deletes_data(spark, table):

@@ -14,6 +14,7 @@ from lakeward.operators.geo.index import candidate_pairs, index_points, index_sh
 from lakeward.operators.geo.kmeans import find_centres
 from lakeward.operators.geo.overlay import intersecting_shapes, points_in_shapes, relate_shapes
 from lakeward.operators.geo.proximity import nearest_shapes, shapes_within_reach
+from lakeward.operators.geo.tagging import tag_points, tag_shapes
 from lakeward.operators.stacking import small_table
 from lakeward.plans.zones import reading
 from lakeward.workspace import materialize
@@ -23,6 +24,7 @@ from tests.support.tables import box, multipolygon, polygon, wavy_circle
 
 # Shapes are written in units of 1024 m, which keeps whole coordinates exact and on cell borders.
 UNIT = 1024
+PROBES = list(product(np.arange(-6, 9, 0.49), [0.02, 0.12, 0.3, 5]))
 
 
 def table_of(spark, texts, key):
@@ -100,6 +102,34 @@ def test_points_inside_and_nearest_shapes(spark, mixed, any_size):
     assert_rows(nearest_shapes(points, index_shapes(shapes, ["id"], "outline", 500)), nearest)
 
 
+def test_every_row_is_tagged_once_with_the_shapes_it_meets(spark, mixed, any_size):
+    texts, shapes = mixed
+    index = index_shapes(shapes, ["id"], "outline")
+    borders = list(map(border_of, texts))
+
+    def tags(distances):
+        met = np.flatnonzero(np.array(distances) == 0).tolist()
+        return min(met, default=None), len(met)
+
+    probes = [polygon(box(x, x / 2, x + side, x / 2 + side)) for x, side in PROBES]
+    tagged = tag_shapes(table_of(spark, probes, "probe"), "outline", index).drop("outline")
+    assert sorted(tagged.collect()) == [
+        (at, *tags([geometry.distance_between(border_of(probe), other) for other in borders]))
+        for at, probe in enumerate(probes)
+    ]
+
+    places = np.random.default_rng(7).uniform(-6e3, 9e3, (500, 2)).repeat(2, axis=0)
+    away = np.stack([geometry.distances(places, border) for border in borders], axis=1)
+    tagged = tag_points(small_table(spark, places.tolist(), "x double, y double"), index)
+    assert sorted(tagged.collect()) == sorted((*xy, *tags(row)) for xy, row in zip(places, away))
+
+
+def test_rows_are_not_shuffled_to_look_up_a_small_index(spark, mixed):
+    points = spark.range(10).selectExpr("double(id) AS x", "0D AS y")
+    plan = plan_of(tag_points(points, index_shapes(mixed[1], ["id"], "outline")))
+    assert "BroadcastHashJoin" in plan and "Exchange" not in plan.partition("Range")[0]
+
+
 def test_long_outlines_are_cut_into_small_pieces(spark):
     shapes = table_of(spark, [polygon(wavy_circle(0, 0, 50, 20_000))], "id")
     pieces = index_shapes(shapes, ["id"], "outline").rows
@@ -126,7 +156,8 @@ def test_a_crowd_of_shapes_is_clustered_without_listing_its_pairs(spark):
 def test_covered_area_counts_overlaps_once_and_leaves_holes_out(spark):
     covers = [polygon(box(0, 0, 4, 4), box(1, 1, 2, 2)), *[polygon(box(3, 0, 6, 4)[::-1])] * 3]
     targets = [polygon(box(-9, -9, 9, 9)), polygon(box(0, 0, 9, 1.5)), polygon(box(7, 7, 8, 8))]
-    covered = covered_area(table_of(spark, covers, "i"), table_of(spark, targets, "j"), "j", "outline", 25)
+    sides = table_of(spark, covers, "i"), table_of(spark, targets, "j")
+    covered = covered_area(*sides, "j", "outline", 25)
     found = [area / UNIT**2 for _, area in sorted(covered.collect())]
     assert found == pytest.approx([23, 8.5, 0], rel=0.002)
 

@@ -78,6 +78,8 @@ def test_random_shapes_on_a_small_lattice_agree_with_brute_force(spark):
         assert shape.usable == (row.repaired is not None), text
         if shape.usable:
             assert_repaired(shape, row.repaired)
+        if shape.is_valid:
+            assert geometry.parse(row.repaired).polygons == shape.polygons
 
     again = judged_and_repaired(spark, {row.repaired for row in rows.values()})
     assert all(row.is_valid and row.repaired == text for text, row in again.items())
@@ -97,7 +99,7 @@ def test_thinning_never_breaks_a_shape(spark):
 def test_buffers_keep_their_distance_around_any_form(spark):
     dice = random.Random(3)
     texts = [lattice_shape(dice, dice.choice([1e-6, 0.001, 0.006, 0.02])) for _ in range(120)]
-    texts += [polygon(wavy_circle(2, 46, 0.03, 500, depth=0.6)), polygon(box(2, 46, 2.3, 46.000001))]
+    texts += map(polygon, [wavy_circle(2, 46, 0.03, 500, depth=0.6), box(2, 46, 2.3, 46.000001)])
     zones = reading.with_projected(parsed(spark, texts)).where("size(shape) > 0")
     for row in measures.with_derived_shapes(zones).select("geom_wkt", "buffer_wkt").collect():
         assert_buffer(geometry.parse(row.geom_wkt), row.buffer_wkt)

@@ -1,9 +1,18 @@
 """Commits, time travel and merges."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 
-from lakeward.operators.merge import MergeRule, MergeStats, any_differs, merge_into, prepare_merge
+from lakeward.operators.merge import (
+    MergeRule,
+    MergeStats,
+    any_differs,
+    merge_into,
+    merge_rows,
+    prepare_merge,
+)
 from lakeward.operators.stacking import small_table
 from lakeward.sources.quarantine import Quarantine
 from lakeward.sources.versioned import (
@@ -12,7 +21,8 @@ from lakeward.sources.versioned import (
     VersionedTable,
     last_commits,
 )
-from tests.support.compare import UUID, tuples
+from tests.support.compare import UUID, plan_of, tuples
+from tests.support.settings import session_settings
 
 SCHEMA = "code string, amount int"
 UPSERT = MergeRule(("code",), any_differs("amount"))
@@ -90,6 +100,20 @@ def test_merge_tells_what_happened_to_each_row(table, rows, any_size):
     assert table.snapshot().total_records == 6
 
 
+def test_a_merge_can_be_previewed_without_a_table(rows):
+    preview = merge_rows(rows(("a", 1), ("b", 1)), rows(("b", 2), ("c", 3)), UPSERT)
+    assert tuples(preview) == [("a", 1, "keep"), ("b", 2, "update"), ("c", 3, "insert")]
+
+
+def test_a_small_delivery_does_not_shuffle_a_large_table(spark, table, rows):
+    table.append(rows(("a", 1), ("a", 2), ("b", 1), (None, 1)))
+    incoming, rule = rows(("a", 2), ("c", 3), (None, 4)), replace(UPSERT, match_nulls=True)
+    with session_settings(spark, {"spark.lakeward.smallInputBytes": "0"}):
+        merged = merge_rows(table.read(), incoming, rule)
+    assert "SortMergeJoin" not in plan_of(merged)
+    assert tuples(merged) == tuples(merge_rows(table.read(), incoming, rule))
+
+
 def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(
     spark, tmp_path, rows, as_if_large
 ):
@@ -130,6 +154,6 @@ def test_a_clone_leaves_its_source_alone(spark, tmp_path, rows):
 
 def test_a_quarantine_holds_each_row_once(spark, tmp_path, rows):
     quarantine = Quarantine(spark, tmp_path, SCHEMA, "amount")
-    for batch in ([("a", 1)], [("a", 1), ("a", 2)]):
+    for batch in ([(None, 1)], [(None, 1), ("a", 2)], [("b", 2)]):
         assert quarantine.add(rows(*batch).selectExpr("*", "'why' AS reason")) == 1
-    assert tuples(quarantine.read()) == [("a", 1, "why"), ("a", 2, "why")]
+    assert tuples(quarantine.read()) == [("a", 2, "why"), ("b", 2, "why"), (None, 1, "why")]
