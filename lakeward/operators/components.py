@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.operators.joins import lookup
-from lakeward.workspace import materialize
+from lakeward.workspace import materialize, materialize_measured
 
 # The helpers below travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,11 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = roots.groupBy("node").agg(
             F.min("root").alias("component"), (F.min("root") != F.max("root")).alias("disputed")
         )
-        labels = materialize(labels, "components")
+        labels, found = materialize_measured(labels, "components", disputes=F.count_if("disputed"))
         passes.append(labels.drop("disputed"))
-        disputed = labels.where("disputed")
-        if disputed.isEmpty():
+        if not found["disputes"]:
             break
+        disputed = labels.where("disputed")
         rivals = lookup(roots, disputed, ["node"]).where(F.col("root") != F.col("component"))
         links = rivals.select("component", "root").distinct().toDF("a", "b")
 

@@ -1,6 +1,6 @@
 """One row per key, chosen by a stated rule.
 
-Both operators are aggregations rather than windows, so each task reduces its own rows before
+The operators are aggregations rather than windows, so each task reduces its own rows before
 the shuffle and a key with very many rows costs no more than any other.
 """
 
@@ -23,6 +23,19 @@ def keep_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(rows, keys, F.min(F.struct(*ranking, *others)))
 
 
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows; computing them fails if two have the same key."""
+    others = [name for name in rows.columns if name not in keys]
+    message = F.concat(F.lit("several incoming rows have the key "), F.to_json(F.struct(*keys)))
+    is_alone = F.when(F.count("*") == 1, True).otherwise(F.raise_error(message))
+    only = F.first(F.struct(*others)).alias("_kept")
+    return _unpacked(rows.groupBy(*keys).agg(only, is_alone.alias("_alone")).where("_alone"), rows)
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], kept: Column) -> DataFrame:
-    grouped = rows.groupBy(*keys).agg(kept.alias("_kept"))
-    return grouped.select(*(name if name in keys else f"_kept.{name}" for name in rows.columns))
+    return _unpacked(rows.groupBy(*keys).agg(kept.alias("_kept")), rows)
+
+
+def _unpacked(grouped: DataFrame, like: DataFrame) -> DataFrame:
+    keys = grouped.columns
+    return grouped.select(*(name if name in keys else f"_kept.{name}" for name in like.columns))

@@ -1,6 +1,6 @@
 """MERGE as an outer join: update matched rows, insert new keys, keep everything else."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import any_of
 from lakeward.functions.sql import identifier
-from lakeward.operators.dedup import keep_latest
+from lakeward.operators.dedup import keep_latest, require_unique
 from lakeward.operators.joins import balanced_join, lookup, new_keys
 from lakeward.operators.sizing import fits_broadcast, is_small, scanned_bytes
 from lakeward.sources.filesystem import plain_path
-from lakeward.sources.versioned import Draft, Progress, Snapshot, VersionedTable
+from lakeward.sources.versioned import Draft, Paths, Progress, Snapshot, VersionedTable
 from lakeward.workspace import materialize
 
 ACTIONS = ("insert", "update", "unchanged", "keep")
@@ -68,7 +68,7 @@ class Merge:
 
     table: VersionedTable
     draft: Draft
-    replaced_files: Sequence[str]
+    untouched: Paths
 
     @property
     def stats(self) -> MergeStats:
@@ -80,16 +80,15 @@ class Merge:
         """Publish the result as one version. A merge without incoming rows leaves the table be."""
         stats = self.stats
         if stats.inserts + stats.updates + stats.unchanged:
-            rewritten = self.draft.counts["rows"] - stats.inserts
-            self.table.commit(self.draft, "merge", self.replaced_files, rewritten, progress)
+            untouched_rows = stats.rows_after - self.draft.counts["rows"]
+            self.table.commit(self.draft, "merge", self.untouched, untouched_rows, progress)
         return self
 
     def rows(self) -> DataFrame:
         """The whole table after the merge, with the ``merge_action`` that each row met."""
         base = self.draft.base
-        untouched = sorted(set(base.files) - set(self.replaced_files))
-        kept = self.table.read_files(base, untouched).withColumn("merge_action", F.lit("keep"))
-        return self.table.read_files(base, self.draft.files, "merge_action string").union(kept)
+        kept = self.table.read_part(base, self.untouched).withColumn("merge_action", F.lit("keep"))
+        return self.table.read_part(base, self.draft.paths, "merge_action string").union(kept)
 
 
 def merge_into(
@@ -98,7 +97,7 @@ def merge_into(
     """Merge ``incoming`` as one commit, unless the batch in ``progress`` is stored already."""
     base = table.snapshot()
     if base.includes(progress):
-        return Merge(table, Draft(base, [], {}), [])
+        return Merge(table, Draft(base, {}, {}), base.paths)
     return prepare_merge(table, incoming, rule).commit(progress)
 
 
@@ -108,14 +107,15 @@ def prepare_merge(table: VersionedTable, incoming: DataFrame, rule: MergeRule) -
     Where that may spare some of a big table, only files that hold an incoming key are rewritten.
     """
     base = table.snapshot()
-    files, stored = base.files, table.read_files(base, base.files)
+    stored, untouched = table.read_part(base, base.paths), {}
     incoming = _one_row_per_key(incoming, rule)
     if _may_spare_files(base, stored, incoming):
         incoming = materialize(incoming, "merge-incoming")
         files = _files_with_keys(stored, incoming, rule)
-        stored = table.read_files(base, files)
+        stored, untouched = table.read_part(base, files), table.paths_without(base, files)
     counters = (F.count_if(F.col("merge_action") == name).alias(name) for name in ACTIONS)
-    return Merge(table, table.write_draft(base, _merged(stored, incoming, rule), *counters), files)
+    draft = table.write_draft(base, _merged(stored, incoming, rule), *counters)
+    return Merge(table, draft, untouched)
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
@@ -173,15 +173,7 @@ def _merged_column(name: str, kind: str, rule: MergeRule) -> str:
 def _one_row_per_key(incoming: DataFrame, rule: MergeRule) -> DataFrame:
     if rule.latest_by:
         return keep_latest(incoming, rule.keys, rule.latest_by)
-    others = (F.first(name).alias(name) for name in incoming.columns if name not in rule.keys)
-    key = F.to_json(F.struct(*rule.keys))
-    message = F.concat(F.lit("several incoming rows have the key "), key)
-    return (
-        incoming.groupBy(*rule.keys)
-        .agg(F.count("*").alias("_copies"), *others)
-        .where(F.when(F.col("_copies") == 1, True).otherwise(F.raise_error(message)))
-        .drop("_copies")
-    )
+    return require_unique(incoming, rule.keys)
 
 
 def _keys_typed_as(stored: DataFrame, rule: MergeRule) -> list[Column]:
@@ -189,7 +181,7 @@ def _keys_typed_as(stored: DataFrame, rule: MergeRule) -> list[Column]:
 
 
 def _may_spare_files(base: Snapshot, stored: DataFrame, incoming: DataFrame) -> bool:
-    if len(base.files) < 2 or is_small(stored):
+    if base.nb_files < 2 or is_small(stored):
         return False
     return bool(base.partition_by) or scanned_bytes(incoming) < _BULK_SHARE * scanned_bytes(stored)
 

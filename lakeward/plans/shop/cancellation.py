@@ -14,10 +14,14 @@ from lakeward.functions.dates import midnight
 from lakeward.functions.expressions import sum_or_zero
 from lakeward.functions.money import is_finite
 from lakeward.operators.joins import lookup
+from lakeward.operators.stacking import small_table
 from lakeward.plans.shop.tables import Shop, is_cancelled
-from lakeward.workspace import materialize
+from lakeward.workspace import materialize, materialize_measured
 
-_NOT_FEATURES = ("order_id", "order_date", "cancelled")
+_FEATURES = ["log_amount", "country", "category", "account_age"]
+_UNKNOWN = "unknown"
+# Amounts count by their logarithm relative to a usual one, in steps of this size.
+_USUAL_AMOUNT, _AMOUNT_STEP = 500.0, 0.25
 # From this age on, an account counts as established.
 _ESTABLISHED_MONTHS = 6
 # Hashing keeps the model this size however many countries and categories there are.
@@ -44,22 +48,26 @@ def order_features(shop: Shop) -> DataFrame:
     products = shop.products.select("product_id", "category")
     joined = lookup(orders, customers, ["customer_id"], "left")
     joined = lookup(joined, products, ["product_id"], "left", keys_from=orders)
-    return joined.select(*_NOT_FEATURES, *_features())
+    return joined.select("order_id", "order_date", "cancelled", *_features())
 
 
 def train(features: DataFrame, model_path: str) -> None:
-    """Learn from the labelled rows of ``order_features`` and save the model to a new folder."""
-    label = F.col("cancelled").cast("double")
-    labelled = features.where(label.isNotNull()).withColumn("label", label)
-    size = labelled.count()
-    if not size:
-        raise ValueError("there are no labelled orders to learn from")
-    inputs = [name for name in features.columns if name not in _NOT_FEATURES]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
+    """Learn from the labelled rows of ``order_features`` and save the model to a new folder.
+
+    Orders with equal features become one weighted row. The orders are so read once, and the many
+    passes of the fit cost the same however long the history is.
+    """
+    label = F.col("cancelled").cast("double").alias("label")
+    seen = features.where(F.isnotnull("cancelled")).groupBy(*_FEATURES, label).count()
+    # One blank order of either outcome gives an answer even where nothing is known.
+    blanks = [(0.0, _UNKNOWN, _UNKNOWN, _UNKNOWN, outcome, 1) for outcome in (0.0, 1.0)]
+    examples = seen.union(small_table(features.sparkSession, blanks, seen.schema.toDDL()))
+    stored, size = materialize_measured(examples, "examples", orders=F.sum("count"))
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        family="binomial", regParam=_PRIOR_STRENGTH / size, maxIter=30, tol=1e-4
+        weightCol="count", regParam=_PRIOR_STRENGTH / size["orders"], maxIter=30, tol=1e-4
     )
-    Pipeline(stages=[hasher, regression]).fit(labelled).save(model_path)
+    Pipeline(stages=[hasher, regression]).fit(stored).save(model_path)
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
@@ -71,10 +79,10 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
 
 def train_and_score(shop: Shop, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the orders before ``cutoff`` and score those from then on."""
-    features = materialize(order_features(shop), "order-features")
+    features = order_features(shop)
     is_earlier = F.col("order_date") < midnight(cutoff)
     train(features.where(is_earlier), model_path)
-    return score(features.where(~is_earlier), model_path)
+    return materialize(score(features.where(~is_earlier), model_path), "scores")
 
 
 def evaluate(scored: DataFrame) -> ModelQuality:
@@ -103,15 +111,12 @@ def evaluate(scored: DataFrame) -> ModelQuality:
 def _features() -> list[Column]:
     """What the model may know about an order. None of it is null, and none of it is the status."""
     amount = F.abs(F.coalesce("total_amount", F.col("quantity") * F.col("unit_price")))
-    log_amount = F.when(is_finite(amount), F.log1p(amount))
+    steps = F.when(is_finite(amount), F.rint(F.ln((1 + amount) / _USUAL_AMOUNT) / _AMOUNT_STEP))
     months = F.floor(F.datediff("order_date", "created_at") / 30)
     account_age = F.when(months >= 0, F.least(months, F.lit(_ESTABLISHED_MONTHS))).cast("string")
-    unknown = F.lit("unknown")
     return [
-        F.zeroifnull(log_amount).alias("log_amount"),
-        log_amount.isNull().cast("double").alias("amount_unknown"),
-        F.ln(F.greatest("quantity", F.lit(1))).alias("log_quantity"),
-        F.coalesce(F.upper("country"), unknown).alias("country"),
-        F.coalesce(F.upper("category"), unknown).alias("category"),
-        F.coalesce(account_age, unknown).alias("account_age"),
+        (F.zeroifnull(steps) * _AMOUNT_STEP).alias("log_amount"),
+        F.coalesce("country", F.lit(_UNKNOWN)).alias("country"),
+        F.coalesce("category", F.lit(_UNKNOWN)).alias("category"),
+        F.coalesce(account_age, F.lit(_UNKNOWN)).alias("account_age"),
     ]

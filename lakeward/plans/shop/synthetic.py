@@ -48,9 +48,10 @@ class _Dice:
         seconds = self.whole_number(label, 0, int((end - start).total_seconds()) - 1)
         return F.timestamp_add("SECOND", seconds, midnight(start))
 
-    def word(self, label: str, syllables: int) -> Column:
-        parts = (self.choice(f"{label} {at}", _SYLLABLES) for at in range(syllables))
-        return F.initcap(F.concat(*parts))
+    def word(self, label: str, syllables: int, capital: bool = True) -> Column:
+        openings = [syllable.title() for syllable in _SYLLABLES] if capital else _SYLLABLES
+        rest = (self.choice(f"{label} {at}", _SYLLABLES) for at in range(1, syllables))
+        return F.concat(self.choice(label, openings), *rest)
 
 
 def generate_shop(
@@ -68,11 +69,11 @@ def generate_shop(
 
 
 def _customers(numbers: DataFrame, dice: _Dice) -> DataFrame:
-    names = {"first_name": dice.word("first_name", 2), "last_name": dice.word("last_name", 3)}
-    mailbox = F.lower(F.concat_ws(".", *names, "id"))
-    return numbers.withColumns(names).select(
+    names = {"first_name": 2, "last_name": 3}
+    mailbox = F.concat_ws(".", *(dice.word(*name, capital=False) for name in names.items()), "id")
+    return numbers.select(
         F.col("id").alias("customer_id"),
-        *names,
+        *(dice.word(name, syllables).alias(name) for name, syllables in names.items()),
         F.concat(mailbox, F.lit("@example.com")).alias("email"),
         dice.choice("country", _COUNTRIES).alias("country"),
         dice.word("city", 3).alias("city"),

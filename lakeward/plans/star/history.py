@@ -122,10 +122,10 @@ def measure_steps(warehouse: StarWarehouse, steps: Sequence[Step]) -> DataFrame:
 
 
 def _row_changes(warehouse: StarWarehouse, steps: Sequence[Step]) -> DataFrame:
-    """All steps in one join. Files that both versions share hold no change and are not read."""
+    """All steps in one join. What both versions share holds no change and is not read."""
 
     def rows(step: Step, version: Snapshot, other: Snapshot) -> DataFrame:
-        own = warehouse.tables[step.table].read_files(version, version.files_not_in(other))
+        own = warehouse.tables[step.table].read_part(version, version.paths_not_in(other))
         return own.select(
             F.lit(step.table.name).alias("table_name"),
             F.lit(step.number).alias("step"),

@@ -54,8 +54,8 @@ class TransactionLedger:
         """
         newest = self.transactions.snapshot()
         counted = self.monthly.snapshot().progress.get("transactions", 0)
-        if files := newest.files_of_partitions_grown_since(self.transactions.snapshot(counted)):
-            totals = monthly_totals(self.transactions.read_files(newest, files))
+        if months := newest.partitions_grown_since(self.transactions.snapshot(counted)):
+            totals = monthly_totals(self.transactions.read_part(newest, months))
             merge_into(self.monthly, totals, MONTHLY_UPSERT, {"transactions": newest.version})
 
 

@@ -1,8 +1,8 @@
 """Parquet tables whose loads are all-or-nothing and whose earlier versions stay readable.
 
 Spark writes each load to a folder of its own. The load takes effect when a small JSON snapshot,
-which lists the table's files, is published under the next version number. Files that no snapshot
-lists, such as those of a run that stopped half way, are never read. Nothing is ever deleted.
+which lists the table's folders, is published under the next version number. Files that no snapshot
+covers, such as those of a run that stopped half way, are never read. Nothing is ever deleted.
 
 Two writers racing for one version are told apart wherever renaming is atomic. On a store where
 it is not, give each table a single writer.
@@ -12,6 +12,7 @@ import json
 import secrets
 import time
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -26,7 +27,10 @@ from lakeward.sources.filesystem import FileSystem, plain_path
 
 # The number of the last batch that each named writer has committed.
 Progress = Mapping[str, int]
+# Folders with their number of files. Single files are listed only where part of a folder is meant.
+Paths = Mapping[str, int]
 
+_DRAFT = "draft_id="
 _HISTORY_SCHEMA = (
     "version int, snapshot_id bigint, committed_at bigint, operation string, files_added bigint, "
     "files_deleted bigint, records_added bigint, total_records bigint"
@@ -47,7 +51,7 @@ class Snapshot:
 
     schema: str
     partition_by: Sequence[str] = ()
-    files: Sequence[str] = field(default=(), repr=False)
+    paths: Paths = field(default_factory=dict, repr=False)
     progress: Progress = field(default_factory=dict)
     version: int = 0
     snapshot_id: int = 0
@@ -58,13 +62,17 @@ class Snapshot:
     records_added: int = 0
     total_records: int = 0
 
-    def files_not_in(self, other: "Snapshot") -> list[str]:
-        return sorted(set(self.files) - set(other.files))
+    @property
+    def nb_files(self) -> int:
+        return sum(self.paths.values())
 
-    def files_of_partitions_grown_since(self, earlier: "Snapshot") -> list[str]:
-        """All files, old and new, of the partitions that have a file which ``earlier`` lacks."""
-        grown = set(map(self._partition_of, self.files_not_in(earlier)))
-        return [file for file in self.files if self._partition_of(file) in grown]
+    def paths_not_in(self, other: "Snapshot") -> list[str]:
+        return [path for path in self.paths if path not in other.paths]
+
+    def partitions_grown_since(self, earlier: "Snapshot") -> list[str]:
+        """All paths, old and new, of the partitions that have one which ``earlier`` lacks."""
+        grown = set(map(_partition_of, self.paths_not_in(earlier)))
+        return [path for path in self.paths if _partition_of(path) in grown]
 
     def includes(self, progress: Progress | None) -> bool:
         """Whether the batch that ``progress`` names has been committed already."""
@@ -72,16 +80,13 @@ class Snapshot:
             self.progress.get(writer, -1) >= batch for writer, batch in progress.items()
         )
 
-    def _partition_of(self, file: str) -> tuple[str, ...]:
-        return tuple(file.split("/")[-1 - len(self.partition_by) : -1])
-
 
 @dataclass(frozen=True)
 class Draft:
     """Files written on top of ``base`` that no reader can see yet."""
 
     base: Snapshot
-    files: Sequence[str]
+    paths: Paths
     counts: Mapping[str, int]
 
 
@@ -107,9 +112,9 @@ class VersionedTable:
         """Start as a copy of unpartitioned Parquet files, which are shared and never changed."""
         if not self.exists():
             rows = self.spark.read.schema(schema).parquet(parquet_path)
-            files = [plain_path(uri) for uri in rows.inputFiles()]
+            files = dict.fromkeys(_files_of(rows), 1)
             self._publish(
-                Snapshot(schema, files=files, operation="clone", total_records=rows.count())
+                Snapshot(schema, paths=files, operation="clone", total_records=rows.count())
             )
         return self
 
@@ -125,7 +130,7 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version; later commits do not affect the returned DataFrame."""
         snapshot = self.snapshot(version)
-        return self.read_files(snapshot, snapshot.files)
+        return self.read_part(snapshot, snapshot.paths)
 
     def read_snapshot(self, snapshot_id: int) -> DataFrame:
         """The rows as they were after the commit that ``history`` lists under ``snapshot_id``."""
@@ -134,16 +139,23 @@ class VersionedTable:
             raise UnknownVersionError(f"{self.path} has no snapshot {snapshot_id}")
         return self.read(commit.version)
 
-    def read_files(self, snapshot: Snapshot, files: Sequence[str], extra: str = "") -> DataFrame:
-        """Some files of a version. ``extra`` declares columns written beside the table's own."""
+    def read_part(self, snapshot: Snapshot, paths: Collection[str], extra: str = "") -> DataFrame:
+        """Some folders or files. ``extra`` declares columns written beside the table's own."""
         schema = StructType.fromDDL(f"{snapshot.schema}, {extra}" if extra else snapshot.schema)
         reader = self.spark.read.schema(schema)
-        if not files:
+        if not paths:
             return reader.parquet().limit(0)
         if snapshot.partition_by:
-            partitioned = reader.option("basePath", f"{self.path}/data").parquet(*files)
+            partitioned = reader.option("basePath", f"{self.path}/data").parquet(*paths)
             return partitioned.select(*schema.names)
-        return reader.parquet(*files)
+        return reader.parquet(*paths)
+
+    def paths_without(self, snapshot: Snapshot, files: Collection[str]) -> Paths:
+        """What is left of a version without some of its ``files``."""
+        broken = snapshot.paths.keys() & {*files, *map(_folder_of, files)}
+        whole = {path: count for path, count in snapshot.paths.items() if path not in broken}
+        remaining = set(_files_of(self.read_part(snapshot, broken))).difference(files)
+        return whole | dict.fromkeys(sorted(remaining), 1)
 
     def history(self) -> DataFrame:
         """The summary of every commit."""
@@ -171,45 +183,45 @@ class VersionedTable:
         """Make ``rows`` the whole content of the next version and return their number."""
         base = self.snapshot()
         draft = self._write_conformed(base, rows)
-        return self.commit(draft, "overwrite", base.files, base.total_records).total_records
+        return self.commit(draft, "overwrite", {}, 0).total_records
 
     def write_draft(self, base: Snapshot, rows: DataFrame, *counters: Column) -> Draft:
         """Write ``rows`` without publishing them, counting them and ``counters`` on the way.
 
         Counting happens in the writing stage, where Spark accepts each task's result only once.
         """
-        folder = f"{self.path}/data/draft_id={uuid.uuid4()}"
+        folder = f"{self.path}/data/{_DRAFT}{uuid.uuid4()}"
         counts = Observation()
         clustered = cluster_for_writing(rows, base.partition_by)
         clustered.observe(counts, F.count("*").alias("rows"), *counters).write.parquet(
             folder, partitionBy=list(base.partition_by), compression="snappy"
         )
         if not counts.get["rows"]:
-            return Draft(base, [], counts.get)
-        written = self.spark.read.schema(base.schema).parquet(folder).inputFiles()
-        return Draft(base, sorted(map(plain_path, written)), counts.get)
+            return Draft(base, {}, counts.get)
+        written = _files_of(self.spark.read.schema(base.schema).parquet(folder))
+        return Draft(base, Counter(map(_folder_of, written)), counts.get)
 
     def commit(
         self,
         draft: Draft,
         operation: str,
-        replaced_files: Collection[str] = (),
-        replaced_records: int = 0,
+        kept: Paths,
+        kept_records: int,
         progress: Progress | None = None,
     ) -> Snapshot:
-        """Publish ``draft`` as the version after its base, in place of ``replaced_files``."""
-        base, replaced = draft.base, set(replaced_files)
+        """Publish ``draft``, with what is ``kept`` of its base, as the version after that base."""
+        base = draft.base
         return self._publish(
             replace(
                 base,
                 version=base.version + 1,
                 operation=operation,
-                files=[*(file for file in base.files if file not in replaced), *draft.files],
+                paths={**kept, **draft.paths},
                 progress={**base.progress, **(progress or {})},
-                files_added=len(draft.files),
-                files_deleted=len(replaced),
+                files_added=sum(draft.paths.values()),
+                files_deleted=base.nb_files - sum(kept.values()),
                 records_added=draft.counts["rows"],
-                total_records=base.total_records - replaced_records + draft.counts["rows"],
+                total_records=kept_records + draft.counts["rows"],
             )
         )
 
@@ -218,7 +230,7 @@ class VersionedTable:
 
     def _commit_append(self, draft: Draft, progress: Progress | None = None) -> int:
         if draft.counts["rows"]:
-            self.commit(draft, "append", progress=progress)
+            self.commit(draft, "append", draft.base.paths, draft.base.total_records, progress)
         return draft.counts["rows"]
 
     def _publish(self, snapshot: Snapshot) -> Snapshot:
@@ -246,3 +258,16 @@ def last_commits(table: VersionedTable, count: int = 5) -> DataFrame:
     """The newest ``count`` loads of a table, newest first; its creation is not a load."""
     loads = table.history().where("version > 0").withColumnRenamed("version", "commit_no")
     return loads.orderBy(F.desc("commit_no")).limit(count)
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return sorted(map(plain_path, rows.inputFiles()))
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
+
+
+def _partition_of(path: str) -> tuple[str, ...]:
+    _, *names = path.rpartition(_DRAFT)[2].split("/")
+    return tuple(name for name in names if "=" in name)

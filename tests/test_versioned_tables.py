@@ -120,11 +120,21 @@ def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(
     table = VersionedTable(spark, tmp_path).create_if_missing(SCHEMA, ["code"])
     table.append(rows(("a b/c%", 1), ("kept", 1), (None, 1)))
     merge_into(table, rows(("a b/c%", 2), (None, 3)), MergeRule(("code",), match_nulls=True))
-    (shared,) = set(table.snapshot(1).files) & set(table.snapshot(2).files)
+    (shared,) = set(table.read(1).inputFiles()) & set(table.read(2).inputFiles())
     assert "code=kept" in shared
     assert dict(table.read().collect()) == {"a b/c%": 2, "kept": 1, None: 3}
 
 
+def test_a_merge_may_rewrite_part_of_a_folder(spark, table, rows, as_if_large):
+    table.append(spark.range(4000, numPartitions=4).selectExpr("string(id) AS code", "0 AS amount"))
+    for code in ("5", "1005"):
+        merge_into(table, rows((code, 1)), UPSERT)
+        assert table.snapshot().files_deleted == 1
+    assert len(set(table.read(1).inputFiles()) & set(table.read().inputFiles())) == 2
+    totals = table.read().selectExpr("count(*)", "count(DISTINCT code)", "sum(amount)").first()
+    assert totals == (table.snapshot().total_records, 4000, 2)
+
+
 def test_surrogate_keys_are_issued_once(spark, tmp_path, rows):
     table = VersionedTable(spark, tmp_path).create_if_missing(f"pk string, {SCHEMA}")
     rule = MergeRule(("code",), surrogate_key="pk")
