@@ -28,7 +28,7 @@ def cluster_shapes(rows: DataFrame, shape: str, distance: float) -> DataFrame:
     # Two cells adjoin exactly when they share a corner, so a cell only has to tie its own four.
     placed = rows.withColumn("cluster", corner(0, 0))
     ties = placed.select("cluster", F.explode(F.array(corner(0, 1), corner(1, 0), corner(1, 1))))
-    grouped = relabel(placed, "cluster", connected_components(ties.toDF("a", "b")))
+    grouped = relabel(placed, "cluster", connected_components(ties.toDF("a", "b").distinct()))
 
     outlines = grouped.select("cluster", shape).distinct()
     index = index_shapes(outlines, ["cluster"], shape, distance / 2)
