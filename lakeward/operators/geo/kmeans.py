@@ -2,9 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import reusable
 from lakeward.functions.plane import Point
 from lakeward.operators.stacking import small_table
 from lakeward.workspace import materialize
@@ -74,21 +75,31 @@ def _grid_means(places: DataFrame, per_side: int) -> tuple[int, list[Centre]]:
 
 
 def _by_nearest(places: DataFrame, centres: list[Centre]) -> GroupedData:
-    """The places by ``nearest`` centre, the first among equals, with offset and ``error``."""
-    x, y, nearest = F.col("x"), F.col("y"), F.col("nearest")
-    squares = F.array(*(Point(x - east, y - north).squared_length for east, north in centres))
+    """The places by ``nearest`` centre, the first among equals, with ``offset`` and ``error``."""
     xs, ys = (F.lit(list(axis)) for axis in zip(*centres))
     return (
-        places.withColumn("squares", squares)
+        places.withColumns({"xs": xs, "ys": ys})
+        .withColumn("squares", _squared_distances(len(centres)))
         .withColumn("error", F.array_min("squares"))
         .withColumn("nearest", F.array_position("squares", F.col("error")).cast("int") - 1)
-        .withColumns({"dx": x - xs[nearest], "dy": y - ys[nearest]})
+        .withColumn("offset", _offset(F.col("nearest")).packed())
         .groupBy("nearest")
     )
 
 
+@reusable
+def _squared_distances(nb_centres: int) -> Column:
+    return F.array(*(_offset(centre).squared_length for centre in range(nb_centres)))
+
+
+def _offset(centre: Column | int) -> Point:
+    return Point.named() - Point(F.col("xs")[centre], F.col("ys")[centre])
+
+
 def _clusters(places: DataFrame, centres: list[Centre]) -> list[_Cluster]:
-    sums = _by_nearest(places, centres).agg(F.count("*"), F.sum("error"), F.avg("dx"), F.avg("dy"))
+    sums = _by_nearest(places, centres).agg(
+        F.count("*"), F.sum("error"), F.avg("offset.x"), F.avg("offset.y")
+    )
     return sorted(_Cluster(centres[nearest], *totals) for nearest, *totals in sums.collect())
 
 

@@ -13,7 +13,7 @@ from lakeward.operators.joins import balanced_join, lookup, new_keys
 from lakeward.operators.sizing import fits_broadcast, is_small, scanned_bytes
 from lakeward.sources.filesystem import plain_path
 from lakeward.sources.versioned import Draft, Paths, Progress, Snapshot, VersionedTable
-from lakeward.workspace import materialize
+from lakeward.workspace import materialize, scratch_scope
 
 ACTIONS = ("insert", "update", "unchanged", "keep")
 STATS_SCHEMA = (
@@ -101,6 +101,7 @@ def merge_into(
     return prepare_merge(table, incoming, rule).commit(progress)
 
 
+@scratch_scope()
 def prepare_merge(table: VersionedTable, incoming: DataFrame, rule: MergeRule) -> Merge:
     """Write the files of a merge without committing them.
 

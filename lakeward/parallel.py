@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,5 +17,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=_MOST_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

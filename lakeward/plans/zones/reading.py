@@ -7,7 +7,7 @@ which is the repaired shape in metres.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.shapes import convert, points_of
@@ -18,6 +18,7 @@ from lakeward.operators.columns import compute
 from lakeward.operators.dedup import keep_latest
 from lakeward.operators.geo.repair import repair
 from lakeward.operators.sizing import spread
+from lakeward.operators.stacking import small_table
 from lakeward.plans.zones.settings import DEFAULTS, ZoneSettings
 from lakeward.sources.datasets import ZONES
 from lakeward.sources.quarantine import Quarantine
@@ -30,6 +31,7 @@ def parsed(rows: DataFrame) -> DataFrame:
 
 
 def readable(rows: DataFrame) -> DataFrame:
+    """The rows whose text parses, with their ``written`` shape."""
     return parsed(rows).where(F.isnotnull("written"))
 
 
@@ -44,6 +46,7 @@ def with_projected(rows: DataFrame, settings: ZoneSettings = DEFAULTS) -> DataFr
 
 
 def usable(rows: DataFrame, settings: ZoneSettings = DEFAULTS) -> DataFrame:
+    """The rows whose shape has area, with all three shape columns."""
     return with_projected(readable(rows), settings).where(has_area())
 
 
@@ -71,6 +74,7 @@ def sift_usable(deliveries: DataFrame, quarantine: Quarantine, need_code: bool =
 
 
 def zone_quarantine(spark: SparkSession, path: str) -> Quarantine:
+    """The table at ``path`` for delivered zones that a load leaves out."""
     return Quarantine(spark, path, ZONES.schema, "row_seq")
 
 
@@ -96,10 +100,13 @@ def take_in(deliveries: DataFrame, path: str) -> Intake:
     }
     is_accepted = F.col("verdict") == "ok"
     counted = judged.withColumns({n: F.when(is_accepted, F.size(of)) for n, of in parts.items()})
-    counted.write.partitionBy("verdict").parquet(path)
-    stored = deliveries.sparkSession.read.schema(counted.schema).parquet(path)
-    found = stored.agg(F.lit("some_readable").alias("test"), F.count("written").alias("valeur"))
-    return Intake(stored.select(*counted.columns), found.select("*", verdict(F.col("valeur") > 0)))
+    spark, found = deliveries.sparkSession, Observation()
+    counted.observe(found, F.count("written").alias("nb")).write.parquet(
+        path, partitionBy="verdict"
+    )
+    stored = spark.read.schema(counted.schema).parquet(path).select(*counted.columns)
+    report = small_table(spark, [("some_readable", found.get["nb"])], "test string, valeur bigint")
+    return Intake(stored, report.select("*", verdict(F.col("valeur") > 0)))
 
 
 def _rejection(need_code: bool = True) -> Column:

@@ -30,13 +30,6 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a uniquely named folder that goes away when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
-        return path
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -59,3 +52,18 @@ class FileSystem:
         finally:
             stream.close()
         self.publish(draft, path)
+
+
+class ScratchFolder(FileSystem):
+    """A new, uniquely named folder in ``parent``, gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        self._fs.delete(self._own, True)
+        self._fs.cancelDeleteOnExit(self._own)

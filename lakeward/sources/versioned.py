@@ -121,10 +121,10 @@ class VersionedTable:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or the newest."""
         if version is not None:
-            return self._load(self._snapshot_path(version))
-        if self._newest is None or self._fs.exists(self._snapshot_path(self._newest.version + 1)):
-            published = self._fs.glob(f"{self.path}/snapshots/[0-9]*.json")
-            self._newest = self._load(max(published, default=self._snapshot_path(0)))
+            return self._load(version)
+        newest = self._last_version_from(self._newest.version if self._newest else 0)
+        if self._newest is None or self._newest.version < newest:
+            self._newest = self._load(newest)
         return self._newest
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -157,9 +157,10 @@ class VersionedTable:
         remaining = set(_files_of(self.read_part(snapshot, broken))).difference(files)
         return whole | dict.fromkeys(sorted(remaining), 1)
 
-    def history(self) -> DataFrame:
-        """The summary of every commit."""
-        commits = self.spark.read.schema(_HISTORY_SCHEMA).json(f"{self.path}/snapshots")
+    def history(self, since: int = 0) -> DataFrame:
+        """The summary of every commit from version ``since`` on."""
+        files = [self._snapshot_path(at) for at in range(since, self.snapshot().version + 1)]
+        commits = self.spark.read.schema(_HISTORY_SCHEMA).json(files)
         return commits.withColumn("committed_at", F.timestamp_micros("committed_at"))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
@@ -245,9 +246,18 @@ class VersionedTable:
         self._newest = stamped
         return stamped
 
-    def _load(self, path: str) -> Snapshot:
+    def _last_version_from(self, known: int) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        stride = 1
+        while stride:
+            found = self._fs.exists(self._snapshot_path(known + stride))
+            known, stride = (known + stride, 2 * stride) if found else (known, stride // 2)
+        return known
+
+    def _load(self, version: int) -> Snapshot:
+        path = self._snapshot_path(version)
         if not self._fs.exists(path):
-            raise UnknownVersionError(f"no such table version: {path}")
+            raise UnknownVersionError(f"{self.path} has no version {version}")
         return Snapshot(**json.loads(self._fs.read_text(path)))
 
     def _snapshot_path(self, version: int) -> str:
@@ -256,8 +266,8 @@ class VersionedTable:
 
 def last_commits(table: VersionedTable, count: int = 5) -> DataFrame:
     """The newest ``count`` loads of a table, newest first; its creation is not a load."""
-    loads = table.history().where("version > 0").withColumnRenamed("version", "commit_no")
-    return loads.orderBy(F.desc("commit_no")).limit(count)
+    loads = table.history(since=max(table.snapshot().version - count, 0) + 1)
+    return loads.withColumnRenamed("version", "commit_no").orderBy(F.desc("commit_no")).limit(count)
 
 
 def _files_of(rows: DataFrame) -> list[str]:

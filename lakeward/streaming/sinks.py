@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakeward.operators.merge import MergeRule, merge_into
 from lakeward.sources.versioned import Progress, VersionedTable
+from lakeward.workspace import scratch_scope
 
 # Spark names the running query in this property. The id lasts as long as the checkpoint does.
 _QUERY_ID = "sql.streaming.queryId"
@@ -22,7 +23,8 @@ def for_each_batch(
     """Call ``load`` with each micro-batch and the progress that its commits should record."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        load(batch, {batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID): batch_id})
+        with scratch_scope():
+            load(batch, {batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID): batch_id})
 
     return stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(run)
 

@@ -1,12 +1,14 @@
 """Intermediate results on shared storage, where they outlive the executor that made them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakeward.sources.files import store_parquet
-from lakeward.sources.filesystem import FileSystem
+from lakeward.sources.filesystem import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -14,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # about the memory that a broadcast of them would take.
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on one of its own."""
@@ -28,9 +32,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh shared folder that lasts as long as the application."""
-    root = shared_root(spark)
-    return FileSystem(spark, root).make_temporary_folder(root, purpose)
+    """A fresh shared folder that lasts as long as the application, or the ``scratch_scope``."""
+    folder = ScratchFolder(spark, shared_root(spark), purpose)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders made inside this block when it ends, so that a stream piles up none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,8 @@ TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "sf0.001,awkward").split(",")
 # With this set, every query takes the paths meant for big inputs, whatever the size of its own.
 ALWAYS_LARGE = bool(os.environ.get("TEST_AS_IF_LARGE"))
 
+_QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +27,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Many short jobs: compiling quickly pays more than compiling well.
+            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

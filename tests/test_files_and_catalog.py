@@ -8,7 +8,6 @@ from lakeward.operators.stacking import small_table
 from lakeward.sources import catalog, files
 from lakeward.sources.catalog import AddedPartitions, ExternalTable
 from lakeward.sources.inventory import file_inventory, list_files
-from lakeward.workspace import CHECKPOINT_SETTING, materialize
 from tests.support.compare import tuples
 
 SCHEMA = "id int, year int"
@@ -109,9 +108,3 @@ def test_dropping_is_repeatable_and_never_deletes_data(spark, table):
     with pytest.raises(ValueError, match="would delete"):
         catalog.drop_schema(spark, table.schema_name)
     assert spark.read.parquet(table.location).count() == 2
-
-
-def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
-    stored = materialize(rows((1, 2)), "example")
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(root.removeprefix("file:") in path for path in stored.inputFiles())

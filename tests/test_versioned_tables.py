@@ -17,6 +17,7 @@ from lakeward.operators.stacking import small_table
 from lakeward.sources.quarantine import Quarantine
 from lakeward.sources.versioned import (
     ConcurrentCommitError,
+    Draft,
     UnknownVersionError,
     VersionedTable,
     last_commits,
@@ -50,6 +51,14 @@ def test_every_version_stays_readable(table, rows):
     assert tuples(table.read_snapshot(previous.snapshot_id)) == [("a", 1), ("b", 2)]
 
 
+def test_a_reader_finds_the_newest_of_many_versions(spark, table):
+    early_reader = VersionedTable(spark, table.path)
+    for version in range(1, 12):
+        table.commit(Draft(table.snapshot(), {}, {"rows": 0}), "append", {}, 0)
+        assert VersionedTable(spark, table.path).snapshot().version == version
+        assert version % 5 or early_reader.snapshot().version == version
+
+
 def test_unknown_versions_are_refused(spark, table, tmp_path):
     for read in (lambda: table.read(1), lambda: table.read_snapshot(-1)):
         with pytest.raises(UnknownVersionError):
