@@ -1,4 +1,4 @@
-"""The batch jobs on the command line. The exit status is 1 if a job's checks failed."""
+"""The jobs on the command line. The exit status is 1 if a job's checks failed."""
 
 import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
@@ -22,16 +22,28 @@ from lakeward.plans.zones.load import ZoneStore, load_gated, load_staged, load_u
 from lakeward.plans.zones.regions import rough_regions
 from lakeward.plans.zones.settings import DEFAULTS, ZoneSettings
 from lakeward.session import build_session
+from lakeward.sources import datasets
 from lakeward.sources.catalog import read_source
 from lakeward.sources.files import FORMATS
 from lakeward.sources.inventory import file_inventory
 from lakeward.sources.versioned import VersionedTable, last_commits
+from lakeward.streaming import jobs
+from lakeward.streaming.replay import read_inbox
 
 log = logging.getLogger(__name__)
 
 ZONE_LOADS = {"gated": load_gated, "staged": load_staged, "unchecked": load_unchecked}
+STREAM_INPUTS = {
+    "transactions": datasets.TRANSACTIONS,
+    "ingest": datasets.TRANSACTIONS,
+    "sales": datasets.ORDERS,
+    "star": datasets.STAR_EXTRACT,
+    "zones": datasets.ZONES,
+    "points": datasets.POINTS,
+}
 
 _SOURCE = "a table name, a SELECT query or the path of Parquet files"
+_REGIONS = f"{_SOURCE}; without it, rough boxes of five French regions"
 _SHOWN_ROWS = 100
 
 
@@ -91,8 +103,7 @@ def _audit_star(spark: SparkSession, options: Namespace) -> None:
 def _load_zones(spark: SparkSession, options: Namespace) -> None:
     """Enrich deliveries of zones and merge them into the zone table."""
     settings = ZoneSettings(options.crs, options.buffer, options.tolerance, Extent(*options.extent))
-    regions = read_source(spark, options.regions) if options.regions else rough_regions(spark)
-    store = ZoneStore(spark, options.root, options.table)
+    store, regions = ZoneStore(spark, options.root, options.table), _regions(spark, options)
     result = ZONE_LOADS[options.mode](store, _deliveries(spark, options.zones), regions, settings)
     _show("deliveries", result.report)
     if not result.success:
@@ -104,6 +115,27 @@ def _load_points(spark: SparkSession, options: Namespace) -> None:
     load_points(spark, options.points, options.target, options.source_crs, options.target_crs)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a result current from the Parquet folders that are moved into an inbox."""
+    rows = read_inbox(spark, options.inbox, STREAM_INPUTS[options.subject].schema)
+    table = VersionedTable(spark, options.target)
+    match options.subject:
+        case "transactions":
+            writer = jobs.clean_transactions(rows, TransactionLedger(spark, options.target))
+        case "ingest":
+            writer = jobs.watch_ingest(rows, table)
+        case "sales":
+            writer = jobs.track_sales(rows, read_source(spark, options.products), table)
+        case "star":
+            writer = jobs.load_star(rows, StarWarehouse(spark, options.target))
+        case "zones":
+            writer = jobs.upsert_zones(rows, _regions(spark, options), table)
+        case "points":
+            writer = jobs.count_points(rows, _regions(spark, options), table)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Show a versioned table's last commits, its files and a few rows."""
     table = VersionedTable(spark, options.table)
@@ -118,6 +150,10 @@ def _deliveries(spark: SparkSession, source: str) -> DataFrame:
     return as_deliveries(read_source(spark, source))
 
 
+def _regions(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_source(spark, options.regions) if options.regions else rough_regions(spark)
+
+
 def _show(title: str, report: DataFrame) -> None:
     print(title)
     report.show(_SHOWN_ROWS, truncate=False)
@@ -125,11 +161,11 @@ def _show(title: str, report: DataFrame) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("lakeward", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
 
     def job(name: str, run: Callable[[SparkSession, Namespace], None]) -> Callable:
         texts = {"help": run.__doc__, "description": run.__doc__}
-        own = jobs.add_parser(name, formatter_class=ArgumentDefaultsHelpFormatter, **texts)
+        own = commands.add_parser(name, formatter_class=ArgumentDefaultsHelpFormatter, **texts)
         own.set_defaults(run=run)
         return own.add_argument
 
@@ -166,7 +202,7 @@ def _parser() -> ArgumentParser:
     add = job("load-zones", _load_zones)
     add("zones", help=_SOURCE)
     add("root", help="the folder of the zone table and its side tables")
-    add("--regions", help=f"{_SOURCE}; without it, rough boxes of five French regions")
+    add("--regions", help=_REGIONS)
     add("--mode", choices=ZONE_LOADS, default="gated", help="check before, after or not at all")
     add("--table", default="dest_geo", help="the name of the zone table")
     add("--crs", default=DEFAULTS.metric_crs, help="the metric system to measure in")
@@ -180,6 +216,14 @@ def _parser() -> ArgumentParser:
     add("--source-crs", default="EPSG:4326", help="the system of longitude and latitude")
     add("--target-crs", default="EPSG:3857", help="the system to project to")
 
+    add = job("stream", _stream)
+    add("subject", choices=STREAM_INPUTS, help="what arrives; 'ingest' only counts transactions")
+    add("inbox", help="the folder to watch")
+    add("target", help="the folder of the result and of the stream's checkpoint")
+    add("--every", help="an interval such as '1 minute'; without it, stop once all is read")
+    add("--products", default="shop.products", help=f"for sales: {_SOURCE}")
+    add("--regions", help=f"for zones and points: {_REGIONS}")
+
     add = job("inspect", _inspect)
     add("table", help="the folder of the table")
     add("--version", type=int, help="an earlier version to look at")

@@ -16,10 +16,12 @@ class ColumnGroup:
 
     @classmethod
     def of(cls, struct: Column) -> Self:
+        """The fields of a struct column."""
         return cls(*(struct[field.name] for field in fields(cls)))
 
     @classmethod
     def named(cls, prefix: str = "") -> Self:
+        """The columns of a table whose names begin with ``prefix``."""
         return cls(*(F.col(prefix + field.name) for field in fields(cls)))
 
     def columns(self) -> dict[str, Column]:
@@ -124,6 +126,7 @@ class Edge(ColumnGroup):
         return self.direction.cross(point - self.tail)
 
     def holds(self, point: Point) -> Column:
+        """The point lies exactly on the edge."""
         return (self.turn(point) == 0) & self.box.overlaps(point.box)
 
     def opposes(self, other: "Edge") -> Column:
@@ -165,6 +168,7 @@ class Edge(ColumnGroup):
         )
 
     def squared_distance(self, other: "Edge") -> Column:
+        """Between the nearest points of the two edges."""
         from_ends = [self.squared_distance_to(end) for end in (other.tail, other.head)]
         from_ends += [other.squared_distance_to(end) for end in (self.tail, self.head)]
         return F.when(self.crosses(other), 0.0).otherwise(F.least(*from_ends))

@@ -45,6 +45,7 @@ def convert(shape: ColumnOrName, steps: Steps) -> Column:
 
 
 def points_of(shape: ColumnOrName) -> Column:
+    """All points of a shape as one array, closing points included."""
     return F.flatten(F.flatten(shape))
 
 

@@ -42,6 +42,7 @@ def parse_shape(text: ColumnOrName) -> Column:
 
 
 def is_multipolygon(text: ColumnOrName) -> Column:
+    """Whether the text names its type as MULTIPOLYGON, however many polygons follow."""
     return as_column(text).rlike(r"(?i)\A\s*MULTI")
 
 

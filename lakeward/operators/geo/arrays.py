@@ -30,6 +30,7 @@ def pack(points: np.ndarray, sizes: Sequence[Sequence[int]]) -> pa.Array:
 
 
 def pack_shapes(shapes: Sequence[Polygons]) -> pa.Array:
+    """An Arrow array of shapes whose rings are NumPy arrays."""
     polygons = [polygon for shape in shapes for polygon in shape]
     rings = [ring for polygon in polygons for ring in polygon]
     sizes = [list(map(len, level)) for level in (shapes, polygons, rings)]

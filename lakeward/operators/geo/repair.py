@@ -23,6 +23,9 @@ from lakeward.operators.geo import arrays
 Point = tuple[int, int]
 Edge = tuple[Point, Point]
 
+# Rounding a crossing to the grid can make a hair-thin sliver cross anew, so results are rechecked.
+_RECHECKS = 8
+
 
 def repair(shape: str) -> Column:
     """The column ``shape``, in degrees, made valid: as it is if it was, empty if it has no area."""
@@ -37,6 +40,7 @@ def mend_invalid(shapes: pa.Array) -> dict[int, arrays.Polygons]:
     tails = np.flatnonzero((position[1:] > 0) & (points[1:] != points[:-1]))
     edges, shape = points[tails[:, None] + [0, 1]], shape_of_ring[ring[tails]]
 
+    # A single ring without contacts is valid. Any other shape has to be walked.
     is_one_ring = np.bincount(shape_of_ring)[shape] == 1
     contacts = {at: [] for at in np.setdiff1d(shape_of_ring, shape[is_one_ring]).tolist()}
     for a, b in _contacts(edges, shape, arrays.along_ring(ring[tails], 1)):
@@ -48,6 +52,11 @@ def mend_invalid(shapes: pa.Array) -> dict[int, arrays.Polygons]:
 
 def _replacements(shapes: pa.Array) -> pa.Array:
     mended = mend_invalid(shapes)
+    unsure = list(mended)
+    for _ in range(_RECHECKS):
+        again = mend_invalid(arrays.pack_shapes([mended[at] for at in unsure]))
+        unsure = [unsure[at] for at in again]
+        mended.update(zip(unsure, again.values()))
     places = dict(zip(mended, count()))
     wanted = pa.array(map(places.get, range(len(shapes))), pa.int64())
     return arrays.pack_shapes(list(mended.values())).take(wanted)

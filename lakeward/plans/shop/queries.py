@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.operators.stacking import union_labelled
 from lakeward.parallel import run_together
 from lakeward.plans.shop import cancellation, reports
 from lakeward.plans.shop.audit import audit_orders
@@ -14,7 +15,8 @@ from lakeward.plans.shop.lake import REPORT_YEAR, ShopLake, load_lake
 from lakeward.plans.shop.synthetic import generate_shop
 from lakeward.plans.shop.tables import read_shop
 from lakeward.sources.datasets import CUSTOMERS, ORDERS
-from lakeward.sources.files import read_files, write_files
+from lakeward.sources.files import read_files, write_quoted_csv
+from lakeward.sources.inventory import read_profile
 from lakeward.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -72,6 +74,12 @@ def orders_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_orders(read_shop(spark, data_dir))
 
 
+def shop_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each input has and how they spread over tasks, to spot a lopsided delivery."""
+    tables = read_shop(spark, data_dir)._asdict()
+    return union_labelled("table_name", {name: read_profile(rows) for name, rows in tables.items()})
+
+
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each category's revenue trend leads in the three months after the last order."""
     return forecast_category_revenue(read_shop(spark, data_dir))
@@ -117,7 +125,7 @@ def generate_shop_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the customers as CSV and load the files into a typed table, every value intact."""
     path = f"{new_folder(spark, 'csv')}/customers"
-    write_files(CUSTOMERS.read(spark, data_dir), path, "csv")
+    write_quoted_csv(CUSTOMERS.read(spark, data_dir), path)
     return materialize(read_files(spark, path, "csv", CUSTOMERS.schema), "customers")
 
 

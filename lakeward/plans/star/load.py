@@ -78,6 +78,7 @@ class StarWarehouse:
     def merge_dimension(
         self, extract: DataFrame, dimension: StarTable, progress: Progress | None = None
     ) -> Merge:
+        """Merge what the extract says about one dimension, as one commit."""
         incoming = dimension_rows(extract, dimension)
         return merge_into(self.tables[dimension], incoming, dimension.merge_rule, progress)
 

@@ -25,6 +25,7 @@ class StarTable:
 
     @property
     def links(self) -> tuple[str, ...]:
+        """The foreign key columns."""
         return tuple(dimension.foreign_key for dimension in self.dimensions)
 
     @property
@@ -57,4 +58,5 @@ Star = Mapping[StarTable, DataFrame]
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star as it lies in a data folder."""
     return {table: table.dataset.read(spark, data_dir) for table in TABLES}

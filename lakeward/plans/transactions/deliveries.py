@@ -13,10 +13,12 @@ Period = Callable[[Column], Column]
 
 
 def by_month(day: Column) -> Column:
+    """Calendar months."""
     return F.trunc(day, "month")
 
 
 def by_half_month(day: Column) -> Column:
+    """Days 1 to 15, and the rest of the month."""
     return F.date_add(by_month(day), F.when(F.day(day) > 15, 15).otherwise(0))
 
 

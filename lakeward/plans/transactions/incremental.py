@@ -78,12 +78,14 @@ class FolderLoader:
         return folders
 
     def pending(self, pattern: str = "date=*") -> list[str]:
+        """The folders that match ``pattern`` and are not recorded as done, oldest first."""
         entries = self._fs.glob(f"{self._journal}/run-*.json")
         done = {name for entry in entries for name in json.loads(self._fs.read_text(entry))}
         arrived = list_dated_folders(self.ledger.spark, self.raw_root, pattern)
         return [name for name in arrived if name not in done]
 
     def load(self, folders: Sequence[str]) -> None:
+        """Add the folders to the ledger. Doing so twice is harmless."""
         spark = self.ledger.spark
         raw = read_folders(spark, self.raw_root, folders, TRANSACTIONS.schema, self.file_format)
         added = self.ledger.add(raw)
@@ -91,5 +93,6 @@ class FolderLoader:
         log.info("%d folders brought %d new transactions", len(folders), added)
 
     def mark_done(self, folders: Sequence[str]) -> None:
+        """Record the folders, so that no later run reads them again."""
         entry = f"{self._journal}/run-{uuid.uuid4().hex}.json"
         self._fs.publish_text(entry, json.dumps(list(folders)))

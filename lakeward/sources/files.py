@@ -1,9 +1,9 @@
 """Plain files: raw CSV, JSON and Parquet, dated folders and partitioned Parquet tables."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,29 @@ def write_files(
     )
 
 
+def write_quoted_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV files, each with a header, in which all text is quoted and a null is not.
+
+    Spark's own writer quotes either nulls as well or only the text that needs it.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    def line(fields: Iterable[Column]) -> Column:
+        return F.array_join(F.array(*fields), ",", null_replacement="")
+
+    header = line(quoted(F.lit(name)) for name in rows.columns)
+    values = line(
+        quoted(rows[name]) if kind == "string" else rows[name].cast("string")
+        for name, kind in rows.dtypes
+    )
+    # The lower 33 bits of this id count the rows of a task, and each task writes one file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    lines = rows.select(F.concat_ws("\n", F.when(opens_file, header), values))
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+
+
 def store_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:

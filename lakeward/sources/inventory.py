@@ -23,6 +23,16 @@ def data_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stored.groupBy(*by, *file).agg(F.count("*").alias("nb_rows"))
 
 
+def read_profile(stored: DataFrame) -> DataFrame:
+    """One row on how a table is read: its rows, the partitions that hold any, and the fullest."""
+    per_partition = stored.groupBy(F.spark_partition_id()).count()
+    return per_partition.agg(
+        sum_or_zero("count").alias("nb_rows"),
+        F.count("*").alias("nb_partitions"),
+        F.max("count").alias("largest_partition_rows"),
+    )
+
+
 def file_inventory(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The totals of ``data_files``, for each partition if ``by`` names the partition columns."""
     return (

@@ -41,6 +41,13 @@ def test_the_file_listing_matches_the_disk(spark, awkward_dir):
         assert path.stat().st_size == row.bytes
 
 
+def test_the_input_profile_accounts_for_every_row(spark, data_dir):
+    profile = queries.shop_input_profile(spark, data_dir).fillna(0).collect()
+    assert sorted(row.table_name for row in profile) == ["customers", "orders", "products"]
+    for name, rows, partitions, largest in profile:
+        assert largest <= rows == len(tables.read(data_dir, f"shop_{name}")) <= partitions * largest
+
+
 def test_forecast_equals_a_fit_over_the_full_calendar(spark, data_dir, duck):
     expected = duck(plain_sql.CATEGORY_REVENUE_FORECAST)
     largest = max((abs(row["forecast"]) for row in expected), default=1)

@@ -3,10 +3,11 @@
 import pytest
 
 from lakeward.cli import main
+from lakeward.operators.stacking import small_table
 from lakeward.sources.datasets import POINTS, STAR_EXTRACT, TRANSACTIONS
-from lakeward.sources.files import write_dated_folders
+from lakeward.sources.files import write_dated_folders, write_files
 from lakeward.sources.versioned import VersionedTable
-from tests.support.compare import assert_rows, dicts
+from tests.support.compare import assert_rows, dicts, tuples
 from tests.support.tables import box, polygon
 
 
@@ -56,6 +57,14 @@ def test_zones_are_measured_and_checked_where_the_settings_say(spark, run, tmp_p
     assert (zone.crs_calcul, round(zone.aire_km2, 2)) == ("EPSG:32631", 1.23)
 
 
+def test_a_stream_takes_in_what_has_arrived_and_stops(spark, run, tmp_path):
+    inbox, target = tmp_path / "inbox", tmp_path / "counts"
+    for number, place in enumerate([(2.35, 48.85), (-4.0, 48.2)]):
+        write_files(small_table(spark, [(1, "a", *place)], POINTS.schema), f"{inbox}/{number}")
+    assert run("stream", "points", inbox, target) == 0
+    assert tuples(VersionedTable(spark, target).read()) == [(0, "11", 1), (None, None, 1)]
+
+
 def test_points_are_appended_and_their_table_inspected(spark, run, tmp_path, awkward_dir, capsys):
     for _ in range(2):
         assert run("load-points", POINTS.path(awkward_dir), tmp_path) == 0

@@ -9,6 +9,7 @@ from lakeward.sources import catalog, files
 from lakeward.sources.catalog import AddedPartitions, ExternalTable
 from lakeward.sources.inventory import file_inventory, list_files
 from tests.support.compare import tuples
+from tests.support.tables import TEXTS
 
 SCHEMA = "id int, year int"
 
@@ -37,6 +38,21 @@ def test_csv_from_elsewhere_is_read_with_its_header_checked(spark, tmp_path):
         files.read_files(spark, str(path), "csv", "topic string, detail string").collect()
 
 
+def test_every_exported_csv_file_has_a_header_and_quotes_all_text(spark, tmp_path):
+    notes = spark.range(3, numPartitions=3).selectExpr("id", """array('a"b', '', NULL)[id] AS s""")
+    files.write_quoted_csv(notes, str(tmp_path / "notes"))
+    written = [path.read_text() for path in sorted(tmp_path.glob("notes/part-*"))]
+    assert written == [f'"id","s"\n{line}\n' for line in ('0,"a""b"', '1,""', "2,")]
+
+
+@pytest.mark.parametrize("file_format", files.FORMATS)
+def test_any_text_survives_every_format(spark, tmp_path, file_format):
+    schema, path = "id int, note string", str(tmp_path / "notes")
+    files.write_files(small_table(spark, enumerate(TEXTS), schema), path, file_format)
+    read = files.read_files(spark, path, file_format, schema)
+    assert sorted(read.collect()) == list(enumerate(TEXTS))
+
+
 def test_unexpected_columns_and_formats_are_refused(spark, rows):
     with pytest.raises(ValueError, match="expected columns"):
         files.conform(rows(), "id int, month int")

@@ -85,6 +85,17 @@ def test_random_shapes_on_a_small_lattice_agree_with_brute_force(spark):
     assert all(row.is_valid and row.repaired == text for text, row in again.items())
 
 
+def test_slivers_thinner_than_the_grid_come_out_valid(spark):
+    dice = random.Random(4)
+
+    def sliver():
+        slope, steps = dice.uniform(-2, 2), [dice.uniform(0, 0.003) for _ in range(9)]
+        return f"POLYGON (({', '.join(f'{2 + t} {46 + slope * t}' for t in [*steps, steps[0]])}))"
+
+    for row in judged_and_repaired(spark, [sliver() for _ in range(100)]).values():
+        assert row.repaired is None or geometry.parse(row.repaired).is_valid, row.geom_wkt
+
+
 def test_thinning_never_breaks_a_shape(spark):
     dice = random.Random(2)
     bulge = [(2, 46), (2.001, 46), (2.001, 46.001), (2.0005, 46.00108), (2, 46.001)]
