@@ -70,8 +70,8 @@ def signed_area(ring: Column) -> Column:
 
     The triangles fan out from its first point; whole map coordinates would lose the centimetres.
     """
-    pivot = Point.of(ring[0])
-    return array_sum(map_edges(ring, lambda edge: edge.turn(pivot))) / 2
+    triangles = let(ring[0], lambda pivot: map_edges(ring, lambda edge: edge.turn(Point.of(pivot))))
+    return array_sum(triangles) / 2
 
 
 @reusable
@@ -89,7 +89,7 @@ def area(shape: ColumnOrName) -> Column:
     """The area of a valid shape, whichever way its rings run."""
 
     def share(ring: Column, position: Column) -> Column:
-        return F.when(position == 0, 1.0).otherwise(-1.0) * F.abs(signed_area(ring))
+        return _weight(position) * F.abs(signed_area(ring))
 
     return array_sum(F.flatten(map_rings(shape, share)))
 
@@ -103,17 +103,33 @@ def perimeter(shape: ColumnOrName) -> Column:
 @reusable
 def centroid(shape: ColumnOrName) -> Column:
     """The centre of mass of a valid shape as a point; null if it has no polygon."""
-    pivot = Point.of(as_column(shape)[0][0][0])
 
     def triangle(edge: Edge) -> Column:
-        tail, head = edge.tail - pivot, edge.head - pivot
-        return record(mass=edge.turn(pivot), x=tail.x + head.x, y=tail.y + head.y)
+        mass = edge.tail.cross(edge.head)
+        return record(mass=mass, x=mass * (edge.x1 + edge.x2), y=mass * (edge.y1 + edge.y2))
 
-    def balance(triangles: Column) -> Column:
-        def offset(axis: str) -> Column:
-            moment = array_sum(F.transform(triangles, lambda part: part["mass"] * part[axis]))
-            return F.try_divide(moment, 3 * array_sum(triangles["mass"]))
+    def balance(pivot: Column) -> Column:
+        def moments(ring: Column, position: Column) -> Column:
+            def totals(triangles: Column) -> Column:
+                sums = {name: array_sum(triangles[name]) for name in ("mass", "x", "y")}
+                return record(weight=_weight(position), **sums)
 
-        return record(x=pivot.x + offset("x"), y=pivot.y + offset("y"))
+            spokes = F.transform(ring, lambda point: (Point.of(point) - Point.of(pivot)).packed())
+            return let(let(spokes, lambda fan: map_edges(fan, triangle)), totals)
 
-    return F.when(F.size(shape) > 0, let(map_all_edges(oriented(shape), triangle), balance))
+        def centre(rings: Column) -> Column:
+            def total(name: str) -> Column:
+                signed = F.transform(rings, lambda r: r["weight"] * F.sign(r["mass"]) * r[name])
+                return array_sum(signed)
+
+            x, y = (pivot[axis] + F.try_divide(total(axis), 3 * total("mass")) for axis in "xy")
+            return record(x=x, y=y)
+
+        return let(F.flatten(map_rings(shape, moments)), centre)
+
+    return F.when(F.size(shape) > 0, let(as_column(shape)[0][0][0], balance))
+
+
+def _weight(position: Column) -> Column:
+    """A shell adds to its polygon and a hole takes away."""
+    return F.when(position == 0, 1.0).otherwise(-1.0)

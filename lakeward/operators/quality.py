@@ -4,7 +4,7 @@ Each probe returns the offending keys or rows in full. Whatever is only looked u
 distinct values first, so repeated keys never multiply the work beyond the size of the answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from lakeward.functions.expressions import any_of, differs, record, sum_or_zero
 from lakeward.functions.text import is_blank
 from lakeward.operators.joins import lookup
+from lakeward.operators.sizing import is_small
 from lakeward.operators.stacking import union_labelled
+from lakeward.workspace import materialize
 
 MAX_TEXT_LENGTH = 255
 
@@ -79,25 +81,43 @@ def long_values(
     return lengths.unpivot(list(ids), list(columns), "column_name", "lg").where(F.col("lg") > limit)
 
 
+def differing_pairs(
+    source: DataFrame,
+    stored: DataFrame,
+    key: str,
+    compared: Mapping[str, str],
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Each source row with each stored row that has its key but not all of its values.
+
+    ``compared`` maps source columns to stored ones, and null equals only null. A source row is
+    compared once with each distinct set of values, and meets the rows that hold a set only if it
+    differs from them. Many copies that agree so cost no more than one. ``keys_from`` is as in
+    ``balanced_join``.
+    """
+    variant = [key, *compared.values()]
+    paired = lookup(source, stored.select(*variant).distinct(), [key], keys_from=keys_from)
+    wrong = paired.where(any_of(differs(sent, held) for sent, held in compared.items()))
+    if not is_small(wrong):
+        # Looking for its hot keys would otherwise run the joins before it a second time.
+        wrong = materialize(wrong, "differences")
+    return lookup(wrong, stored, variant, match_nulls=True)
+
+
 def differing_values(
     source: DataFrame, stored: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """One row per source row, stored row with its key, and column in which the two differ.
+    """``differing_pairs`` on ``columns`` that both sides name alike, one row per difference.
 
-    The columns that are not compared are kept, beside ``column_name``, ``source_value`` and
-    ``stored_value``. Null equals only null. A source row is compared once with each distinct set
-    of values, and meets the rows that hold a set only if it differs from them.
+    The other columns are kept, beside ``column_name``, ``source_value`` and ``stored_value``.
     """
     held = {name: f"_stored_{name}" for name in columns}
-    stored, variant = stored.withColumnsRenamed(held), [key, *held.values()]
-    compared = lookup(source, stored.select(*variant).distinct(), [key])
-    wrong = compared.where(any_of(differs(name, other) for name, other in held.items()))
     sides = (
         record(column_name=F.lit(name), source_value=F.col(name), stored_value=F.col(other))
         for name, other in held.items()
     )
     return (
-        lookup(wrong, stored, variant, match_nulls=True)
+        differing_pairs(source, stored.withColumnsRenamed(held), key, held)
         .select("*", F.inline(F.array(*sides)))
         .where(differs("source_value", "stored_value"))
         .drop(*columns, *held.values())

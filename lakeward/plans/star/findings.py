@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.expressions import any_of, differs, record
+from lakeward.functions.expressions import differs, record
 from lakeward.functions.sketches import combined_estimate, distinct_sketch
 from lakeward.operators import quality
 from lakeward.operators.checks import passing_at_zero
@@ -112,20 +112,25 @@ def dimension_mismatches(extract: DataFrame, star: Star) -> DataFrame:
 def fact_mismatches(extract: DataFrame, star: Star) -> DataFrame:
     """Extract rows whose stored fact has another state, or links to other dimension rows.
 
-    A key that is stored several times gives one line for each of its rows.
+    A key that is stored several times gives one line for each of its rows. Copies of a row are
+    only counted until a difference is found, so the work stays in step with the result.
     """
-    sent = fact_rows(extract).withColumnRenamed("source12", "source12_source")
-    pairs = lookup(sent, star[FACTS].withColumnRenamed("source12", "source12_dest1"), [FACTS.key])
-    flags = {"source12_differs": differs("source12_source", "source12_dest1")}
+    sent_state, stored_state = states = "source12_source", "source12_dest1"
+    linked = sent = fact_rows(extract).withColumnRenamed("source12", sent_state)
+    compared, flags = {sent_state: stored_state}, ["source12_differs"]
     for table in DIMENSIONS:
-        expected = star[table].select(table.key, F.col("pk").alias(f"pk_{table.name}"))
-        pairs = lookup(pairs, expected, [table.key], keys_from=sent)
-        flags[f"{table.foreign_key}_differs"] = differs(table.foreign_key, f"pk_{table.name}")
-    return (
-        pairs.withColumns(flags)
-        .where(any_of(map(F.col, flags)))
-        .select("row_seq", "pk", FACTS.key, "source12_source", "source12_dest1", *flags)
-    )
+        expected = star[table].groupBy(table.key, "pk").count()
+        expected = expected.toDF(table.key, f"pk_{table.name}", f"copies_{table.name}")
+        linked = lookup(linked, expected, [table.key], keys_from=sent)
+        compared[f"pk_{table.name}"] = table.foreign_key
+        flags.append(f"{table.foreign_key}_differs")
+
+    facts = star[FACTS].withColumnRenamed("source12", stored_state)
+    wrong = quality.differing_pairs(linked, facts, FACTS.key, compared, keys_from=sent)
+    for table in DIMENSIONS:
+        wrong = wrong.withColumn("copy", F.explode(F.sequence(F.lit(1), f"copies_{table.name}")))
+    differences = (differs(*pair).alias(flag) for flag, pair in zip(flags, compared.items()))
+    return wrong.select("row_seq", "pk", FACTS.key, *states, *differences)
 
 
 def source_conflicts(extract: DataFrame) -> DataFrame:

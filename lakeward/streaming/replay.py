@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lakeward.sources.files import write_files
 from lakeward.sources.filesystem import FileSystem
 from lakeward.workspace import new_folder
 
@@ -40,7 +39,7 @@ def replay(rows: DataFrame, piece: Column, job: Callable[[DataFrame], DataStream
     root = new_folder(spark, "replay")
     fs = FileSystem(spark, root)
     numbered = rows.withColumn("piece", F.format_string("%06d", piece))
-    write_files(numbered, f"{root}/waiting", partition_by=["piece"])
+    numbered.write.partitionBy("piece").parquet(f"{root}/waiting")
     fs.make_folder(f"{root}/inbox")
     writer = job(read_inbox(spark, f"{root}/inbox", rows.schema)).trigger(availableNow=True)
     for number, folder in enumerate(fs.glob(f"{root}/waiting/piece=*")):

@@ -24,7 +24,8 @@ _QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCache
 def spark(tmp_path_factory):
     session = build_session(
         "tests",
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             # Many short jobs: compiling quickly pays more than compiling well.

@@ -1,8 +1,10 @@
 """Jobs that are cut short at the worst moment and started again."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from lakeward.operators.merge import MergeRule, MergeStats, merge_into
 from lakeward.operators.stacking import small_table
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.star.model import ACCOUNTS, FACTS
@@ -38,6 +40,23 @@ def stop_after_next_commit(table, writer):
             drain(writer)
 
 
+def test_tasks_that_fail_and_run_again_leave_each_row_once(spark, tmp_path):
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    def flaky(rows):
+        return spark.range(rows, numPartitions=2).mapInArrow(fail_at_the_end, "id bigint")
+
+    table = VersionedTable(spark, tmp_path).create_if_missing("pk string, id bigint")
+    assert table.append(flaky(50_000).selectExpr("uuid() AS pk", "id")) == 50_000
+    merge = merge_into(table, flaky(80_000), MergeRule(("id",), surrogate_key="pk"))
+    assert merge.stats == MergeStats(50_000, 80_000, 30_000, 50_000, 0)
+    counts = table.read().selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT pk)")
+    assert counts.first() == (80_000,) * 3
+
+
 def test_a_micro_batch_that_runs_twice_is_added_once(spark, tmp_path):
     schema = "code string, amount bigint"
     table = VersionedTable(spark, tmp_path / "totals").create_if_missing(schema)

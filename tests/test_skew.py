@@ -9,6 +9,10 @@ from lakeward.operators.components import connected_components
 from lakeward.operators.dedup import keep_latest, keep_least
 from lakeward.operators.joins import balanced_join
 from lakeward.operators.stacking import small_table
+from lakeward.plans.star import findings
+from lakeward.plans.star.model import TABLES
+from lakeward.sources.datasets import STAR_EXTRACT
+from lakeward.workspace import materialize
 from tests.support.compare import plan_of, tuples
 
 
@@ -50,6 +54,17 @@ def test_rows_are_reduced_before_they_are_shuffled(skewed):
         assert "partial_" in plan_of(kept).partition("Exchange")[2]
 
 
+def test_copies_that_agree_are_audited_without_forming_their_pairs(spark, any_size):
+    def copies(schema):
+        names = (column.split()[0] for column in schema.split(","))
+        return spark.range(200_000).select(*(F.lit("same").alias(name) for name in names))
+
+    extract = copies(STAR_EXTRACT.schema)
+    star = {table: materialize(copies(table.dataset.schema), "copies") for table in TABLES}
+    assert findings.fact_mismatches(extract, star).isEmpty()
+    assert findings.dimension_mismatches(extract, star).isEmpty()
+
+
 def test_components_of_long_chains_and_big_stars(spark, as_if_large):
     links = [(at, at + 1) for at in range(300)]
     links += [(1000, leaf) for leaf in range(1001, 2000)] + [(5000, 5000), (6000, 6001)] * 2
