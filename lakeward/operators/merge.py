@@ -77,11 +77,16 @@ class Merge:
         return MergeStats(before, before + inserts, inserts, updates, unchanged)
 
     def commit(self, progress: Progress | None = None) -> "Merge":
-        """Publish the result as one version. A merge without incoming rows leaves the table be."""
-        stats = self.stats
-        if stats.inserts + stats.updates + stats.unchanged:
+        """Publish the result as one version, which keeps the old files if no row changed.
+
+        A merge without incoming rows makes no version at all.
+        """
+        stats, base = self.stats, self.draft.base
+        if stats.inserts or stats.updates:
             untouched_rows = stats.rows_after - self.draft.counts["rows"]
             self.table.commit(self.draft, "merge", self.untouched, untouched_rows, progress)
+        elif stats.unchanged:
+            self.table.commit(Draft(base), "merge", base.paths, base.total_records, progress)
         return self
 
     def rows(self) -> DataFrame:
@@ -97,7 +102,7 @@ def merge_into(
     """Merge ``incoming`` as one commit, unless the batch in ``progress`` is stored already."""
     base = table.snapshot()
     if base.includes(progress):
-        return Merge(table, Draft(base, {}, {}), base.paths)
+        return Merge(table, Draft(base), base.paths)
     return prepare_merge(table, incoming, rule).commit(progress)
 
 

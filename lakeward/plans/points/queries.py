@@ -51,7 +51,7 @@ def points_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading in France with the nearest zone within 500 m and its distance."""
-    points = located(POINTS.read(spark, data_dir))
+    points = located(POINTS.read(spark, data_dir)).select("id", "x", "y")
     zones = current_zones(ZONES.read(spark, data_dir))
     tagged = placing.with_nearest_zone(points, zones, DEFAULTS.buffer_metres)
     return tagged.select("id", "code_zone", "distance_m")

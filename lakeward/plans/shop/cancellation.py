@@ -42,13 +42,13 @@ class ModelQuality:
 
 
 def order_features(shop: Shop) -> DataFrame:
-    """One row per dated order, with its features and its ``cancelled`` label."""
-    orders = shop.orders.where(F.isnotnull("order_date")).withColumn("cancelled", is_cancelled())
+    """One row per order, with its features and its ``cancelled`` label."""
+    orders = shop.orders.withColumn("cancelled", is_cancelled())
     customers = shop.customers.select("customer_id", "country", "created_at")
     products = shop.products.select("product_id", "category")
     joined = lookup(orders, customers, ["customer_id"], "left")
     joined = lookup(joined, products, ["product_id"], "left", keys_from=orders)
-    return joined.select("order_id", "order_date", "cancelled", *_features())
+    return joined.select("order_id", "cancelled", *_features())
 
 
 def train(features: DataFrame, model_path: str) -> None:
@@ -79,10 +79,10 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
 
 def train_and_score(shop: Shop, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the orders before ``cutoff`` and score those from then on."""
-    features = order_features(shop)
     is_earlier = F.col("order_date") < midnight(cutoff)
-    train(features.where(is_earlier), model_path)
-    return materialize(score(features.where(~is_earlier), model_path), "scores")
+    earlier, later = (shop._replace(orders=shop.orders.where(c)) for c in (is_earlier, ~is_earlier))
+    train(order_features(earlier), model_path)
+    return materialize(score(order_features(later), model_path), "scores")
 
 
 def evaluate(scored: DataFrame) -> ModelQuality:

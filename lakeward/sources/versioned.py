@@ -86,8 +86,8 @@ class Draft:
     """Files written on top of ``base`` that no reader can see yet."""
 
     base: Snapshot
-    paths: Paths
-    counts: Mapping[str, int]
+    paths: Paths = field(default_factory=dict)
+    counts: Mapping[str, int] = field(default_factory=Counter)
 
 
 class VersionedTable:

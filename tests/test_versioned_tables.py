@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
+from lakeward.operators.changes import change_counts, row_changes
 from lakeward.operators.merge import (
     MergeRule,
     MergeStats,
@@ -54,7 +55,7 @@ def test_every_version_stays_readable(table, rows):
 def test_a_reader_finds_the_newest_of_many_versions(spark, table):
     early_reader = VersionedTable(spark, table.path)
     for version in range(1, 12):
-        table.commit(Draft(table.snapshot(), {}, {"rows": 0}), "append", {}, 0)
+        table.commit(Draft(table.snapshot()), "append", {}, 0)
         assert VersionedTable(spark, table.path).snapshot().version == version
         assert version % 5 or early_reader.snapshot().version == version
 
@@ -74,6 +75,20 @@ def test_empty_input_commits_nothing(table, rows):
     assert table.snapshot().version == 1
 
 
+def test_a_merge_that_changes_nothing_keeps_the_files(table, rows):
+    for _ in range(2):
+        merge_into(table, rows(("a", 1)), UPSERT)
+    assert table.read(2).inputFiles() == table.read(1).inputFiles()
+    assert (table.snapshot().files_added, table.snapshot().total_records) == (0, 1)
+
+
+def test_changes_between_versions_are_told_from_their_rows(rows, any_size):
+    before = rows(("gone", 1), ("gone", 1), ("mixed", 1), ("mixed", 2), ("moved", 1), ("moved", 2))
+    after = rows(("mixed", 1), ("mixed", 2), ("moved", 2), ("moved", 2), ("new", None))
+    counts = change_counts(row_changes(before, after, ["code"]), [], ["code"]).first()
+    assert counts.asDict() == {"updates": 1, "new_pairs": 1, "lost_pairs": 1}
+
+
 def test_a_batch_is_stored_once(table, rows):
     adding = MergeRule(("code",), on_update={"amount": "stored.amount + incoming.amount"})
     for _ in range(2):
