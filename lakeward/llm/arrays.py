@@ -22,6 +22,14 @@ def text_slices(
             yield batch.slice(start, stop - start)
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``texts`` in a row, and the ``bounds`` of each text in them."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
 def bounds(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

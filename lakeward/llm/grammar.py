@@ -70,7 +70,7 @@ def compress(ids: np.ndarray, least_uses: int) -> Grammar:
     sequence = (np.cumsum(present) - 1).astype(np.uint32)[ids]
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(len(alphabet), np.int64)
     while len(sequence) > least_uses:
-        places, numbers, pairs = _pairs_to_replace(sequence, least_uses)
+        places, numbers, pairs = _pairs_to_replace(sequence, len(lengths), least_uses)
         sequence[places] = len(lengths) + numbers
         stays = np.ones(len(sequence), bool)
         stays[places + 1] = False
@@ -82,9 +82,12 @@ def compress(ids: np.ndarray, least_uses: int) -> Grammar:
     return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :], sequence)
 
 
-def _pairs_to_replace(sequence: np.ndarray, least_uses: int) -> tuple[np.ndarray, ...]:
+def _pairs_to_replace(
+    sequence: np.ndarray, symbols: int, least_uses: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of pairs that do not overlap, the number of the new rule at each, and those rules."""
-    pairs = sequence[:-1].astype(np.int64) << 32 | sequence[1:]
+    pairs = sequence[:-1].astype(np.uint32 if symbols < 2**16 else np.uint64) * symbols
+    pairs += sequence[1:]
     ordered = np.sort(pairs)
     reach = least_uses - 1
     frequent, surplus = tally(ordered[reach:][ordered[reach:] == ordered[: len(ordered) - reach]])
@@ -98,7 +101,7 @@ def _pairs_to_replace(sequence: np.ndarray, least_uses: int) -> tuple[np.ndarray
     places = np.flatnonzero((rank >= 0) & (claim[1:-1] > np.maximum(claim[:-2], claim[2:])))
     pays = np.bincount(rank[places], minlength=len(frequent)) >= least_uses
     places = places[pays[rank[places]]]
-    rules = np.stack([frequent[pays] >> 32, frequent[pays] & 0xFFFFFFFF], axis=1)
+    rules = np.stack(np.divmod(frequent[pays], symbols), axis=1)
     return places, (np.cumsum(pays) - 1)[rank[places]], rules.astype(np.uint32)
 
 

@@ -1,8 +1,13 @@
-"""Turning texts into token ids with a vocabulary file of the tokenizers library."""
+"""Turning texts into token ids with a vocabulary file of the tokenizers library.
+
+Many tokenizers fold case, drop white space and never let a token run past the end of a word. A
+text's ids are then those of its words, and each distinct word needs encoding only once, which is
+several times faster. Any other tokenizer is given whole texts.
+"""
 
 import os
-from array import array
-from itertools import chain
+import string
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +15,23 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lakeward.llm.arrays import bounds, spans
+from lakeward.llm.arrays import bounds, spans, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 # Each Python worker remembers the ids of so many words, none longer than so many characters.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
-_SPACING_PROBE = " One two,  three\n\n(four)\t5 six's\r\n"
+_WORDS_PER_CALL = 256
+_PROBE = f" One TWO,  three...\n\n(four)\t56 Seven's é{string.punctuation} x{string.punctuation}\r\n"
+
+_SPACE, _LETTER, _MARK = 1, 2, 3
+_BYTE_KINDS = bytes(
+    _SPACE * (sign in string.whitespace)
+    + _LETTER * (sign in string.ascii_letters)
+    + _MARK * (sign in string.punctuation)
+    for sign in map(chr, range(256))
+)
 
 
 class TextEncoder:
@@ -27,48 +41,81 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._end_id = end_id
-        whole, *words = _ids_of(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_spaces = whole == b"".join(words)
+        self._end = np.array([end_id], ID_TYPE).tobytes()
+        words = _words(pa.array([_PROBE]))[0].to_pylist()
+        self._by_word = _ids(tokenizer, _PROBE) == b"".join(_ids(tokenizer, word) for word in words)
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, _word_ends(tokenizer), {}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, each closed by the end id, and their number per text.
 
-        A null text counts as empty. If the tokenizer drops white space, a text's ids are those of
-        its words, so each distinct word is encoded only once.
+        A null text counts as empty.
         """
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         texts = texts.fill_null("")
-        if self._drops_spaces:
-            split = pc.ascii_split_whitespace(texts)
-            parts, part_ends = split.flatten(), bounds(split.value_lengths().to_numpy())[1:]
-        else:
-            parts, part_ends = texts, np.arange(1, len(texts) + 1)
+        parts, part_ends = _words(texts) if self._by_word else (texts, np.arange(len(texts)) + 1)
         parts = parts.dictionary_encode()
-        encoded = [*self._recall(parts.dictionary.to_pylist()), array("I", [self._end_id]).tobytes()]
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = [*self._recall(distinct), self._end]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        chosen = np.insert(parts.indices.to_numpy(), part_ends, len(encoded) - 1)
-        known = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)
-        ids = known[spans(bounds(sizes)[chosen], sizes[chosen])]
-        text_ends = np.cumsum(sizes[chosen])[part_ends + np.arange(len(texts))]
+        chosen = np.insert(parts.indices.to_numpy().astype(np.intp), part_ends, len(distinct))
+        lengths = sizes[chosen]
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[spans(bounds(sizes)[chosen], lengths)]
+        text_ends = np.cumsum(lengths)[part_ends + np.arange(len(texts))]
         return ids, np.diff(text_ends, prepend=0)
 
     def _recall(self, parts: list[str]) -> list[bytes]:
-        tokenizer, remembered = self._shared.value
+        tokenizer, word_ends, remembered = self._shared.value
         encoded = list(map(remembered.get, parts))
         unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(unknown, _ids_of(tokenizer, [parts[at] for at in unknown])):
-            encoded[at] = ids
-            if len(remembered) < _REMEMBERED_WORDS and len(parts[at]) <= _LONGEST_REMEMBERED:
-                remembered[parts[at]] = ids
+        if self._by_word and word_ends.any():
+            for places in batched((at for at in unknown if parts[at].isalpha()), _WORDS_PER_CALL):
+                together = _ids_per_word(tokenizer, word_ends, [parts[at] for at in places])
+                for at, ids in zip(places, together):
+                    encoded[at] = ids
+        for at in unknown:
+            if encoded[at] is None:
+                encoded[at] = _ids(tokenizer, parts[at])
+        room = unknown[: _REMEMBERED_WORDS - len(remembered)]
+        remembered.update(
+            (parts[at], encoded[at]) for at in room if len(parts[at]) <= _LONGEST_REMEMBERED
+        )
         return encoded
 
 
-def _ids_of(tokenizer: Tokenizer, texts: list[str], at_once: int = 256) -> list[bytes]:
-    encodings = chain.from_iterable(
-        tokenizer.encode_batch_fast(texts[at : at + at_once], add_special_tokens=False)
-        for at in range(0, len(texts), at_once)
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lower-case words, each apart from the punctuation after it, and where each text's words end."""
+    data, edges = utf8_bytes(pc.ascii_lower(texts))
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (kinds[:-1] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    cuts[edges] = True
+    offsets = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)
     )
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    return pc.ascii_rtrim_whitespace(words), offsets.searchsorted(edges[1:])
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks it as the last of a word."""
+    vocabulary = tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    if mark := getattr(tokenizer.model, "end_of_word_suffix", None):
+        ends[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+    return ends
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+def _ids_per_word(tokenizer: Tokenizer, word_ends: np.ndarray, words: list[str]) -> list[bytes]:
+    """Encode many words in one call. Nothing comes back if the tokenizer sees more words in them."""
+    ids = _ids(tokenizer, " ".join(words))
+    stops = (np.flatnonzero(word_ends[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+    if len(stops) != len(words):
+        return []
+    return [ids[start:stop] for start, stop in pairwise([0, *stops.tolist()])]
