@@ -2,10 +2,12 @@
 
 Many tokenizers fold case, drop white space and never let a token run past the end of a word. A
 text's ids are then those of its words, and each distinct word needs encoding only once, which is
-several times faster. Any other tokenizer is given whole texts.
+several times faster. Any other tokenizer is given whole texts, and so is this kind for a text
+that spells out one of its special tokens.
 """
 
 import os
+import re
 import string
 from itertools import batched, pairwise
 
@@ -24,6 +26,8 @@ _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 256
 _PROBE = f" One TWO,  three...\n\n(four)\t56 Seven's é{string.punctuation} x{string.punctuation}\r\n"
+# Whether a letter and its combining accent become one character may depend on the letter's case.
+_ACCENTED = r"[a-z]\p{M}"
 
 _SPACE, _LETTER, _MARK = 1, 2, 3
 _BYTE_KINDS = bytes(
@@ -43,7 +47,9 @@ class TextEncoder:
         tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE).tobytes()
         words = _words(pa.array([_PROBE]))[0].to_pylist()
-        self._by_word = _ids(tokenizer, _PROBE) == b"".join(_ids(tokenizer, word) for word in words)
+        by_word = _ids(tokenizer, _PROBE) == b"".join(_ids(tokenizer, word) for word in words)
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._needs_whole_text = "|".join([_ACCENTED, *map(re.escape, special)]) if by_word else "^"
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         self._shared = spark.sparkContext.broadcast((tokenizer, _word_ends(tokenizer), {}))
 
@@ -53,39 +59,43 @@ class TextEncoder:
         A null text counts as empty.
         """
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        texts = texts.fill_null("")
-        parts, part_ends = _words(texts) if self._by_word else (texts, np.arange(len(texts)) + 1)
-        parts = parts.dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = [*self._recall(distinct), self._end]
+        tokenizer, texts = self._shared.value[0], texts.fill_null("")
+        is_whole = pc.match_substring_regex(texts, self._needs_whole_text, ignore_case=True)
+        words, word_counts = _words(pc.if_else(is_whole, "", texts))
+        words = words.dictionary_encode()
+        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        # After its words, each text has one closing part: the end id, behind its ids if it is whole.
+        closings = np.arange(len(texts))
+        chosen = np.insert(words.indices.to_numpy().astype(int), word_counts, len(encoded) + closings)
+        wholes = pc.if_else(is_whole, texts, "").to_pylist()
+        encoded += [_ids(tokenizer, text) + self._end if text else self._end for text in wholes]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        chosen = np.insert(parts.indices.to_numpy().astype(np.intp), part_ends, len(distinct))
         lengths = sizes[chosen]
         ids = np.frombuffer(b"".join(encoded), ID_TYPE)[spans(bounds(sizes)[chosen], lengths)]
-        text_ends = np.cumsum(lengths)[part_ends + np.arange(len(texts))]
-        return ids, np.diff(text_ends, prepend=0)
+        return ids, np.diff(lengths.cumsum()[word_counts + closings], prepend=0)
 
-    def _recall(self, parts: list[str]) -> list[bytes]:
+    def _recall(self, words: list[str]) -> list[bytes]:
         tokenizer, word_ends, remembered = self._shared.value
-        encoded = list(map(remembered.get, parts))
+        encoded = list(map(remembered.get, words))
         unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        if self._by_word and word_ends.any():
-            for places in batched((at for at in unknown if parts[at].isalpha()), _WORDS_PER_CALL):
-                together = _ids_per_word(tokenizer, word_ends, [parts[at] for at in places])
+        if word_ends.any():
+            for places in batched((at for at in unknown if words[at].isalpha()), _WORDS_PER_CALL):
+                together = _ids_per_word(tokenizer, word_ends, [words[at] for at in places])
                 for at, ids in zip(places, together):
                     encoded[at] = ids
         for at in unknown:
             if encoded[at] is None:
-                encoded[at] = _ids(tokenizer, parts[at])
+                encoded[at] = _ids(tokenizer, words[at])
         room = unknown[: _REMEMBERED_WORDS - len(remembered)]
         remembered.update(
-            (parts[at], encoded[at]) for at in room if len(parts[at]) <= _LONGEST_REMEMBERED
+            (words[at], encoded[at]) for at in room if len(words[at]) <= _LONGEST_REMEMBERED
         )
         return encoded
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-case words, each apart from the punctuation after it, and where each text's words end."""
+    """Lower-case words, each apart from the punctuation after it, and their running count per text."""
     data, edges = utf8_bytes(pc.ascii_lower(texts))
     kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
     cuts = np.zeros(len(data) + 1, bool)
