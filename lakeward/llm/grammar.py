@@ -91,7 +91,8 @@ def _pairs_to_replace(
     ordered = np.sort(pairs)
     reach = least_uses - 1
     frequent, surplus = tally(ordered[reach:][ordered[reach:] == ordered[: len(ordered) - reach]])
-    frequent = frequent[surplus.argsort(kind="stable")]
+    # Ties are broken at random: ranks that rise along a repeated passage would have one winner.
+    frequent = frequent[(surplus + np.random.default_rng(symbols).random(len(surplus))).argsort()]
     rank = pc.index_in(pa.array(pairs), pa.array(frequent)).fill_null(-1).to_numpy()
 
     # Along a run of one symbol all pairs rank alike, so every other one is given the edge.
