@@ -35,6 +35,11 @@ class LetterSpace:
     dimensions: int = 2048
     seed: int = 0
 
+    @property
+    def chance_score(self) -> float:
+        """A cosine that unrelated profiles hardly ever reach: three standard deviations."""
+        return 3 / self.dimensions**0.5
+
     def profiles(self, texts: pa.Array, groups: np.ndarray | None = None) -> np.ndarray:
         """One profile per text, or their sum for each of the ``groups``, numbered from 0.
 
@@ -43,7 +48,7 @@ class LetterSpace:
         alphabet, trigrams, owners, counts = _count_trigrams(texts)
         weights = np.sqrt(counts / np.bincount(owners, counts)[owners])
         rows, height = (owners, len(texts)) if groups is None else (groups[owners], groups.max() + 1)
-        letters = np.stack([self._bits(letter) for letter in alphabet])
+        letters = np.stack([self.letter_bits(letter) for letter in alphabet])
         rotated = [np.roll(letters, place, axis=1) for place in (2, 1, 0)]
         starts, users = runs(trigrams)
         bundles = np.zeros((height, self.dimensions), np.float32)
@@ -58,7 +63,7 @@ class LetterSpace:
             bundles += shares.astype(np.float32).reshape(height, -1) @ signs
         return bundles
 
-    def _bits(self, letter: int) -> np.ndarray:
+    def letter_bits(self, letter: int) -> np.ndarray:
         """A letter's signs, eight to a byte; the exclusive or of bits is the product of signs."""
         stream = hashlib.shake_128(f"{self.seed} {letter}".encode())
         return np.frombuffer(stream.digest(self.dimensions // 8), np.uint8)
