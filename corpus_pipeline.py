@@ -22,9 +22,6 @@ from lakeward.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from lakeward.sources.files import store_parquet
 from lakeward.workspace import materialize, new_folder, scratch_scope
 
-# Below this cosine with its nearest prototype, a text is in none of the corpus's languages.
-LEAST_LANGUAGE_SCORE = 0.15
-
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the trusted ones finds too surprising."""
@@ -41,7 +38,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     def rejected() -> DataFrame:
         profiles = LanguageProfiles.learn(docs)
-        least = LEAST_LANGUAGE_SCORE if profiles.languages else 0
+        least = profiles.space.chance_score if profiles.languages else 0
         return profiles.identify(docs).where(F.col("score") < least)
 
     return _without(docs, rejected)
