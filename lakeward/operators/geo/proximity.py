@@ -14,6 +14,7 @@ from lakeward.operators.columns import compute
 from lakeward.operators.geo.index import GridIndex, candidate_pairs, index_points
 from lakeward.operators.geo.overlay import one_lies_in_other, piece_holds_point
 from lakeward.operators.geo.pieces import SIDES
+from lakeward.workspace import materialize
 
 _FACING_SIDES = (("west", "east"), ("south", "north"), ("east", "west"), ("north", "south"))
 # Upper bounds get a hair of slack, as a corner and an edge through it are measured differently.
@@ -54,30 +55,34 @@ def shapes_within_reach(shapes: GridIndex, grouped: bool = False) -> DataFrame:
 def nearest_shapes(places: DataFrame, shapes: GridIndex) -> DataFrame:
     """For each distinct ``x`` and ``y``: key and ``distance`` of the nearest shape in the margin.
 
-    The distance is 0 inside a shape, and ties go to the smaller key. A first join, which reads no
-    edges, finds how far the nearest shape can be at most; the second measures only within that.
+    The distance is 0 inside a shape, and ties go to the smaller key. A first join settles the places
+    inside a shape, and finds for the others how far the nearest can be at most. The second
+    measures edges only for those, and only within that bound.
     """
     (key,) = shapes.keys
     reach, spot = shapes.margin**2, Point.named("a_")
     by_place = (spot.x.alias("x"), spot.y.alias("y"))
     gap = spot.box.squared_gap(Box.named("b_"))
     to_tips = F.least(*((spot - Point.named(f"b_{side}_tip.")).squared_length for side in SIDES))
-    bounded = (
-        candidate_pairs(index_points(places.select("x", "y").distinct()), shapes, gap <= reach)
+    distinct = materialize(places.select("x", "y").distinct(), "places")
+    pairs = candidate_pairs(index_points(distinct), shapes, gap <= reach)
+    surveyed = (
+        compute(pairs, holder=F.when((gap == 0) & piece_holds_point(), F.col(f"b_{key}")))
         .groupBy(*by_place)
-        .agg(F.least(F.lit(reach), F.min(to_tips) * _SLACK).alias("bound"))
+        .agg(F.min("holder").alias(key), F.least(F.lit(reach), F.min(to_tips) * _SLACK).alias("bound"))
     )
+    surveyed = materialize(surveyed, "surveyed-places")
+    inside = surveyed.where(F.isnotnull(key)).select("x", "y", key, F.lit(0.0).alias("distance"))
 
-    pairs = candidate_pairs(index_points(bounded), shapes, gap <= F.col("a_bound"))
-    to_edge = Edge.named("edge.").squared_distance_to(spot)
-    return (
-        compute(pairs, walls=F.when(~piece_holds_point(), F.col("b_edges")))
-        .withColumn("edge", F.explode_outer("walls"))
-        .withColumn("squared", F.when(F.isnull("edge"), 0.0).otherwise(to_edge))
+    outside = index_points(surveyed.where(F.isnull(key)).drop(key))
+    return inside.union(
+        candidate_pairs(outside, shapes, gap <= F.col("a_bound"))
+        .withColumn("edge", F.explode("b_edges"))
+        .withColumn("squared", Edge.named("edge.").squared_distance_to(spot))
         .where(F.col("squared") <= F.col("a_bound"))
         .groupBy(*by_place)
         .agg(F.min(record(squared=F.col("squared"), key=F.col(f"b_{key}"))).alias("best"))
-        .select("x", "y", F.col("best.key").alias(key), F.sqrt("best.squared").alias("distance"))
+        .select("x", "y", "best.key", F.sqrt("best.squared"))
     )
 
 

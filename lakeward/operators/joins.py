@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when a few keys hold much of the left side."""
+"""Equi-joins that stay balanced when a few keys hold much of the work."""
 
 import math
 from collections.abc import Collection, Mapping, Sequence
@@ -13,11 +13,14 @@ from lakeward.operators.sizing import fits_broadcast, is_small, scanned_bytes
 # and is then cut into slices of the second, small enough to even out wherever they are hashed to.
 _HOT_SIZE = 1 / 4
 _SLICE_SIZE = 1 / 16
-_MOST_HOT_KEYS = 1000
 # The sample only decides which keys are salted. Every row takes part in the join either way.
 _SAMPLED_BYTES = 4 * 2**20
 _SMALLEST_SAMPLE = 1e-4
 _FEWEST_SIGHTINGS = 10
+# Fewer pairs than this are not worth a task of their own.
+_PAIRS_PER_TASK = 20_000
+# Up to so many partners per row, the splits of an input are a fair measure of a join's work.
+_FEW_PARTNERS = 16
 
 
 def balanced_join(
@@ -65,16 +68,67 @@ def lookup(
     return joined.drop(*on.values())
 
 
-def new_keys(
-    arrived: DataFrame, stored: DataFrame, keys: Sequence[str], match_nulls: bool = False
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Mapping[str, str],
+    where: Column | None = None,
+    right_fits_broadcast: bool = False,
+) -> DataFrame:
+    """An inner join that is shared out by the pairs it forms, since few bytes can make very many.
+
+    Both sides are counted per key. The pairs of a crowded key are cut into rectangles: each row
+    takes one slice of its own side and is copied to every slice of the other. The number of tasks
+    is set here, so adaptive execution does not merge them again. With a right side that is known
+    to fit a broadcast, it is enough to deal out the left rows.
+    """
+    spark = left.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, spark.sparkContext.defaultParallelism)
+    heaviest = _work_per_key(left, right, on).take(_most_hot_keys(partitions) + 1)
+    _, all_lefts, _, all_work = heaviest[0] if heaviest else (None, 0, 0, 0)
+    tasks = min(math.ceil(all_work / _PAIRS_PER_TASK), partitions)
+    condition = _same_keys(on, match_nulls=False) & (F.lit(True) if where is None else where)
+    if right_fits_broadcast:
+        is_heavy = tasks > 1 and all_work > _FEW_PARTNERS * all_lefts
+        return (left.repartition(tasks) if is_heavy else left).join(F.broadcast(right), condition)
+    if tasks <= 1:
+        return left.join(right.hint("merge"), condition)
+
+    fair_share, across, down = all_work / tasks, {}, {}
+    for key, lefts, rights, work in heaviest[1:]:
+        if work >= fair_share * _HOT_SIZE:
+            wanted = work / (fair_share * _SLICE_SIZE)
+            across[key] = math.ceil(min(math.sqrt(wanted * (lefts + 1) / (rights + 1)), wanted))
+            down[key] = math.ceil(wanted / across[key])
+    left = left.withColumn("_slice", _salt(left, on, across))
+    right = right.withColumn("_own_slice", _salt(right, on.values(), down))
+    left = left.withColumn("_partner", _each_slice(on, down))
+    right = right.withColumn("_for_slice", _each_slice(on.values(), across))
+    joined = left.repartition(tasks, *on, "_slice", "_partner").join(
+        right.repartition(tasks, *on.values(), "_for_slice", "_own_slice").hint("merge"),
+        condition & F.expr("_slice = _for_slice and _partner = _own_slice"),
+    )
+    return joined.drop("_slice", "_partner", "_for_slice", "_own_slice")
+
+
+def narrowed_to(
+    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], match_nulls: bool = False
 ) -> DataFrame:
-    """The ``arrived`` rows, one per key, whose key is in no ``stored`` row.
+    """At least the ``stored`` rows that share a key with an ``arrived`` one.
 
-    A small delivery first picks out its own keys, so a big table is scanned but not shuffled.
+    A small delivery picks out its own keys, so that a big table is scanned but not shuffled.
     """
-    known = stored.select(*keys)
     if not is_small(stored) and fits_broadcast(wanted := arrived.select(*keys)):
-        known = lookup(known, wanted, keys, "left_semi", match_nulls=match_nulls).distinct()
+        return lookup(stored, wanted, keys, "left_semi", match_nulls=match_nulls)
+    return stored
+
+
+def new_keys(
+    arrived: DataFrame, stored: DataFrame, keys: Sequence[str], match_nulls: bool = False
+) -> DataFrame:
+    """The ``arrived`` rows, one per key, whose key is in no ``stored`` row."""
+    known = narrowed_to(stored.select(*keys), arrived, keys, match_nulls).distinct()
     on = {key: f"_known_{key}" for key in keys}
     return arrived.join(known.withColumnsRenamed(on), _same_keys(on, match_nulls), "left_anti")
 
@@ -83,9 +137,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each hot key in a sample of ``rows``, with the number of slices that it needs."""
     fraction = min(max(_SAMPLED_BYTES / max(scanned_bytes(rows), 1), _SMALLEST_SAMPLE), 1.0)
     sample = rows.select(_key_hash(keys).alias("key")).sample(fraction, seed=1)
-    commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1)
-    counts = dict(commonest.collect())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    commonest = sample.rollup("key").count().orderBy(F.desc("count"))
+    counts = dict(commonest.limit(_most_hot_keys(partitions) + 1).collect())
     fair_share = counts.pop(None, 0) / partitions
     return {
         key: math.ceil(count / (fair_share * _SLICE_SIZE))
@@ -113,14 +167,10 @@ def salted_join(
     if not slices:
         return left.join(right, condition, how)
 
-    # Unlike a random number, this is the same when a task is run again. The input partition
-    # separates identical rows, and the contents separate the rows of one partition.
-    hashable = (name for name, kind in left.dtypes if "map<" not in kind)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), _slices_of(on, slices))
     copies = _slices_of(on.values(), slices)
     if not match_nulls:
         copies = F.when(all_of(map(F.isnotnull, on.values())), copies).otherwise(1)
-    joined = left.withColumn("_salt", salt).join(
+    joined = left.withColumn("_salt", _salt(left, on, slices)).join(
         right.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))),
         condition & (F.col("_salt") == F.col("_copy")),
         how,
@@ -131,6 +181,34 @@ def salted_join(
     return joined.drop("_salt", "_copy")
 
 
+def _work_per_key(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """Each key's rows on both sides, and those with their pairs; the total first, then by size."""
+    sides = left.select(_key_hash(on).alias("key"), F.lit(1.0).alias("lefts"), F.lit(0.0).alias("rights"))
+    sides = sides.union(right.select(_key_hash(on.values()), F.lit(0.0), F.lit(1.0)))
+    counts = [F.sum(side).alias(side) for side in ("lefts", "rights")]
+    work = F.expr("sum(lefts * rights + lefts + rights) as work")
+    per_key = sides.groupBy("key").agg(*counts)
+    return per_key.rollup("key").agg(*counts, work).orderBy(F.desc("work"), "key")
+
+
+def _most_hot_keys(partitions: int) -> int:
+    """No more keys than this can each hold a hot key's share of the whole."""
+    return math.ceil(partitions / _HOT_SIZE)
+
+
+def _salt(rows: DataFrame, keys: Collection[str], slices: Mapping[int, int]) -> Column:
+    """Unlike a random number, this is the same when a task is run again.
+
+    The input partition separates identical rows, and the contents the rows of one partition.
+    """
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), _slices_of(keys, slices))
+
+
+def _each_slice(keys: Collection[str], slices: Mapping[int, int]) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), _slices_of(keys, slices) - 1))
+
+
 def _same_keys(on: Mapping[str, str], match_nulls: bool) -> Column:
     pairs = ((F.col(left), F.col(right)) for left, right in on.items())
     return all_of(a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs)
@@ -142,6 +220,8 @@ def _key_hash(keys: Collection[str]) -> Column:
 
 
 def _slices_of(keys: Collection[str], slices: Mapping[int, int]) -> Column:
+    if not slices:
+        return F.lit(1)
     key = _key_hash(keys)
     table = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
     return F.when(key.isin(*slices), table[key]).otherwise(1)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import any_of, differs, record, sum_or_zero
 from lakeward.functions.text import is_blank
-from lakeward.operators.joins import lookup
-from lakeward.operators.sizing import is_small
+from lakeward.operators.joins import lookup, many_to_many_join
 from lakeward.operators.stacking import union_labelled
 from lakeward.workspace import materialize
 
@@ -98,10 +97,10 @@ def differing_pairs(
     variant = [key, *compared.values()]
     paired = lookup(source, stored.select(*variant).distinct(), [key], keys_from=keys_from)
     wrong = paired.where(any_of(differs(sent, held) for sent, held in compared.items()))
-    if not is_small(wrong):
-        # Looking for its hot keys would otherwise run the joins before it a second time.
-        wrong = materialize(wrong, "differences")
-    return lookup(wrong, stored, variant, match_nulls=True)
+    # Structs are equal where their fields are both null, as the variants have to be.
+    wrong = materialize(wrong, "differences").withColumn("_variant", F.struct(*variant))
+    holders = stored.withColumn("_held", F.struct(*variant)).drop(*variant)
+    return many_to_many_join(wrong, holders, {"_variant": "_held"}).drop("_variant", "_held")
 
 
 def differing_values(

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lakeward.operators.components import connected_components
 from lakeward.operators.dedup import keep_latest, keep_least
-from lakeward.operators.joins import balanced_join
+from lakeward.operators.joins import balanced_join, hot_keys, many_to_many_join
 from lakeward.operators.stacking import small_table
 from lakeward.plans.star import findings
 from lakeward.plans.star.model import TABLES
 from lakeward.sources.datasets import STAR_EXTRACT
 from lakeward.workspace import materialize
 from tests.support.compare import plan_of, tuples
+from tests.support.settings import session_settings
 
 
 @pytest.fixture
@@ -44,6 +45,20 @@ def test_a_hot_key_is_shared_out_over_tasks(as_if_large, skewed, names):
     assert max(rows for _, rows in tasks.agg(F.count_if(F.col("k") == 0)).collect()) <= 500
 
 
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark):
+    rows = spark.range(60_000).selectExpr("id % 1500 AS k")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert len(hot_keys(rows, ["k"])) == 1500
+
+
+def test_slicing_both_sides_does_not_change_the_result(skewed):
+    other, wanted = skewed.selectExpr("k AS key", "v AS w"), F.expr("k != 7")
+    sliced = many_to_many_join(skewed, other, {"k": "key"}, wanted)
+    plain = skewed.join(other, F.expr("k = key") & wanted)
+    assert sliced.columns == plain.columns and "_slice" in plan_of(sliced)
+    assert tuples(sliced.groupBy("k").count()) == tuples(plain.groupBy("k").count())
+
+
 def test_a_small_right_side_is_left_to_the_planner(spark, skewed, names):
     plan = plan_of(balanced_join(skewed, names, {"k": "key"}))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -5,6 +5,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import record
 from lakeward.functions.shapes import convert
@@ -145,6 +146,18 @@ def test_an_index_is_broadcast_only_below_the_threshold(spark, mixed, request):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(("nb_zones", "nb_points"), [(4000, 2500), (60_000, 3), (300, 20_000)])
+def test_the_pairs_of_a_crowded_cell_are_shared_out(spark, nb_zones, nb_points):
+    point = "named_struct('x', id / 1e4 + {}D, 'y', {}D)".format
+    corners = ", ".join([point(0, 0), point(900, 0), point(0, 900), point(0, 0)])
+    zones = spark.range(nb_zones).selectExpr("id", f"array(array(array({corners}))) AS outline")
+    points = spark.range(nb_points, numPartitions=1).selectExpr("50 + id / 1e3 AS x", "50D AS y")
+    pairs = candidate_pairs(index_points(points), index_shapes(zones, ["id"], "outline"))
+    per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert sum(count for _, count in per_task) == nb_zones * nb_points
+    assert max(count for _, count in per_task) < 0.3 * nb_zones * nb_points
+
+
 def test_a_crowd_of_shapes_is_clustered_without_listing_its_pairs(spark):
     point = "named_struct('x', id % 250 + {}D, 'y', id div 250 + {}D)".format
     triangle = f"array(array(array({point(0, 0)}, {point(9, 0)}, {point(0, 9)}, {point(0, 0)})))"
