@@ -1,6 +1,10 @@
-"""MERGE as an outer join: update matched rows, insert new keys, keep everything else."""
+"""MERGE as an outer join: update matched rows, insert new keys, keep everything else.
 
-from collections.abc import Mapping
+What happens to each row is decided first, from the keys and the compared columns alone. Only the
+files that hold an updated row are then rewritten, sorted by key and together with the new rows.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +14,18 @@ from lakeward.functions.expressions import any_of
 from lakeward.functions.sql import identifier
 from lakeward.operators.dedup import keep_latest, require_unique
 from lakeward.operators.joins import balanced_join, lookup, new_keys
-from lakeward.operators.sizing import fits_broadcast, is_small, scanned_bytes
+from lakeward.operators.sizing import fits_broadcast, is_small
 from lakeward.sources.filesystem import plain_path
 from lakeward.sources.versioned import Draft, Paths, Progress, Snapshot, VersionedTable
-from lakeward.workspace import materialize, scratch_scope
+from lakeward.workspace import materialize, materialize_measured
 
 ACTIONS = ("insert", "update", "unchanged", "keep")
 STATS_SCHEMA = (
     "rows_before bigint, rows_after bigint, inserts bigint, updates bigint, unchanged bigint"
 )
 
-# A delivery of this share of a table has keys in every file, unless partitions keep them apart.
-_BULK_SHARE = 0.1
+# Where a stored row lies, which tells even identical rows apart.
+_PLACE = {"_file": "_metadata.file_path", "_position": "_metadata.row_index"}
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,16 @@ def any_differs(*columns: str) -> str:
     return " OR ".join(f"stored.{name} IS DISTINCT FROM incoming.{name}" for name in names)
 
 
+def adding_up(keys: Sequence[str], sums: Sequence[str]) -> MergeRule:
+    """A rule that adds incoming ``sums`` to stored ones. Null adds nothing, and is a key too."""
+
+    def total(name: str) -> str:
+        return f"coalesce(stored.{name} + incoming.{name}, stored.{name}, incoming.{name})"
+
+    added = {name: total(identifier(name)) for name in sums}
+    return MergeRule(tuple(keys), on_update=added, match_nulls=True)
+
+
 @dataclass(frozen=True)
 class MergeStats:
     """Row counts of one merge. ``updates`` and ``unchanged`` count matched stored rows."""
@@ -64,16 +78,22 @@ class MergeStats:
 
 @dataclass(frozen=True)
 class Merge:
-    """A merge whose files are written. Readers see it once it is committed."""
+    """A merge whose files are written. Readers see it once it is committed.
+
+    ``counts`` has the number of rows per action, and ``matched`` the places of the stored rows
+    that met an incoming one, unless all of them are in the draft.
+    """
 
     table: VersionedTable
     draft: Draft
     untouched: Paths
+    counts: Mapping[str, int] = field(default_factory=dict)
+    matched: DataFrame | None = None
 
     @property
     def stats(self) -> MergeStats:
         before = self.draft.base.total_records
-        inserts, updates, unchanged, _ = (self.draft.counts.get(name, 0) for name in ACTIONS)
+        inserts, updates, unchanged, _ = (self.counts.get(name, 0) for name in ACTIONS)
         return MergeStats(before, before + inserts, inserts, updates, unchanged)
 
     def commit(self, progress: Progress | None = None) -> "Merge":
@@ -92,7 +112,12 @@ class Merge:
     def rows(self) -> DataFrame:
         """The whole table after the merge, with the ``merge_action`` that each row met."""
         base = self.draft.base
-        kept = self.table.read_part(base, self.untouched).withColumn("merge_action", F.lit("keep"))
+        kept = self.table.read_part(base, self.untouched)
+        if self.matched is None:
+            kept = kept.withColumn("merge_action", F.lit("keep"))
+        else:
+            labelled = _placed(kept).join(self.matched, list(_PLACE), "left").drop(*_PLACE)
+            kept = labelled.fillna({"merge_action": "keep"})
         return self.table.read_part(base, self.draft.paths, "merge_action string").union(kept)
 
 
@@ -106,39 +131,80 @@ def merge_into(
     return prepare_merge(table, incoming, rule).commit(progress)
 
 
-@scratch_scope()
 def prepare_merge(table: VersionedTable, incoming: DataFrame, rule: MergeRule) -> Merge:
-    """Write the files of a merge without committing them.
-
-    Where that may spare some of a big table, only files that hold an incoming key are rewritten.
-    """
+    """Write the files of a merge without committing them."""
     base = table.snapshot()
-    stored, untouched = table.read_part(base, base.paths), {}
-    incoming = _one_row_per_key(incoming, rule)
-    if _may_spare_files(base, stored, incoming):
+    stored, incoming = table.read_part(base, base.paths), _one_row_per_key(incoming, rule)
+    counters = {name: F.count_if(F.col("merge_action") == name) for name in ACTIONS}
+    if base.nb_files < 2 and is_small(stored) and is_small(incoming):
+        # With a single small file there is nothing to spare, and one pass does it all.
+        named = (counter.alias(name) for name, counter in counters.items())
+        merged = _resulting_rows(_decided(stored, incoming, rule), stored, rule)
+        draft = table.write_draft(base, merged, *named)
+        return Merge(table, draft, {}, draft.counts)
+
+    if not is_small(stored):
+        # Its stored size tells whether the delivery can be broadcast.
         incoming = materialize(incoming, "merge-incoming")
-        files = _files_with_keys(stored, incoming, rule)
-        stored, untouched = table.read_part(base, files), table.paths_without(base, files)
-    counters = (F.count_if(F.col("merge_action") == name).alias(name) for name in ACTIONS)
-    draft = table.write_draft(base, _merged(stored, incoming, rule), *counters)
-    return Merge(table, draft, untouched)
+    changes = F.when(F.col("merge_action") != "unchanged", F.col("incoming")).alias("incoming")
+    met = _decided(_placed(stored), incoming, rule).where("merge_action != 'keep'")
+    decisions, counts = materialize_measured(
+        met.select(*_PLACE, "merge_action", changes),
+        "merge-decisions",
+        files=F.collect_set(F.when(F.col("merge_action") == "update", F.col("_file"))),
+        **counters,
+    )
+    files, draft = list(map(plain_path, counts["files"])), Draft(base)
+    if files or counts["insert"]:
+        draft = table.write_draft(base, _rewritten(table.read_part(base, files), decisions, rule))
+    matched = decisions.where("merge_action = 'unchanged'").drop("incoming")
+    return Merge(table, draft, table.paths_without(base, files), counts, matched)
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of ``stored`` after the merge, with their ``merge_action``; nothing is written."""
-    return _merged(stored, _one_row_per_key(incoming, rule), rule)
+    return _resulting_rows(_decided(stored, _one_row_per_key(incoming, rule), rule), stored, rule)
+
 
+def _placed(stored: DataFrame) -> DataFrame:
+    return stored.withColumns({name: F.col(source) for name, source in _PLACE.items()})
 
-def _merged(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
-    decided = _pairs(stored, incoming, rule).withColumn("merge_action", _action(rule))
-    columns = (_merged_column(name, kind, rule) for name, kind in stored.dtypes)
+
+def _decided(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    return _pairs(stored, incoming, rule).withColumn("merge_action", _action(rule))
+
+
+def _resulting_rows(decided: DataFrame, like: DataFrame, rule: MergeRule) -> DataFrame:
+    columns = (_merged_column(name, kind, rule) for name, kind in like.dtypes)
     return decided.selectExpr(*columns, "merge_action")
 
 
+def _rewritten(stored: DataFrame, decisions: DataFrame, rule: MergeRule) -> DataFrame:
+    """The ``stored`` rows of the files that change, as decided, and the inserted rows."""
+    inserted = F.col("merge_action") == "insert"
+    decided = (
+        _placed(stored)
+        .select(F.struct(*stored.columns).alias("stored"), *_PLACE)
+        .join(decisions.where(~inserted), list(_PLACE), "left")
+        .fillna({"merge_action": "keep"})
+        .unionByName(decisions.where(inserted), allowMissingColumns=True)
+    )
+    if is_small(decided):
+        return _resulting_rows(decided.coalesce(1), stored, rule)
+    keys = [
+        F.coalesce(F.col("stored")[key], F.col("incoming")[key].cast(stored.schema[key].dataType))
+        for key in rule.keys
+    ]
+    ranged = decided.repartitionByRange(*keys, "_position").sortWithinPartitions(*keys)
+    return _resulting_rows(ranged, stored, rule)
+
+
 def _pairs(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """Whole rows as the structs ``stored`` and ``incoming``, null where there is no match."""
     on = {key: f"_incoming_{key}" for key in rule.keys}
-    held = stored.select(F.struct("*").alias("stored"), *rule.keys)
+    place = [name for name in _PLACE if name in stored.columns]
+    held = stored.select(F.struct("*").alias("stored"), *rule.keys, *place)
+    held = held.withColumn("_is_stored", F.lit(True))
     sent = incoming.select(F.struct("*").alias("incoming"), *_keys_typed_as(stored, rule))
     renamed = sent.withColumnsRenamed(on)
     if is_small(stored) or not fits_broadcast(sent):
@@ -156,7 +222,7 @@ def _action(rule: MergeRule) -> Column:
         null_key = any_of(F.isnull(F.col("incoming")[key]) for key in rule.keys)
         action = action.when(null_key, F.raise_error("an incoming row has a null merge key"))
     return (
-        action.when(F.isnull("stored"), "insert")
+        action.when(F.isnull("_is_stored"), "insert")
         .when(F.expr(rule.update_when), "update")
         .otherwise("unchanged")
     )
@@ -184,16 +250,3 @@ def _one_row_per_key(incoming: DataFrame, rule: MergeRule) -> DataFrame:
 
 def _keys_typed_as(stored: DataFrame, rule: MergeRule) -> list[Column]:
     return [F.col(key).cast(stored.schema[key].dataType).alias(key) for key in rule.keys]
-
-
-def _may_spare_files(base: Snapshot, stored: DataFrame, incoming: DataFrame) -> bool:
-    if base.nb_files < 2 or is_small(stored):
-        return False
-    return bool(base.partition_by) or scanned_bytes(incoming) < _BULK_SHARE * scanned_bytes(stored)
-
-
-def _files_with_keys(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> list[str]:
-    held = stored.select(*rule.keys, "_metadata.file_path")
-    wanted = incoming.select(*_keys_typed_as(stored, rule))
-    matched = lookup(held, wanted, rule.keys, "left_semi", match_nulls=rule.match_nulls)
-    return [plain_path(row.file_path) for row in matched.select("file_path").distinct().collect()]

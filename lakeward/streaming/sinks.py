@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeward.operators.merge import MergeRule, merge_into
+from lakeward.operators.merge import MergeRule, adding_up, merge_into
 from lakeward.sources.versioned import Progress, VersionedTable
 from lakeward.workspace import scratch_scope
 
@@ -41,11 +41,7 @@ def add_up(
     Within a micro-batch Spark can aggregate before a join and re-plan around skew, neither of
     which a streaming plan allows.
     """
-    added = {
-        name: f"coalesce(stored.{name} + incoming.{name}, stored.{name}, incoming.{name})"
-        for name in sums
-    }
-    rule = MergeRule(keys, on_update=added, match_nulls=True)
+    rule = adding_up(keys, sums)
 
     def add(batch: DataFrame, progress: Progress) -> None:
         merge_into(table, summarize(batch), rule, progress)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lakeward.operators.changes import change_counts, row_changes
 from lakeward.operators.merge import (
@@ -159,6 +160,31 @@ def test_a_merge_may_rewrite_part_of_a_folder(spark, table, rows, as_if_large):
     assert totals == (table.snapshot().total_records, 4000, 2)
 
 
+def test_a_merge_writes_only_what_changes(spark, tmp_path, table, rows, any_size):
+    table.append(spark.range(8000, numPartitions=8).selectExpr("string(id) AS code", "0 AS amount"))
+    everywhere = [(str(code), 0) for code in range(0, 8000, 80)]
+
+    def merged(*incoming):
+        before = set(tmp_path.rglob("*.parquet"))
+        merge = merge_into(table, rows(*incoming), UPSERT)
+        written = len(set(tmp_path.rglob("*.parquet")) - before)
+        actions = dict(merge.rows().groupBy("merge_action").count().collect())
+        assert actions.pop("keep") == 7900 and written == table.snapshot().files_added
+        return actions, table.snapshot().files_deleted, table.snapshot().records_added
+
+    assert merged(*everywhere) == ({"unchanged": 100}, 0, 0)
+    assert merged(*everywhere, ("new", 1)) == ({"unchanged": 100, "insert": 1}, 0, 1)
+    changed = (("0", 5), ("new", 1), *everywhere[1:])
+    assert merged(*changed) == ({"unchanged": 100, "update": 1}, 1, 1000)
+
+
+def test_a_large_merge_gives_each_file_its_own_range_of_keys(spark, table, as_if_large):
+    merge_into(table, spark.range(4000).selectExpr("md5(string(id)) code", "0 amount"), UPSERT)
+    files = table.read().groupBy("_metadata.file_path").agg(F.min("code"), F.max("code"))
+    limits = [code for row in sorted(row[1:] for row in files.collect()) for code in row]
+    assert len(limits) > 2 and limits == sorted(limits)
+
+
 def test_surrogate_keys_are_issued_once(spark, tmp_path, rows):
     table = VersionedTable(spark, tmp_path).create_if_missing(f"pk string, {SCHEMA}")
     rule = MergeRule(("code",), surrogate_key="pk")
