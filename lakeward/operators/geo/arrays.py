@@ -54,18 +54,49 @@ def cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.real * b.imag - a.imag * b.real
 
 
-def surrounds(tails: np.ndarray, heads: np.ndarray, point: complex) -> bool:
-    """Whether the edges run counter-clockwise around the point."""
-    return np.angle((heads - point) * (tails - point).conj()).sum() > np.pi
+def winding(tails: np.ndarray, heads: np.ndarray, point: complex) -> int:
+    """How often the edges run counter-clockwise around the point."""
+    return round(np.angle((heads - point) * (tails - point).conj()).sum() / (2 * np.pi))
+
+
+def contacts(edges: np.ndarray, shape: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Two rows: the pairs of a shape's edges that meet, other than end to end with the next."""
+
+    def straddles(line: np.ndarray, other: np.ndarray) -> np.ndarray:
+        tail, head = (cross(heading[line], ends[other] - edges[line, 0]) for ends in edges.T)
+        return tail * head <= 0
+
+    heading = edges[:, 1] - edges[:, 0]
+    (west, east), (south, north) = (np.sort(axis, axis=1).T for axis in (edges.real, edges.imag))
+    order = np.lexsort((west, shape))
+    # Complex numbers sort by their real part first.
+    reach = np.searchsorted((shape + 1j * west)[order], (shape + 1j * east)[order], "right")
+    first, step, found = np.arange(len(order)), 1, [np.empty((2, 0), int)]
+    while len(first := first[first + step < reach[first]]):
+        a, b, step = order[first], order[first + step], step + 1
+        is_level = (south[a] <= north[b]) & (south[b] <= north[a])
+        a, b = a[is_level], b[is_level]
+        meet = (after[a] != b) & (after[b] != a)
+        bend = heading[a] * heading[b].conj()
+        meet |= (cross(heading[a], heading[b]) == 0) & (bend.real < 0)
+        a, b = a[meet], b[meet]
+        found.append(np.stack([a, b])[:, straddles(a, b) & straddles(b, a)])
+    return np.hstack(found)
 
 
 def nest(rings: Iterable[np.ndarray]) -> Polygons:
-    """Sort closed rings that do not cross, and have the inside on their left, into polygons."""
+    """Sort closed rings that do not cross, and have the inside on their left, into polygons.
+
+    Rounding can turn a sliver inside out. No shell surrounds such a ring, so it becomes one itself.
+    """
     sized = [(cross(ring[:-1] - ring[0], ring[1:] - ring[0]).sum(), ring) for ring in rings]
     sized.sort(key=lambda item: item[0])
     polygons = [[ring] for size, ring in sized if size > 0]
     for hole in (ring for size, ring in sized if size < 0):
         # A corner of the hole may touch its shell; the middle of an edge cannot.
-        around = (p for p in polygons if surrounds(p[0][:-1], p[0][1:], hole[:2].mean()))
-        next(around, []).append(hole)
+        around = (p for p in polygons if winding(p[0][:-1], p[0][1:], hole[:2].mean()) > 0)
+        if polygon := next(around, None):
+            polygon.append(hole)
+        else:
+            polygons.append([hole[::-1]])
     return polygons[::-1]

@@ -23,13 +23,19 @@ from lakeward.operators.geo import arrays
 Point = tuple[int, int]
 Edge = tuple[Point, Point]
 
-# Rounding a crossing to the grid can make a hair-thin sliver cross anew, so results are rechecked.
-_RECHECKS = 8
+# Rounding a crossing to the grid can make a hair-thin sliver cross anew, so results are rechecked
+# until they hold. One that still does not after so many passes is an error, not a result.
+_MOST_RECHECKS = 100
 
 
 def repair(shape: str) -> Column:
     """The column ``shape``, in degrees, made valid: as it is if it was, empty if it has no area."""
-    return F.coalesce(F.arrow_udf(_replacements, SHAPE_TYPE)(shape), shape)
+    return F.coalesce(replacement(shape), shape)
+
+
+def replacement(shape: str) -> Column:
+    """What ``repair`` makes of the column ``shape``, but null where that is valid already."""
+    return F.arrow_udf(_replacements, SHAPE_TYPE)(shape)
 
 
 def mend_invalid(shapes: pa.Array) -> dict[int, arrays.Polygons]:
@@ -43,7 +49,7 @@ def mend_invalid(shapes: pa.Array) -> dict[int, arrays.Polygons]:
     # A single ring without contacts is valid. Any other shape has to be walked.
     is_one_ring = np.bincount(shape_of_ring)[shape] == 1
     contacts = {at: [] for at in np.setdiff1d(shape_of_ring, shape[is_one_ring]).tolist()}
-    for a, b in _contacts(edges, shape, arrays.along_ring(ring[tails], 1)):
+    for a, b in arrays.contacts(edges, shape, arrays.along_ring(ring[tails], 1)).T:
         pair = (tuple((int(end.real), int(end.imag)) for end in edges[at]) for at in (a, b))
         contacts.setdefault(int(shape[a]), []).append(tuple(pair))
     mended = {at: _mend(shapes[at].as_py(), pairs) for at, pairs in contacts.items()}
@@ -52,8 +58,10 @@ def mend_invalid(shapes: pa.Array) -> dict[int, arrays.Polygons]:
 
 def _replacements(shapes: pa.Array) -> pa.Array:
     mended = mend_invalid(shapes)
-    unsure = list(mended)
-    for _ in range(_RECHECKS):
+    unsure, rechecks = list(mended), count()
+    while unsure:
+        if next(rechecks) == _MOST_RECHECKS:
+            raise ArithmeticError(f"the repair of the shape at {shapes[unsure[0]][0][0][0]} cycles")
         again = mend_invalid(arrays.pack_shapes([mended[at] for at in unsure]))
         unsure = [unsure[at] for at in again]
         mended.update(zip(unsure, again.values()))
@@ -62,30 +70,6 @@ def _replacements(shapes: pa.Array) -> pa.Array:
     return arrays.pack_shapes(list(mended.values())).take(wanted)
 
 
-def _contacts(edges: np.ndarray, shape: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The pairs of a shape's edges that meet, other than end to end with the one ``after``."""
-
-    def straddles(line: np.ndarray, other: np.ndarray) -> np.ndarray:
-        sides = arrays.cross(heading[line, None], edges[other] - edges[line, :1])
-        return sides.prod(axis=1) <= 0
-
-    heading = edges[:, 1] - edges[:, 0]
-    (west, east), (south, north) = (np.sort(axis, axis=1).T for axis in (edges.real, edges.imag))
-    order = np.lexsort((west, shape))
-    # Complex numbers sort by their real part first.
-    reach = np.searchsorted((shape + 1j * west)[order], (shape + 1j * east)[order], "right")
-    first, step = np.arange(len(order)), 1
-    while len(first := first[first + step < reach[first]]):
-        a, b, step = order[first], order[first + step], step + 1
-        is_level = (south[a] <= north[b]) & (south[b] <= north[a])
-        a, b = a[is_level], b[is_level]
-        is_parallel = arrays.cross(heading[a], heading[b]) == 0
-        folds_back = is_parallel & ((heading[a] * heading[b].conj()).real < 0)
-        adjoin = (after[a] == b) | (after[b] == a)
-        meet = np.where(adjoin, folds_back, straddles(a, b) & straddles(b, a))
-        yield from zip(a[meet], b[meet])
-
-
 def _mend(shape: list, contacts: list[tuple[Edge, Edge]]) -> arrays.Polygons | None:
     """None for a valid shape: no edges cross, and its rings leave the walk as they went in."""
     cuts = defaultdict(set)

@@ -2,7 +2,9 @@
 
 import math
 import random
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lakeward.functions.shapes import area
 from lakeward.functions.validity import validity
 from lakeward.functions.wkt import format_shape
 from lakeward.operators.columns import compute
+from lakeward.operators.geo import arrays, repair
 from lakeward.operators.geo.buffer import buffer
 from lakeward.operators.stacking import small_table
 from lakeward.plans.zones import measures, reading
@@ -116,6 +119,48 @@ def test_buffers_keep_their_distance_around_any_form(spark):
         assert_buffer(geometry.parse(row.geom_wkt), row.buffer_wkt)
 
 
+@pytest.mark.parametrize(
+    "corners",
+    [
+        box(-180, -85, 180, 85),
+        box(-30, -89.9, 30, -89.8),
+        [(2, 46), (2.01, 46), (2, -80)],
+        [(2, 46), (2, 20), (2.1, 20), (2.1, 46), (2.051, 46), (2.05, 21), (2.049, 46)],
+    ],
+    ids=["world", "polar", "needle", "slit"],
+)
+def test_the_size_of_a_buffer_follows_the_corners_and_not_the_length(spark, corners):
+    zones = reading.with_projected(parsed(spark, [polygon(corners)]))
+    shapes = zones.select("projected", buffer("projected", 500)).first()
+    source, result = (
+        np.array([edge for part in shape for ring in part for edge in pairwise(ring)])
+        for shape in shapes
+    )
+    assert len(result) < 100 * len(corners)
+    outline = np.concatenate([result[:, 0], result.mean(1)])
+    assert np.abs(geometry.distances(outline, source) - 500).max() <= 5
+    assert geometry.encloses(result, np.concatenate([source[:, 0], source.mean(1)]) + 350).all()
+
+
+def test_a_buffer_runs_on_past_the_antimeridian_and_stays_one_polygon(spark):
+    zones = reading.with_projected(parsed(spark, [polygon(box(179, -17, 180, -16))]))
+    text = measures.with_derived_shapes(zones).first().buffer_wkt
+    longitudes = [float(point.split()[0]) for point in text.strip("POLYGN ()").split(",")]
+    assert text.count("(") == 2 and 178.99 < min(longitudes) and 180 < max(longitudes) < 180.01
+
+
+def test_a_repair_that_does_not_settle_is_an_error(monkeypatch):
+    bow_tie = arrays.pack_shapes([[[np.array([0, 1 + 1j, 1, 1j, 0])]]])
+    monkeypatch.setattr(repair, "mend_invalid", lambda _: {0: [[np.array([0, 1, 1j, 0])]]})
+    with pytest.raises(ArithmeticError, match="cycles"):
+        repair._replacements(bow_tie)
+
+
+def test_a_ring_without_a_shell_is_kept_as_a_polygon():
+    clockwise = np.array([0, 1j, 1, 0])
+    assert np.array(arrays.nest([clockwise])).tolist() == [[clockwise[::-1].tolist()]]
+
+
 @pytest.mark.parametrize("distance", [0.5, 500])
 def test_buffer_of_a_rectangle_has_the_known_area(spark, distance):
     sizes = {polygon(box(0, 0, w, h)): (w, h) for w, h in [(0.001, 0.001), (3, 1), (170, 80)]}
