@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeward.workspace import materialize
+
+_BRANCHES_PER_PLAN = 16
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same column names."""
     return reduce(lambda stacked, part: stacked.unionByName(part), parts)
 
 
+def union_in_stages(parts: Sequence[DataFrame]) -> DataFrame:
+    """``union_all`` of any number of parts, stored a few at a time so that no plan grows with it."""
+    while len(parts) > _BRANCHES_PER_PLAN:
+        parts = [materialize(union_all(few), "parts") for few in batched(parts, _BRANCHES_PER_PLAN)]
+    return union_all(parts)
+
+
 def union_labelled(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
     """``union_all``, with each part's key in a leading column called ``label``."""
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeward.operators.batches import split_batches
 from lakeward.operators.changes import change_counts, row_changes
 from lakeward.operators.merge import STATS_SCHEMA
-from lakeward.operators.stacking import small_table, union_all
+from lakeward.operators.stacking import small_table, union_in_stages
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.star.model import DIMENSIONS, StarTable
 from lakeward.sources.versioned import Snapshot
@@ -135,7 +135,7 @@ def _row_changes(warehouse: StarWarehouse, steps: Sequence[Step]) -> DataFrame:
         )
 
     return row_changes(
-        union_all(rows(step, step.before, step.after) for step in steps),
-        union_all(rows(step, step.after, step.before) for step in steps),
+        union_in_stages([rows(step, step.before, step.after) for step in steps]),
+        union_in_stages([rows(step, step.after, step.before) for step in steps]),
         ["table_name", "step", "pk", "business_key"],
     )

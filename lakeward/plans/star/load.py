@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import any_of
+from lakeward.operators.dedup import keep_latest
 from lakeward.operators.merge import Merge, merge_into
 from lakeward.parallel import run_together
-from lakeward.plans.star.keys import to_surrogate_keys
+from lakeward.plans.star.keys import fact_rows, to_surrogate_keys
 from lakeward.plans.star.model import DIMENSIONS, FACTS, TABLES, Star, StarTable
 from lakeward.sources.datasets import STAR_EXTRACT
 from lakeward.sources.quarantine import Quarantine
 from lakeward.sources.versioned import Progress, VersionedTable
+from lakeward.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +60,19 @@ class StarWarehouse:
         return {table: stored.read() for table, stored in self.tables.items()}
 
     def load(self, extract: DataFrame, progress: Progress | None = None) -> Merges:
-        """Commit the dimensions, then the facts that link to them."""
-        merges = self.merge_dimensions(extract, progress=progress)
-        merges[FACTS] = self.merge_facts(extract, progress)
+        """Commit the dimensions, then the facts that link to them.
+
+        Every key of the extract is stored by then, so each document's last row with all its keys
+        can be picked beforehand, and only those rows are looked up in the dimensions.
+        """
+        linkable = fact_rows(extract).dropna(subset=[table.key for table in TABLES])
+        winners = keep_latest(linkable, [FACTS.key], "row_seq")
+        merges, winners = run_together(
+            self.spark,
+            partial(self.merge_dimensions, extract, progress=progress),
+            partial(materialize, winners, "winning-facts"),
+        )
+        merges[FACTS] = self.merge_facts(winners, progress)
         log.info("star load: %s", {table.name: merge.stats for table, merge in merges.items()})
         return merges
 
