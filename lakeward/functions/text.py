@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeward.functions.expressions import ColumnOrName, as_column
 
-def is_blank(column: str) -> Column:
+
+def is_blank(column: ColumnOrName) -> Column:
     """Null, empty, or nothing but spaces, tabs and line breaks. Never null itself."""
-    return F.isnull(column) | F.col(column).rlike(r"\A[ \t\r\n]*+\z")
+    return F.isnull(column) | as_column(column).rlike(r"\A[ \t\r\n]*+\z")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import ColumnOrName, as_column, let, record, reusable
 from lakeward.functions.projections import Steps
-from lakeward.functions.shapes import bounds
+from lakeward.functions.shapes import bounds, convert
 
 
 def _bracketed(item: str) -> str:
@@ -29,14 +29,17 @@ _SMALLEST_PLAIN = 0.001
 
 
 @reusable
-def parse_shape(text: ColumnOrName) -> Column:
+def parse_shape(text: ColumnOrName, to_degrees: Steps = ()) -> Column:
     """The shape written in ``text``, or null if it is not readable.
 
     Readable is a two-dimensional POLYGON or MULTIPOLYGON in any case and spacing, in degrees off
-    the poles, whose rings are closed and have four points or more.
+    the poles, whose rings are closed and have four points or more. Text in another system is
+    judged after the steps ``to_degrees``.
     """
     spaced = F.regexp_replace(text, _OTHER_WHITE_SPACE, " ")
     polygons = F.transform(F.split(spaced, _BETWEEN_POLYGONS), _parse_polygon)
+    if to_degrees:
+        polygons = convert(polygons, to_degrees)
     sound = let(polygons, lambda shape: F.when(F.forall(F.flatten(shape), _is_sound), shape))
     return F.when(as_column(text).rlike(_WELL_FORMED), sound)
 

@@ -10,13 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions.epsg import crs
+from lakeward.functions.expressions import let
 from lakeward.functions.shapes import convert, points_of
+from lakeward.functions.sql import identifier
 from lakeward.functions.text import is_blank
-from lakeward.functions.wkt import parse_shape
+from lakeward.functions.validity import GRID_DECIMALS
+from lakeward.functions.wkt import format_shape, parse_shape
 from lakeward.operators.checks import verdict
 from lakeward.operators.columns import compute
 from lakeward.operators.dedup import keep_latest
-from lakeward.operators.geo.repair import repair
+from lakeward.operators.geo.repair import repair, replacement
 from lakeward.operators.sizing import spread
 from lakeward.operators.stacking import small_table
 from lakeward.plans.zones.settings import DEFAULTS, ZoneSettings
@@ -25,6 +29,20 @@ from lakeward.sources.quarantine import Quarantine
 from lakeward.workspace import materialize
 
 
+def standardised(deliveries: DataFrame, settings: ZoneSettings) -> DataFrame:
+    """Deliveries with their key in ``code_zone`` and their outline, in degrees, in ``geom_wkt``.
+
+    Text that cannot be read in its own system is kept, behind that system's name, for quarantine.
+    """
+    text = F.col(identifier(settings.geometry_column))
+    if to_degrees := crs(settings.source_crs).inverse:
+        converted = let(parse_shape(text, to_degrees), lambda s: format_shape(s, GRID_DECIMALS))
+        unreadable = F.when(~is_blank(text), F.concat(F.lit(f"{settings.source_crs};"), text))
+        text = F.coalesce(converted, unreadable, text)
+    code = F.col(identifier(settings.key_column)).cast("string")
+    return deliveries.withColumns({"code_zone": code, "geom_wkt": text})
+
+
 def parsed(rows: DataFrame) -> DataFrame:
     """All rows, with ``written`` null where the text is not readable."""
     return compute(spread(rows), written=parse_shape("geom_wkt"))
@@ -69,8 +87,11 @@ def sift_readable(deliveries: DataFrame, quarantine: Quarantine) -> DataFrame:
 
 def sift_usable(deliveries: DataFrame, quarantine: Quarantine, need_code: bool = True) -> DataFrame:
     """The usable rows, parsed and repaired. The others go to ``quarantine``."""
+    # Nearly all shapes are valid as written, and are stored only once.
+    mended = compute(parsed(deliveries), shape=replacement("written"))
     reason = _rejection(need_code).when(~has_area(), "no_area")
-    return _sift(repaired(parsed(deliveries)).withColumn("reason", reason), quarantine)
+    kept = _sift(mended.withColumn("reason", reason), quarantine)
+    return kept.withColumn("shape", F.coalesce("shape", "written"))
 
 
 def zone_quarantine(spark: SparkSession, path: str) -> Quarantine:

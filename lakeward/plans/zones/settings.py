@@ -11,12 +11,18 @@ STORAGE_CRS = "EPSG:4326"
 
 @dataclass(frozen=True)
 class ZoneSettings:
-    """The defaults suit France, measured in Lambert-93."""
+    """The defaults suit France, measured in Lambert-93.
+
+    The last three say where deliveries have a zone's code and outline, and in which system.
+    """
 
     metric_crs: str = "EPSG:2154"
     buffer_metres: float = 500.0
     tolerance_degrees: float = 0.0001
     extent: Extent = FRANCE
+    key_column: str = "code_zone"
+    geometry_column: str = "geom_wkt"
+    source_crs: str = STORAGE_CRS
 
     @property
     def projection(self) -> Crs:

@@ -249,6 +249,7 @@ def _geography(dice):
         *((4, f"Z{number}", "broken", None, 7, text) for number, text in enumerate(unsound)),
         (6, "Z9", "no geometry", None, 1, " \t"),
         (7, "Z9", "unreadable", None, 1, "to be measured"),
+        (8, "speck", None, None, 0, polygon([(2.35, 48.85), (2.350001, 48.85), (2.35, 48.850001)])),
     ]
     places = [(dice.uniform(2.86, 2.94), dice.uniform(46.46, 46.54)) for _ in range(300)]
     places += [(dice.uniform(-6, 11), dice.uniform(40, 53)) for _ in range(200)]
