@@ -1,4 +1,7 @@
-"""Exact money arithmetic on whole cents, so that totals do not depend on the order of adding."""
+"""Exact money arithmetic on whole cents, so that totals do not depend on the order of adding.
+
+Amounts and their totals may reach 1e30. Beyond that a query fails rather than rounds.
+"""
 
 import math
 
@@ -7,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import ColumnOrName, as_column, reusable
 
+CENTS_TYPE = "decimal(38, 0)"
+
 # Below this, doubles lie much closer together than a tenth of a cent.
 _FINELY_SPACED = 1e12
 
@@ -27,7 +32,7 @@ def cents(amount: ColumnOrName) -> Column:
     size = F.abs(amount)
     below = F.floor(size * 100)
     rounded = below + (size >= (below + 0.5) / 100).cast("int")
-    through_decimal = (as_column(amount).cast("decimal(19, 2)") * 100).cast("bigint")
+    through_decimal = (as_column(amount).cast("decimal(34, 2)") * 100).cast(CENTS_TYPE)
     ordinary = F.when(size < _FINELY_SPACED, F.sign(amount).cast("bigint") * rounded)
     return ordinary.when(is_finite(amount), through_decimal)
 
@@ -35,23 +40,24 @@ def cents(amount: ColumnOrName) -> Column:
 @reusable
 def from_cents(amount: ColumnOrName) -> Column:
     """Cents as an amount with two decimals."""
-    return (as_column(amount).cast("decimal(20, 0)") / 100).cast("double")
+    return (as_column(amount).cast(CENTS_TYPE) / 100).cast("double")
 
 
 @reusable
 def mean_from_cents(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The mean amount, rounded half up to two decimals; null when ``count`` is 0."""
-    return _quotient_half_up(as_column(total), as_column(count)) / 100
+    return from_cents(_quotient_half_up(as_column(total), as_column(count)))
 
 
 @reusable
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 x part / whole, rounded half up to one decimal; 0 when ``whole`` is 0."""
-    return F.coalesce(_quotient_half_up(1000 * as_column(part), as_column(whole)) / 10, F.lit(0.0))
+    per_mille = _quotient_half_up(1000 * as_column(part), as_column(whole))
+    return F.coalesce(per_mille.cast("double") / 10, F.lit(0.0))
 
 
 def _quotient_half_up(dividend: Column, divisor: Column) -> Column:
-    """The nearest whole number, in integer arithmetic: decimal division would round twice."""
-    doubled = 2 * F.abs(dividend.cast("decimal(20, 0)"))
-    quotient = F.call_function("div", doubled + divisor, F.nullif(2 * divisor, F.lit(0)))
-    return F.sign(dividend).cast("bigint") * quotient
+    """The nearest whole number. Only an exact multiple is divided, so nothing is rounded twice."""
+    raised, unit = 2 * F.abs(dividend.cast(CENTS_TYPE)) + divisor, F.nullif(2 * divisor, F.lit(0))
+    quotient = ((raised - raised % unit) / unit).cast(CENTS_TYPE)
+    return F.when(dividend < 0, -quotient).otherwise(quotient)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeward.functions.dates import YEAR_MONTH
-from lakeward.functions.money import percentage
+from lakeward.functions.money import CENTS_TYPE, percentage
 from lakeward.operators.merge import MergeRule, merge_into
 from lakeward.operators.sizing import spread
 from lakeward.plans.points.placing import count_per_region
@@ -14,7 +14,7 @@ from lakeward.plans.shop.reports import SALES_SUMS, dated_sales, sales_through
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.transactions.incremental import TransactionLedger
 from lakeward.plans.zones.measures import with_size
-from lakeward.plans.zones.reading import sift_usable, with_projected, zone_quarantine
+from lakeward.plans.zones.reading import sift_usable, standardised, with_projected, zone_quarantine
 from lakeward.plans.zones.regions import index_regions, with_region
 from lakeward.plans.zones.settings import DEFAULTS, ZoneSettings
 from lakeward.sources.versioned import Progress, VersionedTable
@@ -25,7 +25,8 @@ INGEST_SCHEMA = (
     "last_event timestamp_ntz"
 )
 SALES_SCHEMA = (
-    "year int, month int, category string, nb_commandes bigint, nb_amounts bigint, cents bigint"
+    "year int, month int, category string, nb_commandes bigint, nb_amounts bigint, "
+    f"cents {CENTS_TYPE}"
 )
 ZONE_STATE_SCHEMA = (
     "code_zone string, row_seq bigint, nom_zone string, population bigint, aire_m2 double, "
@@ -37,7 +38,7 @@ REGION_COUNT_SCHEMA = "ordinal bigint, code_region string, nb_points bigint"
 def clean_transactions(
     raw: DataFrame, ledger: TransactionLedger, with_totals: bool = True
 ) -> DataStreamWriter:
-    """Add each unseen transaction to the ledger and, ``with_totals``, refresh the months it is in.
+    """Add each unseen transaction to the ledger and, ``with_totals``, to the totals of its month.
 
     The ledger itself is the memory of ids, so one resent months later is still recognised.
     """
@@ -90,7 +91,7 @@ def upsert_zones(
     rule = MergeRule(("code_zone",), "incoming.row_seq > stored.row_seq", latest_by="row_seq")
 
     def load(batch: DataFrame, progress: Progress) -> None:
-        zones = with_projected(sift_usable(batch, quarantine), settings)
+        zones = with_projected(sift_usable(standardised(batch, settings), quarantine), settings)
         merge_into(table, with_size(with_region(zones, region_index)).to(state), rule, progress)
 
     return for_each_batch(deliveries, table.path, load)

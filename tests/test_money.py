@@ -8,10 +8,11 @@ from lakeward.operators.stacking import small_table
 def test_cents_are_rounded_half_up_as_written(spark):
     dice = random.Random(1)
     amounts = [1.005, -1.005, 0.29, 0.005, 0.0049999999, 25.619999999999997, 1e12 + 0.125, -0.0]
+    amounts += [1e17, -9.3e18, 1e29]
     amounts += [dice.randrange(-(10**digits), 10**digits) / 1000 for digits in [4, 8, 14] * 2000]
     rows = small_table(spark, [[amount] for amount in amounts], "amount double")
     for amount, found in rows.select("amount", cents("amount")).collect():
-        assert found == (100 * Decimal(repr(amount))).quantize(1, ROUND_HALF_UP)
+        assert found == (100 * Decimal(repr(amount))).to_integral_value(ROUND_HALF_UP)
 
 
 def test_amounts_that_are_not_finite_have_no_cents(spark):
