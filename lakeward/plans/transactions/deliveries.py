@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.operators.sizing import is_small
 from lakeward.plans.transactions.cleaning import MONTHLY_KEYS
+from lakeward.workspace import materialize
 
 # Gives the first day of the period that a delivery day belongs to.
 Period = Callable[[Column], Column]
@@ -30,8 +32,12 @@ def delivery_periods(raw: DataFrame, period: Period) -> list[tuple[date, date]]:
 
 
 def split_by_period(raw: DataFrame, period: Period) -> list[DataFrame]:
-    """The rows of each period, oldest first, as date ranges that reach the scan."""
-    return [raw.where(F.col("file_date").between(*days)) for days in delivery_periods(raw, period)]
+    """The rows of each period, oldest first. A big table is sorted into folders for that, once."""
+    periods = delivery_periods(raw, period)
+    filed = raw.withColumn("period", period(F.col("file_date")))
+    if not is_small(raw):
+        filed = materialize(filed, "periods", ["period"])
+    return [filed.where(filed.period == period(F.lit(day))).drop("period") for day, _ in periods]
 
 
 def daily_contents(raw: DataFrame) -> DataFrame:

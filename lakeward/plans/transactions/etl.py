@@ -45,6 +45,7 @@ class MonthlyLoad:
     pattern: str = "date=*"
     file_format: str = "parquet"
     rate: float = EUR_PER_USD
+    multi_line: bool = True
 
 
 def load_monthly_totals(spark: SparkSession, load: MonthlyLoad) -> VersionedTable:
@@ -99,7 +100,9 @@ def _count_intake(raw: DataFrame) -> dict[str, int]:
 def _read_raw(spark: SparkSession, load: MonthlyLoad) -> DataFrame:
     folders = list_dated_folders(spark, load.raw_root, load.pattern)
     log.info("%d folders of %s match %s", len(folders), load.raw_root, load.pattern)
-    return read_folders(spark, load.raw_root, folders, TRANSACTIONS.schema, load.file_format)
+    return read_folders(
+        spark, load.raw_root, folders, TRANSACTIONS.schema, load.file_format, load.multi_line
+    )
 
 
 def _upsert(totals: DataFrame, load: MonthlyLoad) -> VersionedTable:

@@ -90,7 +90,7 @@ def raw_formats_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     def through(file_format: str) -> DataFrame:
         path = f"{root}/{file_format}"
         files.write_files(raw, path, file_format)
-        copy = files.conform(files.read_files(spark, path, file_format), TRANSACTIONS.schema)
+        copy = files.read_conformed(spark, path, file_format, TRANSACTIONS.schema)
         return deliveries.daily_contents(copy)
 
     contents = run_together(spark, *(partial(through, name) for name in files.FORMATS))

@@ -1,5 +1,6 @@
 """Plain files: raw CSV, JSON and Parquet, dated folders and partitioned Parquet tables."""
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeward.sources.filesystem import FileSystem
+from lakeward.sources.filesystem import FileSystem, ScratchFolder
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -86,6 +87,26 @@ def store_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``store_parquet`` unless ``path`` exists. The folder gets its name only when it is complete."""
+    spark = rows.sparkSession
+    if not FileSystem(spark, path).exists(path):
+        draft = ScratchFolder(spark, path.rpartition("/")[0], "_draft")
+        try:
+            write_files(rows, f"{draft.path}/rows", partition_by=partition_by)
+            draft.publish(f"{draft.path}/rows", path)
+        finally:
+            draft.remove()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short name for exactly these rows, in whatever order and files they come."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    thirds = (F.sum(F.shiftrightunsigned(row_hash, bits) % 2**22) for bits in (0, 22, 44))
+    return hashlib.sha256(str([*rows.agg(F.count("*"), *thirds).first()]).encode()).hexdigest()[:16]
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions of a Parquet folder that ``rows`` hold, and touch no other."""
     if not partition_by:
@@ -115,6 +136,20 @@ def read_files(
     return _reader(spark, file_format).load(path, schema=schema, **options)
 
 
+def read_conformed(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
+    """Infer the columns of raw files, check them against ``schema`` and read them in its types.
+
+    Text is parsed straight into those types. By way of the inferred ones, a code such as 004 would
+    lose its zeros, and a time that the session's clock skips would move by an hour.
+    """
+    inferred = read_files(spark, path, file_format)
+    cast = conform(inferred, schema)
+    if file_format == "parquet" or not inferred.columns:
+        return cast
+    as_stored = StructType([cast.schema[name] for name in inferred.columns])
+    return read_files(spark, path, file_format, as_stored.toDDL()).select(*cast.columns)
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Check that ``rows`` have exactly the columns of ``schema`` and cast them to its types."""
     expected = StructType.fromDDL(schema)
@@ -141,17 +176,21 @@ def read_folders(
     folders: Sequence[str],
     schema: str,
     file_format: str = "parquet",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read the named dated folders; ``file_date`` of ``schema`` is taken from their names."""
+    """Read the named dated folders; ``file_date`` of ``schema`` is taken from their names.
+
+    Without ``multi_line`` no CSV value may hold a line break, and a big file is read by many tasks.
+    """
     declared = StructType.fromDDL(schema)
     stored = StructType([field for field in declared if field.name != "file_date"])
     paths = [f"{root}/{folder}" for folder in folders]
-    reader = _reader(spark, file_format).schema(stored.add("date", "date"))
+    reader = _reader(spark, file_format, multi_line).schema(stored.add("date", "date"))
     rows = reader.load(paths, basePath=root) if paths else reader.load([])
     return rows.withColumnRenamed("date", "file_date").selectExpr(*declared.names)
 
 
-def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+def _reader(spark: SparkSession, file_format: str, multi_line: bool = True) -> DataFrameReader:
     _check_format(file_format)
     reader = spark.read.format(file_format)
     if file_format != "csv":
@@ -161,7 +200,7 @@ def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     return reader.options(
         **_CSV_DIALECT,
         nullValue=f"null-{uuid.uuid4()}",
-        multiLine="true",
+        multiLine=multi_line,
         enforceSchema="false",
         inferSchema="true",
         mode="FAILFAST",

@@ -1,5 +1,5 @@
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,7 +8,9 @@ from lakeward.operators.stacking import small_table
 from lakeward.sources import catalog, files
 from lakeward.sources.catalog import AddedPartitions, ExternalTable
 from lakeward.sources.inventory import file_inventory, list_files
+from lakeward.sources.versioned import VersionedTable
 from tests.support.compare import tuples
+from tests.support.settings import session_settings
 from tests.support.tables import TEXTS
 
 SCHEMA = "id int, year int"
@@ -53,6 +55,27 @@ def test_any_text_survives_every_format(spark, tmp_path, file_format):
     assert sorted(read.collect()) == list(enumerate(TEXTS))
 
 
+@pytest.mark.parametrize("file_format", files.FORMATS)
+def test_inferring_the_columns_changes_no_value(spark, tmp_path, file_format):
+    skipped_in_paris = datetime(2024, 3, 31, 2, 30, 0, 1)
+    values = [(skipped_in_paris, country) for country in ("004", "4", "250")]
+    schema, path = "paid timestamp_ntz, country string", str(tmp_path / "payments")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
+        files.write_files(small_table(spark, values, schema), path, file_format)
+        assert tuples(files.read_conformed(spark, path, file_format, schema)) == sorted(values)
+
+
+def test_one_csv_file_without_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "date=2024-01-01").mkdir()
+    (tmp_path / "date=2024-01-01/all.csv").write_text("\n".join(["id", *map(str, range(9000))]))
+    wanted = (spark, str(tmp_path), ["date=2024-01-01"], "id int, file_date date", "csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        split = files.read_folders(*wanted, multi_line=False)
+        rows = split.selectExpr("id", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in rows) == list(range(9000))
+    assert len({row.task for row in rows}) > 3
+
+
 def test_unexpected_columns_and_formats_are_refused(spark, rows):
     with pytest.raises(ValueError, match="expected columns"):
         files.conform(rows(), "id int, month int")
@@ -116,6 +139,15 @@ def test_a_source_is_a_name_a_query_or_a_path(spark, table):
     assert tuples(catalog.read_source(spark, f"SELECT max(id) FROM {table.full_name}")) == [(2,)]
 
 
+def test_a_loaded_table_is_a_source_and_can_be_given_a_name(spark, tmp_path, rows):
+    loaded = VersionedTable(spark, tmp_path).create_if_missing(SCHEMA)
+    loaded.append(rows((1, 2023)))
+    loaded.overwrite(rows((2, 2024)))
+    assert tuples(catalog.read_source(spark, loaded.path)) == [(2, 2024)]
+    catalog.register_view(spark, "loaded", loaded.path)
+    assert tuples(spark.sql("SELECT id FROM loaded")) == [(2,)]
+
+
 def test_dropping_is_repeatable_and_never_deletes_data(spark, table):
     for _ in range(2):
         table.drop()
