@@ -1,7 +1,6 @@
 """The shop as Parquet folders that are published as external tables."""
 
 import logging
-import uuid
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,7 +15,7 @@ from lakeward.plans.shop import reports
 from lakeward.plans.shop.tables import Shop, is_cancelled
 from lakeward.sources.catalog import ExternalTable, create_schema, drop_schema
 from lakeward.sources.datasets import CUSTOMERS, ORDERS, PRODUCTS
-from lakeward.sources.files import replace_partitions, store_parquet, write_files
+from lakeward.sources.files import fingerprint, replace_partitions, store_once
 from lakeward.sources.inventory import list_files
 
 log = logging.getLogger(__name__)
@@ -27,41 +26,43 @@ REPORT_YEAR = 2024
 
 @dataclass(frozen=True)
 class ShopLake:
-    """The tables ``customers``, ``products`` and ``orders`` of one schema, stored in ``folder``."""
+    """The tables ``customers``, ``products`` and ``orders`` of one schema, stored in ``folder``.
+
+    ``editions`` name a subfolder for each table, where several states of it are kept side by side.
+    """
 
     spark: SparkSession
     folder: str
     schema_name: str = "shop"
+    editions: tuple[str, ...] = ("", "", "")
 
     @property
     def tables(self) -> list[ExternalTable]:
-        def table(name: str, columns: str, partition_by: tuple[str, ...] = ()) -> ExternalTable:
-            path = f"{self.folder}/{name}"
-            return ExternalTable(self.spark, self.schema_name, name, path, columns, partition_by)
+        def table(edition: str, name: str, *layout) -> ExternalTable:
+            path = f"{self.folder}/{name}/{edition}".rstrip("/")
+            return ExternalTable(self.spark, self.schema_name, name, path, *layout)
 
+        customers, products, orders = self.editions
         return [
-            table("customers", CUSTOMERS.schema),
-            table("products", PRODUCTS.schema),
-            table("orders", STORED_ORDERS_SCHEMA, YEAR_MONTH),
+            table(customers, "customers", CUSTOMERS.schema),
+            table(products, "products", PRODUCTS.schema),
+            table(orders, "orders", STORED_ORDERS_SCHEMA, YEAR_MONTH),
         ]
 
     def store(self, shop: Shop) -> None:
-        """Write the three folders. Orders go by year and month, undated ones under nulls."""
+        """Write the folders that are missing. Orders go by year and month, undated under nulls."""
         dated = shop._replace(orders=shop.orders.withColumns(year_and_month("order_date")))
         writes = (
-            partial(write_files, rows, table.location, partition_by=table.partition_by)
+            partial(store_once, rows, table.location, table.partition_by)
             for rows, table in zip(dated, self.tables)
         )
         run_together(self.spark, *writes)
 
     def register(self) -> None:
-        """Create the schema if it is missing and point its three tables at this lake's folders."""
+        """Create the schema and its tables if they are missing, and serve this lake's folders."""
         create_schema(self.spark, self.schema_name, f"{self.folder}/{self.schema_name}.db")
         for table in self.tables:
-            table.drop()
-            table.create()
-            if table.partition_by:
-                table.sync_partitions()
+            table.serve()
 
     def unregister(self) -> None:
         """Drop the tables and the schema. The files stay."""
@@ -119,25 +120,27 @@ def load_lake(
 ) -> dict[str, DataFrame]:
     """Store and register ``shop``, then write every report from the stored copy and return them.
 
-    Each load gets a folder of its own under ``root``, and the tables switch to it only once it is
-    complete. A failed or repeated load therefore leaves readers with the data they had.
+    Each table's folder is named after its rows and appears only when it is complete. Loading the
+    same rows again therefore writes nothing and changes nothing. Changed rows get a new folder, to
+    which the table moves without ever being dropped; the old one is left to the store's retention.
     """
     spark = shop.orders.sparkSession
-    lake = ShopLake(spark, f"{root}/load-{uuid.uuid4().hex}", schema_name)
+    editions = tuple(run_together(spark, *(partial(fingerprint, rows) for rows in shop)))
+    lake = ShopLake(spark, root, schema_name, editions)
     lake.store(shop)
     lake.register()
-    stored = lake.read()
+    by_product, by_customer, by_month = reports.summaries(lake.read())
     wanted = {
-        "overview": partial(reports.overview, stored),
+        "overview": partial(reports.overview, by_product, by_customer, by_month),
         "row_counts": lake.row_counts,
-        "top_countries": partial(reports.top_countries, stored),
-        "top_categories": partial(reports.top_categories, stored),
-        "monthly_sales": partial(reports.monthly_sales, stored.orders, year),
-        "top_customers": partial(reports.top_spenders, stored),
+        "top_countries": partial(reports.top_countries, by_customer),
+        "top_categories": partial(reports.top_categories, by_product),
+        "monthly_sales": partial(reports.monthly_sales, by_month.orders, year),
+        "top_customers": partial(reports.top_spenders, by_customer),
     }
 
     def publish(name: str) -> DataFrame:
-        return store_parquet(wanted[name](), f"{lake.folder}/reports/{name}")
+        return store_once(wanted[name](), f"{root}/reports/{year}-{'-'.join(editions)}/{name}")
 
     published = run_together(spark, *(partial(publish, name) for name in wanted))
     log.info("schema %s now serves %s, with reports %s", schema_name, lake.folder, list(wanted))

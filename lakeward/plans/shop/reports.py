@@ -5,21 +5,31 @@ has no hot key, and it works whether or not the table is small enough for Spark
 Amounts are added as whole cents; null and non-finite ones are skipped.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.dates import YEAR_MONTH, midnight, year_and_month
 from lakeward.functions.money import cents, from_cents, is_finite, mean_from_cents, percentage
 from lakeward.operators.joins import lookup
+from lakeward.operators.sizing import is_small
 from lakeward.operators.stacking import union_labelled
+from lakeward.parallel import run_together
 from lakeward.plans.shop.tables import Shop, is_cancelled, is_completed
+from lakeward.workspace import materialize
 
 SALES_SUMS = ("nb_commandes", "nb_amounts", "cents")
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def sales_by(orders: DataFrame, *keys: str) -> DataFrame:
-    """Per group: ``nb_commandes``, the ``nb_amounts`` of them with an amount, and ``cents``."""
+    """Per group: ``nb_commandes``, the ``nb_amounts`` of them with an amount, and ``cents``.
+
+    The result can stand in for the orders in any report that needs only its ``keys``.
+    """
+    if "cents" in orders.columns:
+        return orders.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SALES_SUMS))
     return (
         orders.select(*keys, cents("total_amount").alias("cents"))
         .groupBy(*keys)
@@ -33,8 +43,7 @@ def sales_by(orders: DataFrame, *keys: str) -> DataFrame:
 
 def sales_through(orders: DataFrame, table: DataFrame, key: str, label: str, *by: str) -> DataFrame:
     """``sales_by`` a ``label`` column of ``table``; orders with an unknown key count nowhere."""
-    sums = (F.sum(name).alias(name) for name in SALES_SUMS)
-    return sales_by(orders, key, *by).join(table, key).groupBy(label, *by).agg(*sums)
+    return sales_by(sales_by(orders, key, *by).join(table, key), label, *by)
 
 
 def sales_columns(revenue: str) -> list[Column]:
@@ -63,8 +72,10 @@ def category_revenue(shop: Shop) -> DataFrame:
 
 def cancellation_rates(shop: Shop, more_than: int = 10) -> DataFrame:
     """Per cent of orders cancelled, for countries with enough orders to say; highest first."""
+    orders = F.col("nb_commandes") if "cents" in shop.orders.columns else F.lit(1)
     per_customer = shop.orders.groupBy("customer_id").agg(
-        F.count("*").alias("total"), F.count_if(is_cancelled()).alias("annulations")
+        F.sum(orders).alias("total"),
+        F.sum(F.when(is_cancelled(), orders).otherwise(0)).alias("annulations"),
     )
     rates = (
         per_customer.join(shop.customers, "customer_id")
@@ -152,12 +163,26 @@ def basket_percentiles(shop: Shop, accuracy: int = 2000) -> DataFrame:
     )
 
 
-def overview(shop: Shop) -> DataFrame:
+def summaries(shop: Shop) -> list[Shop]:
+    """The shop with its orders summed by product, by customer and by month, each with the status.
+
+    Any number of reports then costs three scans of the orders. A small shop stands for itself.
+    """
+    if is_small(shop.orders):
+        return [shop] * 3
+    month = F.trunc("order_date", "month").cast("timestamp_ntz")
+    orders = shop.orders.withColumn("order_date", month)
+    sums = (sales_by(orders, key, "status") for key in ("product_id", "customer_id", "order_date"))
+    stored = run_together(orders.sparkSession, *(partial(materialize, s, "sales") for s in sums))
+    return [shop._replace(orders=summary) for summary in stored]
+
+
+def overview(by_product: Shop, by_customer: Shop, by_month: Shop) -> DataFrame:
     """Category revenue, cancellation rates and running monthly sales as one labelled table."""
-    rates, running = cancellation_rates(shop), running_sales(shop.orders)
+    rates, running = cancellation_rates(by_customer), running_sales(by_month.orders)
     month = F.format_string("%04d-%02d", *YEAR_MONTH)
     parts = {
-        "category": category_revenue(shop),
+        "category": category_revenue(by_product),
         "country": rates.select("country", "total", F.lit(None).cast("double"), "taux_annulation"),
         "month": running.select(month, "nb_commandes", "ca_mensuel", "ca_cumule"),
     }
