@@ -6,31 +6,36 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.functions.dates import YEAR_MONTH
 from lakeward.operators.joins import new_keys
-from lakeward.operators.merge import merge_into
+from lakeward.operators.merge import adding_up, merge_into
+from lakeward.operators.sizing import is_small
 from lakeward.plans.transactions.cleaning import (
     CLEAN_SCHEMA,
     EUR_PER_USD,
-    MONTHLY_UPSERT,
+    MONTHLY_KEYS,
     clean,
     monthly_table,
-    monthly_totals,
 )
 from lakeward.sources.datasets import TRANSACTIONS
 from lakeward.sources.files import list_dated_folders, read_folders
 from lakeward.sources.filesystem import FileSystem
-from lakeward.sources.versioned import Progress, VersionedTable
+from lakeward.sources.versioned import Progress, Snapshot, VersionedTable
+from lakeward.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
+USERS_SCHEMA = "year int, month int, country string, user_id bigint"
+
 
 class TransactionLedger:
     """Every transaction once, and the monthly totals that follow from them, stored under ``root``.
 
-    Deliveries must come oldest first and in whole days, since the first copy of an id is kept.
-    Both steps are idempotent, so recovery from any stop is to run them again.
+    ``users`` lists who was seen in each month and country, so that distinct users can be counted
+    by adding. Deliveries must come oldest first and in whole days, since the first copy of an id
+    is kept. Both steps are idempotent, so recovery from any stop is to run them again.
     """
 
     def __init__(self, spark: SparkSession, root: str, rate: float = EUR_PER_USD):
@@ -39,33 +44,72 @@ class TransactionLedger:
         self.rate = rate
         self.transactions = VersionedTable(spark, f"{root}/transactions")
         self.transactions.create_if_missing(CLEAN_SCHEMA, YEAR_MONTH)
+        self.users = VersionedTable(spark, f"{root}/users")
+        self.users.create_if_missing(USERS_SCHEMA, YEAR_MONTH)
         self.monthly = monthly_table(spark, f"{root}/monthly")
 
+    @scratch_scope()
     def add(self, raw: DataFrame, progress: Progress | None = None) -> int:
-        """Append the transactions that are not stored yet, and return how many they are."""
-        arrived, stored = clean(raw, self.rate), self.transactions.read()
-        unseen = new_keys(arrived, stored, ["transaction_id"], match_nulls=True)
-        return self.transactions.append(unseen, progress)
+        """Append the transactions that are not stored yet, and return how many they are.
+
+        Of a long history, only the row groups that reach into the delivery's range of ids are read.
+        """
+        arrived, stored, key = clean(raw, self.rate), self.transactions.read(), "transaction_id"
+        if not is_small(stored):
+            arrived, ids = materialize_measured(arrived, "arrived", low=F.min(key), high=F.max(key))
+            stored = stored.where(F.col(key).between(ids["low"], ids["high"]) | F.isnull(key))
+        return self.transactions.append(new_keys(arrived, stored, [key], match_nulls=True), progress)
 
+    @scratch_scope()
     def refresh_totals(self) -> None:
-        """Recompute the months that gained transactions since the totals were last committed.
+        """Add the transactions that came since the totals were last committed; no other is read.
 
-        Distinct users cannot be added up run by run, so these months are read again; no others are.
+        Each commit of the totals records the versions of the two tables that it has counted.
         """
-        newest = self.transactions.snapshot()
-        counted = self.monthly.snapshot().progress.get("transactions", 0)
-        if months := newest.partitions_grown_since(self.transactions.snapshot(counted)):
-            totals = monthly_totals(self.transactions.read_part(newest, months))
-            merge_into(self.monthly, totals, MONTHLY_UPSERT, {"transactions": newest.version})
+        newest, counted = self.transactions.snapshot(), self.monthly.snapshot().progress
+        if newest.version == counted.get("transactions", 0):
+            return
+        added = _added_since(self.transactions, counted.get("transactions", 0), newest)
+        self._note_users(added)
+        users = self.users.snapshot()
+        newcomers = _added_since(self.users, counted.get("users", 0), users)
+        gains = (
+            added.select(*MONTHLY_KEYS, "amount_eur")
+            .unionByName(newcomers, allowMissingColumns=True)
+            .groupBy(*MONTHLY_KEYS)
+            .agg(F.sum("amount_eur").alias("total_eur"), F.count("user_id").alias("unique_users"))
+        )
+        rule = adding_up(MONTHLY_KEYS, ("total_eur", "unique_users"))
+        progress = {"transactions": newest.version, "users": users.version}
+        merge_into(self.monthly, gains, rule, progress)
+
+    def _note_users(self, transactions: DataFrame) -> None:
+        keys, month = [*MONTHLY_KEYS, "user_id"], F.expr("100 * year + month")
+        seen = transactions.select(*keys).where(F.isnotnull("user_id")).distinct()
+        known = self.users.read()
+        if not is_small(known):
+            seen, found = materialize_measured(seen, "users", months=F.collect_set(month))
+            known = known.where(month.isin(found["months"]))
+        self.users.append(new_keys(seen, known, keys, match_nulls=True))
+
+
+def _added_since(table: VersionedTable, version: int, newest: Snapshot) -> DataFrame:
+    return table.read_part(newest, newest.paths_not_in(table.snapshot(version)))
 
 
 class FolderLoader:
     """Feeds a ledger from the dated folders under ``raw_root`` and remembers which are done."""
 
-    def __init__(self, ledger: TransactionLedger, raw_root: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        ledger: TransactionLedger,
+        raw_root: str,
+        file_format: str = "parquet",
+        multi_line: bool = True,
+    ):
         self.ledger = ledger
         self.raw_root = raw_root
-        self.file_format = file_format
+        self._layout = (TRANSACTIONS.schema, file_format, multi_line)
         self._journal = f"{ledger.root}/finished-folders"
         self._fs = FileSystem(ledger.spark, self._journal)
 
@@ -86,8 +130,7 @@ class FolderLoader:
 
     def load(self, folders: Sequence[str]) -> None:
         """Add the folders to the ledger. Doing so twice is harmless."""
-        spark = self.ledger.spark
-        raw = read_folders(spark, self.raw_root, folders, TRANSACTIONS.schema, self.file_format)
+        raw = read_folders(self.ledger.spark, self.raw_root, folders, *self._layout)
         added = self.ledger.add(raw)
         self.ledger.refresh_totals()
         log.info("%d folders brought %d new transactions", len(folders), added)

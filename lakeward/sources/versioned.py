@@ -69,11 +69,6 @@ class Snapshot:
     def paths_not_in(self, other: "Snapshot") -> list[str]:
         return [path for path in self.paths if path not in other.paths]
 
-    def partitions_grown_since(self, earlier: "Snapshot") -> list[str]:
-        """All paths, old and new, of the partitions that have one which ``earlier`` lacks."""
-        grown = set(map(_partition_of, self.paths_not_in(earlier)))
-        return [path for path in self.paths if _partition_of(path) in grown]
-
     def includes(self, progress: Progress | None) -> bool:
         """Whether the batch that ``progress`` names has been committed already."""
         return bool(progress) and all(
@@ -276,8 +271,3 @@ def _files_of(rows: DataFrame) -> list[str]:
 
 def _folder_of(file: str) -> str:
     return file.rpartition("/")[0]
-
-
-def _partition_of(path: str) -> tuple[str, ...]:
-    _, *names = path.rpartition(_DRAFT)[2].split("/")
-    return tuple(name for name in names if "=" in name)
