@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.extent import Extent
 from lakeward.operators.batches import as_deliveries
-from lakeward.operators.checks import ChecksFailedError, require_passed, store_report
-from lakeward.plans.points.projecting import load_points
+from lakeward.operators.checks import ChecksFailedError, require_passed, run_folder, store_report
+from lakeward.plans.points.projecting import PointColumns, load_points
 from lakeward.plans.shop.lake import REPORT_YEAR, load_lake
 from lakeward.plans.shop.synthetic import DEMO_SIZES, generate_shop
 from lakeward.plans.shop.tables import read_shop, write_shop
@@ -23,8 +23,8 @@ from lakeward.plans.zones.regions import rough_regions
 from lakeward.plans.zones.settings import DEFAULTS, ZoneSettings
 from lakeward.session import build_session
 from lakeward.sources import datasets
-from lakeward.sources.catalog import read_source
-from lakeward.sources.files import FORMATS
+from lakeward.sources.catalog import read_source, register_view
+from lakeward.sources.files import FORMATS, store_parquet
 from lakeward.sources.inventory import file_inventory
 from lakeward.sources.versioned import VersionedTable, last_commits
 from lakeward.streaming import jobs
@@ -42,18 +42,26 @@ STREAM_INPUTS = {
     "points": datasets.POINTS,
 }
 
-_SOURCE = "a table name, a SELECT query or the path of Parquet files"
+# These need whole days, or rows in order, which a limit on the size of a micro-batch would break.
+ORDERED_STREAMS = ("transactions", "star")
+
+_SOURCE = "a table or view name, a SELECT query, or the path of a loaded table or of Parquet files"
 _REGIONS = f"{_SOURCE}; without it, rough boxes of five French regions"
-_SHOWN_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that ``arguments`` name; they default to those of the process."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.job == "stream" and options.batch_bytes and options.subject in ORDERED_STREAMS:
+        parser.error(f"--batch-bytes would cut the deliveries of {options.subject} apart")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakeward").setLevel(logging.INFO)
+    spark = build_session(f"lakeward {options.job}")
+    for name, source in options.view:
+        register_view(spark, name, source)
     try:
-        options.run(build_session(f"lakeward {options.job}"), options)
+        options.run(spark, options)
     except ChecksFailedError as failure:
         log.error("%s", failure)
         return 1
@@ -75,20 +83,23 @@ def _load_lake(spark: SparkSession, options: Namespace) -> None:
 
 def _load_transactions(spark: SparkSession, options: Namespace) -> None:
     """Upsert the monthly totals of some dated folders."""
-    load = MonthlyLoad(options.raw, options.target, options.pattern, options.format, options.rate)
+    reading = (options.pattern, options.format, options.rate, not options.single_line)
+    load = MonthlyLoad(options.raw, options.target, *reading)
     _show("counters", load_with_counters(spark, load))
 
 
 def _follow_transactions(spark: SparkSession, options: Namespace) -> None:
     """Add the dated folders that are new to a ledger, and correct its monthly totals."""
     ledger = TransactionLedger(spark, options.target, options.rate)
-    FolderLoader(ledger, options.raw, options.format).run(options.pattern)
+    FolderLoader(ledger, options.raw, options.format, not options.single_line).run(options.pattern)
 
 
 def _load_star(spark: SparkSession, options: Namespace) -> None:
     """Merge an extract into the dimensions and the facts, delivery by delivery."""
     warehouse = StarWarehouse(spark, options.root, options.start_from)
-    _show("merges", history.load_batches(warehouse, _deliveries(spark, options.extract)))
+    merges = history.load_batches(warehouse, _deliveries(spark, options.extract))
+    store_parquet(merges, run_folder(f"{options.root}/merges"))
+    _show("merges", merges)
 
 
 def _audit_star(spark: SparkSession, options: Namespace) -> None:
@@ -102,7 +113,15 @@ def _audit_star(spark: SparkSession, options: Namespace) -> None:
 
 def _load_zones(spark: SparkSession, options: Namespace) -> None:
     """Enrich deliveries of zones and merge them into the zone table."""
-    settings = ZoneSettings(options.crs, options.buffer, options.tolerance, Extent(*options.extent))
+    settings = ZoneSettings(
+        metric_crs=options.crs,
+        buffer_metres=options.buffer,
+        tolerance_degrees=options.tolerance,
+        extent=Extent(*options.extent),
+        key_column=options.key_column,
+        geometry_column=options.geometry_column,
+        source_crs=options.source_crs,
+    )
     store, regions = ZoneStore(spark, options.root, options.table), _regions(spark, options)
     result = ZONE_LOADS[options.mode](store, _deliveries(spark, options.zones), regions, settings)
     _show("deliveries", result.report)
@@ -112,12 +131,15 @@ def _load_zones(spark: SparkSession, options: Namespace) -> None:
 
 def _load_points(spark: SparkSession, options: Namespace) -> None:
     """Project readings and append them to a table."""
-    load_points(spark, options.points, options.target, options.source_crs, options.target_crs)
+    systems = (options.source_crs, options.target_crs)
+    columns = PointColumns(options.keep, options.position, options.projected)
+    load_points(spark, options.points, options.target, *systems, columns)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a result current from the Parquet folders that are moved into an inbox."""
-    rows = read_inbox(spark, options.inbox, STREAM_INPUTS[options.subject].schema)
+    schema = STREAM_INPUTS[options.subject].schema
+    rows = read_inbox(spark, options.inbox, schema, options.batch_bytes)
     table = VersionedTable(spark, options.target)
     match options.subject:
         case "transactions":
@@ -156,7 +178,7 @@ def _regions(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _show(title: str, report: DataFrame) -> None:
     print(title)
-    report.show(_SHOWN_ROWS, truncate=False)
+    report.show(report.count(), truncate=False)
 
 
 def _parser() -> ArgumentParser:
@@ -167,6 +189,8 @@ def _parser() -> ArgumentParser:
         texts = {"help": run.__doc__, "description": run.__doc__}
         own = commands.add_parser(name, formatter_class=ArgumentDefaultsHelpFormatter, **texts)
         own.set_defaults(run=run)
+        named = {"nargs": 2, "metavar": ("NAME", "SOURCE"), "action": "append", "default": []}
+        own.add_argument("--view", **named, help="a name under which queries can read a source")
         return own.add_argument
 
     add = job("generate-shop", _generate_shop)
@@ -188,6 +212,7 @@ def _parser() -> ArgumentParser:
         add("target", help="the folder of the result")
         add("--pattern", default="date=*", help="which folders to read")
         add("--format", choices=FORMATS, default="parquet", help="the format of the raw files")
+        add("--single-line", action="store_true", help="no CSV value spans lines: split big files")
         add("--rate", type=float, default=EUR_PER_USD, help="euros per dollar")
 
     add = job("load-star", _load_star)
@@ -209,18 +234,26 @@ def _parser() -> ArgumentParser:
     add("--buffer", type=float, default=DEFAULTS.buffer_metres, help="in metres")
     add("--tolerance", type=float, default=DEFAULTS.tolerance_degrees, help="in degrees")
     add("--extent", type=float, nargs=4, default=DEFAULTS.extent, help="west south east north")
+    add("--key-column", default=DEFAULTS.key_column, help="the column of a zone's code")
+    add("--geometry-column", default=DEFAULTS.geometry_column, help="the column of its outline")
+    add("--source-crs", default=DEFAULTS.source_crs, help="the system that outlines are written in")
 
     add = job("load-points", _load_points)
     add("points", help=_SOURCE)
     add("target", help="the folder of the table to append to")
     add("--source-crs", default="EPSG:4326", help="the system of longitude and latitude")
     add("--target-crs", default="EPSG:3857", help="the system to project to")
+    usual = PointColumns()
+    add("--keep", nargs="*", default=usual.kept, help="the columns to carry over")
+    add("--position", nargs=2, default=usual.position, help="the columns to read, east first")
+    add("--projected", nargs=2, default=usual.projected, help="the columns to write, east first")
 
     add = job("stream", _stream)
     add("subject", choices=STREAM_INPUTS, help="what arrives; 'ingest' only counts transactions")
     add("inbox", help="the folder to watch")
     add("target", help="the folder of the result and of the stream's checkpoint")
     add("--every", help="an interval such as '1 minute'; without it, stop once all is read")
+    add("--batch-bytes", type=int, help="the size of a micro-batch; not for transactions or star")
     add("--products", default="shop.products", help=f"for sales: {_SOURCE}")
     add("--regions", help=f"for zones and points: {_REGIONS}")
 

@@ -33,10 +33,13 @@ _SCORE_BINS = 10_000
 
 @dataclass(frozen=True)
 class ModelQuality:
-    """How the scores of labelled orders compare with what happened; None where undefined."""
+    """How the scores of labelled orders compare with what happened; None where undefined.
+
+    The area under the ROC curve is estimated from a histogram, within whose bins all scores tie.
+    """
 
     labelled_orders: int
-    area_under_roc: float | None
+    estimated_area_under_roc: float | None
     mean_probability: float | None
     cancelled_share: float | None
 

@@ -13,9 +13,16 @@ from lakeward.workspace import new_folder
 PIECES = 3
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:
-    """A stream of the Parquet folders that are moved into ``inbox``."""
-    return spark.readStream.schema(schema).parquet(f"{inbox}/*")
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: str | StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet folders that are moved into ``inbox``.
+
+    ``batch_bytes`` works off a backlog in micro-batches of about that size. They are cut between
+    files, so it suits only the jobs to which the order of rows does not matter.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(f"{inbox}/*")
 
 
 def pieces_in_any_order(rows: DataFrame, count: int = PIECES) -> Column:

@@ -43,6 +43,7 @@ def test_a_plain_table_is_loaded_into_a_new_star_and_audited(run, tmp_path):
         return "SELECT " + ", ".join(f"'{value}' AS {name}" for name in columns)
 
     assert run("load-star", extract("a"), tmp_path) == 0
+    assert len(list(tmp_path.glob("merges/*/_SUCCESS"))) == 1
     assert run("audit-star", extract("a"), tmp_path) == 0
     assert run("audit-star", f"{extract('a')} UNION {extract('b')}", tmp_path) == 1
 
@@ -57,11 +58,34 @@ def test_zones_are_measured_and_checked_where_the_settings_say(spark, run, tmp_p
     assert (zone.crs_calcul, round(zone.aire_km2, 2)) == ("EPSG:32631", 1.23)
 
 
+def test_zones_may_come_in_other_columns_and_another_system(spark, run, tmp_path):
+    square = polygon(box(700_000, 6_600_000, 700_100, 6_600_100))
+    zones = f"""
+        SELECT *, 'Field' AS nom_zone, 'farm' AS type_zone, 0 AS population
+        FROM VALUES (7, '{square}'), (8, 'POLYGON ((1 2))') AS plots(plot, outline)"""
+    naming = ("--key-column", "plot", "--geometry-column", "outline", "--source-crs", "EPSG:2154")
+    assert run("load-zones", zones, tmp_path, "--mode", "unchecked", *naming) == 0
+    (zone,) = VersionedTable(spark, tmp_path / "dest_geo").read().collect()
+    assert (zone.code_zone, zone.aire_m2, zone.bbox_minx) == ("7", 10_000, 700_000)
+    assert VersionedTable(spark, tmp_path / "dest_geo_quarantine").read().first().code_zone == "8"
+
+
+def test_points_may_have_other_columns_and_one_load_may_feed_the_next(spark, run, tmp_path):
+    metres, degrees = tmp_path / "metres", tmp_path / "degrees"
+    there = ("--position", "lon", "lat", "--projected", "e", "n", "--target-crs", "EPSG:2154")
+    assert run("load-points", "SELECT 7 no, 3 lon, 46.5 lat", metres, "--keep", "no", *there) == 0
+    back = ("--position", "e", "n", "--source-crs", "EPSG:2154", "--target-crs", "EPSG:4326")
+    assert run("load-points", "sites", degrees, "--view", "sites", metres, *back, "--keep") == 0
+    assert VersionedTable(spark, metres).read().columns == ["no", "e", "n"]
+    assert tuples(VersionedTable(spark, degrees).read()) == [pytest.approx((3, 46.5))]
+
+
 def test_a_stream_takes_in_what_has_arrived_and_stops(spark, run, tmp_path):
     inbox, target = tmp_path / "inbox", tmp_path / "counts"
     for number, place in enumerate([(2.35, 48.85), (-4.0, 48.2)]):
         write_files(small_table(spark, [(1, "a", *place)], POINTS.schema), f"{inbox}/{number}")
-    assert run("stream", "points", inbox, target) == 0
+    assert run("stream", "points", inbox, target, "--batch-bytes", 1) == 0
+    assert VersionedTable(spark, target).snapshot().version == 2
     assert tuples(VersionedTable(spark, target).read()) == [(0, "11", 1), (None, None, 1)]
 
 
