@@ -6,6 +6,20 @@ from tests.support import tables, zone_model
 from tests.support.compare import assert_rows
 
 
+def european_equal_area(longitude, latitude):
+    """EPSG:3035 by Snyder's formulas for the oblique azimuthal equal-area projection."""
+    a, e = 6378137.0, np.sqrt(0.00669438002290)
+    sines = np.sin(np.radians([latitude, 52, 90]))
+    q = sines / (1 - (e * sines) ** 2) + np.arctanh(e * sines) / e
+    (beta, centre), turn = np.arcsin(q[:2] / q[2]), np.radians(longitude - 10)
+    radius = a * np.sqrt((1 - e**2) * q[2] / 2)
+    d = a * np.cos(np.radians(52)) / np.sqrt(1 - (e * sines[1]) ** 2) / radius / np.cos(centre)
+    towards = np.cos(beta) * np.cos(turn)
+    b = radius * np.sqrt(2 / (1 + np.sin(centre) * np.sin(beta) + np.cos(centre) * towards))
+    north = np.cos(centre) * np.sin(beta) - np.sin(centre) * towards
+    return 4_321_000 + b * d * np.cos(beta) * np.sin(turn), 3_210_000 + b / d * north
+
+
 def test_mercator_load(spark, data_dir, duck):
     expected = duck(plain_sql.MERCATOR_POINTS)
     assert_rows(queries.points_mercator_load(spark, data_dir), expected)
@@ -33,6 +47,9 @@ def test_reprojection_keeps_every_row_and_converts_those_on_the_globe(spark, dat
         known = None not in (row.longitude, row.latitude)
         on_globe = known and abs(row.longitude) <= 180 and abs(row.latitude) <= 90
         assert (row.x is not None) == (row.y is not None) == on_globe
+        if on_globe and abs(row.longitude - 10) < 90:
+            expected = european_equal_area(row.longitude, row.latitude)
+            assert (row.x, row.y) == pytest.approx(expected, abs=0.1)
 
 
 def test_points_in_zones(spark, data_dir):
