@@ -36,7 +36,7 @@ _MOST_HOT_SHINGLES = 2**19
 def first_regions(
     texts: DataFrame, sizes: DataFrame, total_shingles: int, width: int, percent: int
 ) -> DataFrame:
-    """The ``region`` of each pivot that a ``doc_id`` of ``sizes`` joins, with its ``n_shingles``."""
+    """Each ``doc_id`` of ``sizes``, with its ``n_shingles``, in the ``region`` of each pivot."""
     spark = texts.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(math.ceil(total_shingles / _SHARD_SHINGLES), 2 * partitions)

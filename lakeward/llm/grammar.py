@@ -27,7 +27,7 @@ class Grammar:
     sequence: np.ndarray
 
     def expand(self, start: int, stop: int) -> np.ndarray:
-        """The ids at places ``start`` to ``stop`` - 1, unfolding only the symbols that cover them."""
+        """The ids at ``start`` to ``stop`` - 1, unfolding only the symbols that cover them."""
         terminals = len(self.alphabet)
         lengths = np.concatenate([np.ones(terminals, np.int64), self.rule_lengths])
         edges = bounds(lengths[self.sequence])
@@ -45,7 +45,7 @@ class Grammar:
         return self.alphabet[unfolded[start - edges[first] : stop - edges[first]]]
 
     def to_columns(self) -> dict[str, bytes]:
-        """Each part as little-endian integers; symbols take two bytes if they all fit, else four."""
+        """Each part as little-endian integers; symbols take two bytes if all fit, else four."""
         symbol = _symbol_type(len(self.alphabet) + len(self.rules))
         return {
             "alphabet": self.alphabet.astype(ID_TYPE).tobytes(),

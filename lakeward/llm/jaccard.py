@@ -132,7 +132,7 @@ def _weigh(placed: DataFrame, task_shingles: int, may_split: bool) -> tuple[Data
 def _cells(
     regions: DataFrame, sets: DataFrame, rule: LinkRule, level: int, task_shingles: int
 ) -> DataFrame:
-    """Split regions part by part. Every part gets the same candidates, and picks the same pivots."""
+    """Split regions part by part. All parts get the same candidates and pick the same pivots."""
     draw = F.xxhash64("doc_id", F.lit(level))
     parts = F.ceil(F.col("load") / task_shingles)
     candidates = (
@@ -159,7 +159,7 @@ def _cells(
 
 
 def _tiles(regions: DataFrame, task_shingles: int) -> DataFrame:
-    """Cut a crowd that pivots cannot part into blocks, and make a region of each two that must meet.
+    """Cut a crowd that pivots cannot part into blocks; each two that must meet become a region.
 
     Blocks of guests or of anchored members need not meet their own kind. So copies that link with
     their pivot cost linear work, however many they are.
@@ -209,7 +209,7 @@ def _split_part(rows: pa.Table, rule: LinkRule) -> pa.Table:
     rows = rows.sort_by("doc_id")
     candidates = np.flatnonzero(rows["weight"].is_null())
     ids, exempt = rows["doc_id"].to_numpy(), rows["exempt"].fill_null(0).to_numpy()
-    kept = rows.select(["region", "doc_id", "weight", "load"]).rename_columns({"load": "parent_load"})
+    kept = rows.select(["region", "doc_id", "weight"]).append_column("parent_load", rows["load"])
     cells = []
     for number, cell in enumerate(split(SetSpace(_sets_of(rows)), candidates, rule)):
         size = len(cell.members)

@@ -49,7 +49,7 @@ class KneserNey:
         return cls(order, materialize(_contexts(counts, per_order), "contexts"))
 
     def with_probability(self, grams: DataFrame) -> DataFrame:
-        """Add the ``probability`` of each ``gram``'s last byte after its others: a join per order."""
+        """Add the ``probability`` of each ``gram``'s last byte after the rest: a join per order."""
         scored = grams.withColumn("probability", F.lit(1 / SYMBOLS))
         share = F.coalesce(F.col("shares")[_last_bytes(self.order, 1)], F.lit(0.0))
         interpolated = share + F.coalesce("backoff", F.lit(1.0)) * F.col("probability")

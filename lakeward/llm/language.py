@@ -47,7 +47,8 @@ class LetterSpace:
         """
         alphabet, trigrams, owners, counts = _count_trigrams(texts)
         weights = np.sqrt(counts / np.bincount(owners, counts)[owners])
-        rows, height = (owners, len(texts)) if groups is None else (groups[owners], groups.max() + 1)
+        groups = np.arange(len(texts)) if groups is None else groups
+        rows, height = groups[owners], groups.max() + 1
         letters = np.stack([self.letter_bits(letter) for letter in alphabet])
         rotated = [np.roll(letters, place, axis=1) for place in (2, 1, 0)]
         starts, users = runs(trigrams)
@@ -86,7 +87,7 @@ class LanguageProfiles:
         labelled = one_per_id(docs, "doc_id", "text", "lang").where(F.isnotnull("lang"))
         parts = labelled.mapInArrow(partial(_bundle, space), "lang string, part array<float>")
         sums = parts.select("lang", F.posexplode("part")).groupBy("lang", "pos").sum("col")
-        vector = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("sum"))))["sum"]
+        vector = F.sort_array(F.collect_list(F.struct("pos", "sum(col)")))["sum(col)"]
         found = sorted(sums.groupBy("lang").agg(vector).orderBy("lang").take(MOST_LANGUAGES + 1))
         if len(found) > MOST_LANGUAGES:
             raise ValueError(f"`lang` has more than {MOST_LANGUAGES} different values")

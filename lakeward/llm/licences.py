@@ -60,8 +60,8 @@ def scan_licences(
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     rows = [
-        {"label": given.label, "wording": given.wording, "keys": given.key_phrases or [given.wording]}
-        for given in templates
+        {"label": one.label, "wording": one.wording, "keys": one.key_phrases or [one.wording]}
+        for one in templates
     ]
     layout = "array<struct<label string, wording string, keys array<string>>>"
     listed = F.posexplode(F.from_json(F.lit(json.dumps(rows)), layout)).alias("template", "given")
@@ -78,7 +78,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _sightings(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """The ``position`` of each ``word`` of the ``vocabulary`` in each file, and of the file's end."""
+    """The ``position`` of each ``word`` of the ``vocabulary`` in each file, and of its end."""
     words = F.posexplode_outer(F.concat(plain_words("text"), F.array(F.lit(_END))))
     placed = texts.select("doc_id", words.alias("position", "word"))
     return placed.where(F.col("word").isin(_END, *vocabulary))

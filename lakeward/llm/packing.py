@@ -39,7 +39,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``doc_id`` and ``piece`` name a piece and break ties, so the result does not depend on how the
     input is split. Other columns are carried along, but for earlier ones of those two new names.
-    No pieces make no sequences. A ``length`` that is null or not from 1 to ``capacity`` is an error.
+    No pieces make no sequences. A ``length`` that is not from 1 to ``capacity`` is an error.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     names = ["doc_id", "piece"]
@@ -60,7 +60,7 @@ def sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
@@ -68,7 +68,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _best_fit(state: DataFrame, capacity: int) -> DataFrame:
-    """The ``sequence_id`` of each piece's ``id``. A row of ``state`` is a waiting piece or a gap."""
+    """The ``sequence_id`` of each piece's ``id``. Rows of ``state`` are waiting pieces or gaps."""
     spark = state.sparkSession
     placed, opened = [spark.range(0).withColumn("sequence_id", F.col("id"))], 0
     while True:

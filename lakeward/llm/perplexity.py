@@ -37,7 +37,7 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = 2**19) -> D
     Every distinct n-gram of the corpus gets its cost once, by joins with the model's shards. Up to
     ``hot_grams`` of the commonest, which would be the hot keys of a join with the documents, are
     then added up where the texts lie. All others are joined. A null text counts as empty, and only
-    its end is predicted. Null and repeated ids and other columns are treated as ``one_per_id`` says.
+    its end is predicted. Null and repeated ids and other columns are as ``one_per_id`` says.
     """
     return _perplexities(one_per_id(docs, "doc_id", "text"), model, hot_grams)
 
@@ -49,7 +49,7 @@ def classify(
     tolerance: float = 2.0,
     hot_grams: int = 2**19,
 ) -> DataFrame:
-    """``perplexities``, with each document's ``lang``, its ``threshold`` and whether it is ``kept``.
+    """``perplexities``, with each document's ``lang`` and ``threshold`` and whether it is ``kept``.
 
     A language's threshold is ``tolerance`` times that ``quantile`` of the perplexities of all its
     documents. With a tolerance of 1 a fixed share of them goes; with more, a clean corpus loses

@@ -87,7 +87,7 @@ class PhraseIndex:
         reach = F.sequence(F.floor((start - slop) / width), F.floor((start + slop) / width))
         rarest = rarest.withColumn("stretch", F.explode(reach)).alias("a")
         second = second.withColumn("stretch", F.floor(start / width)).alias("b")
-        same = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("doc_id", "phrase_id", "stretch")]
+        same = [F.expr(f"a.{key} = b.{key}") for key in ("doc_id", "phrase_id", "stretch")]
         met = rarest.join(second, [*same, F.expr(f"abs(a.start - b.start) <= {slop}")], "left_semi")
         # Words inserted before the rarest term move the start that it implies to the right.
         starts = F.explode(F.sequence(start - slop, start)).alias("start")
@@ -100,7 +100,7 @@ class PhraseIndex:
 
 
 def _stands_there(slop: int) -> Column:
-    """Whether ``phrase`` begins at ``start`` in ``words`` and has at most ``slop`` others inside."""
+    """Whether ``phrase`` begins at ``start`` in ``words``, with at most ``slop`` others inside."""
     start, size = F.col("start"), F.size("phrase")
     matched = F.aggregate(
         F.sequence(start, start + size + slop - 1),

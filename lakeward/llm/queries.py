@@ -64,7 +64,8 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark items, and which items."""
-    index = PhraseIndex.build(DOCUMENTS.read(spark, data_dir), f"{new_folder(spark, 'index')}/words")
+    docs = DOCUMENTS.read(spark, data_dir)
+    index = PhraseIndex.build(docs, f"{new_folder(spark, 'index')}/words")
     return contamination(index, BENCHMARK.read(spark, data_dir)).select(
         "doc_id",
         "n_words",
@@ -90,7 +91,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts, and whether enough is left without its source's boilerplate."""
+    """Each document's quality counts, and whether enough is left without boilerplate."""
     return strip_common_lines(DOCUMENTS.read(spark, data_dir), host="source").drop("clean_text")
 
 
@@ -139,7 +140,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.length("payload").cast("long").alias("payload_bytes"),
         *("payload_digest", "record_type", "record_id", "refers_to_record", "status"),
     )
-    pages = warc.resolve_revisits(materialize(records, "records"), "payload_bytes", "payload_digest")
+    records = materialize(records, "records")
+    pages = warc.resolve_revisits(records, "payload_bytes", "payload_digest")
     return pages.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
     )

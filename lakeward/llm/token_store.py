@@ -72,7 +72,7 @@ class TokenStore:
         return shards.mapInArrow(_expand_documents, "doc_id long, start long, ids binary")
 
     def read_span(self, start: int, stop: int) -> DataFrame:
-        """Tokens ``start`` to ``stop`` - 1 as one row of ``start`` and ``ids`` per shard they touch.
+        """Tokens ``start`` to ``stop`` - 1, as a row of ``start`` and ``ids`` per shard they touch.
 
         Other shards are skipped by their Parquet statistics, and the rest of these is not unfolded.
         """

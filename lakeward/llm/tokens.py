@@ -25,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 256
-_PROBE = f" One TWO,  three...\n\n(four)\t56 Seven's é{string.punctuation} x{string.punctuation}\r\n"
+_PROBE = f" One TWO,  three...\n\n(four)\t56 Ten's é{string.punctuation} x{string.punctuation}\r\n"
 # Whether a letter and its combining accent become one character may depend on the letter's case.
 _ACCENTED = r"[a-z]\p{M}"
 
@@ -65,9 +65,10 @@ class TextEncoder:
         words = words.dictionary_encode()
         encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
 
-        # After its words, each text has one closing part: the end id, behind its ids if it is whole.
+        # After its words each text has a closing part: the end id, behind its ids if it is whole.
         closings = np.arange(len(texts))
-        chosen = np.insert(words.indices.to_numpy().astype(int), word_counts, len(encoded) + closings)
+        chosen = words.indices.to_numpy().astype(int)
+        chosen = np.insert(chosen, word_counts, len(encoded) + closings)
         wholes = pc.if_else(is_whole, texts, "").to_pylist()
         encoded += [_ids(tokenizer, text) + self._end if text else self._end for text in wholes]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
@@ -95,7 +96,7 @@ class TextEncoder:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-case words, each apart from the punctuation after it, and their running count per text."""
+    """Lower-case words, cut before punctuation, and their running count at each text's end."""
     data, edges = utf8_bytes(pc.ascii_lower(texts))
     kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
     cuts = np.zeros(len(data) + 1, bool)
@@ -123,7 +124,7 @@ def _ids(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 def _ids_per_word(tokenizer: Tokenizer, word_ends: np.ndarray, words: list[str]) -> list[bytes]:
-    """Encode many words in one call. Nothing comes back if the tokenizer sees more words in them."""
+    """Encode many words in one call. Nothing comes back if the tokenizer splits one of them."""
     ids = _ids(tokenizer, " ".join(words))
     stops = (np.flatnonzero(word_ends[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
     if len(stops) != len(words):

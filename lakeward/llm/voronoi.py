@@ -37,7 +37,7 @@ class LinkRule:
 
 @dataclass(frozen=True)
 class Cell:
-    """The ``members`` of a cell and its windows, their new bits and ``distances`` to its ``pivot``."""
+    """The ``members`` of a cell and its windows, their bits and ``distances`` to its ``pivot``."""
 
     pivot: int
     members: np.ndarray
@@ -128,7 +128,8 @@ def join(
         anchored = (cell.bits >= ANCHORED) & (members != cell.pivot)
         yield ids[cell.pivot], ids[members[anchored]], cell.distances[anchored]
         masks = exempt[members] << 2 | cell.bits
-        yield from join(ids[members], [sets[at] for at in members], masks, rule, gains * (depth - 1))
+        inside = [sets[at] for at in members]
+        yield from join(ids[members], inside, masks, rule, depth - 1 if gains else 0)
 
 
 def _compare(

@@ -107,9 +107,9 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per whole record in the files under ``path``, with its ``payload`` and its digest.
 
-    ``status`` is ``ok``, or says why there is no payload: ``missing_segment``, ``conflicting_segment``,
-    ``wrong_length``, ``bad_http_head``, ``bad_chunks`` or ``wrong_digest``. Where a file breaks off,
-    one row is an ``unreadable_record``. A segment stored twice counts once. A revisit has no payload
+    ``status`` is 'ok', or says why there is no payload: 'missing_segment', 'conflicting_segment',
+    'wrong_length', 'bad_http_head', 'bad_chunks' or 'wrong_digest'. Where a file breaks off, one
+    row is an 'unreadable_record'. A segment stored twice counts once. A revisit has no payload
     of its own; see ``resolve_revisits``. A task holds one file, and one whole record, at a time.
     """
     files = spark.read.load(path, "binaryFile").select("path", "content")
@@ -249,7 +249,8 @@ def _decoded(parts: list[dict]) -> dict:
         if method == "SHA1" and len(stated) == len(digest) and stated != digest:
             raise Damaged("wrong_digest")
     except Damaged as fault:
-        return record | {"record_id": record.get("origin", record["record_id"]), "status": str(fault)}
+        record_id = record.get("origin", record["record_id"])
+        return record | {"record_id": record_id, "status": str(fault)}
     return record | {"status": "ok", "payload": payload, "payload_digest": digest}
 
 

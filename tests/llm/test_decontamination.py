@@ -46,7 +46,7 @@ def test_inserted_words_make_a_near_match_and_no_items_none(spark, tmp_path):
 
 
 @pytest.mark.parametrize("slop", [0, 3])
-def test_search_finds_every_place_among_very_common_words(spark, tmp_path, without_broadcasts, slop):
+def test_search_finds_every_place_among_common_words(spark, tmp_path, without_broadcasts, slop):
     dice = random.Random(slop)
     texts = [dice.choices("abcd", [8, 4, 2, 1], k=dice.randrange(150)) for _ in range(20)]
     phrases = {tuple(dice.choices("abcd", k=dice.randint(1, 6))) for _ in range(30)}

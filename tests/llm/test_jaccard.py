@@ -24,7 +24,8 @@ def all_links(sets, percent=80):
             holders[shingle].append(number)
     overlaps = Counter(pair for some in holders.values() for pair in combinations(some, 2))
     unions = {(a, b): len(sets[a]) + len(sets[b]) - both for (a, b), both in overlaps.items()}
-    return {at: both / unions[at] for at, both in overlaps.items() if 100 * both >= percent * unions[at]}
+    linked = (pair for pair in overlaps if 100 * overlaps[pair] >= percent * unions[pair])
+    return {pair: overlaps[pair] / unions[pair] for pair in linked}
 
 
 def components(ids, links):

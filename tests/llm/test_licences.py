@@ -24,7 +24,7 @@ def mentions(texts):
 
 
 def test_hard_documents_have_their_words_counted_and_no_notice(corpus):
-    expected = [(doc_id, len(plain_words(text)), []) for doc_id, text in sorted(corpus.texts.items())]
+    expected = [(at, len(plain_words(text)), []) for at, text in sorted(corpus.texts.items())]
     assert sorted(scan_licences(corpus.docs).collect()) == expected
 
 
@@ -44,7 +44,7 @@ def test_wordings_may_vary_but_not_their_key_phrases(spark, without_broadcasts):
     for row, labels in zip(rows, cases.values()):
         assert {notice.label for notice in row.notices} == labels, row.doc_id
     for row, template in zip(rows[len(cases) :], NOTICES, strict=True):
-        found = [(notice.start, notice.label, notice.score, notice.verbatim) for notice in row.notices]
+        found = [(one.start, one.label, one.score, one.verbatim) for one in row.notices]
         assert (9, template.label, 1.0, True) in found
 
 
@@ -61,7 +61,7 @@ def test_the_query_labels_the_sample_without_python(spark, sample_dir, sample_te
     result = queries.licence_labels(spark, sample_dir)
     rows = sorted(result.collect())
     assert [row[:6] for row in rows] == list(mentions(sample_texts))
-    for label, wording in {"mit": "MIT License", "apache-2.0": "Apache License, Version 2.0"}.items():
+    for label, wording in {"mit": "MIT License", "apache-2.0": "Apache License"}.items():
         declaring = {doc_id for doc_id, text in sample_texts.items() if wording in text}
         assert {row.doc_id for row in rows if label in row.labels.split(",")} == declaring != set()
     assert "Python" not in plan_of(result)

@@ -12,7 +12,7 @@ def measured(texts):
         lines = [line for line in (text or "").split("\n") if spaced_words(line)]
         windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
         seen = Counter(windows)
-        repeats = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(5)}
+        repeats = {at + i for at, run in enumerate(windows) if seen[run] > 1 for i in range(5)}
         yield (
             doc_id,
             len(words),

@@ -20,7 +20,7 @@ def best_fit_decreasing(lengths, capacity):
 
 
 def assert_packed(rows, capacity, spare):
-    """No holes, no overflow, and at most a share ``spare`` more sequences than one machine makes."""
+    """No holes, no overflow, and at most a share ``spare`` more sequences than on one machine."""
     filled = defaultdict(int)
     for row in sorted(rows, key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
@@ -45,7 +45,8 @@ def table_of(spark, lengths):
 def test_every_token_is_in_its_sequence_at_its_offset(spark, corpus, plain_ids):
     pieces = packing.cut_pieces(corpus.docs, queries.word_encoder(spark, end_id=0), 128)
     packed = packing.pack(pieces, 128)
-    rows, built = packed.collect(), dict(packing.sequences(packed)[["sequence_id", "ids"]].collect())
+    rows = packed.collect()
+    built = dict(packing.sequences(packed).select("sequence_id", "ids").collect())
     assert sorted(row[:5] for row in rows) == list(pieces_of(corpus.texts, plain_ids, 128))
     assert all(built[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
     assert_packed(rows, 128, spare=0.002)

@@ -15,7 +15,7 @@ from lakeward.llm.warc_format import Damaged, chunked, http_payload, parse_recor
 from tests.llm.corpus import sample_table
 
 CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\nServer: test\r\n\r\n"
-MESSAGE = CHUNKED_HEAD + b"5;note=1\r\nHello\r\nA\r\n,\r\n0\r\n\r\nyo\r\n0\r\nExpires: never\r\n\r\n"
+MESSAGE = CHUNKED_HEAD + b"5;note=1\r\nHello\r\nA\r\n,\r\n0\r\n\r\nyo\r\n0\r\nExpires: 0\r\n\r\n"
 BODY = b"Hello,\r\n0\r\n\r\nyo"
 
 
@@ -56,7 +56,9 @@ def test_any_body_survives_chunking(body, size):
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n" + body) == body
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nHel", b"2\r\nHello\r\n0\r\n\r\n", b"x\r\n", b"1\r\na\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nHel", b"2\r\nHello\r\n0\r\n\r\n", b"x\r\n", b"1\r\na\r\n"]
+)
 def test_broken_chunks_are_noticed(body):
     with pytest.raises(Damaged, match="bad_chunks"):
         http_payload(CHUNKED_HEAD + body)
