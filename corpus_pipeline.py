@@ -76,7 +76,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of ``sf_dir`` through all stages, each written as Parquet and read again."""
+    """Take the documents of ``sf_dir`` through all stages, each stored as Parquet for the next."""
     rows = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir), name)
