@@ -55,7 +55,7 @@ def shapes_within_reach(shapes: GridIndex, grouped: bool = False) -> DataFrame:
 def nearest_shapes(places: DataFrame, shapes: GridIndex) -> DataFrame:
     """For each distinct ``x`` and ``y``: key and ``distance`` of the nearest shape in the margin.
 
-    The distance is 0 inside a shape, and ties go to the smaller key. A first join settles the places
+    The distance is 0 inside a shape, and ties go to the smaller key. A first join settles places
     inside a shape, and finds for the others how far the nearest can be at most. The second
     measures edges only for those, and only within that bound.
     """
@@ -69,7 +69,8 @@ def nearest_shapes(places: DataFrame, shapes: GridIndex) -> DataFrame:
     surveyed = (
         compute(pairs, holder=F.when((gap == 0) & piece_holds_point(), F.col(f"b_{key}")))
         .groupBy(*by_place)
-        .agg(F.min("holder").alias(key), F.least(F.lit(reach), F.min(to_tips) * _SLACK).alias("bound"))
+        .agg(F.min("holder").alias(key), F.min(to_tips).alias("bound"))
+        .withColumn("bound", F.least(F.lit(reach), F.col("bound") * _SLACK))
     )
     surveyed = materialize(surveyed, "surveyed-places")
     inside = surveyed.where(F.isnotnull(key)).select("x", "y", key, F.lit(0.0).alias("distance"))

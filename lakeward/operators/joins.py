@@ -183,7 +183,7 @@ def salted_join(
 
 def _work_per_key(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """Each key's rows on both sides, and those with their pairs; the total first, then by size."""
-    sides = left.select(_key_hash(on).alias("key"), F.lit(1.0).alias("lefts"), F.lit(0.0).alias("rights"))
+    sides = left.select(_key_hash(on), F.lit(1.0), F.lit(0.0)).toDF("key", "lefts", "rights")
     sides = sides.union(right.select(_key_hash(on.values()), F.lit(0.0), F.lit(1.0)))
     counts = [F.sum(side).alias(side) for side in ("lefts", "rights")]
     work = F.expr("sum(lefts * rights + lefts + rights) as work")

@@ -21,7 +21,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_in_stages(parts: Sequence[DataFrame]) -> DataFrame:
-    """``union_all`` of any number of parts, stored a few at a time so that no plan grows with it."""
+    """``union_all`` of any number of parts, stored a few at a time to keep each plan small."""
     while len(parts) > _BRANCHES_PER_PLAN:
         parts = [materialize(union_all(few), "parts") for few in batched(parts, _BRANCHES_PER_PLAN)]
     return union_all(parts)

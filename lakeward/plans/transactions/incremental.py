@@ -58,7 +58,8 @@ class TransactionLedger:
         if not is_small(stored):
             arrived, ids = materialize_measured(arrived, "arrived", low=F.min(key), high=F.max(key))
             stored = stored.where(F.col(key).between(ids["low"], ids["high"]) | F.isnull(key))
-        return self.transactions.append(new_keys(arrived, stored, [key], match_nulls=True), progress)
+        unseen = new_keys(arrived, stored, [key], match_nulls=True)
+        return self.transactions.append(unseen, progress)
 
     @scratch_scope()
     def refresh_totals(self) -> None:

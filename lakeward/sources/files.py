@@ -88,7 +88,7 @@ def store_parquet(
 
 
 def store_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """``store_parquet`` unless ``path`` exists. The folder gets its name only when it is complete."""
+    """``store_parquet`` unless ``path`` exists. The folder gets its name once it is complete."""
     spark = rows.sparkSession
     if not FileSystem(spark, path).exists(path):
         draft = ScratchFolder(spark, path.rpartition("/")[0], "_draft")
