@@ -46,6 +46,7 @@ STREAM_INPUTS = {
 ORDERED_STREAMS = ("transactions", "star")
 
 _SOURCE = "a table or view name, a SELECT query, or the path of a loaded table or of Parquet files"
+_PUBLISH = "a name in the catalog that shows the loaded table from now on"
 _REGIONS = f"{_SOURCE}; without it, rough boxes of five French regions"
 
 
@@ -86,17 +87,21 @@ def _load_transactions(spark: SparkSession, options: Namespace) -> None:
     reading = (options.pattern, options.format, options.rate, not options.single_line)
     load = MonthlyLoad(options.raw, options.target, *reading)
     _show("counters", load_with_counters(spark, load))
+    _publish(VersionedTable(spark, options.target), options)
 
 
 def _follow_transactions(spark: SparkSession, options: Namespace) -> None:
     """Add the dated folders that are new to a ledger, and correct its monthly totals."""
     ledger = TransactionLedger(spark, options.target, options.rate)
+    _publish(ledger.monthly, options)
     FolderLoader(ledger, options.raw, options.format, not options.single_line).run(options.pattern)
 
 
 def _load_star(spark: SparkSession, options: Namespace) -> None:
     """Merge an extract into the dimensions and the facts, delivery by delivery."""
     warehouse = StarWarehouse(spark, options.root, options.start_from)
+    if options.publish:
+        warehouse.publish(f"{options.publish}.")
     merges = history.load_batches(warehouse, _deliveries(spark, options.extract))
     store_parquet(merges, run_folder(f"{options.root}/merges"))
     _show("merges", merges)
@@ -123,6 +128,7 @@ def _load_zones(spark: SparkSession, options: Namespace) -> None:
         source_crs=options.source_crs,
     )
     store, regions = ZoneStore(spark, options.root, options.table), _regions(spark, options)
+    _publish(store.zones, options)
     result = ZONE_LOADS[options.mode](store, _deliveries(spark, options.zones), regions, settings)
     _show("deliveries", result.report)
     if not result.success:
@@ -134,6 +140,7 @@ def _load_points(spark: SparkSession, options: Namespace) -> None:
     systems = (options.source_crs, options.target_crs)
     columns = PointColumns(options.keep, options.position, options.projected)
     load_points(spark, options.points, options.target, *systems, columns)
+    _publish(VersionedTable(spark, options.target), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -168,6 +175,11 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
     rows.show(5)
 
 
+def _publish(table: VersionedTable, options: Namespace) -> None:
+    if options.publish:
+        table.publish_as(options.publish)
+
+
 def _deliveries(spark: SparkSession, source: str) -> DataFrame:
     return as_deliveries(read_source(spark, source))
 
@@ -212,12 +224,14 @@ def _parser() -> ArgumentParser:
         add("target", help="the folder of the result")
         add("--pattern", default="date=*", help="which folders to read")
         add("--format", choices=FORMATS, default="parquet", help="the format of the raw files")
+        add("--publish", metavar="NAME", help=_PUBLISH)
         add("--single-line", action="store_true", help="no CSV value spans lines: split big files")
         add("--rate", type=float, default=EUR_PER_USD, help="euros per dollar")
 
     add = job("load-star", _load_star)
     add("extract", help=_SOURCE)
     add("root", help="the folder of the star")
+    add("--publish", metavar="SCHEMA", help="a catalog schema to name the four tables in")
     add("--start-from", help="a data folder whose tables stand in for missing ones")
 
     add = job("audit-star", _audit_star)
@@ -234,6 +248,7 @@ def _parser() -> ArgumentParser:
     add("--buffer", type=float, default=DEFAULTS.buffer_metres, help="in metres")
     add("--tolerance", type=float, default=DEFAULTS.tolerance_degrees, help="in degrees")
     add("--extent", type=float, nargs=4, default=DEFAULTS.extent, help="west south east north")
+    add("--publish", metavar="NAME", help=_PUBLISH)
     add("--key-column", default=DEFAULTS.key_column, help="the column of a zone's code")
     add("--geometry-column", default=DEFAULTS.geometry_column, help="the column of its outline")
     add("--source-crs", default=DEFAULTS.source_crs, help="the system that outlines are written in")
@@ -243,6 +258,7 @@ def _parser() -> ArgumentParser:
     add("target", help="the folder of the table to append to")
     add("--source-crs", default="EPSG:4326", help="the system of longitude and latitude")
     add("--target-crs", default="EPSG:3857", help="the system to project to")
+    add("--publish", metavar="NAME", help=_PUBLISH)
     usual = PointColumns()
     add("--keep", nargs="*", default=usual.kept, help="the columns to carry over")
     add("--position", nargs=2, default=usual.position, help="the columns to read, east first")

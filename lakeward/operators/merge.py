@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from lakeward.functions.expressions import any_of
 from lakeward.functions.sql import identifier
 from lakeward.operators.dedup import keep_latest, require_unique
-from lakeward.operators.joins import balanced_join, lookup, new_keys
+from lakeward.operators.joins import balanced_join, new_keys
 from lakeward.operators.sizing import fits_broadcast, is_small
 from lakeward.sources.filesystem import plain_path
-from lakeward.sources.versioned import Draft, Paths, Progress, Snapshot, VersionedTable
+from lakeward.sources.versioned import Draft, Paths, Progress, VersionedTable
 from lakeward.workspace import materialize, materialize_measured
 
 ACTIONS = ("insert", "update", "unchanged", "keep")

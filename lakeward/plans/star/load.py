@@ -55,6 +55,12 @@ class StarWarehouse:
         self.tables = dict(zip(tables, run_together(spark, *(partial(opened, t) for t in tables))))
         self.quarantine = Quarantine(spark, f"{root}/quarantine", STAR_EXTRACT.schema, "row_seq")
 
+    def publish(self, prefix: str) -> "StarWarehouse":
+        """Name the tables in the catalog, each behind a ``prefix`` such as ``'sales.'``."""
+        for table, stored in self.tables.items():
+            stored.publish_as(prefix + table.name)
+        return self
+
     def read(self) -> Star:
         """The tables as they are committed now."""
         return {table: stored.read() for table, stored in self.tables.items()}

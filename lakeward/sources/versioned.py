@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from lakeward.parallel import run_together
 from lakeward.sources.files import cluster_for_writing
 from lakeward.sources.filesystem import FileSystem, plain_path
+from lakeward.sources.views import show_as_view
 
 # The number of the last batch that each named writer has committed.
 Progress = Mapping[str, int]
@@ -113,6 +114,12 @@ class VersionedTable:
             )
         return self
 
+    def publish_as(self, name: str) -> "VersionedTable":
+        """Give the table a name in the catalog, which every later commit by anyone brings along."""
+        self._fs.make_folder(f"{self.path}/names/{name}")
+        self._show(self.snapshot())
+        return self
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or the newest."""
         if version is not None:
@@ -239,8 +246,15 @@ class VersionedTable:
             message = f"{self.path} already has a version {stamped.version}"
             raise ConcurrentCommitError(message) from error
         self._newest = stamped
+        self._show(stamped)
         return stamped
 
+    def _show(self, snapshot: Snapshot) -> None:
+        base_path = f"{self.path}/data" if snapshot.partition_by else None
+        for folder in self._fs.glob(f"{self.path}/names/*"):
+            name = folder.rpartition("/")[2]
+            show_as_view(self.spark, name, snapshot.schema, snapshot.paths, base_path)
+
     def _last_version_from(self, known: int) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
         stride = 1

@@ -36,13 +36,14 @@ def test_following_folders_ends_where_one_load_does(spark, run, tmp_path, awkwar
     assert followed.snapshot().version == 2
 
 
-def test_a_plain_table_is_loaded_into_a_new_star_and_audited(run, tmp_path):
+def test_a_plain_table_is_loaded_into_a_new_star_and_audited(spark, run, tmp_path):
     columns = [column.split()[0] for column in STAR_EXTRACT.schema.split(",")[2:]]
 
     def extract(value):
         return "SELECT " + ", ".join(f"'{value}' AS {name}" for name in columns)
 
-    assert run("load-star", extract("a"), tmp_path) == 0
+    assert run("load-star", extract("a"), tmp_path, "--publish", "sales") == 0
+    assert spark.table("sales.dest1").first().source11 == "a"
     assert len(list(tmp_path.glob("merges/*/_SUCCESS"))) == 1
     assert run("audit-star", extract("a"), tmp_path) == 0
     assert run("audit-star", f"{extract('a')} UNION {extract('b')}", tmp_path) == 1

@@ -61,6 +61,20 @@ def test_a_reader_finds_the_newest_of_many_versions(spark, table):
         assert version % 5 or early_reader.snapshot().version == version
 
 
+@pytest.mark.parametrize("partition_by", [[], ["code"]])
+def test_a_name_shows_the_latest_commit_of_any_writer(spark, tmp_path, rows, partition_by):
+    path, name = tmp_path / "it's here", f"published.amounts_{len(partition_by)}"
+    VersionedTable(spark, path).create_if_missing(SCHEMA, partition_by).publish_as(name)
+    assert spark.table(name).isEmpty() and spark.table(name).dtypes == rows().dtypes
+    writer = VersionedTable(spark, path)
+    writer.append(rows(("a, b", 1), (None, 1)))
+    writer.append(rows(("c", 1)))
+    pending = prepare_merge(writer, rows(("c", 2)), UPSERT)
+    assert dict(spark.sql(f"SELECT * FROM {name}").collect()) == {"a, b": 1, None: 1, "c": 1}
+    pending.commit()
+    assert dict(spark.newSession().table(name).collect()) == {"a, b": 1, None: 1, "c": 2}
+
+
 def test_unknown_versions_are_refused(spark, table, tmp_path):
     for read in (lambda: table.read(1), lambda: table.read_snapshot(-1)):
         with pytest.raises(UnknownVersionError):
