@@ -3,15 +3,20 @@
 Loads work on copies of the stored tables; audits only read them.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.operators.batches import split_batches
+from lakeward.operators.stacking import union_in_stages
 from lakeward.parallel import run_together
 from lakeward.plans.star import audit, findings, history, keys
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.star.model import ACCOUNTS, DIMENSIONS, FACTS, TABLES, StarTable, read_star
+from lakeward.plans.star.repair import repair_star
+from lakeward.plans.star.reporting import facts_by_label
 from lakeward.sources.datasets import STAR_EXTRACT
 from lakeward.workspace import new_folder
 
@@ -37,6 +42,26 @@ def star_load_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_and_audit(warehouse, STAR_EXTRACT.read(spark, data_dir)).checks
 
 
+def star_publish_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load named tables, and after each delivery count their facts per town, family and site."""
+    prefix = f"star_{uuid.uuid4().hex}_"
+    warehouse = copy_warehouse(spark, data_dir).publish(prefix)
+
+    def report(batch_no: int) -> DataFrame:
+        return facts_by_label(spark, prefix).select(F.lit(batch_no).alias("batch_no"), "*")
+
+    reports = []
+    for batch_no, delivery in split_batches(STAR_EXTRACT.read(spark, data_dir)).items():
+        warehouse.load(delivery)
+        reports.append(report(batch_no))
+    return union_in_stages(reports or [report(0).limit(0)])
+
+
+def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend repeated keys and broken links, and tell what became of each business key."""
+    return repair_star(copy_warehouse(spark, data_dir))
+
+
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the three dimensions and return all their rows with what the merge did to each."""
     warehouse = copy_warehouse(spark, data_dir, DIMENSIONS)

@@ -4,7 +4,7 @@ from copy import deepcopy
 import pytest
 
 from lakeward.plans.star import plain_sql, queries
-from tests.support.compare import UUID, assert_estimates, assert_rows, dicts
+from tests.support.compare import UUID, assert_estimates, assert_rows, dicts, tuples
 from tests.support.star_model import DIMENSIONS, KEYS, VALUES, StarModel
 
 
@@ -165,3 +165,37 @@ def test_star_load_and_audit(spark, data_dir, model):
         for level, count in enumerate(counts, start=1)
     ]
     assert_rows(queries.star_load_and_audit(spark, data_dir), expected)
+
+
+def test_reports_by_name_see_each_delivery(spark, data_dir, model):
+    expected = []
+    for number, delivery in model.batches().items():
+        model.load(delivery)
+        for name, column in zip(DIMENSIONS, ("source23", "source33", "source42")):
+            known = (row for row in model.rows[name] if row[column] is not None)
+            labels = dict(sorted(((row["pk"], row[column]) for row in known), reverse=True))
+            documents = defaultdict(list)
+            for fact in model.rows["dest1"]:
+                documents[labels.get(fact[f"fk_{name}"])].append(fact["source11"])
+            for label, keys in documents.items():
+                expected.append((number, column, label, len(keys), len(set(keys))))
+    assert tuples(queries.star_publish_and_report(spark, data_dir)) == sorted(expected, key=repr)
+
+
+def test_repair(spark, data_dir, model):
+    reached = dict(zip(map(id, model.rows["dest1"]), model.facts_with_business_keys()))
+    expected = []
+    for name, key in KEYS.items():
+        groups, taken = defaultdict(list), set()
+        for row in model.rows[name]:
+            groups[row[key]].append(row)
+        for value, rows in sorted(groups.items()):
+            kept = min(rows, key=lambda row: [(cell is None, cell) for cell in row.values()])
+            links = [reached.get(id(kept), {}).get(KEYS[other]) for other in DIMENSIONS]
+            expected.append((name, value, kept["pk"], kept["pk"] in taken, len(rows) - 1, *links))
+            taken.add(kept["pk"])
+    result = queries.star_repair(spark, data_dir).collect()
+    assert sorted(row[:2] + row[3:] for row in result) == sorted(expected)
+    assert len({(row.table_name, row.pk) for row in result}) == len(result)
+    for row in result:
+        assert UUID.fullmatch(row.pk) if row.pk_reissued else row.pk == row.old_pk

@@ -8,6 +8,7 @@ from lakeward.operators.merge import MergeRule, MergeStats, merge_into
 from lakeward.operators.stacking import small_table
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.star.model import ACCOUNTS, FACTS
+from lakeward.plans.star.repair import repair_star
 from lakeward.sources.datasets import STAR_EXTRACT
 from lakeward.sources.files import write_files
 from lakeward.sources.versioned import VersionedTable
@@ -80,3 +81,31 @@ def test_a_star_stream_that_stops_between_commits_keeps_the_keys_it_issued(spark
     (account,), (fact,) = (warehouse.read()[table].collect() for table in (ACCOUNTS, FACTS))
     assert fact.fk_dest2 == account.pk == at_stop[ACCOUNTS].first().pk
     assert warehouse.quarantine.read().count() == 1
+
+
+def test_a_repair_that_stops_before_the_facts_still_relinks_them(spark, tmp_path, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    warehouse = StarWarehouse(spark, str(tmp_path))
+    stored = {
+        ACCOUNTS: [("p", "a", None, None), ("p", "b", None, None), ("q", "b", None, None)],
+        FACTS: [("f", "q", "nowhere", None, "document", None)],
+    }
+    for table, rows in stored.items():
+        warehouse.tables[table].append(small_table(spark, rows, table.dataset.schema))
+    monkeypatch.setattr(warehouse.tables[FACTS], "overwrite", stop)
+    with pytest.raises(InterruptedError):
+        repair_star(warehouse)
+
+    restarted = StarWarehouse(spark, str(tmp_path))
+    for _ in range(2):
+        fact = repair_star(restarted).where("table_name = 'dest1'").first()
+        assert (fact.source21, fact.source31) == ("b", None)
+        assert [restarted.tables[table].snapshot().version for table in stored] == [2, 2]
+    set_aside = VersionedTable(spark, tmp_path / "repair_quarantine").read()
+    assert tuples(set_aside.drop("old_row")) == [
+        ("dest1", "fk_dest3 leads nowhere", 1),
+        ("dest2", "business key stored twice", 1),
+        ("dest2", "pk belongs to another key", 1),
+    ]
