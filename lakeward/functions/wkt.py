@@ -33,15 +33,17 @@ def parse_shape(text: ColumnOrName, to_degrees: Steps = ()) -> Column:
     """The shape written in ``text``, or null if it is not readable.
 
     Readable is a two-dimensional POLYGON or MULTIPOLYGON in any case and spacing, in degrees off
-    the poles, whose rings are closed and have four points or more. Text in another system is
-    judged after the steps ``to_degrees``.
+    the poles, whose rings are closed and have four points or more. A shape in another system stays
+    in it, and is judged by where the steps ``to_degrees`` would take it.
     """
+
+    def if_sound(shape: Column) -> Column:
+        in_degrees = convert(shape, to_degrees) if to_degrees else shape
+        return F.when(F.forall(F.flatten(in_degrees), _is_sound), shape)
+
     spaced = F.regexp_replace(text, _OTHER_WHITE_SPACE, " ")
     polygons = F.transform(F.split(spaced, _BETWEEN_POLYGONS), _parse_polygon)
-    if to_degrees:
-        polygons = convert(polygons, to_degrees)
-    sound = let(polygons, lambda shape: F.when(F.forall(F.flatten(shape), _is_sound), shape))
-    return F.when(as_column(text).rlike(_WELL_FORMED), sound)
+    return F.when(as_column(text).rlike(_WELL_FORMED), let(polygons, if_sound))
 
 
 def is_multipolygon(text: ColumnOrName) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.epsg import crs
-from lakeward.functions.expressions import let
-from lakeward.functions.shapes import convert, points_of
+from lakeward.functions.expressions import record
+from lakeward.functions.projections import Step
+from lakeward.functions.shapes import bounds, convert, points_of
 from lakeward.functions.sql import identifier
 from lakeward.functions.text import is_blank
 from lakeward.functions.validity import GRID_DECIMALS
@@ -28,19 +29,38 @@ from lakeward.sources.datasets import ZONES
 from lakeward.sources.quarantine import Quarantine
 from lakeward.workspace import materialize
 
+# Repair works on a grid made for degrees. Dividing metres by a power of two loses no digit.
+_ABOUT_A_DEGREE = 2.0**17
+
 
 def standardised(deliveries: DataFrame, settings: ZoneSettings) -> DataFrame:
     """Deliveries with their key in ``code_zone`` and their outline, in degrees, in ``geom_wkt``.
 
-    Text that cannot be read in its own system is kept, behind that system's name, for quarantine.
+    An outline in another system is repaired there, where its edges are straight. One that is not
+    usable keeps its text, behind the name of its system, and so counts as unreadable.
     """
-    text = F.col(identifier(settings.geometry_column))
-    if to_degrees := crs(settings.source_crs).inverse:
-        converted = let(parse_shape(text, to_degrees), lambda s: format_shape(s, GRID_DECIMALS))
-        unreadable = F.when(~is_blank(text), F.concat(F.lit(f"{settings.source_crs};"), text))
-        text = F.coalesce(converted, unreadable, text)
-    code = F.col(identifier(settings.key_column)).cast("string")
-    return deliveries.withColumns({"code_zone": code, "geom_wkt": text})
+    code, text = (F.col(identifier(at)) for at in (settings.key_column, settings.geometry_column))
+    named = deliveries.withColumns({"code_zone": code.cast("string"), "geom_wkt": text})
+    to_degrees = crs(settings.source_crs).inverse
+    if not to_degrees:
+        return named
+
+    def scaled(factor: Column) -> Step:
+        return lambda point: record(x=point["x"] * factor, y=point["y"] * factor)
+
+    box, unit = bounds(points_of("_given")), F.col("_unit")
+    in_metres = F.greatest(*map(F.abs, box.columns().values())) > 180
+    mended = compute(
+        spread(named),
+        _given=parse_shape("geom_wkt", to_degrees),
+        _unit=F.when(in_metres, _ABOUT_A_DEGREE).otherwise(1.0),
+        _small=convert("_given", (scaled(1 / unit),)),
+        _valid=repair("_small"),
+    )
+    converted = format_shape("_valid", GRID_DECIMALS, (scaled(unit), *to_degrees))
+    unusable = F.when(~is_blank("geom_wkt"), F.concat(F.lit(f"{settings.source_crs};"), "geom_wkt"))
+    rewritten = mended.withColumn("geom_wkt", F.coalesce(converted, unusable))
+    return rewritten.drop("_given", "_unit", "_small", "_valid")
 
 
 def parsed(rows: DataFrame) -> DataFrame:
