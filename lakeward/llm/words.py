@@ -9,8 +9,8 @@ from lakeward.functions.expressions import ColumnOrName
 
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# Runs of digits, lower-case ASCII letters and any characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case ASCII letters, digits and all beyond ASCII. As a negated class it is far slower.
+PLAIN_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
 def spaced_words(text: ColumnOrName) -> Column:
