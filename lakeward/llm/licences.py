@@ -32,10 +32,10 @@ def scan_licences(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_words`` and the ``notices`` in its whole text, in order.
 
-    A notice has the ``start`` word and the position and ``label`` of its ``template``. At least
-    ``least_agreeing`` of the template's ``rare_words`` have to stand where they should, or up to
-    ``drift`` words later; ``score`` is their share of its weight. ``verbatim`` tells that the whole
-    wording is there. The templates, and nothing that grows with the corpus, are broadcast.
+    A notice has the ``start`` word and the position and ``label`` of its ``template``. At least two
+    and ``least_agreeing`` of the template's ``rare_words`` have to stand where they should, or up
+    to ``drift`` words later; ``score`` is their share of its weight. ``verbatim`` tells that the
+    whole wording is there. The index is broadcast, as its size follows from the templates alone.
 
     A null text has no words, and equally rare words rank by their order. Null and repeated ids and
     other columns are treated as ``one_per_id`` says.
@@ -117,7 +117,8 @@ def _align(sightings: DataFrame, postings: DataFrame, least: float, drift: int)
     place = ["doc_id", "template", "wanted", F.expr("position - offset - late").alias("start")]
     voters = F.sort_array(F.collect_set(F.struct("offset", "share"))).alias("voters")
     tallied = votes.groupBy(*place).agg(voters, F.min("late").alias("late"))
-    agreed = tallied.where((F.col("late") == 0) & (F.size("voters") >= least * F.col("wanted")))
+    needed = F.greatest(least * F.col("wanted"), F.least("wanted", F.lit(2)))
+    agreed = tallied.where((F.col("late") == 0) & (F.size("voters") >= needed))
     score = F.aggregate("voters.share", F.lit(0.0), lambda total, share: total + share)
     return agreed.select("doc_id", "template", "start", F.round(score, 6).alias("score"))
 
