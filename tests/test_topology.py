@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeward.functions.shapes import area
+from lakeward.functions.shapes import area, convert
 from lakeward.functions.validity import validity
 from lakeward.functions.wkt import format_shape
 from lakeward.operators.columns import compute
@@ -16,6 +16,7 @@ from lakeward.operators.geo import arrays, repair
 from lakeward.operators.geo.buffer import buffer
 from lakeward.operators.stacking import small_table
 from lakeward.plans.zones import measures, reading
+from lakeward.plans.zones.settings import DEFAULTS
 from tests.support import geometry
 from tests.support.compare import plan_of
 from tests.support.shape_checks import assert_buffer, assert_repaired, assert_simplified
@@ -142,6 +143,16 @@ def test_the_size_of_a_buffer_follows_the_corners_and_not_the_length(spark, corn
     assert geometry.encloses(result, np.concatenate([source[:, 0], source.mean(1)]) + 350).all()
 
 
+def test_the_cracks_of_a_very_jagged_outline_are_not_followed(spark):
+    dice, count = random.Random(5), 20_000
+    rays = [dice.uniform(0.002, 0.003) * np.exp(math.tau * 1j * at / count) for at in range(count)]
+    star = polygon([(2 + ray.real, 46 + ray.imag) for ray in rays])
+    metres = convert("written", DEFAULTS.projection.forward)
+    zones = compute(parsed(spark, [star]), metres=metres)
+    [[outline]] = zones.select(buffer("metres", 500)).first()[0]
+    assert 35 < len(outline) < 500
+
+
 def test_a_buffer_runs_on_past_the_antimeridian_and_stays_one_polygon(spark):
     zones = reading.with_projected(parsed(spark, [polygon(box(179, -17, 180, -16))]))
     text = measures.with_derived_shapes(zones).first().buffer_wkt

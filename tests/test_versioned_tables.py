@@ -24,6 +24,7 @@ from lakeward.sources.versioned import (
     VersionedTable,
     last_commits,
 )
+from lakeward.workspace import materialize_measured
 from tests.support.compare import UUID, plan_of, tuples
 from tests.support.settings import session_settings
 
@@ -192,6 +193,19 @@ def test_a_merge_writes_only_what_changes(spark, tmp_path, table, rows, any_size
     assert merged(*changed) == ({"unchanged": 100, "update": 1}, 1, 1000)
 
 
+def test_a_merge_decides_without_reading_the_other_columns(spark, tmp_path, monkeypatch, any_size):
+    def watched(rows, *arguments, **aggregates):
+        plans.append(plan_of(rows))
+        return materialize_measured(rows, *arguments, **aggregates)
+
+    plans, noted = [], spark.range(2).selectExpr("string(id) code", "0 amount", "'long' note")
+    table = VersionedTable(spark, tmp_path).create_if_missing(f"{SCHEMA}, note string")
+    table.append_each([noted, noted])
+    monkeypatch.setattr("lakeward.operators.merge.materialize_measured", watched)
+    merge_into(table, noted, UPSERT)
+    assert "ReadSchema: struct<code:string,amount:int,_tmp_metadata_row_index:bigint>" in plans[0]
+
+
 def test_a_large_merge_gives_each_file_its_own_range_of_keys(spark, table, as_if_large):
     merge_into(table, spark.range(4000).selectExpr("md5(string(id)) code", "0 amount"), UPSERT)
     files = table.read().groupBy("_metadata.file_path").agg(F.min("code"), F.max("code"))
