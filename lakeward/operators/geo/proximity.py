@@ -66,16 +66,16 @@ def nearest_shapes(places: DataFrame, shapes: GridIndex) -> DataFrame:
     to_tips = F.least(*((spot - Point.named(f"b_{side}_tip.")).squared_length for side in SIDES))
     distinct = materialize(places.select("x", "y").distinct(), "places")
     pairs = candidate_pairs(index_points(distinct), shapes, gap <= reach)
-    surveyed = (
+    screened = (
         compute(pairs, holder=F.when((gap == 0) & piece_holds_point(), F.col(f"b_{key}")))
         .groupBy(*by_place)
         .agg(F.min("holder").alias(key), F.min(to_tips).alias("bound"))
         .withColumn("bound", F.least(F.lit(reach), F.col("bound") * _SLACK))
     )
-    surveyed = materialize(surveyed, "surveyed-places")
-    inside = surveyed.where(F.isnotnull(key)).select("x", "y", key, F.lit(0.0).alias("distance"))
+    screened = materialize(screened, "screened-places")
+    inside = screened.where(F.isnotnull(key)).select("x", "y", key, F.lit(0.0).alias("distance"))
 
-    outside = index_points(surveyed.where(F.isnull(key)).drop(key))
+    outside = index_points(screened.where(F.isnull(key)).drop(key))
     return inside.union(
         candidate_pairs(outside, shapes, gap <= F.col("a_bound"))
         .withColumn("edge", F.explode("b_edges"))
