@@ -63,18 +63,20 @@ class PhraseIndex:
         places = materialize(self._intersect(self._terms_by_rarity(numbered), slop), "places")
         texts = only_documents(self.texts, places).repartition("doc_id")
         words = texts.select("doc_id", plain_words("text").alias("words"))
+        passage = F.slice("words", F.col("start") + 1, F.size("phrase") + slop).alias("passage")
         read = lookup(places, numbered, ["phrase_id"]).join(words, "doc_id")
-        read = compute(read, in_order=_stands_there(slop))
-        exact = _stands_there(0).alias("exact")
-        return read.where("in_order").select("doc_id", "phrase", "start", exact)
+        read = compute(read.select("doc_id", "phrase", "start", passage), holds=_holds_phrase())
+        exact = F.slice("passage", 1, F.size("phrase")) == F.col("phrase")
+        return read.where("holds").select("doc_id", "phrase", "start", exact.alias("exact"))
 
     def _terms_by_rarity(self, phrases: DataFrame) -> DataFrame:
         terms = phrases.select("*", F.posexplode("phrase").alias("offset", "word"))
         terms = terms.withColumn("term", F.xxhash64("word"))
         wanted = NarrowTable(terms.select("term").distinct(), "terms")
-        frequencies = wanted.join_to(self.postings, ["term"], "left_semi").groupBy("term").count()
+        counted = wanted.join_to(self.postings, ["term"], "left_semi").groupBy("term").count()
+        frequencies = NarrowTable(counted, "term-frequencies")
         rarity = F.row_number().over(Window.partitionBy("phrase").orderBy("count", "offset"))
-        ranked = lookup(terms, frequencies, ["term"], "left").select(
+        ranked = frequencies.join_to(terms, ["term"], "left").select(
             "phrase_id", "term", "offset", F.size("phrase").alias("size"), rarity.alias("rarity")
         )
         return materialize(ranked.where("rarity <= 2"), "rare-terms")
@@ -99,12 +101,11 @@ class PhraseIndex:
         return found.selectExpr("doc_id", "phrase_id", "position - offset as start")
 
 
-def _stands_there(slop: int) -> Column:
-    """Whether ``phrase`` begins at ``start`` in ``words``, with at most ``slop`` others inside."""
-    start, size = F.col("start"), F.size("phrase")
+def _holds_phrase() -> Column:
+    """Whether ``passage`` begins like ``phrase`` and has all of its words in their order."""
     matched = F.aggregate(
-        F.sequence(start, start + size + slop - 1),
+        "passage",
         F.lit(0),
-        lambda done, at: done + F.when(F.get("words", at) == F.get("phrase", done), 1).otherwise(0),
+        lambda done, word: done + F.when(word == F.get("phrase", done), 1).otherwise(0),
     )
-    return F.equal_null(F.get("words", start), F.get("phrase", 0)) & (matched == size)
+    return F.equal_null(F.get("passage", 0), F.get("phrase", 0)) & (matched == F.size("phrase"))
