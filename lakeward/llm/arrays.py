@@ -20,6 +20,8 @@ def text_slices(
         starts, _ = runs(bounds(sizes)[:-1] // most_bytes)
         for start, stop in pairwise([*starts, len(sizes)]):
             yield batch.slice(start, stop - start)
+    # The worker lives on beside later tasks, which may need the memory in the JVM.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,8 +4,8 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _BEGIN, _END = b"\xfe", b"\xff"
 _DIGITS_ALIKE = bytes.maketrans(b"123456789", b"000000000")
 # Costs are whole millionths of a nat, so their sums do not depend on the order of adding.
 _NAT = 10**6
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2**20
 
 
 def train(trusted: DataFrame, order: int = 5) -> KneserNey:
@@ -72,9 +72,8 @@ def _perplexities(texts: DataFrame, model: KneserNey, hot_grams: int) -> DataFra
     cost = F.round(-F.log("probability") * _NAT).cast("long")
     grams = model.with_probability(_gram_counts(texts, model.order))
     costs = materialize(grams.select("gram", "count", cost.alias("cost")), "gram-costs")
-    hot = texts.sparkSession.sparkContext.broadcast(
-        commonest(costs, "count", hot_grams).drop_columns("count").combine_chunks()
-    )
+    hot = commonest(costs, "count", hot_grams).to_pandas().set_index("gram")["cost"]
+    hot = texts.sparkSession.sparkContext.broadcast(hot)
     partly = texts.mapInArrow(
         partial(_add_hot_costs, model.order, hot),
         "doc_id long, n_bytes long, cost long, other_grams array<long>",
@@ -110,7 +109,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in text_slices(batches, _SLICE_BYTES):
+    for docs in text_slices(batches, 2 * _SLICE_BYTES):
         grams, counts = tally(_grams(docs["text"], order)[0])
         yield pa.record_batch({"gram": grams, "count": counts})
 
@@ -120,8 +119,8 @@ def _add_hot_costs(
 ) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches, _SLICE_BYTES):
         grams, edges = _grams(docs["text"], order)
-        found = pc.index_in(pa.array(grams), hot.value["gram"]).fill_null(-1).to_numpy()
-        costs = np.append(hot.value["cost"].to_numpy(), 0)[found]
+        found = hot.value.index.get_indexer(grams)
+        costs = np.append(hot.value.to_numpy(), 0)[found]
         others = np.flatnonzero(found < 0)
         other_edges = others.searchsorted(edges).astype(np.int32)
         yield pa.record_batch(

@@ -23,27 +23,28 @@ _POSTINGS_FILES = {"compression": "zstd", "parquet.block.size": str(32 * 2**20)}
 class PhraseIndex:
     """``postings`` has the hashed ``term``, the ``doc_id`` and the ``position`` of every word.
 
-    The index is partitioned by document: each file holds one input split's postings, sorted by
-    term. Building it needs no shuffle, and the list of a very common word is spread over all files.
+    The index is partitioned by document: each file holds one input split's postings. Building it
+    needs no shuffle, and the list of a very common word is spread over all files.
     """
 
     texts: DataFrame
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str) -> "PhraseIndex":
+    def build(cls, docs: DataFrame, path: str, sort: bool = True) -> "PhraseIndex":
         """Index the ``plain_words`` of every whole ``text`` in the new folder ``path``.
 
-        A null text has no words. Null and repeated ids and other columns are treated as
-        ``one_per_id`` says.
+        With ``sort`` each file lists its postings term by term, which makes it smaller and quicker
+        to read, but takes the executors' memory. A null text has no words. Null and repeated ids
+        and other columns are treated as ``one_per_id`` says.
         """
         texts = one_per_id(docs, "doc_id", "text")
         words = F.posexplode_outer(F.concat(plain_words("text"), F.array(F.lit(_END))))
         postings = texts.select("doc_id", words.alias("position", "word")).select(
             F.xxhash64("word").alias("term"), "doc_id", "position"
         )
-        stored = store_parquet(postings.sortWithinPartitions("term"), path, **_POSTINGS_FILES)
-        return cls(texts, stored)
+        listed = postings.sortWithinPartitions("term") if sort else postings
+        return cls(texts, store_parquet(listed, path, **_POSTINGS_FILES))
 
     def lengths(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_words``."""
