@@ -53,7 +53,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that repeat a passage of the benchmark word for word."""
 
     def rejected() -> DataFrame:
-        index = PhraseIndex.build(docs, f"{new_folder(spark, 'index')}/words")
+        # This index is searched once and removed, so sorting it would not pay.
+        index = PhraseIndex.build(docs, f"{new_folder(spark, 'index')}/words", sort=False)
         return contamination(index, BENCHMARK.read(spark, sf_dir), slop=0).where("contaminated")
 
     return _without(docs, rejected)
