@@ -1,9 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.operators.dedup import keep_least
@@ -11,9 +11,11 @@ from lakeward.operators.joins import lookup
 from lakeward.operators.sizing import is_small, spread
 from lakeward.workspace import materialize_measured
 
-# A table of a few numbers per row is broadcast up to this many rows, and joined by shuffle beyond.
-BROADCAST_ROWS_SETTING = "spark.lakeward.broadcastRows"
-_BROADCAST_ROWS = 1_000_000
+# A table of a few numbers per row is broadcast up to this size, and joined by shuffle beyond it.
+BROADCAST_SETTING = "spark.lakeward.broadcastBytes"
+_BROADCAST_BYTES = 64 * 2**20
+# What each number, and each row itself, takes at most in a broadcast hash table.
+_BYTES_PER_VALUE = 32
 
 
 def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -34,8 +36,8 @@ class NarrowTable:
 
     def __init__(self, rows: DataFrame, purpose: str):
         self.rows, found = materialize_measured(rows, purpose, rows_stored=F.count("*"))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-        self._fits = found["rows_stored"] <= limit
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+        self._fits = found["rows_stored"] * (len(rows.columns) + 1) * _BYTES_PER_VALUE <= limit
 
     def join_to(self, wide: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``wide`` joined with these rows: broadcast if few, else shuffled with hot keys salted."""
@@ -56,6 +58,20 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return ids.join_to(docs, ["doc_id"], "left_anti")
 
 
+def with_leader(
+    rows: DataFrame, group: str, member: str, pick: Callable[[str], Column], name: str
+) -> DataFrame:
+    """Add, as ``name``, the ``member`` that ``F.min`` or ``F.max`` picks from each row's ``group``.
+
+    Every group is dealt over all partitions, and only its leader in each of them is compared.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(member), F.lit(partitions)))
+    local = dealt.groupBy(group, "_part").agg(pick(member).alias(name))
+    leaders = local.withColumn(name, pick(name).over(Window.partitionBy(group)))
+    return dealt.join(leaders, [group, "_part"]).drop("_part")
+
+
 def commonest(counted: DataFrame, count: str, most: int) -> pa.Table:
     """At most ``most`` rows, those with the highest ``count``, cut at a power of two.
 

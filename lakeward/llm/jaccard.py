@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.expressions import sum_or_zero
 from lakeward.llm.arrays import text_slices
 from lakeward.llm.first_regions import SLICE_BYTES, first_regions
-from lakeward.llm.frames import one_per_id, only_documents
+from lakeward.llm.frames import one_per_id, only_documents, with_leader
 from lakeward.llm.shingles import shingle_sets
 from lakeward.llm.voronoi import ANCHORED, LinkRule, SetSpace, join, split
 from lakeward.operators.components import connected_components, relabel
@@ -45,11 +45,8 @@ class Similarities:
 
     def groups(self) -> DataFrame:
         """The ``members``, each with the smallest id that links lead to as ``component_id``."""
-        components = connected_components(self.links)
-        smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-        labels = lookup(components, smallest, ["component"]).selectExpr(
-            "node", "smallest as component"
-        )
+        named = with_leader(connected_components(self.links), "component", "node", F.min, "first")
+        labels = named.selectExpr("node", "first as component")
         own = self.members.withColumn("component_id", F.col("representative"))
         return relabel(own, "component_id", labels)
 
@@ -108,8 +105,7 @@ def _equal_sets(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
         "set-digests",
         total=sum_or_zero("n_shingles"),
     )
-    firsts = described.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    members = lookup(described, firsts, ["digest"]).selectExpr(
+    members = with_leader(described, "digest", "doc_id", F.min, "first").selectExpr(
         "doc_id", "n_shingles", "if(n_shingles > 0, first, doc_id) as representative"
     )
     return materialize(members, "members"), found["total"]

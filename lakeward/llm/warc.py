@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeward.llm.arrays import text_slices
-from lakeward.llm.frames import NarrowTable, one_per_id
+from lakeward.llm.frames import NarrowTable, one_per_id, with_leader
 from lakeward.llm.warc_format import (
     Damaged,
     chunked,
@@ -138,8 +138,8 @@ def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     eligible = pages.where(F.length("payload") >= least_bytes)
     digests = eligible.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
     digests = materialize(digests, "payload-digests")
-    responses = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
-    return lookup(digests, responses, ["digest"]).where("page_id != refers_to").drop("digest")
+    led = with_leader(digests, "digest", "page_id", F.max, "refers_to")
+    return led.where("page_id != refers_to").drop("digest")
 
 
 def _digest(payload: bytes) -> str:
