@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds, spans, text_slices
-from lakeward.llm.frames import NarrowTable, one_per_id
+from lakeward.llm.frames import one_per_id
 from lakeward.llm.ordering import with_rank, with_total_before
 from lakeward.llm.tokens import TextEncoder
 from lakeward.workspace import materialize
@@ -49,7 +49,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     places = ranked.join(_best_fit(sizes, capacity), "id").select(
         *names, "sequence_id", (filled - F.col("length")).alias("offset")
     )
-    return NarrowTable(places, "places").join_to(pieces, names)
+    return pieces.join(materialize(places, "places"), names)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
