@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import sum_or_zero
-from lakeward.llm.frames import NarrowTable, one_per_id
+from lakeward.llm.frames import one_per_id
 from lakeward.llm.ordering import with_rank
 from lakeward.operators.joins import lookup
 from lakeward.workspace import materialize_measured
@@ -31,7 +31,7 @@ def assign_shards(
         raise ValueError("there has to be at least one shard")
     docs = one_per_id(docs, "doc_id", "text", stratum)
     places = _places(docs.select("doc_id", F.col(stratum).alias("stratum")), shards, seed)
-    return NarrowTable(places, "shard-places").join_to(docs, ["doc_id"])
+    return docs.join(places, "doc_id")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
