@@ -15,11 +15,15 @@ def text_slices(
 
     Working memory so follows the slice and the longest text, and not the partition.
     """
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_bytes
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        sizes = pc.binary_length(rows[column]).fill_null(0).to_numpy() + row_bytes
         starts, _ = runs(bounds(sizes)[:-1] // most_bytes)
-        for start, stop in pairwise([*starts, len(sizes)]):
-            yield batch.slice(start, stop - start)
+        for start, stop in pairwise(starts):
+            yield rows.slice(start, stop - start)
+        rest = [rows.slice(starts[-1])]
+    yield from rest
     # The worker lives on beside later tasks, which may need the memory in the JVM.
     pa.default_memory_pool().release_unused()
 

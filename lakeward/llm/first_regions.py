@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import runs, text_slices
-from lakeward.llm.frames import commonest
+from lakeward.llm.frames import commonest, map_texts
 from lakeward.llm.shingles import shingle_sets
 from lakeward.workspace import materialize
 
 SLICE_BYTES = 4 * 2**20
 
-_SHARD_SHINGLES = 2**21
+_SHARD_SHINGLES = 2**20
 # A sample finds the shingles that would overfill a shard. Their counts are estimated from it, which
 # can only make the order less useful: any order that is the same for all documents loses no link.
 _SAMPLED = 0.01
@@ -46,7 +46,7 @@ def first_regions(
         return _count_holders(postings, hot.value)
 
     shared = (
-        texts.mapInArrow(partial(_post, width, shards, hot), "shard int, keys binary, steps binary")
+        map_texts(texts, partial(_post, width, shards, hot), "shard int, keys binary, steps binary")
         .groupBy("shard")
         .applyInArrow(count, "doc_id long, holders long, region long, shingles long")
     )
@@ -67,7 +67,7 @@ def _hot_shingles(texts: DataFrame, width: int) -> pa.Table:
         for doc_ids, shingles in _occurrences(batches, width):
             yield pa.record_batch({"doc_id": doc_ids, "key": shingles.astype(np.int32)})
 
-    seen = texts.sample(_SAMPLED, seed=1).mapInArrow(listed, "doc_id long, key int")
+    seen = map_texts(texts.sample(_SAMPLED, seed=1), listed, "doc_id long, key int")
     counted = seen.groupBy("key").agg(
         F.round(F.count("*") / _SAMPLED).cast("long").alias("holders"),
         F.min("doc_id").alias("region"),

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeward.operators.dedup import keep_least
 from lakeward.operators.joins import lookup
@@ -16,6 +17,7 @@ BROADCAST_SETTING = "spark.lakeward.broadcastBytes"
 _BROADCAST_BYTES = 64 * 2**20
 # What each number, and each row itself, takes at most in a broadcast hash table.
 _BYTES_PER_VALUE = 32
+_ARROW_BATCH_SETTING, _ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -31,6 +33,16 @@ def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return spread(rows) if is_small(rows) else rows
 
 
+def map_texts(rows: DataFrame, work: Callable, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for wide rows, which also sets the session's Arrow batch size if nobody has.
+
+    A batch lies several times in memory, outside the heap, and by default holds tens of megabytes.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_SETTING, settings.get(_ARROW_BATCH_SETTING, _ARROW_BATCH))
+    return rows.mapInArrow(work, schema)
+
+
 class NarrowTable:
     """Rows of a few numbers each, stored and counted so that joins need not move the wide side."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.expressions import sum_or_zero
 from lakeward.llm.arrays import text_slices
 from lakeward.llm.first_regions import SLICE_BYTES, first_regions
-from lakeward.llm.frames import one_per_id, only_documents, with_leader
+from lakeward.llm.frames import map_texts, one_per_id, only_documents, with_leader
 from lakeward.llm.shingles import shingle_sets
 from lakeward.llm.voronoi import ANCHORED, LinkRule, SetSpace, join, split
 from lakeward.operators.components import connected_components, relabel
@@ -72,9 +72,8 @@ def jaccard_join(
         F.lit(float("inf")).alias("parent_load"),
     )
     regions, found = _weigh(materialize(placed, "regions"), task_shingles, may_split=True)
-    sets = only_documents(texts, regions).mapInArrow(
-        partial(_with_sets, width), "doc_id long, shingles binary"
-    )
+    compared = only_documents(texts, regions)
+    sets = map_texts(compared, partial(_with_sets, width), "doc_id long, shingles binary")
     sets = materialize(sets, "shingle-sets")
 
     tasks, links = [], []
@@ -101,7 +100,7 @@ def jaccard_join(
 
 def _equal_sets(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
     described, found = materialize_measured(
-        texts.mapInArrow(partial(_describe, width), "doc_id long, n_shingles long, digest binary"),
+        map_texts(texts, partial(_describe, width), "doc_id long, n_shingles long, digest binary"),
         "set-digests",
         total=sum_or_zero("n_shingles"),
     )

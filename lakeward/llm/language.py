@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds, runs, tally, text_slices, utf8_bytes
-from lakeward.llm.frames import one_per_id
+from lakeward.llm.frames import map_texts, one_per_id
 
 UNDETERMINED = "und"
 # Prototypes are broadcast, so their number is checked against this bound.
@@ -85,7 +85,7 @@ class LanguageProfiles:
         Each task adds up its own profiles, so a dominant language costs no more than another.
         """
         labelled = one_per_id(docs, "doc_id", "text", "lang").where(F.isnotnull("lang"))
-        parts = labelled.mapInArrow(partial(_bundle, space), "lang string, part array<float>")
+        parts = map_texts(labelled, partial(_bundle, space), "lang string, part array<float>")
         sums = parts.select("lang", F.posexplode("part")).groupBy("lang", "pos").sum("col")
         vector = F.sort_array(F.collect_list(F.struct("pos", "sum(col)")))["sum(col)"]
         found = sorted(sums.groupBy("lang").agg(vector).orderBy("lang").take(MOST_LANGUAGES + 1))
@@ -103,7 +103,8 @@ class LanguageProfiles:
         columns are treated as ``one_per_id`` says.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.prototypes)
-        return one_per_id(docs, "doc_id", "text").mapInArrow(
+        return map_texts(
+            one_per_id(docs, "doc_id", "text"),
             partial(_identify, self.space, self.languages, shared),
             "doc_id long, lang_pred string, score double",
         )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds, spans, text_slices
-from lakeward.llm.frames import one_per_id
+from lakeward.llm.frames import map_texts, one_per_id
 from lakeward.llm.ordering import with_rank, with_total_before
 from lakeward.llm.tokens import TextEncoder
 from lakeward.workspace import materialize
@@ -28,7 +28,8 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFram
     empty text is its end id alone. Null and repeated ids and other columns are treated as
     ``one_per_id`` says.
     """
-    return one_per_id(docs, "doc_id", "text").mapInArrow(
+    return map_texts(
+        one_per_id(docs, "doc_id", "text"),
         partial(_cut, encoder, capacity),
         "doc_id long, piece int, start long, length long, ids binary",
     )
@@ -138,7 +139,7 @@ def _remaining(outcome: DataFrame) -> DataFrame:
 def _cut(
     encoder: TextEncoder, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for docs in text_slices(batches, 3 * 2**20):
+    for docs in text_slices(batches, 2 * 2**20):
         ids, totals = encoder.encode(docs["text"])
         counts = -(-totals // capacity)
         owner = np.repeat(np.arange(len(docs)), counts)

@@ -4,14 +4,13 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds, tally, text_slices
-from lakeward.llm.frames import commonest, one_per_id
+from lakeward.llm.frames import commonest, map_texts, one_per_id
 from lakeward.llm.kneser_ney import HIGHEST_ORDER, SYMBOLS, KneserNey
 from lakeward.operators.joins import lookup
 from lakeward.workspace import materialize
@@ -74,7 +73,8 @@ def _perplexities(texts: DataFrame, model: KneserNey, hot_grams: int) -> DataFra
     costs = materialize(grams.select("gram", "count", cost.alias("cost")), "gram-costs")
     hot = commonest(costs, "count", hot_grams).to_pandas().set_index("gram")["cost"]
     hot = texts.sparkSession.sparkContext.broadcast(hot)
-    partly = texts.mapInArrow(
+    partly = map_texts(
+        texts,
         partial(_add_hot_costs, model.order, hot),
         "doc_id long, n_bytes long, cost long, other_grams array<long>",
     )
@@ -94,7 +94,7 @@ def _perplexities(texts: DataFrame, model: KneserNey, hot_grams: int) -> DataFra
 
 
 def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
-    counted = texts.select("text").mapInArrow(partial(_count, order), "gram long, count long")
+    counted = map_texts(texts.select("text"), partial(_count, order), "gram long, count long")
     return materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds, text_slices
-from lakeward.llm.frames import one_per_id
+from lakeward.llm.frames import map_texts, one_per_id
 from lakeward.llm.grammar import Grammar, compress
 from lakeward.llm.ordering import with_total_before
 from lakeward.llm.tokens import TextEncoder
@@ -59,7 +59,7 @@ class TokenStore:
             raise ValueError("a rule has to be used at least twice")
         texts = one_per_id(docs, "doc_id", "text")
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        shards = ordered.mapInArrow(partial(_compress, encoder, shard_bytes, least_uses), _SHARDS)
+        shards = map_texts(ordered, partial(_compress, encoder, shard_bytes, least_uses), _SHARDS)
         stored = store_parquet(shards, f"{self.path}/shards", **_LARGE_ROWS)
         sizes = stored.select("first_doc_id", "last_doc_id", "n_tokens")
         starts = with_total_before(sizes, ["first_doc_id"], F.col("n_tokens"), "start")
@@ -69,7 +69,7 @@ class TokenStore:
     def read(self) -> DataFrame:
         """Every document's ``doc_id``, ``start`` among all tokens, and ``ids``."""
         shards = self._shards(self._starts())
-        return shards.mapInArrow(_expand_documents, "doc_id long, start long, ids binary")
+        return map_texts(shards, _expand_documents, "doc_id long, start long, ids binary")
 
     def read_span(self, start: int, stop: int) -> DataFrame:
         """Tokens ``start`` to ``stop`` - 1, as a row of ``start`` and ``ids`` per shard they touch.
@@ -80,7 +80,7 @@ class TokenStore:
         touched = self._starts().where(begins < F.least(F.expr("start + n_tokens"), F.lit(stop)))
         low, high = touched.agg(F.min("first_doc_id"), F.max("first_doc_id")).first()
         shards = self._shards(touched).where(F.col("first_doc_id").between(low, high))
-        return shards.mapInArrow(partial(_expand_span, start, stop), "start long, ids binary")
+        return map_texts(shards, partial(_expand_span, start, stop), "start long, ids binary")
 
     def _starts(self) -> DataFrame:
         return self.spark.read.schema(_STARTS).parquet(f"{self.path}/starts")

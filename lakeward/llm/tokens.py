@@ -22,7 +22,7 @@ from lakeward.llm.arrays import bounds, spans, utf8_bytes
 ID_TYPE = np.dtype("<u4")
 
 # Each Python worker remembers the ids of so many words, none longer than so many characters.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 256
 _PROBE = f" One TWO,  three...\n\n(four)\t56 Ten's é{string.punctuation} x{string.punctuation}\r\n"

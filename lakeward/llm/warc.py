@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeward.llm.arrays import text_slices
-from lakeward.llm.frames import NarrowTable, one_per_id, with_leader
+from lakeward.llm.frames import NarrowTable, map_texts, one_per_id, with_leader
 from lakeward.llm.warc_format import (
     Damaged,
     chunked,
@@ -95,9 +95,8 @@ def write_archives(
     pages = one_per_id(pages, "page_id", "html", "url").select("page_id", "url", payload)
     revisits = NarrowTable(_revisits(pages, layout.least_revisit_bytes), "revisits")
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    members = revisits.join_to(pages, ["page_id"], "left").mapInArrow(
-        partial(_gzip_members, layout, date), "member binary"
-    )
+    marked = revisits.join_to(pages, ["page_id"], "left")
+    members = map_texts(marked, partial(_gzip_members, layout, date), "member binary")
     # Spark's text writer copies bytes as they are, and ends each row with a separator. The gzip
     # member of a record under 16 MB ends in a zero byte, so that byte serves as the separator.
     lines = members.select(F.expr("substring(member, 1, length(member) - 1)").cast("string"))
@@ -114,9 +113,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.load(path, "binaryFile").select("path", "content")
     records = from_arrow_schema(_RECORDS)
-    segments = files.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))
+    segments = map_texts(files, _segments, from_arrow_schema(_SEGMENTS))
     ordered = segments.repartition("origin").sortWithinPartitions("origin", "number")
-    return files.mapInArrow(_whole_records, records).union(ordered.mapInArrow(_reassemble, records))
+    return map_texts(files, _whole_records, records).union(map_texts(ordered, _reassemble, records))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
