@@ -34,7 +34,7 @@ def corpus(request, spark):
 
 @pytest.fixture
 def without_broadcasts(spark, as_if_large):
-    with session_settings(spark, {"spark.lakeward.broadcastRows": "-1"}):
+    with session_settings(spark, {"spark.lakeward.broadcastBytes": "-1"}):
         yield
 
 
