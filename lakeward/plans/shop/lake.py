@@ -1,6 +1,7 @@
 """The shop as Parquet folders that are published as external tables."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,7 +16,7 @@ from lakeward.plans.shop import reports
 from lakeward.plans.shop.tables import Shop, is_cancelled
 from lakeward.sources.catalog import ExternalTable, create_schema, drop_schema
 from lakeward.sources.datasets import CUSTOMERS, ORDERS, PRODUCTS
-from lakeward.sources.files import fingerprint, replace_partitions, store_once
+from lakeward.sources.files import replace_partitions, store_edition, store_once, write_files
 from lakeward.sources.inventory import list_files
 
 log = logging.getLogger(__name__)
@@ -50,13 +51,12 @@ class ShopLake:
         ]
 
     def store(self, shop: Shop) -> None:
-        """Write the folders that are missing. Orders go by year and month, undated under nulls."""
-        dated = shop._replace(orders=shop.orders.withColumns(year_and_month("order_date")))
-        writes = (
-            partial(store_once, rows, table.location, table.partition_by)
-            for rows, table in zip(dated, self.tables)
-        )
-        run_together(self.spark, *writes)
+        """Write the three folders. Orders go by year and month, undated ones under nulls."""
+        self._write_each(shop, write_files)
+
+    def with_editions_of(self, shop: Shop) -> "ShopLake":
+        """The lake that shows just these rows, which are stored unless they are there already."""
+        return replace(self, editions=tuple(self._write_each(shop, store_edition)))
 
     def register(self) -> None:
         """Create the schema and its tables if they are missing, and serve this lake's folders."""
@@ -114,6 +114,14 @@ class ShopLake:
 
         return union_labelled("table_name", {table.name: listed(table) for table in self.tables})
 
+    def _write_each(self, shop: Shop, write: Callable) -> list:
+        dated = shop._replace(orders=shop.orders.withColumns(year_and_month("order_date")))
+        writes = (
+            partial(write, rows, table.location, partition_by=table.partition_by)
+            for rows, table in zip(dated, self.tables)
+        )
+        return run_together(self.spark, *writes)
+
 
 def load_lake(
     shop: Shop, root: str, schema_name: str, year: int = REPORT_YEAR
@@ -125,9 +133,7 @@ def load_lake(
     which the table moves without ever being dropped; the old one is left to the store's retention.
     """
     spark = shop.orders.sparkSession
-    editions = tuple(run_together(spark, *(partial(fingerprint, rows) for rows in shop)))
-    lake = ShopLake(spark, root, schema_name, editions)
-    lake.store(shop)
+    lake = ShopLake(spark, root, schema_name).with_editions_of(shop)
     lake.register()
     by_product, by_customer, by_month = reports.summaries(lake.read())
     wanted = {
@@ -140,7 +146,7 @@ def load_lake(
     }
 
     def publish(name: str) -> DataFrame:
-        return store_once(wanted[name](), f"{root}/reports/{year}-{'-'.join(editions)}/{name}")
+        return store_once(wanted[name](), f"{root}/reports/{year}-{'-'.join(lake.editions)}/{name}")
 
     published = run_together(spark, *(partial(publish, name) for name in wanted))
     log.info("schema %s now serves %s, with reports %s", schema_name, lake.folder, list(wanted))

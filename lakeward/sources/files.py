@@ -1,10 +1,11 @@
 """Plain files: raw CSV, JSON and Parquet, dated folders and partitioned Parquet tables."""
 
-import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,24 +88,31 @@ def store_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_once(rows: DataFrame, path: str) -> DataFrame:
     """``store_parquet`` unless ``path`` exists. The folder gets its name once it is complete."""
     spark = rows.sparkSession
     if not FileSystem(spark, path).exists(path):
-        draft = ScratchFolder(spark, path.rpartition("/")[0], "_draft")
-        try:
-            write_files(rows, f"{draft.path}/rows", partition_by=partition_by)
-            draft.publish(f"{draft.path}/rows", path)
-        finally:
-            draft.remove()
+        with _drafted(rows, path.rpartition("/")[0]) as publish:
+            publish(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A short name for exactly these rows, in whatever order and files they come."""
+def store_edition(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
+    """Keep ``rows`` in a subfolder that is named after them, in whatever order, and give that name.
+
+    Rows that ``folder`` holds already are read but not written again.
+    """
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     thirds = (F.sum(F.shiftrightunsigned(row_hash, bits) % 2**22) for bits in (0, 22, 44))
-    return hashlib.sha256(str([*rows.agg(F.count("*"), *thirds).first()]).encode()).hexdigest()[:16]
+    name = F.substring(F.sha2(F.concat_ws(" ", F.count("*"), *thirds), 256), 1, 16).alias("name")
+    fs = FileSystem(rows.sparkSession, folder)
+    if fs.exists(folder) and fs.exists(f"{folder}/{(known := rows.agg(name).first().name)}"):
+        return known
+    written = Observation()
+    observed = cluster_for_writing(rows, partition_by).observe(written, name)
+    with _drafted(observed, folder, partition_by) as publish:
+        publish(f"{folder}/{written.get['name']}")
+    return written.get["name"]
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -190,6 +198,20 @@ def read_folders(
     return rows.withColumnRenamed("date", "file_date").selectExpr(*declared.names)
 
 
+@contextmanager
+def _drafted(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> Iterator[Callable[[str], None]]:
+    """Write Parquet out of sight in ``folder``, and hand over a function that gives it its path."""
+    draft = ScratchFolder(rows.sparkSession, folder, "_draft")
+    try:
+        layout = {"partitionBy": list(partition_by), **_WRITE_OPTIONS["parquet"]}
+        rows.write.parquet(f"{draft.path}/rows", **layout)
+        yield partial(draft.publish, f"{draft.path}/rows")
+    finally:
+        draft.remove()
+
+
 def _reader(spark: SparkSession, file_format: str, multi_line: bool = True) -> DataFrameReader:
     _check_format(file_format)
     reader = spark.read.format(file_format)
