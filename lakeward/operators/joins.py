@@ -83,12 +83,16 @@ def many_to_many_join(
     to fit a broadcast, it is enough to deal out the left rows.
     """
     spark = left.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    condition = _same_keys(on, match_nulls=False) & (F.lit(True) if where is None else where)
+    if right_fits_broadcast and is_small(left):
+        # Dealing so few rows to all cores costs less than counting them.
+        return left.repartition(cores).join(F.broadcast(right), condition)
+
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
     heaviest = _work_per_key(left, right, on).take(_most_hot_keys(partitions) + 1)
     _, all_lefts, _, all_work = heaviest[0] if heaviest else (None, 0, 0, 0)
     tasks = min(math.ceil(all_work / _PAIRS_PER_TASK), partitions)
-    condition = _same_keys(on, match_nulls=False) & (F.lit(True) if where is None else where)
     if right_fits_broadcast:
         is_heavy = tasks > 1 and all_work > _FEW_PARTNERS * all_lefts
         return (left.repartition(tasks) if is_heavy else left).join(F.broadcast(right), condition)

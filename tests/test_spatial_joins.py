@@ -155,7 +155,8 @@ def test_the_pairs_of_a_crowded_cell_are_shared_out(spark, nb_zones, nb_points):
     pairs = candidate_pairs(index_points(points), index_shapes(zones, ["id"], "outline"))
     per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
     assert sum(count for _, count in per_task) == nb_zones * nb_points
-    assert max(count for _, count in per_task) < 0.3 * nb_zones * nb_points
+    fair_share = nb_zones * nb_points / min(spark.sparkContext.defaultParallelism, 8)
+    assert max(count for _, count in per_task) < 2.4 * fair_share
 
 
 def test_a_crowd_of_shapes_is_clustered_without_listing_its_pairs(spark):
