@@ -43,11 +43,12 @@ def members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
 
 
-def along_ring(ring: np.ndarray, steps: int) -> np.ndarray:
-    """Given the ring of each item, the index of the one so many ``steps`` further around it."""
-    sizes = np.bincount(ring)
-    position = members(sizes)[1]
-    return np.arange(len(ring)) - position + (position + steps) % sizes[ring]
+def along_ring(ring: np.ndarray, step: int) -> np.ndarray:
+    """Given the ring of each item, the index of the next around it, or with -1 of the previous."""
+    sizes, neighbours = np.bincount(ring), np.arange(len(ring)) + step
+    wraps = np.flatnonzero(np.diff(ring, append=-1) if step > 0 else np.diff(ring, prepend=-1))
+    neighbours[wraps] -= step * sizes[ring[wraps]]
+    return neighbours
 
 
 def cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
