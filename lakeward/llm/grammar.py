@@ -7,14 +7,14 @@ replaces many different pairs at once; where two occurrences overlap, the more f
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from lakeward.llm.arrays import bounds, tally
+from lakeward.llm.arrays import bounds, runs
 from lakeward.llm.tokens import ID_TYPE
 
 # Passes end once one shortens the sequence by less than this share.
 _LEAST_GAIN = 0.01
+# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def compress(ids: np.ndarray, least_uses: int) -> Grammar:
     """A grammar for ``ids`` in which every rule replaced at least ``least_uses`` pairs."""
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present)
-    sequence = (np.cumsum(present) - 1).astype(np.uint32)[ids]
+    sequence = (np.cumsum(present) - 1).astype(np.uint32).take(ids)
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(len(alphabet), np.int64)
     while len(sequence) > least_uses:
         places, numbers, pairs = _pairs_to_replace(sequence, len(lengths), least_uses)
@@ -90,20 +90,39 @@ def _pairs_to_replace(
     pairs += sequence[1:]
     ordered = np.sort(pairs)
     reach = least_uses - 1
-    frequent, surplus = tally(ordered[reach:][ordered[reach:] == ordered[: len(ordered) - reach]])
+    repeats = ordered[np.flatnonzero(ordered[reach:] == ordered[: len(ordered) - reach])]
+    starts, surplus = runs(repeats)
     # Ties are broken at random: ranks that rise along a repeated passage would have one winner.
-    frequent = frequent[(surplus + np.random.default_rng(symbols).random(len(surplus))).argsort()]
-    rank = pc.index_in(pa.array(pairs), pa.array(frequent)).fill_null(-1).to_numpy()
+    tie_break = np.random.default_rng(symbols).random(len(starts))
+    frequent = repeats[starts[(surplus + tie_break).argsort()]]
+    rank = _places_in(frequent, pairs)
 
     # Along a run of one symbol all pairs rank alike, so every other one is given the edge.
     claim = np.full(len(pairs) + 2, -1, np.int32)
     claim[1:-1] = 2 * rank
     claim[1:-1:2] += 1
     places = np.flatnonzero((rank >= 0) & (claim[1:-1] > np.maximum(claim[:-2], claim[2:])))
-    pays = np.bincount(rank[places], minlength=len(frequent)) >= least_uses
-    places = places[pays[rank[places]]]
+    winners = rank.take(places)
+    pays = np.bincount(winners, minlength=len(frequent)) >= least_uses
+    replaced = np.flatnonzero(pays.take(winners))
     rules = np.stack(np.divmod(frequent[pays], symbols), axis=1)
-    return places, (np.cumsum(pays) - 1)[rank[places]], rules.astype(np.uint32)
+    return places[replaced], (np.cumsum(pays) - 1).take(winners[replaced]), rules.astype(np.uint32)
+
+
+def _places_in(frequent: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Where each pair stands in ``frequent``, or -1, from a hash table with one pair per slot.
+
+    Of two that want the same slot the later one gets it, and the other waits for the next pass.
+    """
+    bits = (16 * len(frequent) + 1).bit_length()
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return keys * _SCRAMBLE.astype(keys.dtype) >> 8 * keys.itemsize - bits
+
+    table = np.zeros(2**bits, np.int32)
+    table[slots(frequent)] = np.arange(1, len(frequent) + 1)
+    found = table.take(slots(pairs))
+    return found * (np.insert(frequent, 0, 0).take(found) == pairs) - 1
 
 
 def _symbol_type(symbols: int) -> np.dtype:
