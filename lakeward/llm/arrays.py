@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
+SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def text_slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int, row_bytes: int = 16, column: str = "text"

@@ -1,0 +1,30 @@
+"""How much of a text goes round in circles, which a model of short n-grams cannot see."""
+
+import numpy as np
+import pyarrow as pa
+
+from lakeward.llm.arrays import SCRAMBLE, bounds, spans, utf8_bytes
+
+# Two 64-bit words: five letters even in a script of three bytes each, so prose hardly repeats them.
+RUN_BYTES = 16
+STRETCH_BYTES = 256
+
+_HASH_BITS = 40
+
+
+def looped_bytes(texts: pa.Array) -> np.ndarray:
+    """Per text, how many runs of ``RUN_BYTES`` repeat one that starts earlier in their stretch.
+
+    The whole text is cut into stretches of ``STRETCH_BYTES``, so the share of such runs does not
+    grow with its length, and a refrain or a quoted passage hardly counts. A null text has none.
+    """
+    data, edges = utf8_bytes(texts)
+    words = np.ndarray(len(data) + 8, "<u8", data.tobytes() + bytes(RUN_BYTES), strides=1)
+    mixed = words[:-8] * SCRAMBLE
+    hashes = (mixed ^ mixed >> 32 ^ words[8:]) * SCRAMBLE >> 64 - _HASH_BITS
+
+    counts = np.maximum(np.diff(edges) - RUN_BYTES + 1, 0)
+    opens = spans(np.zeros_like(counts), counts) % STRETCH_BYTES == 0
+    keys = np.sort(opens.cumsum(dtype=np.uint64) << _HASH_BITS | hashes[spans(edges[:-1], counts)])
+    repeats = np.append(False, keys[1:] == keys[:-1])
+    return np.diff(bounds(repeats)[bounds(counts)])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeward.llm.arrays import bounds, tally, text_slices
 from lakeward.llm.frames import commonest, map_texts, one_per_id
 from lakeward.llm.kneser_ney import HIGHEST_ORDER, SYMBOLS, KneserNey
+from lakeward.llm.loops import looped_bytes
 from lakeward.operators.joins import lookup
 from lakeward.workspace import materialize
 
@@ -31,7 +32,7 @@ def train(trusted: DataFrame, order: int = 5) -> KneserNey:
 
 
 def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = 2**19) -> DataFrame:
-    """Each ``doc_id`` with the ``n_bytes`` of its whole text and its ``perplexity`` per byte.
+    """Each ``doc_id`` with its whole text's ``n_bytes``, ``perplexity`` per byte and ``n_looped``.
 
     Every distinct n-gram of the corpus gets its cost once, by joins with the model's shards. Up to
     ``hot_grams`` of the commonest, which would be the hot keys of a join with the documents, are
@@ -47,6 +48,7 @@ def classify(
     quantile: float = 0.75,
     tolerance: float = 2.0,
     hot_grams: int = 2**19,
+    most_looped: float = 0.5,
 ) -> DataFrame:
     """``perplexities``, with each document's ``lang`` and ``threshold`` and whether it is ``kept``.
 
@@ -54,6 +56,9 @@ def classify(
     documents. With a tolerance of 1 a fixed share of them goes; with more, a clean corpus loses
     nothing. Null is a language of its own. A document at the threshold is kept, and one with a
     null or empty text is not.
+
+    An ordinary word said over and over surprises no n-gram model. So a document within its
+    threshold still goes if its ``looped_bytes`` are more than the share ``most_looped`` of it.
     """
     docs = one_per_id(docs, "doc_id", "text", "lang")
     scores = _perplexities(docs.drop("lang"), model, hot_grams)
@@ -64,7 +69,8 @@ def classify(
     threshold = tolerance * F.exp(F.percentile("step", quantile, F.col("count")))
     thresholds = histogram.groupBy("lang").agg(threshold.alias("threshold"))
     judged = lookup(scores, thresholds, ["lang"], "left", match_nulls=True)
-    return judged.withColumn("kept", F.expr("n_bytes > 0 and perplexity <= threshold"))
+    loops = F.col("n_looped") > most_looped * F.col("n_bytes")
+    return judged.withColumn("kept", F.expr("n_bytes > 0 and perplexity <= threshold") & ~loops)
 
 
 def _perplexities(texts: DataFrame, model: KneserNey, hot_grams: int) -> DataFrame:
@@ -76,19 +82,20 @@ def _perplexities(texts: DataFrame, model: KneserNey, hot_grams: int) -> DataFra
     partly = map_texts(
         texts,
         partial(_add_hot_costs, model.order, hot),
-        "doc_id long, n_bytes long, cost long, other_grams array<long>",
+        "doc_id long, n_bytes long, n_looped long, cost long, other_grams array<long>",
     )
     partly = materialize(partly, "document-costs")
     others = partly.select("doc_id", F.explode("other_grams").alias("gram"))
-    rest = lookup(others, costs.drop("count"), ["gram"]).select("doc_id", F.lit(0), "cost")
+    rest = lookup(others, costs.drop("count"), ["gram"]).drop("gram")
     n_bytes = F.sum("n_bytes")
     return (
         partly.drop("other_grams")
-        .union(rest)
+        .unionByName(rest, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             n_bytes.alias("n_bytes"),
             F.exp(F.sum("cost") / _NAT / (n_bytes + 1)).alias("perplexity"),
+            F.sum("n_looped").alias("n_looped"),
         )
     )
 
@@ -127,6 +134,7 @@ def _add_hot_costs(
             {
                 "doc_id": docs["doc_id"],
                 "n_bytes": np.diff(edges) - 1,
+                "n_looped": looped_bytes(docs["text"]),
                 "cost": np.add.reduceat(costs, edges[:-1]),
                 "other_grams": pa.ListArray.from_arrays(other_edges, grams[others]),
             }

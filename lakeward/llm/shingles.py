@@ -5,10 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from lakeward.llm.arrays import bounds, runs
-
-# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+from lakeward.llm.arrays import SCRAMBLE, bounds, runs
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -28,7 +25,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = np.zeros(len(padded) - width + 1, np.uint64)
     for place in range(width):
         shingles += padded[place : place + len(shingles)]
-        shingles *= _SCRAMBLE
+        shingles *= SCRAMBLE
         shingles ^= shingles >> 32
     sizes = np.maximum(counts - width + 1, counts > 0)
     ordered = (np.sort(shingles[at : at + size]) for at, size in zip(bounds(counts + width), sizes))

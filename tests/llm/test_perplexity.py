@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeward.llm import perplexity, queries
 from lakeward.llm.kneser_ney import discounts
-from tests.llm.corpus import documents, prose, sample_table
+from lakeward.llm.loops import RUN_BYTES, STRETCH_BYTES, looped_bytes
+from tests.llm.corpus import HARD_TEXTS, documents, prose, sample_table
 
 ORDER = 4
 TRUSTED = [prose(seed, 300, lang) for seed in range(100, 106) for lang in ("en", "fr")]
@@ -43,6 +45,12 @@ def textbook_model(texts):
     return lambda text: math.exp(-np.mean([math.log(probability(gram)) for gram in grams_of(text)]))
 
 
+def repeated_runs(text):
+    raw = (text or "").encode()
+    starts = range(len(raw) - RUN_BYTES + 1)
+    return len(starts) - len({(at // STRETCH_BYTES, raw[at : at + RUN_BYTES]) for at in starts})
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return perplexity.train(documents(spark, enumerate(TRUSTED)), ORDER)
@@ -69,7 +77,24 @@ def test_perplexities_are_those_of_the_textbook(corpus, model):
     for row in rows:
         text = corpus.texts[row.doc_id]
         assert row.perplexity == pytest.approx(expected(text), rel=1e-5)
-        assert row.kept is (bool(text) and row.perplexity <= row.threshold)
+        assert row.n_looped == repeated_runs(text)
+        plausible = bool(text) and row.perplexity <= row.threshold
+        assert row.kept is (plausible and 2 * row.n_looped <= row.n_bytes)
+
+
+@pytest.mark.parametrize("texts", [HARD_TEXTS, [None], ["", "short"], ["ab" * 8, "ab" * 9] * 2])
+def test_looped_bytes_are_counted_within_each_text(texts):
+    assert looped_bytes(pa.array(texts, pa.string())).tolist() == list(map(repeated_runs, texts))
+
+
+def test_a_loop_of_ordinary_words_goes_and_a_refrain_stays(spark, model):
+    refrain = prose(50, 12)
+    texts = [prose(seed, 200) for seed in range(12)]
+    texts += ["\n".join(f"{prose(seed, 50)}\n{refrain}" for seed in range(8)), "ing ly " * 200]
+    judged = perplexity.classify(documents(spark, enumerate(texts)), model)
+    *ordinary, loop = sorted(judged.collect())
+    assert all(row.kept for row in ordinary)
+    assert loop.perplexity <= loop.threshold and not loop.kept
 
 
 def test_each_language_is_cut_at_its_own_quantile(spark, model, without_broadcasts):
@@ -99,4 +124,4 @@ def test_the_query_keeps_good_documents_and_rejects_most_junk(spark, sample_dir,
         return np.mean([kept[row["doc_id"]] for row in chosen])
 
     # Toxic documents are left out of training, so the well-written ones are a held-out test.
-    assert min(share_kept(1, 0), share_kept(1, 1)) >= 0.97 and share_kept(0, 0) <= 0.15
+    assert min(share_kept(1, 0), share_kept(1, 1)) >= 0.97 and share_kept(0, 0) <= 0.05
