@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from lakeward.operators.dedup import keep_least
 from lakeward.operators.joins import lookup
 from lakeward.operators.sizing import is_small, spread
-from lakeward.workspace import materialize_measured
+from lakeward.workspace import materialize, materialize_measured
 
 # A table of a few numbers per row is broadcast up to this size, and joined by shuffle beyond it.
 BROADCAST_SETTING = "spark.lakeward.broadcastBytes"
@@ -25,11 +25,13 @@ def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
     Other columns are left behind, so their names cannot clash with any. A row without a key is no
     document and is ignored. Rows that repeat a key are one document: the first in the order of
-    ``columns``, nulls last. Texts are shuffled for that only if some key does repeat.
+    ``columns``, nulls last. They are settled once and stored, apart from the rows of other keys.
     """
     rows = rows.select(F.col(key).cast("long"), *columns).where(F.isnotnull(key))
     if rows.agg(F.count(key) > F.count_distinct(key)).first()[0]:
-        rows = keep_least(rows, [key], columns)
+        repeated = NarrowTable(rows.groupBy(key).count().where("count > 1").select(key), "repeated")
+        settled = keep_least(repeated.join_to(rows, [key], "left_semi"), [key], columns)
+        rows = repeated.join_to(rows, [key], "left_anti").union(materialize(settled, "settled"))
     return spread(rows) if is_small(rows) else rows
 
 
