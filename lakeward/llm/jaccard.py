@@ -37,11 +37,13 @@ _DEEPEST = 12
 class Similarities:
     """``members`` gives each ``doc_id`` its ``n_shingles`` and the ``representative`` of its set.
 
-    ``links`` are pairs ``a`` < ``b`` of representatives with their ``similarity``.
+    ``links`` are pairs ``a`` < ``b`` of representatives with their ``similarity``: all that there
+    are with ``every_link``, and else enough of them to connect the same groups.
     """
 
     members: DataFrame
     links: DataFrame
+    every_link: bool
 
     def groups(self) -> DataFrame:
         """The ``members``, each with the smallest id that links lead to as ``component_id``."""
@@ -50,6 +52,21 @@ class Similarities:
         own = self.members.withColumn("component_id", F.col("representative"))
         return relabel(own, "component_id", labels)
 
+    def link_counts(self) -> DataFrame:
+        """The ``members``, each with its ``n_links`` to other documents, equal ones included.
+
+        Documents with equal sets are counted, not paired. One without words has no link.
+        """
+        if not self.every_link:
+            raise ValueError("links can be counted only after a join with `every_link`")
+        copies = self.members.groupBy("representative").agg(F.count("*").alias("n_links"))
+        copies = materialize(copies, "copies")
+        both_ways = self.links.selectExpr("stack(2, a, b, b, a) as (owner, representative)")
+        partners = lookup(both_ways, copies, ["representative"]).select("owner", "n_links")
+        shares = copies.withColumn("n_links", F.col("n_links") - 1).union(partners)
+        totals = shares.groupBy("representative").agg(F.sum("n_links").alias("n_links"))
+        return lookup(self.members, totals, ["representative"])
+
 
 def jaccard_join(
     docs: DataFrame, rule: LinkRule = LinkRule(), width: int = 5, task_shingles: int = 2**21
@@ -95,7 +112,7 @@ def jaccard_join(
     pairs = reduce(DataFrame.union, links, joined).selectExpr(
         "least(a, b) as a", "greatest(a, b) as b", "1 - distance as similarity"
     )
-    return Similarities(members, materialize(pairs.distinct(), "links"))
+    return Similarities(members, materialize(pairs.distinct(), "links"), rule.every_link)
 
 
 def _equal_sets(texts: DataFrame, width: int) -> tuple[DataFrame, int]:

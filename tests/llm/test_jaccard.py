@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -96,6 +97,17 @@ def test_regions_too_big_for_a_task_give_every_link(spark, crowded, without_broa
     ]
 
 
+def test_each_document_counts_its_links_copies_included(spark, crowded):
+    texts = crowded | {1000 + at: crowded[at % 5] for at in range(20)} | {2000: None, 2001: ""}
+    joined = jaccard_join(documents(spark, texts.items()), LinkRule(every_link=True))
+    links = all_links({doc_id: shingles_of(text) for doc_id, text in texts.items()})
+    expected = Counter(doc_id for pair in links for doc_id in pair)
+    found = joined.link_counts().select("doc_id", "n_links").collect()
+    assert sorted(found) == [(doc_id, expected[doc_id]) for doc_id in sorted(texts)]
+    with pytest.raises(ValueError, match="every_link"):
+        replace(joined, every_link=False).link_counts()
+
+
 def test_regions_too_big_for_a_task_give_the_same_groups(spark, crowded):
     joined = jaccard_join(documents(spark, crowded.items()), task_shingles=5000)
     assert_groups(joined.groups(), crowded)
