@@ -34,6 +34,7 @@ from lakeward.llm.warc_format import (
     whole_number,
 )
 from lakeward.operators.joins import lookup
+from lakeward.sources.filesystem import FileSystem
 from lakeward.workspace import materialize
 
 _HTTP_HEAD = (
@@ -85,7 +86,7 @@ def write_archives(
     layout: ArchiveLayout = ArchiveLayout(),
     captured: datetime | None = None,
 ) -> None:
-    """Store each ``page_id``, ``url`` and ``html`` in a new folder of record-compressed WARC files.
+    """Store each ``page_id``, ``url`` and ``html`` in a new folder of ``*.warc.gz`` files.
 
     Of pages with equal html, the highest id is the response and the others revisit it. Null html
     counts as empty, and a page without a url gets a URN. No pages make an empty archive. Null and
@@ -101,6 +102,9 @@ def write_archives(
     # member of a record under 16 MB ends in a zero byte, so that byte serves as the separator.
     lines = members.select(F.expr("substring(member, 1, length(member) - 1)").cast("string"))
     lines.write.option("maxRecordsPerFile", layout.records_per_file).text(path, "none", "\0")
+    folder = FileSystem(pages.sparkSession, path)
+    for written in folder.glob(f"{path}/part-*.txt"):
+        folder.publish(written, f"{written.removesuffix('.txt')}.warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -75,6 +75,7 @@ def test_hard_pages_come_back_from_segments_in_many_files(spark, tmp_path, corpu
     assert sorted(found.collect()) == list(expected_pages(corpus.texts))
 
     for file in tmp_path.glob("warc/part-*"):
+        assert file.name.endswith(".warc.gz")
         rest = file.read_bytes()
         while rest:
             member = zlib.decompressobj(wbits=31)
