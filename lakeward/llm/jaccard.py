@@ -13,7 +13,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import sum_or_zero
@@ -28,6 +28,8 @@ from lakeward.workspace import materialize, materialize_measured
 
 # A tiny set weighs this many shingles, which bounds the members of a task as well as its memory.
 _LIGHTEST = 256
+# A region of so few members is not worth splitting for their number alone.
+_FEW_MEMBERS = 256
 # A cell is split again if it has at most this share of its parent's load, down to this level.
 _SHRINKAGE = 0.9
 _DEEPEST = 12
@@ -73,18 +75,19 @@ def jaccard_join(
 ) -> Similarities:
     """Link the documents whose whole texts' ``shingle_sets`` meet the ``rule``, the bound included.
 
-    A task holds sets of about ``task_shingles`` at most. A text that is null or has no word stands
+    A region is split across the cluster until it has about ``task_shingles`` at most, and no more
+    than one shuffle partition's share of the documents. A text that is null or has no word stands
     alone. Null and repeated ids and other columns are treated as ``one_per_id`` says.
     """
     if not 0 < rule.percent <= 100:
         raise ValueError("the least similarity has to be above 0 and at most 100 percent")
     texts = one_per_id(docs, "doc_id", "text")
-    members, total_shingles = _equal_sets(texts, width)
+    members, totals = _equal_sets(texts, width)
     sizes = members.where("doc_id = representative").drop("representative")
-    placed = first_regions(texts, sizes, total_shingles, width, rule.percent).select(
+    placed = first_regions(texts, sizes, totals["shingles"], width, rule.percent).select(
         "region",
         "doc_id",
-        F.greatest("n_shingles", F.lit(_LIGHTEST)).alias("weight"),
+        _weight(docs.sparkSession, totals["documents"], task_shingles).alias("weight"),
         F.lit(0).cast("long").alias("exempt"),
         F.lit(float("inf")).alias("parent_load"),
     )
@@ -115,16 +118,24 @@ def jaccard_join(
     return Similarities(members, materialize(pairs.distinct(), "links"), rule.every_link)
 
 
-def _equal_sets(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
-    described, found = materialize_measured(
+def _equal_sets(texts: DataFrame, width: int) -> tuple[DataFrame, dict]:
+    described, totals = materialize_measured(
         map_texts(texts, partial(_describe, width), "doc_id long, n_shingles long, digest binary"),
         "set-digests",
-        total=sum_or_zero("n_shingles"),
+        documents=F.count("*"),
+        shingles=sum_or_zero("n_shingles"),
     )
     members = with_leader(described, "digest", "doc_id", F.min, "first").selectExpr(
         "doc_id", "n_shingles", "if(n_shingles > 0, first, doc_id) as representative"
     )
-    return materialize(members, "members"), found["total"]
+    return materialize(members, "members"), totals
+
+
+def _weight(spark: SparkSession, documents: int, task_shingles: int) -> Column:
+    """What a set adds to a task's load: its size, or more if its share of the documents is more."""
+    fair_share = documents // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lightest = max(task_shingles // max(fair_share, _FEW_MEMBERS), _LIGHTEST)
+    return F.greatest("n_shingles", F.lit(lightest))
 
 
 def _weigh(placed: DataFrame, task_shingles: int, may_split: bool) -> tuple[DataFrame, dict]:
