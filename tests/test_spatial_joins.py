@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import record
 from lakeward.functions.shapes import convert
+from lakeward.operators.geo import tagging
 from lakeward.operators.geo.clustering import cluster_shapes
 from lakeward.operators.geo.coverage import covered_area
 from lakeward.operators.geo.index import candidate_pairs, index_points, index_shapes
@@ -21,6 +22,7 @@ from lakeward.plans.zones import reading
 from lakeward.workspace import materialize
 from tests.support import geometry
 from tests.support.compare import assert_rows, plan_of
+from tests.support.settings import session_settings
 from tests.support.tables import box, multipolygon, polygon, wavy_circle
 
 # Shapes are written in units of 1024 m, which keeps whole coordinates exact and on cell borders.
@@ -103,6 +105,21 @@ def test_points_inside_and_nearest_shapes(spark, mixed, any_size):
     assert_rows(nearest_shapes(points, index_shapes(shapes, ["id"], "outline", 500)), nearest)
 
 
+def test_a_wide_shape_is_tested_only_against_the_small_shapes_around_it(spark, monkeypatch):
+    plots = [polygon(box(x, y, x + 1, y + 1)) for x, y in product(range(-70, 90, 20), repeat=2)]
+    index = index_shapes(table_of(spark, plots, "id"), ["id"], "outline")
+    sides = [0.1, 0.9, 7.9, 50]
+    probes = table_of(spark, [polygon(box(10 - s, 10 - s, 10, 10)) for s in sides], "probe")
+
+    def counts():
+        return [row.nb_met for row in sorted(tag_shapes(probes, "outline", index).collect())]
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert counts() == [1, 1, 1, 9]
+        monkeypatch.setattr(tagging, "_meets_piece", lambda piece: F.lit(True))
+        assert counts() == [1, 1, 16, len(plots)]
+
+
 def test_every_row_is_tagged_once_with_the_shapes_it_meets(spark, mixed, any_size):
     texts, shapes = mixed
     index = index_shapes(shapes, ["id"], "outline")
