@@ -8,13 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lakeward.llm.arrays import bounds, runs
+from lakeward.llm.arrays import SCRAMBLE, bounds, runs
 from lakeward.llm.tokens import ID_TYPE
 
 # Passes end once one shortens the sequence by less than this share.
 _LEAST_GAIN = 0.01
-# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -117,7 +115,7 @@ def _places_in(frequent: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     bits = (16 * len(frequent) + 1).bit_length()
 
     def slots(keys: np.ndarray) -> np.ndarray:
-        return keys * _SCRAMBLE.astype(keys.dtype) >> 8 * keys.itemsize - bits
+        return keys * SCRAMBLE.astype(keys.dtype) >> 8 * keys.itemsize - bits
 
     table = np.zeros(2**bits, np.int32)
     table[slots(frequent)] = np.arange(1, len(frequent) + 1)

@@ -9,8 +9,8 @@ import pytest
 
 from lakeward.llm import perplexity, queries
 from lakeward.llm.kneser_ney import discounts
-from lakeward.llm.loops import RUN_BYTES, STRETCH_BYTES, looped_bytes
-from tests.llm.corpus import HARD_TEXTS, documents, prose, sample_table
+from lakeward.llm.repeats import RUN_BYTES, STRETCH_BYTES, ByteRuns
+from tests.llm.corpus import HARD_TEXTS, documents, edited, prose, sample_table
 
 ORDER = 4
 TRUSTED = [prose(seed, 300, lang) for seed in range(100, 106) for lang in ("en", "fr")]
@@ -83,8 +83,11 @@ def test_perplexities_are_those_of_the_textbook(corpus, model):
 
 
 @pytest.mark.parametrize("texts", [HARD_TEXTS, [None], ["", "short"], ["ab" * 8, "ab" * 9] * 2])
-def test_looped_bytes_are_counted_within_each_text(texts):
-    assert looped_bytes(pa.array(texts, pa.string())).tolist() == list(map(repeated_runs, texts))
+def test_loops_and_families_follow_from_each_text_alone(texts):
+    runs = ByteRuns(pa.array(texts, pa.string()))
+    assert runs.looped().tolist() == list(map(repeated_runs, texts))
+    alone = [ByteRuns(pa.array([text], pa.string())).families() for text in texts]
+    assert runs.families() == pa.concat_arrays(alone)
 
 
 def test_a_loop_of_ordinary_words_goes_and_a_refrain_stays(spark, model):
@@ -108,6 +111,15 @@ def test_each_language_is_cut_at_its_own_quantile(spark, model, without_broadcas
         assert abs(sum(row.kept for row in own) - len(own) / 2) <= 1
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_a_crowd_of_copies_does_not_set_the_threshold_of_its_language(spark, edits):
+    clean = [prose(seed, 300) for seed in range(40)]
+    copies = [edited(clean[0], seed, edits) for seed in range(400)]
+    docs = documents(spark, [(at, text, "en") for at, text in enumerate(clean + copies)])
+    judged = perplexity.classify(docs, perplexity.train(docs.where("doc_id % 2 = 0")))
+    assert judged.where("kept").count() == len(clean + copies)
+
+
 def test_a_model_without_training_finds_all_bytes_alike(spark):
     untrained = perplexity.train(documents(spark, []), ORDER)
     (row,) = perplexity.perplexities(documents(spark, [(1, "any")]), untrained).collect()
