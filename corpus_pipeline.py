@@ -6,6 +6,7 @@ dropped and rows that repeat one count once. Null and empty texts go in the firs
 empty table passes through all of them.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,12 @@ from lakeward.llm.phrase_index import PhraseIndex
 from lakeward.llm.queries import SEQUENCE_TOKENS, trusted_documents, word_encoder
 from lakeward.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from lakeward.sources.files import store_parquet
-from lakeward.workspace import materialize, new_folder, scratch_scope
+from lakeward.sources.filesystem import FileSystem
+from lakeward.workspace import new_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the trusted ones finds too surprising."""
+    """Drop the documents that a model of the trusted ones finds too surprising, and loops."""
 
     def rejected() -> DataFrame:
         model = perplexity.train(trusted_documents(docs, LABELS.read(spark, sf_dir)))
@@ -76,11 +78,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of ``sf_dir`` through all stages, each stored as Parquet for the next."""
-    rows = DOCUMENTS.read(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the documents of ``sf_dir`` through all stages, each stored as Parquet for the next.
+
+    A stage's folder in ``output`` gets its name only once it is complete, and is then not computed
+    again. So a stopped run resumes when given the same ``output``, and other input needs a new one.
+    By default it is a scratch folder that lasts as long as the application.
+    """
+    output = output or new_folder(spark, "pipeline")
+    folders, rows = FileSystem(spark, output), DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+        path, draft = f"{output}/{name}", f"{output}/draft-{uuid.uuid4().hex}"
+        if not folders.exists(path):
+            with scratch_scope():
+                stage(spark, rows, sf_dir).write.parquet(draft)
+            folders.publish(draft, path)
+        rows = spark.read.parquet(path)
     return rows
 
 
