@@ -6,11 +6,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds, tally, text_slices
-from lakeward.llm.frames import commonest, map_texts, one_per_id, only_documents
+from lakeward.llm.families import later_copies
+from lakeward.llm.frames import commonest, map_texts, one_per_id, without_documents
 from lakeward.llm.kneser_ney import HIGHEST_ORDER, SYMBOLS, KneserNey
 from lakeward.llm.repeats import ByteRuns
 from lakeward.operators.joins import lookup
@@ -28,14 +29,14 @@ def train(trusted: DataFrame, order: int = 5) -> KneserNey:
     """A byte model of the whole ``text`` of one document of each family of copies.
 
     A crowd of copies would otherwise be learned by heart, and make all else in its language
-    surprising. Without any text, the model finds all bytes equally likely.
+    surprising. Only what ``later_copies`` confirms is left out. Without any text, the model finds
+    all bytes equally likely.
     """
     if not 2 <= order <= HIGHEST_ORDER:
         raise ValueError(f"the order has to be from 2 to {HIGHEST_ORDER}")
     texts = one_per_id(trusted, "doc_id", "text")
-    families = map_texts(texts, _with_family, "doc_id long, family long")
-    firsts = families.groupBy(_family()).agg(F.min("doc_id").alias("doc_id"))
-    return KneserNey.from_counts(_gram_counts(only_documents(texts, firsts), order), order)
+    different = without_documents(texts, later_copies(texts))
+    return KneserNey.from_counts(_gram_counts(different, order), order)
 
 
 def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = 2**19) -> DataFrame:
@@ -46,7 +47,7 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = 2**19) -> D
     then added up where the texts lie. All others are joined. A null text counts as empty, and only
     its end is predicted. Null and repeated ids and other columns are as ``one_per_id`` says.
     """
-    return _perplexities(one_per_id(docs, "doc_id", "text"), model, hot_grams).drop("family")
+    return _perplexities(one_per_id(docs, "doc_id", "text"), model, hot_grams)
 
 
 def classify(
@@ -68,15 +69,17 @@ def classify(
     threshold still goes if ``n_looped`` is more than the share ``most_looped`` of its bytes.
     """
     docs = one_per_id(docs, "doc_id", "text", "lang")
+    copies = later_copies(docs.drop("lang"))
     scores = _perplexities(docs.drop("lang"), model, hot_grams)
     scores = materialize(docs.drop("text").join(scores, "doc_id"), "perplexities")
     # Perplexities are tallied in steps of 0.1%, so a language of any size is a short histogram.
     step = F.round(F.avg(F.round(1000 * F.log("perplexity")))) / 1000
-    families = scores.where("n_bytes > 0").groupBy("lang", _family()).agg(step.alias("step"))
+    members = scores.where("n_bytes > 0").join(copies, "doc_id", "left")
+    families = members.groupBy("lang", F.coalesce("family", "doc_id")).agg(step.alias("step"))
     histogram = families.groupBy("lang", "step").count()
     threshold = tolerance * F.exp(F.percentile("step", quantile, F.col("count")))
     thresholds = histogram.groupBy("lang").agg(threshold.alias("threshold"))
-    judged = lookup(scores.drop("family"), thresholds, ["lang"], "left", match_nulls=True)
+    judged = lookup(scores, thresholds, ["lang"], "left", match_nulls=True)
     loops = F.col("n_looped") > most_looped * F.col("n_bytes")
     return judged.withColumn("kept", F.expr("n_bytes > 0 and perplexity <= threshold") & ~loops)
 
@@ -90,7 +93,7 @@ def _perplexities(texts: DataFrame, model: KneserNey, hot_grams: int) -> DataFra
     partly = map_texts(
         texts,
         partial(_add_hot_costs, model.order, hot),
-        "doc_id long, n_bytes long, n_looped long, family long, cost long, other_grams array<long>",
+        "doc_id long, n_bytes long, n_looped long, cost long, other_grams array<long>",
     )
     partly = materialize(partly, "document-costs")
     others = partly.select("doc_id", F.explode("other_grams").alias("gram"))
@@ -104,16 +107,10 @@ def _perplexities(texts: DataFrame, model: KneserNey, hot_grams: int) -> DataFra
             n_bytes.alias("n_bytes"),
             F.exp(F.sum("cost") / _NAT / (n_bytes + 1)).alias("perplexity"),
             F.sum("n_looped").alias("n_looped"),
-            F.min("family").alias("family"),
         )
     )
 
 
-def _family() -> Column:
-    """A text too short to have a family stands for itself."""
-    return F.coalesce("family", F.xxhash64("doc_id"))
-
-
 def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
     counted = map_texts(texts.select("text"), partial(_count, order), "gram long, count long")
     return materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
@@ -135,11 +132,6 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"gram": grams, "count": counts})
 
 
-def _with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in text_slices(batches, _SLICE_BYTES):
-        yield docs.select(["doc_id"]).append_column("family", ByteRuns(docs["text"]).families())
-
-
 def _add_hot_costs(
     order: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -149,13 +141,11 @@ def _add_hot_costs(
         costs = np.append(hot.value.to_numpy(), 0)[found]
         others = np.flatnonzero(found < 0)
         other_edges = others.searchsorted(edges).astype(np.int32)
-        runs = ByteRuns(docs["text"])
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
                 "n_bytes": np.diff(edges) - 1,
-                "n_looped": runs.looped(),
-                "family": runs.families(),
+                "n_looped": ByteRuns(docs["text"]).looped(),
                 "cost": np.add.reduceat(costs, edges[:-1]),
                 "other_grams": pa.ListArray.from_arrays(other_edges, grams[others]),
             }

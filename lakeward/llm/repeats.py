@@ -35,6 +35,6 @@ class ByteRuns:
         return np.diff(bounds(repeats)[bounds(self._counts)])
 
     def families(self) -> pa.Array:
-        """Per text, its least hash or null. Its copies have the same, as do most near copies."""
+        """Per text, its least hash or null. Copies share it, but so can texts with one common run."""
         least = np.minimum.reduceat(np.append(self._hashes, 2**_HASH_BITS), bounds(self._counts))
         return pa.array(least[:-1], mask=self._counts == 0)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lakeward.llm import perplexity, queries
+from lakeward.llm.families import later_copies
 from lakeward.llm.kneser_ney import discounts
 from lakeward.llm.repeats import RUN_BYTES, STRETCH_BYTES, ByteRuns
 from tests.llm.corpus import HARD_TEXTS, documents, edited, prose, sample_table
@@ -51,6 +52,16 @@ def repeated_runs(text):
     return len(starts) - len({(at // STRETCH_BYTES, raw[at : at + RUN_BYTES]) for at in starts})
 
 
+def sharing_a_passage(count):
+    """Different texts whose least hash lies in the one passage that they have in common."""
+    passage = prose(70, 15)
+    texts = [f"{prose(seed, 60)}\n{passage}" for seed in range(1000, 3000)]
+    own, *hashes = ByteRuns(pa.array([passage, *texts])).families().to_pylist()
+    chosen = [text for text, least in zip(texts, hashes) if least == own][:count]
+    assert len(chosen) == count
+    return chosen
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return perplexity.train(documents(spark, enumerate(TRUSTED)), ORDER)
@@ -120,6 +131,22 @@ def test_a_crowd_of_copies_does_not_set_the_threshold_of_its_language(spark, edi
     assert judged.where("kept").count() == len(clean + copies)
 
 
+def test_texts_that_share_a_passage_all_count_in_training_and_in_the_quantile(spark):
+    texts = sharing_a_passage(9)
+    docs = documents(spark, enumerate(texts + texts[-1:] * 20))
+    rows = sorted(perplexity.classify(docs, perplexity.train(docs, ORDER), 0.75, 1.0).collect())
+    expected = list(map(textbook_model(texts), texts))
+    assert [row.perplexity for row in rows[:9]] == pytest.approx(expected, rel=1e-5)
+    assert rows[0].threshold == pytest.approx(np.quantile(expected, 0.75), rel=0.001)
+
+
+def test_copies_are_found_behind_an_unrelated_text_and_when_too_short_for_a_hash(spark):
+    unrelated, copied = sharing_a_passage(2)
+    texts = [unrelated, copied, copied, f"{copied} more", "short", "short", "other", None, ""]
+    found = later_copies(documents(spark, enumerate(texts)).select("doc_id", "text"))
+    assert sorted(found.collect()) == [(2, 1), (3, 1), (5, 4)]
+
+
 def test_a_model_without_training_finds_all_bytes_alike(spark):
     untrained = perplexity.train(documents(spark, []), ORDER)
     (row,) = perplexity.perplexities(documents(spark, [(1, "any")]), untrained).collect()
