@@ -39,9 +39,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that resemble none of the declared languages, if any is declared."""
 
     def rejected() -> DataFrame:
-        profiles = LanguageProfiles.learn(docs)
-        least = profiles.space.chance_score if profiles.languages else 0
-        return profiles.identify(docs).where(F.col("score") < least)
+        return LanguageProfiles.learn(docs).recognise(docs).where("not known")
 
     return _without(docs, rejected)
 

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import bounds, runs, tally, text_slices, utf8_bytes
 from lakeward.llm.frames import map_texts, one_per_id
+from lakeward.operators.joins import lookup
+from lakeward.workspace import materialize
 
 UNDETERMINED = "und"
 # Prototypes are broadcast, so their number is checked against this bound.
 MOST_LANGUAGES = 4096
 
 _TRIGRAMS_AT_ONCE = 1024
+# Texts are of one size class if their numbers of trigrams round to the same power of this.
+_SIZE_STEP = 2**0.5
 
 
 @dataclass(frozen=True)
@@ -45,8 +49,15 @@ class LetterSpace:
 
         A trigram counts by the root of its frequency, and every text with a letter weighs the same.
         """
+        return self.sized_profiles(texts, groups)[0]
+
+    def sized_profiles(
+        self, texts: pa.Array, groups: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``profiles``, and the number of trigrams in each text."""
         alphabet, trigrams, owners, counts = _count_trigrams(texts)
-        weights = np.sqrt(counts / np.bincount(owners, counts)[owners])
+        sizes = np.bincount(owners, counts, len(texts)).astype(np.int64)
+        weights = np.sqrt(counts / sizes[owners])
         groups = np.arange(len(texts)) if groups is None else groups
         rows, height = groups[owners], groups.max() + 1
         letters = np.stack([self.letter_bits(letter) for letter in alphabet])
@@ -62,7 +73,7 @@ class LetterSpace:
             places = rows[cells] * len(bound) + np.repeat(np.arange(len(bound)), users[part])
             shares = np.bincount(places, weights[cells], height * len(bound))
             bundles += shares.astype(np.float32).reshape(height, -1) @ signs
-        return bundles
+        return bundles, sizes
 
     def letter_bits(self, letter: int) -> np.ndarray:
         """A letter's signs, eight to a byte; the exclusive or of bits is the product of signs."""
@@ -102,14 +113,54 @@ class LanguageProfiles:
         was learned. A tie goes to the first language by name. Null and repeated ids and other
         columns are treated as ``one_per_id`` says.
         """
+        return self._scores(one_per_id(docs, "doc_id", "text")).drop("n_trigrams")
+
+    def recognise(self, docs: DataFrame, share: float = 2 / 3) -> DataFrame:
+        """``identify``, with each document's ``least_score`` and whether it is ``known`` by that.
+
+        Languages of one script share trigrams, so a score above chance proves little. A text has
+        to reach, less the noise of chance, that ``share`` of the usual score: the median of all
+        texts of its size in ``docs`` that have its ``lang_pred`` and declare it as their ``lang``.
+        Equal texts count once. A score at chance is never enough, unless nothing was learned.
+        """
+        docs = one_per_id(docs, "doc_id", "text", "lang").withColumn("digest", F.xxhash64("text"))
+        size = F.round(F.log(_SIZE_STEP, F.greatest("n_trigrams", F.lit(1)))).cast("long")
+        scores = materialize(self._scores(docs).withColumn("size", size), "language-scores")
+        chance = self.space.chance_score if self.languages else 0.0
+        least = F.greatest(share * F.col("usual") - chance, F.lit(chance))
+        return (
+            lookup(scores, _usual_scores(scores), ["lang_pred", "size"], "left")
+            .select("doc_id", "lang_pred", "score", least.alias("least_score"))
+            .withColumn("known", F.expr("score >= least_score"))
+        )
+
+    def _scores(self, docs: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(self.prototypes)
         return map_texts(
-            one_per_id(docs, "doc_id", "text"),
+            docs,
             partial(_identify, self.space, self.languages, shared),
-            "doc_id long, lang_pred string, score double",
+            f"{docs.drop('text').schema.toDDL()}, lang_pred string, score double, n_trigrams long",
         )
 
 
+def _usual_scores(scores: DataFrame) -> DataFrame:
+    """The ``usual`` score of each ``lang_pred`` and ``size``, from the nearest size with a label.
+
+    A score grows with the root of the length at most, so a shorter text is allowed that much less.
+    """
+    declared = scores.where("lang = lang_pred").groupBy("lang_pred", "size", "digest")
+    medians = (
+        declared.agg(F.min("score").alias("score"))
+        .groupBy("lang_pred", F.col("size").alias("labelled_size"))
+        .agg(F.median("score").alias("median"))
+    )
+    gap = F.col("size") - F.col("labelled_size")
+    scaled = F.col("median") * F.pow(_SIZE_STEP, F.least(gap, F.lit(0)) / 2)
+    nearest = F.min_by(scaled, F.struct(F.abs(gap), "labelled_size")).alias("usual")
+    sizes = scores.select("lang_pred", "size").distinct().join(medians, "lang_pred")
+    return materialize(sizes.groupBy("lang_pred", "size").agg(nearest), "usual-scores")
+
+
 def _count_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The code points in use, and for each trigram and text that has it, sorted, their count.
 
@@ -153,7 +204,7 @@ def _identify(
 ) -> Iterator[pa.RecordBatch]:
     names = pa.array([*languages, UNDETERMINED])
     for docs in _slices(batches):
-        profiles = space.profiles(docs["text"])
+        profiles, sizes = space.sized_profiles(docs["text"])
         lengths = np.linalg.norm(profiles, axis=1, keepdims=True)
         best, scores = np.full(len(docs), len(languages)), np.zeros(len(docs))
         if languages:
@@ -161,6 +212,7 @@ def _identify(
             cosines = (profiles[lettered] / lengths[lettered]) @ prototypes.value.T
             best[lettered], scores[lettered] = cosines.argmax(axis=1), cosines.max(axis=1)
         scores = scores.clip(0, 1).round(4)
+        others = {name: docs[name] for name in docs.column_names if name != "text"}
         yield pa.record_batch(
-            {"doc_id": docs["doc_id"], "lang_pred": names.take(best), "score": scores}
+            others | {"lang_pred": names.take(best), "score": scores, "n_trigrams": sizes}
         )
