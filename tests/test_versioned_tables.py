@@ -27,6 +27,7 @@ from lakeward.sources.versioned import (
 from lakeward.workspace import materialize_measured
 from tests.support.compare import UUID, plan_of, tuples
 from tests.support.settings import session_settings
+from tests.support.traffic import traffic_of
 
 SCHEMA = "code string, amount int"
 UPSERT = MergeRule(("code",), any_differs("amount"))
@@ -213,6 +214,35 @@ def test_a_large_merge_gives_each_file_its_own_range_of_keys(spark, table, as_if
     assert len(limits) > 2 and limits == sorted(limits)
 
 
+def long_notes(spark, count):
+    """Rows with 512 bytes each that do not shrink in a shuffle."""
+    note = F.concat(*(F.sha2(F.expr(f"string(4 * id + {part})"), 512) for part in range(4)))
+    numbers = spark.range(count, numPartitions=2).withColumn("note", note)
+    return numbers.selectExpr("string(id) code", "0 amount", "note")
+
+
+def test_a_merge_copies_the_rows_that_stay_without_shuffling_them(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path).create_if_missing(f"{SCHEMA}, note string")
+    table.append(noted := long_notes(spark, 10_000))
+    delivery = noted.where("int(code) % 100 = 0").withColumn("amount", F.lit(1))
+    large = {"spark.lakeward.smallInputBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "1"}
+    adding = replace(UPSERT, on_update={"amount": "stored.amount + incoming.amount"})
+    with session_settings(spark, large), traffic_of(spark) as traffic:
+        assert merge_into(table, delivery, adding).stats.updates == 100
+    assert 0 < traffic.shuffled_bytes < 10_000 * 512 / 5
+    assert tuples(table.read()) == tuples(noted.where("int(code) % 100 > 0").union(delivery))
+
+
+def test_every_row_of_a_long_file_meets_its_own_action(spark, table, any_size):
+    numbers = spark.range(30_000, numPartitions=2)
+    table.append(numbers.selectExpr("string(id) code", "0 amount"))
+    sent, changed = "id % 3 > 0 AND id NOT BETWEEN 4000 AND 9000", "id % 3 = 1"
+    delivery = numbers.where(sent).selectExpr("string(id) code", f"int({changed}) amount")
+    action = f"CASE WHEN NOT ({sent}) THEN 'keep' WHEN {changed} THEN 'update' ELSE 'unchanged' END"
+    expected = numbers.selectExpr("string(id)", f"int({sent} AND {changed})", action)
+    assert tuples(merge_into(table, delivery, UPSERT).rows()) == tuples(expected)
+
+
 def test_surrogate_keys_are_issued_once(spark, tmp_path, rows):
     table = VersionedTable(spark, tmp_path).create_if_missing(f"pk string, {SCHEMA}")
     rule = MergeRule(("code",), surrogate_key="pk")
