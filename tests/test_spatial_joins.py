@@ -24,6 +24,7 @@ from tests.support import geometry
 from tests.support.compare import assert_rows, plan_of
 from tests.support.settings import session_settings
 from tests.support.tables import box, multipolygon, polygon, wavy_circle
+from tests.support.traffic import traffic_of
 
 # Shapes are written in units of 1024 m, which keeps whole coordinates exact and on cell borders.
 UNIT = 1024
@@ -155,6 +156,18 @@ def test_long_outlines_are_cut_into_small_pieces(spark):
     assert largest < 500 and total < 2 * 20_000
 
 
+def test_many_shapes_are_tagged_from_a_smaller_index_without_a_shuffle(spark):
+    regions = table_of(spark, [polygon(box(0, 0, 50, 50))], "region")
+    index = index_shapes(regions, ["region"], "outline")
+    squares = [polygon(box(at / 16, 1, at / 16 + 1, 2)) for at in range(2000)]
+    zones = table_of(spark, squares, "zone")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        with traffic_of(spark) as traffic:
+            met = dict(tag_shapes(zones, "outline", index).select("zone", "nb_met").collect())
+    assert met == {zone: int(zone <= 800) for zone in range(2000)}
+    assert traffic.shuffled_rows < 100
+
+
 def test_an_index_is_broadcast_only_below_the_threshold(spark, mixed, request):
     index = index_shapes(mixed[1], ["id"], "outline")
     assert "BroadcastHashJoin" in plan_of(candidate_pairs(index, index))
