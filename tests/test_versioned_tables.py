@@ -233,6 +233,26 @@ def test_a_merge_copies_the_rows_that_stay_without_shuffling_them(spark, tmp_pat
     assert tuples(table.read()) == tuples(noted.where("int(code) % 100 > 0").union(delivery))
 
 
+def test_a_large_delivery_is_not_shuffled_just_to_check_its_keys(spark, tmp_path, as_if_large):
+    table = VersionedTable(spark, tmp_path).create_if_missing(f"{SCHEMA}, note string")
+    for expected in (MergeStats(0, 5000, 5000, 0, 0), MergeStats(5000, 5000, 0, 0, 5000)):
+        with traffic_of(spark) as traffic:
+            assert merge_into(table, long_notes(spark, 5000), UPSERT).stats == expected
+        assert 0 < traffic.shuffled_bytes < 1.5 * 5000 * 512
+
+
+@pytest.mark.parametrize("held", [[], [("a", 0)]])
+@pytest.mark.parametrize(
+    ("incoming", "message"),
+    [([("a", 1), ("a", 2)], "several incoming rows"), ([(None, 1)], "null merge key")],
+)
+def test_a_large_ambiguous_delivery_fails_too(table, rows, as_if_large, held, incoming, message):
+    table.append(rows(*held))
+    with pytest.raises(PySparkException, match=message):
+        merge_into(table, rows(*incoming), UPSERT)
+    assert table.snapshot().version == len(held)
+
+
 def test_every_row_of_a_long_file_meets_its_own_action(spark, table, any_size):
     numbers = spark.range(30_000, numPartitions=2)
     table.append(numbers.selectExpr("string(id) code", "0 amount"))
