@@ -253,6 +253,25 @@ def test_a_large_ambiguous_delivery_fails_too(table, rows, as_if_large, held, in
     assert table.snapshot().version == len(held)
 
 
+def test_the_task_that_writes_a_small_table_does_not_run_the_whole_join(spark, tmp_path):
+    def task_memory(partitions):
+        table = VersionedTable(spark, tmp_path / partitions).create_if_missing(SCHEMA)
+        numbers = spark.range(4000, numPartitions=2)
+        table.append(numbers.selectExpr("string(id) code", "0 amount"))
+        settings = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.lakeward.smallInputBytes": str(2**20),
+        }
+        with session_settings(spark, settings), traffic_of(spark) as traffic:
+            merge_into(table, numbers.selectExpr("string(id) code", "int(id % 2) amount"), UPSERT)
+        assert (table.snapshot().nb_files, table.read().where("amount = 1").count()) == (1, 2000)
+        return traffic.most_task_memory
+
+    assert 0 < task_memory("16") < 2 * task_memory("2")
+
+
 def test_every_row_of_a_long_file_meets_its_own_action(spark, table, any_size):
     numbers = spark.range(30_000, numPartitions=2)
     table.append(numbers.selectExpr("string(id) code", "0 amount"))
