@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,9 @@ class StarWarehouse:
             partial(self.merge_dimensions, extract, progress=progress),
             partial(materialize, winners, "winning-facts"),
         )
-        merges[FACTS] = self.merge_facts(winners, progress)
+        # Linking multiplies no row, so the merge need not pick the winners a second time.
+        rule = replace(FACTS.merge_rule, latest_by=None)
+        merges[FACTS] = merge_into(self.tables[FACTS], self._linked(winners), rule, progress)
         log.info("star load: %s", {table.name: merge.stats for table, merge in merges.items()})
         return merges
 
@@ -102,9 +105,7 @@ class StarWarehouse:
 
     def merge_facts(self, extract: DataFrame, progress: Progress | None = None) -> Merge:
         """Merge the documents whose three dimension rows are committed."""
-        dimensions = {table: self.tables[table].read() for table in DIMENSIONS}
-        linked = to_surrogate_keys(extract.where(F.isnotnull(FACTS.key)), dimensions)
-        return merge_into(self.tables[FACTS], linked, FACTS.merge_rule, progress)
+        return merge_into(self.tables[FACTS], self._linked(extract), FACTS.merge_rule, progress)
 
     def set_aside_keyless(self, extract: DataFrame) -> int:
         """Quarantine the rows that lack a business key; their other keys are still loaded."""
@@ -112,3 +113,7 @@ class StarWarehouse:
         reason = F.concat_ws(", ", *(F.when(holds, text) for text, holds in lacks.items()))
         keyless = extract.where(any_of(lacks.values()))
         return self.quarantine.add(keyless.withColumn("reason", reason))
+
+    def _linked(self, extract: DataFrame) -> DataFrame:
+        dimensions = {table: self.tables[table].read() for table in DIMENSIONS}
+        return to_surrogate_keys(extract.where(F.isnotnull(FACTS.key)), dimensions)
