@@ -1,27 +1,66 @@
 """Reports on a published star, which know its tables by name alone."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators.joins import lookup
+from lakeward.functions.expressions import sum_or_zero
+from lakeward.operators.joins import balanced_join, lookup
+from lakeward.operators.sizing import worth_broadcasting
 from lakeward.plans.star.model import ACCOUNTS, ARTICLES, FACTS, SITES
+from lakeward.workspace import materialize_measured
 
 # The attribute by which facts are counted in each dimension: town, article family and site label.
 LABELS = {ACCOUNTS: "source23", ARTICLES: "source33", SITES: "source42"}
+# What a row takes in a broadcast besides its text, which is held as both key and value.
+_ROW_BYTES = 96
 
 
 def facts_by_label(spark: SparkSession, prefix: str) -> DataFrame:
     """Facts and distinct documents per ``label`` of each dimension, in the star named ``prefix``.
 
     Rows that share a surrogate key give their smallest label. A broken link has the null label.
+    Facts are counted per link before they meet a dimension. Only a document with several facts
+    could so be counted twice, and keeps its key until the labels are known.
     """
-    labelled = facts = spark.table(prefix + FACTS.name)
-    for table, label in LABELS.items():
-        labels = spark.table(prefix + table.name).groupBy("pk").agg(F.min(label))
-        link = table.foreign_key
-        labelled = lookup(labelled, labels.toDF(link, label), [link], "left", keys_from=facts)
-    return (
-        labelled.unpivot(FACTS.key, list(LABELS.values()), "column_name", "label")
-        .groupBy("column_name", "label")
-        .agg(F.count("*").alias("nb_facts"), F.count_distinct(FACTS.key).alias("nb_documents"))
+    facts = _with_repeated(spark.table(prefix + FACTS.name))
+    columns = [F.col(table.foreign_key).alias(label) for table, label in LABELS.items()]
+    links = facts.unpivot([FACTS.key, "repeated"], columns, "column_name", "pk")
+    per_link = links.groupBy("column_name", "pk", "repeated").agg(
+        F.count("*").alias("nb_facts"), (F.count(FACTS.key) - F.count("repeated")).alias("nb_lone")
+    )
+    labelled = lookup(
+        per_link,
+        _labels(spark, prefix),
+        ["column_name", "pk"],
+        "left",
+        keys_from=links.where(F.isnotnull("repeated")),
+    )
+    return labelled.groupBy("column_name", "label").agg(
+        sum_or_zero("nb_facts").alias("nb_facts"),
+        (sum_or_zero("nb_lone") + F.count_distinct("repeated")).alias("nb_documents"),
+    )
+
+
+def _with_repeated(facts: DataFrame) -> DataFrame:
+    """Add ``repeated``: the document's key if several facts have it, else null."""
+    counted = facts.dropna(subset=FACTS.key).groupBy(F.col(FACTS.key).alias("repeated")).count()
+    keys, measured = materialize_measured(
+        counted.where("count > 1").drop("count"),
+        "repeated-documents",
+        size=sum_or_zero(2 * F.octet_length("repeated") + _ROW_BYTES),
+    )
+    if worth_broadcasting(measured["size"], facts):
+        return facts.join(F.broadcast(keys), F.col(FACTS.key) == F.col("repeated"), "left")
+    return balanced_join(facts, keys, {FACTS.key: "repeated"}, "left")
+
+
+def _labels(spark: SparkSession, prefix: str) -> DataFrame:
+    """The smallest ``label`` of each ``column_name`` and ``pk``."""
+    of_each = (
+        spark.table(prefix + table.name).select(F.lit(label), "pk", label)
+        for table, label in LABELS.items()
     )
+    stacked = reduce(DataFrame.union, of_each).toDF("column_name", "pk", "label")
+    return stacked.groupBy("column_name", "pk").agg(F.min("label").alias("label"))

@@ -4,6 +4,7 @@ import pytest
 
 from lakeward.plans.star.load import StarWarehouse
 from lakeward.plans.star.model import DIMENSIONS, FACTS
+from lakeward.plans.star.reporting import LABELS, facts_by_label
 from lakeward.workspace import materialize
 from tests.support.settings import session_settings
 from tests.support.traffic import traffic_of
@@ -31,3 +32,21 @@ def test_a_load_picks_the_last_row_of_each_document_only_once(spark, warehouse):
         assert warehouse.load(extract)[FACTS].stats.unchanged == NB_FACTS
     # One shuffle picks the winners, one looks for hot keys, and two join winners and stored facts.
     assert 0 < traffic.shuffled_rows < 4.5 * NB_FACTS
+
+
+def test_a_report_counts_facts_before_it_joins_them(spark, warehouse, as_if_large):
+    for table in DIMENSIONS:
+        values = (f"string(id % 2) {name}" for name in (table.key, *table.attributes))
+        warehouse.tables[table].append(spark.range(4).selectExpr("string(id) pk", *values))
+    # The first ten facts are of one document, the next is of none, and every fifth link is broken.
+    document = "CASE WHEN id < 10 THEN 'shared' WHEN id > 10 THEN string(id) END source11"
+    links = (f"string(id % 5) {name}" for name in FACTS.links)
+    facts = spark.range(NB_FACTS).selectExpr("string(id) pk", *links, document, "'open' source12")
+    warehouse.publish("counted_").tables[FACTS].append(facts)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        with traffic_of(spark) as traffic:
+            report = facts_by_label(spark, "counted_").collect()
+    counts = [("0", 2400, 2396), ("1", 2400, 2397), (None, 1200, 1199)]
+    assert len(report) == 9
+    assert set(report) == {(name, *line) for name in LABELS.values() for line in counts}
+    assert 0 < traffic.shuffled_rows < 1.5 * NB_FACTS
