@@ -10,6 +10,7 @@ shingles and meets all its partners, and one that has enough shingles to itself
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,14 @@ from lakeward.llm.frames import commonest, map_texts
 from lakeward.llm.shingles import shingle_sets
 from lakeward.workspace import materialize
 
-SLICE_BYTES = 4 * 2**20
+# Hashing takes some 25 times the memory of its text.
+SLICE_BYTES = 2**19
+# The shingles of several slices are packed together, so that a shard gets few and long rows.
+_SLICES_PER_PACK = 8
 
 _SHARD_SHINGLES = 2**20
+# A shard is sorted in parts, each with all postings of some of its keys.
+_SHARD_PARTS = 8
 # A sample finds the shingles that would overfill a shard. Their counts are estimated from it, which
 # can only make the order less useful: any order that is the same for all documents loses no link.
 _SAMPLED = 0.01
@@ -79,9 +85,13 @@ def _hot_shingles(texts: DataFrame, width: int) -> pa.Table:
 def _occurrences(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for docs in text_slices(batches, SLICE_BYTES):
+    def hashed(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         sets = shingle_sets(docs["text"], width)
-        yield docs["doc_id"].to_numpy().repeat(list(map(len, sets))), np.concatenate(sets)
+        return docs["doc_id"].to_numpy().repeat(list(map(len, sets))), np.concatenate(sets)
+
+    slices = map(hashed, text_slices(batches, SLICE_BYTES))
+    while pack := tuple(map(np.concatenate, zip(*islice(slices, _SLICES_PER_PACK)))):
+        yield pack
 
 
 def _post(
@@ -95,24 +105,38 @@ def _post(
         keys = shingles.astype(np.int32)
         is_hot = pc.is_in(pa.array(keys), hot.value["key"]).to_numpy(zero_copy_only=False)
         targets = np.where(is_hot, doc_ids, (shingles >> 32).view(np.int64)) % shards
-        order = targets.astype(np.min_scalar_type(shards)).argsort(kind="stable")
-        parts = [order[start : start + size] for start, size in zip(*runs(targets[order]))]
-        steps = (np.diff(doc_ids[part], prepend=0) for part in parts)
-        yield pa.record_batch(
-            {
-                "shard": pa.array([targets[part[0]] for part in parts], pa.int32()),
-                "keys": pa.array([keys[part].tobytes() for part in parts], pa.binary()),
-                "steps": pa.array([step.tobytes() for step in steps], pa.binary()),
-            }
-        )
+        targets = targets.astype(np.min_scalar_type(shards))
+        order = targets.argsort(kind="stable")
+        rows = [order[start : start + size] for start, size in zip(*runs(targets[order]))]
+        for parts in batched(rows, math.ceil(shards / _SLICES_PER_PACK)):
+            steps = (np.diff(doc_ids[part], prepend=0) for part in parts)
+            yield pa.record_batch(
+                {
+                    "shard": pa.array(targets[[part[0] for part in parts]], pa.int32()),
+                    "keys": pa.array([keys[part].tobytes() for part in parts], pa.binary()),
+                    "steps": pa.array([step.tobytes() for step in steps], pa.binary()),
+                }
+            )
 
 
 def _count_holders(postings: pa.Table, hot: pa.Table) -> pa.Table:
     """Per document, how many of its ``shingles`` in this shard have which ``holders`` and pivot."""
     keys = np.frombuffer(b"".join(postings["keys"].to_pylist()), np.int32)
     steps = (np.frombuffer(step, np.int64) for step in postings["steps"].to_pylist())
+    doc_ids = np.concatenate([step.cumsum() for step in steps])
+    parts, hot_parts = keys % _SHARD_PARTS, hot["key"].to_numpy() % _SHARD_PARTS
+    entries = pa.concat_tables(
+        _shared_postings(keys[parts == part], doc_ids[parts == part], hot.filter(hot_parts == part))
+        for part in np.unique(parts)
+    )
+    counted = entries.group_by(entries.column_names, use_threads=False)
+    return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"})
+
+
+def _shared_postings(keys: np.ndarray, doc_ids: np.ndarray, hot: pa.Table) -> pa.Table:
+    """The ``doc_id`` of each posting whose key has several ``holders``, and the key's pivot."""
     order = keys.argsort()
-    keys, doc_ids = keys[order], np.concatenate([step.cumsum() for step in steps])[order]
+    keys, doc_ids = keys[order], doc_ids[order]
     starts, here = runs(keys)
     holders, pivots = here.copy(), np.minimum.reduceat(doc_ids, starts)
 
@@ -127,5 +151,4 @@ def _count_holders(postings: pa.Table, hot: pa.Table) -> pa.Table:
         "holders": holders[shared].repeat(here[shared]),
         "region": pivots[shared].repeat(here[shared]),
     }
-    counted = pa.table(entries).group_by(list(entries), use_threads=False)
-    return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"})
+    return pa.table(entries)

@@ -20,6 +20,9 @@ from lakeward.llm.ordering import with_rank, with_total_before
 from lakeward.llm.tokens import TextEncoder
 from lakeward.workspace import materialize
 
+# Encoding takes many times the memory of its text, in a worker that also holds the vocabulary.
+_SLICE_BYTES = 2**19
+
 
 def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
     """Each document's ``ids`` with ``doc_id``, ``piece``, ``start`` and ``length``.
@@ -139,7 +142,7 @@ def _remaining(outcome: DataFrame) -> DataFrame:
 def _cut(
     encoder: TextEncoder, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for docs in text_slices(batches, 2 * 2**20):
+    for docs in text_slices(batches, _SLICE_BYTES):
         ids, totals = encoder.encode(docs["text"])
         counts = -(-totals // capacity)
         owner = np.repeat(np.arange(len(docs)), counts)

@@ -1,3 +1,7 @@
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lakeward.llm.frames import one_per_id
@@ -7,6 +11,15 @@ from tests.support.settings import session_settings
 
 ROWS = [(1, "b"), (1, "a"), (1, None), (2, None), (2, None), (3, "c"), (4, None), (None, "d")]
 SETTLED = [(1, "a"), (2, None), (3, "c"), (4, None)]
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
+
+def direct_bytes(spark):
+    """What the JVM holds in buffers outside its heap."""
+    java = spark._jvm.java.lang
+    kind = java.Class.forName("java.lang.management.BufferPoolMXBean")
+    pools = java.management.ManagementFactory.getPlatformMXBeans(kind)
+    return sum(pool.getMemoryUsed() for pool in pools if pool.getName() == "direct")
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +37,22 @@ def test_a_few_repeated_ids_do_not_shuffle_the_other_texts(spark, resent, capsys
 
 def test_too_many_repeated_ids_for_a_broadcast_are_settled_alike(resent, without_broadcasts):
     assert sorted(one_per_id(resent, "doc_id", "text").collect()) == SETTLED
+
+
+def test_reading_texts_leaves_no_copy_of_their_row_group_outside_the_heap(spark, tmp_path):
+    dice, size = random.Random(1), 2**26
+    texts = [dice.randbytes(512).hex() for _ in range(size // 1024)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "texts.parquet", compression="none")
+    before = direct_bytes(spark)
+    docs = one_per_id(spark.newSession().read.parquet(str(tmp_path)), "doc_id", "text")
+    assert docs.selectExpr("sum(length(text))").first()[0] == size
+    assert direct_bytes(spark) - before < size / 4
+
+
+@pytest.mark.parametrize("name", [VECTORED_READS, f"spark.hadoop.{VECTORED_READS}"])
+def test_vectored_reads_stay_on_for_whoever_asked_for_them(spark, name):
+    session = spark.newSession()
+    session.conf.set(name, "true")
+    one_per_id(session.range(1), "id")
+    assert session.conf.get(VECTORED_READS, "true") == "true"
